@@ -71,7 +71,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(f"{args.job} has no parameter {unknown[0]}; it takes {sorted(accepted)}")
     try:
         run_job(build_session(), job, args.data_dir, args.output_dir, **options).show(truncate=40)
-    except SchemaError as error:
+    except (SchemaError, FileNotFoundError) as error:
         parser.exit(1, f"ladle: {error}\n")
 
 

@@ -5,19 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladle.functions.geo import metres_between, to_miles
+from ladle.functions.geo import is_complete, metres_between, to_miles
 from ladle.functions.numbers import nearest_integer
-from ladle.operators.geocoding import (
-    POINT,
-    TOWN,
-    Places,
-    address_towns,
-    is_among,
-    with_address_count,
-)
+from ladle.operators.geocoding import POINT, Places, address_towns, is_among, with_address_count
 from ladle.operators.reports import AFFECTED_TOWNS, ANCHOR_CITIES
 from ladle.plans import places
-from ladle.sources.tables import SourceTables
+from ladle.sources.tables import SourceTables, literal_table
 
 
 def addresses_with_towns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +28,7 @@ def addresses_typed_as(
 
 def affected_town_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each affected town with its number of addresses, even if that is 0."""
-    towns = spark.createDataFrame(AFFECTED_TOWNS, list(TOWN))
+    towns = literal_table(spark, AFFECTED_TOWNS, "city string, state string")
     return with_address_count(towns, SourceTables(spark, data_dir).read("customer_address"))
 
 
@@ -59,7 +52,7 @@ def address_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def address_locatability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the lookup has a complete point for each address."""
-    is_located = F.bool_or(F.isnotnull("lat") & F.isnotnull("lon")).alias("is_located")
+    is_located = F.bool_or(is_complete(POINT)).alias("is_located")
     return places.geocode_keep_unmatched(spark, data_dir).groupBy("address_id").agg(is_located)
 
 

@@ -1,4 +1,7 @@
-"""Distances on a spherical Earth. A point is a (latitude, longitude) pair in degrees."""
+"""Distances on a spherical Earth.
+
+A point is the names of its latitude and longitude columns, both in degrees.
+"""
 
 from __future__ import annotations
 
@@ -11,18 +14,19 @@ from ladle.functions import ColumnLike, as_column
 EARTH_RADIUS_METRES = 6_371_000
 METRES_PER_MILE = 1609
 
-Point = tuple[ColumnLike, ColumnLike]
+Point = tuple[str, str]
 
 
 def metres_between(a: Point, b: Point) -> Column:
     """Great-circle metres by the haversine formula; null if a coordinate is null."""
-    lat_a, lon_a, lat_b, lon_b = (F.radians(degrees) for degrees in (*a, *b))
-    north = F.pow(F.sin((lat_b - lat_a) / 2), 2)
-    east = F.pow(F.sin((lon_b - lon_a) / 2), 2)
-    haversine = north + F.cos(lat_a) * F.cos(lat_b) * east
+    (lat_a, lon_a), (lat_b, lon_b) = a, b
+    haversine = f"""
+        pow(sin(radians({lat_b} - {lat_a}) / 2), 2)
+        + cos(radians({lat_a})) * cos(radians({lat_b})) * pow(sin(radians({lon_b} - {lon_a}) / 2), 2)
+    """
     # Rounding can lift antipodes past 1. ``least`` skips nulls, hence the separate test.
-    angle = 2 * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
-    return F.when(is_complete(a) & is_complete(b), angle * EARTH_RADIUS_METRES)
+    metres = f"2 * {EARTH_RADIUS_METRES} * asin(sqrt(least({haversine}, 1)))"
+    return F.expr(f"nvl2({lat_a} + {lon_a} + {lat_b} + {lon_b}, {metres}, NULL)")
 
 
 def to_miles(metres: ColumnLike) -> Column:
@@ -46,15 +50,15 @@ def in_miles(centimiles: ColumnLike = "centimiles") -> Column:
 
 
 def is_complete(point: Point) -> Column:
-    """Whether both coordinates are present."""
+    """Whether both coordinates are present and are numbers; never null."""
     lat, lon = point
-    return F.isnotnull(lat) & F.isnotnull(lon)
+    return F.expr(f"coalesce(abs({lat} + {lon}) < double('inf'), false)")
 
 
 def unit_vector(point: Point) -> tuple[Column, Column, Column]:
     """The point on the unit sphere, where neither poles nor the 180th meridian are special."""
-    lat, lon = (F.radians(degrees) for degrees in point)
-    return F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)
+    lat, lon = (f"radians({degrees})" for degrees in point)
+    return F.expr(f"cos({lat}) * cos({lon})"), F.expr(f"cos({lat}) * sin({lon})"), F.expr(f"sin({lat})")
 
 
 def direction_of(x: Column, y: Column, z: Column) -> tuple[Column, Column]:

@@ -15,7 +15,7 @@ from ladle.functions import ColumnLike
 
 _END_MARK = "__end_of_payload__"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
 
 
 def _with_end_mark(text: ColumnLike) -> Column:
@@ -42,8 +42,18 @@ def object_fields(text: ColumnLike, fields: StructType) -> Column:
     return _read_object(text, shape)
 
 
+def outline(text: ColumnLike) -> Column:
+    """JSON text with its string values emptied and its numbers cut to one digit.
+
+    Fields, types and whether the text is well-formed all stay, yet few outlines are distinct.
+    """
+    # A name is matched whole, and so skipped. A faulty string keeps the rest of the text as it is.
+    name, value, faulty = f'("{_STRING_BODY}"\\s*+:)', f'("){_STRING_BODY}"', '(".*+)'
+    return F.regexp_replace(text, f"(?s){name}|{value}|{faulty}|([1-9])[0-9]++", "$1$2$2$3$4")
+
+
 def field_types(text: ColumnLike) -> Column:
-    """An array of (field_name, json_type) for the top-level fields of a JSON object.
+    """An array of (field_name, json_type) for the top-level fields of an object's ``outline``.
 
     A repeated name is listed once, with the type of its last value. Null for other texts.
     """
@@ -52,14 +62,13 @@ def field_types(text: ColumnLike) -> Column:
         initial = F.left(entry["value"], F.lit(1))
         json_type = (
             F.when(initial.isNull(), "null")
-            .when(initial == "s", "string")
+            .when(initial == "", "string")
             .when(initial == "{", "object")
             .when(initial == "[", "array")
             .when(initial.isin("t", "f"), "boolean")
             .otherwise("number")
         )
-        name = F.substr(entry["key"], F.lit(2))
-        return F.struct(name.alias("field_name"), json_type.alias("json_type"))
+        return F.struct(entry["key"].alias("field_name"), json_type.alias("json_type"))
 
     def last_of_each_name(fields: Column) -> Column:
         backwards = F.reverse(F.map_keys(fields))
@@ -69,9 +78,7 @@ def field_types(text: ColumnLike) -> Column:
         )
         return F.transform(entries, describe)
 
-    # Values are read as text. An "s" put before every string tells "7" from 7.
-    marked = F.regexp_replace(text, _JSON_STRING, '"s$1"')
-    fields = _read_object(marked, MapType(StringType(), StringType()))
+    fields = _read_object(text, MapType(StringType(), StringType()))
     return F.transform(F.array(fields), last_of_each_name)[0]
 
 

@@ -18,6 +18,7 @@ from ladle.functions.numbers import nearest_integer
 from ladle.functions.ordering import ascending
 from ladle.functions.text import clean
 from ladle.operators.joins import broadcast_if_small, measure_bytes
+from ladle.session import task_count
 
 TOWN = ("city", "state")
 POINT = ("lat", "lon")
@@ -43,8 +44,7 @@ def supplier_towns(suppliers: DataFrame, fold: Fold = F.lower) -> DataFrame:
 
 def is_among(city: str, state: str, towns: Iterable[Town]) -> Column:
     """Whether two text columns name one of the towns, which are given in lower case."""
-    listed = [F.array(F.lit(name), F.lit(abbreviation)) for name, abbreviation in towns]
-    return F.array(clean(city), clean(state)).isin(listed)
+    return F.array(clean(city), clean(state)).isin([F.lit(list(town)) for town in towns])
 
 
 class Places:
@@ -66,6 +66,11 @@ class Places:
         """The distinct complete points of each town."""
         return self.rows(fold).where(is_complete(POINT)).distinct()
 
+    def points_by_town(self) -> DataFrame:
+        """``points`` spread over all tasks by town, so that a search per town needs no shuffle."""
+        located = self.rows().where(is_complete(POINT))
+        return located.repartition(task_count(self.cities.sparkSession), *TOWN).distinct()
+
     def lowest_points(self) -> DataFrame:
         """One point per town, the lowest by ``lat`` and ``lon`` of its ``candidate_points``."""
         return (

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ladle.functions.numbers import money, round_to_cents
-from ladle.functions.times import day_of
 from ladle.operators.ranking import at_rank, listed_by_rank, top_k
 from ladle.operators.running import Rank
 from ladle.operators.slicing import SlicedGroups
@@ -28,17 +27,21 @@ def customer_orders(
 
     Either can be given to keep only that segment or priority.
     """
-    joined = orders.join(customers, F.col("o_custkey") == F.col("c_custkey")).select(
-        F.col("c_custkey").alias("customer_key"),
-        F.upper("c_mktsegment").alias("segment"),
-        F.col("o_orderkey").alias("order_key"),
-        day_of("o_orderdate").alias("order_date"),
-        F.upper("o_orderpriority").alias("priority"),
+    buyers = customers.selectExpr("c_custkey AS customer_key", "upper(c_mktsegment) AS segment")
+    headers = orders.selectExpr(
+        "o_custkey AS customer_key",
+        "o_orderkey AS order_key",
+        "date(o_orderdate) AS order_date",
+        "upper(o_orderpriority) AS priority",
     )
-    for name, wanted in (("segment", segment), ("priority", priority)):
-        if wanted is not None:
-            joined = joined.where(F.col(name) == wanted.upper())
-    return joined
+    if priority is not None:
+        headers = headers.where(F.col("priority") == priority.upper())
+    if segment is None:
+        return headers.join(buyers, "customer_key")
+    # The planner knows that a semi-join only shrinks the orders, and sizes the next join by that.
+    members = buyers.where(F.col("segment") == segment.upper())
+    chosen = headers.join(members, "customer_key", "left_semi")
+    return chosen.withColumn("segment", F.lit(segment.upper()))
 
 
 def plain_lines(lineitem: DataFrame) -> DataFrame:

@@ -9,12 +9,12 @@ from ladle.operators.joins import splittable
 from ladle.sources.scratch import materialise
 
 # Steps planned as one job, between two stored estimates.
-STEPS_PER_PASS = 8
+STEPS_PER_PASS = 10
 # A node with more outgoing links than this has them split between tasks at each step.
 HUB_LINKS = 1_000_000
 
 
-def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
+def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 5e-8) -> DataFrame:
     """Each ``node``'s long-run ``share`` of a random walk over (source, target, weight) links.
 
     With probability ``damping`` the walker follows a link in proportion to its weight.
@@ -22,51 +22,55 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-7)
     to less than ``tolerance``.
     """
     links = materialise(links.select("source", "target", "weight"))
-    ends = links.select(F.col("source").alias("node"), "weight").unionByName(
-        links.select(F.col("target").alias("node")), allowMissingColumns=True
-    )
-    nodes = materialise(
-        ends.groupBy("node").agg(F.sum("weight").alias("outflow"), F.count("weight").alias("links"))
-    )
+    nodes = materialise(_nodes(links))
     node_count, most_links = nodes.agg(F.count("*"), F.max("links")).first()
     if not node_count:
         return nodes.select("node", F.lit(0.0).alias("share"))
+    moves = materialise(_moves(links, nodes, damping))
+
+    # Visits are scaled so that jumps bring every node exactly one per step.
+    arrive = [
+        F.expr("1 + sum(visits * chance) AS visits"),
+        F.expr("max(visits) FILTER (WHERE jump_chance IS NOT NULL) AS before"),
+        F.expr("max(jump_chance) AS jumps"),
+    ]
+    estimate = nodes.select("id", F.lit(1.0).alias("visits"))
+    while True:
+        for _ in range(STEPS_PER_PASS):
+            sources = splittable(estimate) if most_links > HUB_LINKS else estimate
+            moved = moves.join(sources.hint("shuffle_hash"), "id")
+            estimate = moved.groupBy(F.expr("target AS id")).agg(*arrive)
+        estimate = materialise(estimate)
+        total, jumping, imbalance = estimate.selectExpr(
+            "sum(visits)", "sum(visits * jumps)", "sum(abs(visits - before))"
+        ).first()
+        # Each further step would change at most ``damping`` times as much as the one before.
+        if 2 * imbalance / total * damping / (1 - damping) < tolerance:
+            return nodes.join(estimate, "id").select("node", (F.col("visits") / total).alias("share"))
+        estimate = estimate.select("id", (F.col("visits") * (node_count / jumping)).alias("visits"))
+
 
-    chance = damping * F.col("weight") / F.col("outflow")
-    moves = materialise(
-        links.withColumnRenamed("source", "node")
-        .join(nodes, "node")
-        .select("node", "target", chance.alias("chance"))
+def _nodes(links: DataFrame) -> DataFrame:
+    """Each node with a compact ``id``, its outgoing ``links`` and their weight as ``outflow``."""
+    ends = links.selectExpr("source AS node", "weight").union(links.selectExpr("target", "NULL"))
+    return (
+        ends.groupBy("node")
+        .agg(F.sum("weight").alias("outflow"), F.count("weight").alias("links"))
+        .withColumn("id", F.monotonically_increasing_id())
     )
 
-    def arrivals(shares: DataFrame, jump: float) -> DataFrame:
-        """What reaches each node in one step: one row per link, and one for the jumps."""
-        sources = splittable(shares) if most_links > HUB_LINKS else shares
-        moved = moves.join(sources.hint("shuffle_hash"), "node").select(
-            F.col("target").alias("node"), (F.col("share") * F.col("chance")).alias("share")
-        )
-        return moved.unionByName(nodes.select("node", F.lit(jump).alias("share")))
 
+def _moves(links: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The ``chance`` of moving from ``id`` to ``target``.
+
+    Each node also gets a move to itself with no chance, which keeps it in every step's result
+    and carries its ``jump_chance``.
+    """
+    followed = (
+        links.join(nodes.selectExpr("node AS source", "id", "outflow"), "source")
+        .join(nodes.selectExpr("node AS target", "id AS target_id"), "target")
+        .select("id", "target_id", damping * F.col("weight") / F.col("outflow"), F.lit(None))
+    )
     jump_chance = F.when(F.col("links") > 0, 1 - damping).otherwise(1.0)
-    shares = nodes.select("node", F.lit(1 / node_count).alias("share"))
-    jump = nodes.agg(F.sum(jump_chance)).first()[0] / node_count**2
-    while True:
-        before = shares.withColumnRenamed("share", "before")
-        for _ in range(STEPS_PER_PASS):
-            shares = arrivals(shares, jump).groupBy("node").agg(F.sum("share").alias("share"))
-        shares = materialise(shares)
-        total, jumping, change = (
-            shares.join(nodes, "node")
-            .join(before, "node")
-            .agg(
-                F.sum("share"),
-                F.sum(F.col("share") * jump_chance),
-                F.sum(F.abs(F.col("share") - F.col("before"))),
-            )
-            .first()
-        )
-        # A pass shrinks the error by this factor at least, which bounds what is left of it.
-        shrink = damping**STEPS_PER_PASS
-        if 2 * change / total * shrink / (1 - shrink) < tolerance:
-            return shares.withColumn("share", F.col("share") / total)
-        jump = jumping / node_count
+    stays = nodes.select("id", "id", F.lit(0.0), jump_chance)
+    return followed.union(stays).toDF("id", "target", "chance", "jump_chance")

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from ladle.functions.ordering import ascending
 from ladle.operators.geocoding import TOWN, Places, address_towns
-from ladle.operators.joins import broadcast_if_small
 from ladle.operators.ranking import at_rank, top_k
 
 
@@ -26,8 +25,8 @@ def active_answer_counts(answers: DataFrame) -> DataFrame:
 
 
 def with_tag_text(answers: DataFrame, tags: DataFrame, how: str = "inner") -> DataFrame:
-    """Add each answer's ``tag_property`` from the dictionary."""
-    return answers.join(broadcast_if_small(tags), "tag_id", how)
+    """Add each answer's ``tag_property``. Spark broadcasts the dictionary while it is small."""
+    return answers.join(tags, "tag_id", how)
 
 
 def liked_tags(answers: DataFrame, tags: DataFrame) -> DataFrame:
@@ -72,12 +71,12 @@ def ranked_preferences(
     """
     named = with_tag_text(answers, tags).select("customer_id", "tag_property")
     first = top_k(named, ["customer_id"], ascending("tag_property"), k, "answer_rank")
-    first_rank = (F.col("answer_rank") - 1) * F.col("matches") + 1
-    last_rank = F.least(F.col("answer_rank") * F.col("matches"), F.lit(k))
+    ranks = f"sequence(first_rank, least(answer_rank * matches, {k}))"
     return (
         first.join(matches, "customer_id")
-        .where(first_rank <= k)
-        .select("customer_id", "tag_property", F.explode(F.sequence(first_rank, last_rank)).alias("rank"))
+        .selectExpr("*", "(answer_rank - 1) * matches + 1 AS first_rank")
+        .where(f"first_rank <= {k}")
+        .selectExpr("customer_id", "tag_property", f"explode({ranks}) AS rank")
     )
 
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ladle.functions import ColumnLike, as_column
+from ladle.functions import ColumnLike
 
 
 def top_k(
@@ -28,7 +28,17 @@ def top_k(
     """
     numbering = F.rank() if with_ties else F.row_number()
     ranked = rows.withColumn(rank, numbering.over(Window.partitionBy(*keys).orderBy(*order)))
-    return ranked.where(F.col(rank) <= k).withColumn(rank, F.col(rank).cast("long"))
+    return ranked.where(f"{rank} <= {k}").withColumn(rank, F.expr(f"bigint({rank})"))
+
+
+def top_k_distinct(
+    rows: DataFrame, keys: Sequence[str], item: str, cost: str, k: int
+) -> DataFrame:
+    """Each group's ``k`` cheapest distinct items at their lowest cost. Ties go to the lowest."""
+    rows = rows.select(*keys, item, cost)
+    if k > 1:
+        rows = rows.groupBy(*keys, item).agg(F.min(cost).alias(cost))
+    return top_k(rows, keys, [cost, item], k)
 
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike]) -> DataFrame:
@@ -44,9 +54,9 @@ def most_common(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return best.drop("count")
 
 
-def at_rank(value: ColumnLike, position: int, rank: str = "rank") -> Column:
+def at_rank(value: str, position: int, rank: str = "rank") -> Column:
     """Aggregate: the greatest value among the rows of one rank; null if no row has it."""
-    return F.max(F.when(F.col(rank) == position, as_column(value)))
+    return F.expr(f"max(CASE WHEN {rank} = {position} THEN {value} END)")
 
 
 def listed_by_rank(value: str, rank: str = "rank") -> Column:

@@ -13,6 +13,7 @@ from ladle.operators.spatial import CELLS_PER_SITE, SITE, pairs_within
 from ladle.operators.suppliers import nearest_to_points
 from ladle.session import task_count
 from ladle.sources.scratch import materialise
+from ladle.sources.tables import literal_table
 
 _RESULT = "site_number bigint, lat double, lon double, miles_saved double, addresses_helped bigint"
 
@@ -31,19 +32,18 @@ def choose_sites(addresses: DataFrame, suppliers: DataFrame, places: Places, cou
         pairs_within(
             served.repartition(task_count(spark), *POINT),
             points.select(*POINT).toDF(*SITE),
-            F.col("cost"),
+            "cost",
             partial(places.join_side, rows_per_place=CELLS_PER_SITE),
         )
     )
 
-    chosen, cost = [], F.col("cost")
+    chosen = []
     for number in range(1, count + 1):
         best = (
-            gains.withColumn("saving", cost - F.col("centimiles"))
-            .where(F.col("saving") > 0)
+            gains.where("centimiles < cost")
             .groupBy(*SITE)
             .agg(
-                F.sum(F.col("saving") * F.col("addresses")).alias("saved"),
+                F.expr("sum((cost - centimiles) * addresses) AS saved"),
                 F.sum("addresses").alias("helped"),
             )
             .orderBy(F.desc("saved"), *SITE)
@@ -52,5 +52,7 @@ def choose_sites(addresses: DataFrame, suppliers: DataFrame, places: Places, cou
         if best is None:
             break
         chosen.append((number, best.site_lat, best.site_lon, best.saved / 100, best.helped))
-        cost = F.least(cost, centimiles_between(POINT, (F.lit(best.site_lat), F.lit(best.site_lon))))
-    return spark.createDataFrame(chosen, _RESULT)
+        site = {"new_lat": F.lit(best.site_lat), "new_lon": F.lit(best.site_lon)}
+        to_site = centimiles_between(POINT, ("new_lat", "new_lon"))
+        gains = gains.withColumns(site).withColumn("cost", F.least("cost", to_site))
+    return literal_table(spark, chosen, _RESULT)

@@ -3,15 +3,14 @@
 Points become unit vectors, and the space around the globe is divided into cubes whose edge
 halves from level to level. An origin meets only the sites in the few cubes that its reach
 touches. *Origins* have the columns ``lat`` and ``lon``, *sites* have ``site_lat`` and
-``site_lon``, and all are non-null. Results carry both sides' columns and ``centimiles``.
+``site_lon``, and all are complete. Distances are given as ``centimiles``.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladle.functions.geo import (
@@ -22,16 +21,16 @@ from ladle.functions.geo import (
     direction_of,
     unit_vector,
 )
-from ladle.operators.ranking import top_k
+from ladle.operators.ranking import top_k_distinct
 
 ORIGIN = ("lat", "lon")
 SITE = ("site_lat", "site_lon")
 
-# Level 0 is one cube around the globe; the finest cubes are about eight miles wide.
+# Level 0 is one cube of edge 4 around the globe; the finest cubes are about eight miles wide.
 _FINEST_LEVEL = 11
-_TOP_EDGE = 4.0
+_ALL_LEVELS = f"sequence(0, {_FINEST_LEVEL})"
 CELLS_PER_SITE = _FINEST_LEVEL + 1
-_CENTIMILES_PER_RADIAN = 100 * EARTH_RADIUS_METRES / METRES_PER_MILE
+_CENTIMILES_PER_RADIAN = f"{100 * EARTH_RADIUS_METRES / METRES_PER_MILE}D"
 _AXES = ("_x", "_y", "_z")
 
 # Marks the sites' side of a join, for example with a broadcast hint where its size is known.
@@ -43,31 +42,28 @@ def _unmarked(sites: DataFrame) -> DataFrame:
 
 
 def pairs_within(
-    origins: DataFrame, sites: DataFrame, reach: int | Column, side: JoinSide = _unmarked
+    origins: DataFrame, sites: DataFrame, reach: int | str, side: JoinSide = _unmarked
 ) -> DataFrame:
-    """Every origin and site at most ``reach`` hundredths of a mile apart.
+    """Every origin and site at most ``reach`` hundredths of a mile apart, with all their columns.
 
-    ``reach`` is a number, or a column that gives each origin its own.
+    ``reach`` is a number, or names a column that gives each origin its own.
     """
-    if isinstance(reach, int):
-        reach = F.lit(reach)
-        levels = F.array(_level_for(_chord(reach)))
-    else:
-        levels = _all_levels()
-    index = _in_cells(sites, SITE, levels).drop(*_AXES)
-
-    probes = _with_axes(origins, ORIGIN).withColumn("_chord", _chord(reach))
-    probes = probes.withColumn("_level", _level_for(F.col("_chord")))
+    # The straight line through the unit sphere, long enough for all that rounds to the reach,
+    # and the finest level at which it spans no more than three cubes along an axis.
+    chord = f"(2 * sin(least(({reach} + 1) / {_CENTIMILES_PER_RADIAN}, pi()) / 2))"
+    level = f"int(least(floor(log2(4 / {chord})), {_FINEST_LEVEL}))"
+    index = _in_cells(sites, SITE, _ALL_LEVELS if isinstance(reach, str) else f"array({level})")
+
+    probes = _with_axes(origins, ORIGIN).selectExpr("*", f"{chord} AS _chord", f"{level} AS _level")
     for axis in _AXES:
-        low = F.greatest(F.col(axis) - F.col("_chord"), F.lit(0.0))
-        high = F.least(F.col(axis) + F.col("_chord"), F.lit(2.0))
-        probes = probes.withColumn(f"{axis}_step", F.explode(F.sequence(_step(low), _step(high))))
-    cell = _cell([F.col(f"{axis}_step") for axis in _AXES])
+        low, high = _step(f"greatest({axis} - _chord, -1)"), _step(f"least({axis} + _chord, 1)")
+        probes = probes.selectExpr("*", f"explode(sequence({low}, {high})) AS {axis}_step")
+    centimiles = centimiles_between(ORIGIN, SITE).alias("centimiles")
     return (
-        probes.select(*origins.columns, cell.alias("_cell"))
-        .join(side(index), "_cell")
-        .select(*origins.columns, *sites.columns, centimiles_between(ORIGIN, SITE).alias("centimiles"))
-        .where(F.col("centimiles") <= reach)
+        probes.selectExpr("*", _cell([f"{axis}_step" for axis in _AXES]))
+        .join(side(index.drop(*_AXES, "_level")), "_cell")
+        .select(*origins.columns, *sites.columns, centimiles)
+        .where(f"centimiles <= {reach}")
     )
 
 
@@ -84,11 +80,8 @@ def nearest_sites(
     An origin or a site may have several points, of which the closest counts. Sites at the same
     rounded distance rank by their id.
     """
-    reaching = _with_reach(origins.select(*dict.fromkeys([*keys, *ORIGIN])), sites, site_id, k, side)
-    pairs = pairs_within(reaching, sites, F.col("_reach"), side).select(*keys, site_id, "centimiles")
-    if k > 1:
-        pairs = pairs.groupBy(*keys, site_id).agg(F.min("centimiles").alias("centimiles"))
-    return top_k(pairs, keys, ["centimiles", site_id], k)
+    pairs = pairs_within(_with_reach(origins, sites, site_id, k, side), sites, "_reach", side)
+    return top_k_distinct(pairs, keys, site_id, "centimiles", k)
 
 
 def diameters(points: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -98,14 +91,14 @@ def diameters(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     Only those on the rim, which could beat a distance already known, are compared.
     """
     group = Window.partitionBy(*keys)
-    centre = direction_of(*[F.sum(part).over(group) for part in unit_vector(ORIGIN)])
+    lat, lon = direction_of(*[F.sum(part).over(group) for part in unit_vector(ORIGIN)])
     rim = (
-        points.withColumns({"_centre_lat": centre[0], "_centre_lon": centre[1]})
+        points.withColumns({"_centre_lat": lat, "_centre_lon": lon})
         .withColumn("_radius", centimiles_between(ORIGIN, ("_centre_lat", "_centre_lon")) + 1)
         .withColumn("_outermost", F.max(F.struct("_radius", *ORIGIN)).over(group))
         .withColumn("_across", centimiles_between(ORIGIN, ("_outermost.lat", "_outermost.lon")))
         .withColumn("_known", F.max("_across").over(group))
-        .where(F.col("_radius") + F.col("_outermost._radius") >= F.col("_known"))
+        .where("_radius + _outermost._radius >= _known")
         .select(*keys, *ORIGIN)
     )
     pairs = rim.join(rim.toDF(*keys, *SITE), list(keys))
@@ -115,67 +108,47 @@ def diameters(points: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _with_reach(
     origins: DataFrame, sites: DataFrame, site_id: str, k: int, side: JoinSide
 ) -> DataFrame:
-    """Add a ``_reach`` within which each origin is sure to find ``k`` sites, if there are ``k``.
+    """The distinct origins with a ``_reach`` that is sure to hold ``k`` sites, if there are ``k``.
 
     Any cube around the origin with that many sites gives one: the distance to the farthest
     corner of the box that encloses them.
     """
-    extents = [F.min(axis).alias(f"{axis}_low") for axis in _AXES]
-    extents += [F.max(axis).alias(f"{axis}_high") for axis in _AXES]
+    extents = [F.expr(f"{end}({axis}) AS {axis}_{end}") for axis in _AXES for end in ("min", "max")]
     site_count = F.count_distinct(site_id) if k > 1 else F.count(site_id)
     boxes = (
-        _in_cells(sites, SITE, _all_levels())
+        _in_cells(sites, SITE, _ALL_LEVELS)
         .groupBy("_cell")
         .agg(site_count.alias("_sites"), *extents)
-        .where(F.col("_sites") >= k)
-    )
-    x, y, z = (
-        F.greatest(F.col(axis) - F.col(f"{axis}_low"), F.col(f"{axis}_high") - F.col(axis))
-        for axis in _AXES
+        .where(f"_sites >= {k}")
     )
-    chord = F.least(F.min(F.sqrt(x * x + y * y + z * z)), F.lit(2.0))
+    squares = [f"pow(greatest({axis} - {axis}_min, {axis}_max - {axis}), 2)" for axis in _AXES]
+    chord = f"least(sqrt(min({' + '.join(squares)})), 2)"
     return (
-        _in_cells(origins, ORIGIN, _all_levels())
+        _in_cells(origins, ORIGIN, _ALL_LEVELS)
         .join(side(boxes), "_cell", "left")
         .groupBy(*origins.columns)
-        .agg(F.ceil(2 * F.asin(chord / 2) * _CENTIMILES_PER_RADIAN).alias("_reach"))
+        .agg(F.expr(f"ceil(2 * asin({chord} / 2) * {_CENTIMILES_PER_RADIAN}) AS _reach"))
     )
 
 
 def _with_axes(points: DataFrame, point: Point) -> DataFrame:
-    """Add the unit vector, shifted so that each coordinate runs from 0 to 2."""
-    return points.withColumns({axis: part + 1 for axis, part in zip(_AXES, unit_vector(point))})
-
-
-def _in_cells(points: DataFrame, point: Point, levels: Column) -> DataFrame:
-    """One row per point and level, with the ``_cell`` that holds it."""
-    placed = _with_axes(points, point).withColumn("_level", F.explode(levels))
-    return placed.withColumn("_cell", _cell([_step(F.col(axis)) for axis in _AXES])).drop("_level")
-
-
-def _chord(centimiles: Column) -> Column:
-    """The straight line through the unit sphere, long enough for all that rounds to the reach."""
-    angle = F.least((centimiles + 1) / _CENTIMILES_PER_RADIAN, F.lit(math.pi))
-    return 2 * F.sin(angle / 2)
-
-
-def _level_for(chord: Column) -> Column:
-    """The finest level at which a reach spans at most three cubes along each axis."""
-    return F.least(F.floor(F.log2(_TOP_EDGE / chord)), F.lit(_FINEST_LEVEL)).cast("int")
+    return points.withColumns(dict(zip(_AXES, unit_vector(point))))
 
 
-def _all_levels() -> Column:
-    return F.sequence(F.lit(0), F.lit(_FINEST_LEVEL))
+def _in_cells(points: DataFrame, point: Point, levels: str) -> DataFrame:
+    """One row per point and ``_level``, with the ``_cell`` that holds it."""
+    placed = _with_axes(points, point).selectExpr("*", f"explode({levels}) AS _level")
+    return placed.selectExpr("*", _cell([_step(axis) for axis in _AXES]))
 
 
-def _step(coordinate: Column) -> Column:
-    """Which cube of the row's ``_level`` a coordinate falls in, along its axis."""
-    return F.floor(coordinate * F.call_function("shiftleft", F.lit(1), F.col("_level")) / _TOP_EDGE)
+def _step(coordinate: str) -> str:
+    """Which cube of the row's ``_level`` a coordinate from -1 to 1 falls in, along its axis."""
+    return f"floor(({coordinate} + 1) * shiftleft(1, _level) / 4)"
 
 
-def _cell(steps: Sequence[Column]) -> Column:
+def _cell(steps: Sequence[str]) -> str:
     """The level and the three steps packed into one number."""
-    cell = F.col("_level").cast("long")
+    cell = "bigint(_level)"
     for step in steps:
-        cell = F.shiftleft(cell, _FINEST_LEVEL) + step
-    return cell
+        cell = f"shiftleft({cell}, {_FINEST_LEVEL}) + {step}"
+    return f"{cell} AS _cell"

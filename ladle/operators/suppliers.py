@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ladle.functions.geo import centimiles_between
 from ladle.operators.geocoding import POINT, TOWN, Places, address_towns, supplier_towns
-from ladle.operators.ranking import first_per_group, top_k
+from ladle.operators.ranking import first_per_group, top_k, top_k_distinct
 from ladle.operators.spatial import CELLS_PER_SITE, SITE, nearest_sites
 from ladle.session import task_count
 
@@ -50,7 +50,7 @@ def nearest_to_points(
 
 def nearest_to_towns(suppliers: DataFrame, places: Places, k: int = 1) -> DataFrame:
     """The ``k`` nearest suppliers of every town that has a point."""
-    return nearest_to_points(places.points(), TOWN, suppliers, places, k)
+    return nearest_to_points(places.points_by_town(), TOWN, suppliers, places, k)
 
 
 def nearest_to_customers(
@@ -62,12 +62,7 @@ def nearest_to_customers(
     """
     owned = address_towns(addresses.dropna(subset="customer_id"))
     offers = places.attach(owned, nearest_to_towns(suppliers, places, k), rows_per_place=k)
-    offers = offers.select("customer_id", "supplier_id", "centimiles")
-    if k > 1:
-        offers = offers.groupBy("customer_id", "supplier_id").agg(
-            F.min("centimiles").alias("centimiles")
-        )
-    return top_k(offers, ["customer_id"], ["centimiles", "supplier_id"], k)
+    return top_k_distinct(offers, ["customer_id"], "supplier_id", "centimiles", k)
 
 
 def best_matches(addresses: DataFrame, suppliers: DataFrame, places: Places) -> DataFrame:
@@ -77,15 +72,16 @@ def best_matches(addresses: DataFrame, suppliers: DataFrame, places: Places) ->
     to any known one. Ties go to the lowest supplier id, then the lowest address id.
     """
     listed = places.attach(supplier_towns(suppliers), places.rows(F.lower), "left_semi")
-    contenders = first_per_group(listed, TOWN, ["supplier_id"]).select(*suppliers.columns)
-    lowest_id = contenders.agg(F.min("supplier_id")).scalar()
-    towns = places.rows().select(*TOWN).distinct()
-    per_town = places.attach(towns, nearest_to_towns(suppliers, places), "left").withColumn(
-        "supplier_id", F.coalesce("supplier_id", lowest_id)
+    lowest_id = listed.agg(F.min("supplier_id")).scalar()
+    owned = address_towns(addresses.dropna(subset="customer_id"))
+    matched = places.attach(owned, places.rows(), "left_semi")
+    offers = places.attach(matched, nearest_to_towns(suppliers, places), "left").drop(*TOWN)
+    best = first_per_group(
+        offers.withColumn("supplier_id", F.coalesce("supplier_id", lowest_id)),
+        ["customer_id"],
+        [F.asc_nulls_last("centimiles"), "supplier_id", "address_id"],
     )
-    offers = places.attach(address_towns(addresses.dropna(subset="customer_id")), per_town)
-    order = [F.asc_nulls_last("centimiles"), "supplier_id", "address_id"]
-    best = first_per_group(offers.drop(*TOWN), ["customer_id"], order)
+    contenders = first_per_group(listed, TOWN, ["supplier_id"]).drop(*TOWN)
     return best.join(places.join_side(contenders, rows_per_place=2), "supplier_id")
 
 

@@ -59,7 +59,7 @@ def suppliers_within_radius(
     """The number of distinct suppliers within each radius, in miles, of each customer."""
     addresses, suppliers, places = read_network(spark, data_dir)
     sites = supplier_sites(suppliers_per_town(suppliers), places).drop(*SUPPLIER_TOWN)
-    links = pairs_within(places.points(), sites, 100 * max(radii), places.join_side)
+    links = pairs_within(places.points_by_town(), sites, 100 * max(radii), places.join_side)
     names = [f"within_{miles}" for miles in radii]
 
     def count_in_range(reached: DataFrame, *keys: str) -> DataFrame:
@@ -160,7 +160,7 @@ def customers_near_affected_places(
     nearest_first = ["centimiles", *affected_town]
 
     affected = places.points().where(is_among(*TOWN, towns)).toDF(*affected_town, *SITE)
-    nearby = pairs_within(places.points(), affected, 100 * miles, places.join_side)
+    nearby = pairs_within(places.points_by_town(), affected, 100 * miles, places.join_side)
     per_town = first_per_group(nearby, TOWN, nearest_first)
     owned = address_towns(tables.read("customer_address").dropna(subset="customer_id"))
     return (

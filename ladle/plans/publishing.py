@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ladle.plans import reports
 from ladle.sources.stored import OutputFolder
-from ladle.sources.tables import SourceTables
+from ladle.sources.tables import SourceTables, literal_table
 
 log = logging.getLogger(__name__)
 
@@ -49,4 +49,4 @@ def publish_reports(spark: SparkSession, data_dir: str, output_dir: str | None =
         table.write(rows, label=fingerprint)
 
     counts = [(r.__name__, output.table(r.__name__).read().count()) for r in PUBLISHED]
-    return spark.createDataFrame(counts, "report string, row_count bigint")
+    return literal_table(spark, counts, "report string, row_count bigint")

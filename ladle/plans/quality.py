@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
-from ladle.functions.payload import field_types
+from ladle.functions.payload import field_types, outline
 from ladle.functions.times import day_of, seconds_between
 from ladle.operators.events import PAYLOAD, TIME, with_fields, with_payload
 from ladle.operators.running import Highest
-from ladle.operators.sessions import SESSION
+from ladle.operators.sessions import SESSION, TIME_ORDER, in_timed_sessions
 from ladle.operators.slicing import SlicedGroups
 from ladle.plans.inputs import read_events
 from ladle.sources.scratch import materialise
 from ladle.sources.stored import OutputFolder
-from ladle.sources.tables import SourceTables
+from ladle.sources.tables import SourceTables, literal_table
 
 # Columns of the loaded table, and the payload fields that fill them.
 _LOADED_FIELDS = {"recipe_id": "recipe_id", "search_query": "query", "page": "page", "device": "device"}
@@ -56,7 +56,7 @@ def broken_references(spark: SparkSession, data_dir: str, output_dir: str | None
         F.sum(F.when(F.isnotnull("missing"), F.col("rows"))).alias("orphan_rows"),
         F.count("missing").alias("orphan_values"),
     )
-    every_link = spark.range(1).select(F.explode(F.lit(list(links))).alias("link"))
+    every_link = literal_table(spark, [(link,) for link in links], "link string")
     return every_link.join(counts, "link", "left").fillna(0)
 
 
@@ -96,13 +96,16 @@ def load_activity(spark: SparkSession, data_dir: str, output_dir: str | None = N
     rejected = with_payload(events, shape).select(*events.columns, reason.alias("reason"))
     output.table("activity_quarantine").write(rejected.where(F.isnotnull("reason")).distinct())
 
-    accepted = with_payload(events.distinct(), shape).where(reason.isNull())
+    # One shuffle by day both merges the copies and lays the rows out for writing.
+    dated = in_timed_sessions(events).withColumn("event_day", day_of(TIME))
+    days = SlicedGroups(dated, ["event_day"], TIME_ORDER)
+    accepted = with_payload(days.arrange(dated).distinct(), shape).where(reason.isNull())
     typed = accepted.select(
         "event_id",
         SESSION,
         TIME,
         "customer_id",
-        day_of(TIME).alias("event_day"),
+        "event_day",
         F.lower(event.cast("string")).alias("action"),
         *[F.col("payload")[field].alias(name) for name, field in _LOADED_FIELDS.items()],
     )
@@ -110,16 +113,23 @@ def load_activity(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and JSON types that payloads hold, and when each was first and last seen."""
+    """The fields and JSON types that payloads hold, and when each was first and last seen.
+
+    Rows are counted by the outline of their payload first, so that each outline is parsed once.
+    """
+    summary = [
+        F.sum("row_count").alias("row_count"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    ]
     return (
         read_events(spark, data_dir)
-        .select(TIME, F.inline(field_types(PAYLOAD)))
+        .withColumns({"row_count": F.lit(1), "first_seen": F.col(TIME), "last_seen": F.col(TIME)})
+        .groupBy(outline(PAYLOAD).alias("outline"))
+        .agg(*summary)
+        .select("*", F.inline(field_types("outline")))
         .groupBy("field_name", "json_type")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.min(TIME).alias("first_seen"),
-            F.max(TIME).alias("last_seen"),
-        )
+        .agg(*summary)
     )
 
 

@@ -13,6 +13,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python call site of every column triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The larger jobs generate more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -13,7 +13,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __truediv__(self, name: str) -> Folder:
@@ -25,11 +25,18 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
-    def summary(self) -> tuple[int, int, int]:
-        """The number of files below the path, their bytes, and when the path last changed."""
+    def stamp(self) -> tuple[int, int]:
+        """When the path itself last changed, and its length."""
+        if not self._files.exists(self._path):
+            raise FileNotFoundError(f"{self.path} does not exist")
+        status = self._files.getFileStatus(self._path)
+        return status.getModificationTime(), status.getLen()
+
+    def summary(self) -> tuple[int, ...]:
+        """The ``stamp``, with the number of files below the path and their bytes."""
+        stamp = self.stamp()
         content = self._files.getContentSummary(self._path)
-        changed_at = self._files.getFileStatus(self._path).getModificationTime()
-        return content.getFileCount(), content.getLength(), changed_at
+        return *stamp, content.getFileCount(), content.getLength()
 
     def read_text(self, name: str) -> str:
         """The content of a small file in the folder."""

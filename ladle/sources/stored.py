@@ -79,9 +79,6 @@ class StoredTable:
             number = latest.number + 1 if latest else 1
         version = Version(number, label, uuid.uuid4().hex[:8])
         data = self.folder / version.name
-        if partition_by:
-            # Few files for a small partition, and several writers for a large one.
-            rows = rows.hint("rebalance", *partition_by)
         rows.write.partitionBy(*partition_by).parquet(data.path)
         data.create_file(_SCHEMA_FILE, rows.schema.json())
         (self.folder / _MARKERS).create_file(version.name)

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Iterable
+from functools import lru_cache
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ladle.sources.files import Folder
@@ -31,7 +35,8 @@ class SourceTables:
         stored = self._checked_schema(table, wanted)
         if self._in_catalog:
             return self.spark.table(self._address(table)).to(wanted)
-        return self.spark.read.schema(stored).parquet(self._pattern(table)).to(wanted)
+        rows = self.spark.read.schema(stored).parquet(_escape_pattern(self._address(table)))
+        return rows if stored == wanted else rows.to(wanted)
 
     def read_stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that arrive in it."""
@@ -66,19 +71,30 @@ class SourceTables:
             return f"{self.location.removeprefix(CATALOG_PREFIX)}.{table}"
         return f"{self.location}/{table}.parquet"
 
-    def _pattern(self, table: str) -> str:
-        return _escape_pattern(self._address(table))
-
     def _checked_schema(self, table: str, wanted: StructType) -> StructType:
         """The wanted columns as stored. Unchecked, Parquet would read missing ones as null."""
         if self._in_catalog:
             stored = self.spark.table(self._address(table)).schema
         else:
-            stored = self.spark.read.parquet(self._pattern(table)).schema
+            path = self._address(table)
+            stored = _stored_schema(self.spark, path, Folder(self.spark, path).stamp())
         check_schema(table, stored, wanted)
         return StructType([stored[name] for name in wanted.names])
 
 
+def literal_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few rows held in the plan itself, so that reading them starts no Python workers."""
+    columns = StructType.fromDDL(schema)
+    records = [dict(zip(columns.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
+
+
+@lru_cache(maxsize=256)
+def _stored_schema(spark: SparkSession, path: str, stamp: tuple[int, int]) -> StructType:
+    """Reading a Parquet footer takes a job, so it is repeated only when the ``stamp`` changes."""
+    return spark.read.parquet(_escape_pattern(path)).schema
+
+
 def _wanted(table: str, columns: tuple[str, ...]) -> StructType:
     declared = SCHEMAS[table]
     return StructType([declared[name] for name in columns]) if columns else declared

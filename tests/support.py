@@ -106,3 +106,14 @@ def settings(spark, values):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def groups_linked_by(edges):
+    """The connected components of a small graph, as a set of frozen sets."""
+    group = {}
+    for a, b in edges:
+        small, large = sorted([group.setdefault(a, {a}), group.setdefault(b, {b})], key=len)
+        if small is not large:
+            large |= small
+            group.update(dict.fromkeys(small, large))
+    return {frozenset(nodes) for nodes in {id(nodes): nodes for nodes in group.values()}.values()}
