@@ -22,7 +22,9 @@ def run_job(
     if stores_tables(job):
         return job(spark, data_dir, output_dir=output_dir, **options)
     result = job(spark, data_dir, **options)
-    return OutputFolder(spark, output_dir).table(job.__name__).write(result) if output_dir else result
+    if output_dir is None:
+        return result
+    return OutputFolder(spark, output_dir).table(job.__name__).write(result)
 
 
 def _option(text: str) -> tuple[str, object]:

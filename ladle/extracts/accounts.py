@@ -20,7 +20,9 @@ def account_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accounts_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """A directory of accounts by last and first name, missing names last."""
-    return account_list(spark, data_dir).orderBy(*ascending("last_name", "first_name", "customer_id"))
+    return account_list(spark, data_dir).orderBy(
+        *ascending("last_name", "first_name", "customer_id")
+    )
 
 
 def lower_case_emails(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +56,8 @@ def label_places(spark: SparkSession, data_dir: str) -> DataFrame:
 def numbered_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's addresses numbered by id. Those without a customer form one group."""
     addresses = _addresses(spark, data_dir)
-    return SlicedGroups(addresses, ["customer_id"], ["address_id"]).number(addresses, "address_number")
+    by_customer = SlicedGroups(addresses, ["customer_id"], ["address_id"])
+    return by_customer.number(addresses, "address_number")
 
 
 def second_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +90,9 @@ def answers_per_tag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answers_with_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each answer of an existing account to a known tag, with the email and the tag's text."""
-    named = with_tag_text(_answers(spark, data_dir), SourceTables(spark, data_dir).read("recipe_tags"))
+    named = with_tag_text(
+        _answers(spark, data_dir), SourceTables(spark, data_dir).read("recipe_tags")
+    )
     return named.join(account_list(spark, data_dir), "customer_id").select(
         "customer_id", "email", "tag_property", "is_active"
     )
@@ -103,7 +108,9 @@ def account_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row with the numbers of accounts, addresses and answers."""
     accounts = account_list(spark, data_dir).agg(F.count("*").alias("accounts"))
     others = {"addresses": _addresses(spark, data_dir), "answers": _answers(spark, data_dir)}
-    return accounts.withColumns({name: rows.agg(F.count("*")).scalar() for name, rows in others.items()})
+    return accounts.withColumns(
+        {name: rows.agg(F.count("*")).scalar() for name, rows in others.items()}
+    )
 
 
 def _addresses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,9 @@ SELECT customer_id, trim(first_name, ' ') AS first_name, trim(last_name, ' ') AS
 FROM customer_data
 """
 
-FULL_NAMES = "SELECT customer_id, first_name || ' ' || last_name AS customer_name FROM customer_data"
+FULL_NAMES = """
+SELECT customer_id, first_name || ' ' || last_name AS customer_name FROM customer_data
+"""
 
 NAMED_ADDRESSES = """
 SELECT customer_id, * EXCLUDE (customer_id)

@@ -75,7 +75,9 @@ def route_metres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_miles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length of each of the ``supplier_routes`` in unrounded miles."""
-    return supplier_routes(spark, data_dir).select("supplier_id", to_miles(_route_metres()).alias("miles"))
+    return supplier_routes(spark, data_dir).select(
+        "supplier_id", to_miles(_route_metres()).alias("miles")
+    )
 
 
 def route_whole_miles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,12 +53,16 @@ def newest_orders(spark: SparkSession, data_dir: str, limit: int = 100) -> DataF
 def latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's three latest orders with their ``rank``, undated ones first."""
     newest_first = [F.desc_nulls_first("order_date"), "order_key"]
-    return top_k(order_headers(spark, data_dir), ["customer_key"], newest_first, _LATEST_PER_CUSTOMER)
+    return top_k(
+        order_headers(spark, data_dir), ["customer_key"], newest_first, _LATEST_PER_CUSTOMER
+    )
 
 
 def latest_orders_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys of each customer's ``latest_orders`` side by side."""
-    slots = [at_rank("order_key", n + 1).alias(f"order_{n + 1}") for n in range(_LATEST_PER_CUSTOMER)]
+    slots = [
+        at_rank("order_key", n + 1).alias(f"order_{n + 1}") for n in range(_LATEST_PER_CUSTOMER)
+    ]
     return latest_orders(spark, data_dir).groupBy("customer_key").agg(*slots)
 
 
@@ -85,7 +89,9 @@ def latest_dates_so_far(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unit_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order line with its price in cents, and that price per unit."""
-    return _lines(spark, data_dir).withColumn("unit_price", F.try_divide("part_price", "part_quantity"))
+    return _lines(spark, data_dir).withColumn(
+        "unit_price", F.try_divide("part_price", "part_quantity")
+    )
 
 
 def mean_line_price(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,9 @@ def event_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_payload_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's rows, and how many of them have a payload that parses as JSON."""
     by_day = read_events(spark, data_dir).groupBy(day_of(TIME).alias("event_day"))
-    return by_day.agg(F.count("*").alias("deliveries"), F.count(normalised_json(PAYLOAD)).alias("parsed"))
+    return by_day.agg(
+        F.count("*").alias("deliveries"), F.count(normalised_json(PAYLOAD)).alias("parsed")
+    )
 
 
 def daily_signed_in_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +38,9 @@ def daily_signed_in_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def retry_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """For events delivered more than once, the seconds from the first version to the last."""
     delay = seconds_between(F.min(TIME), F.max(TIME)).alias("delay_seconds")
-    events = read_events(spark, data_dir).groupBy("event_id").agg(F.count("*").alias("deliveries"), delay)
+    events = read_events(spark, data_dir).groupBy("event_id").agg(
+        F.count("*").alias("deliveries"), delay
+    )
     return events.where(F.col("deliveries") > 1)
 
 

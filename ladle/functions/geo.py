@@ -20,10 +20,9 @@ Point = tuple[str, str]
 def metres_between(a: Point, b: Point) -> Column:
     """Great-circle metres by the haversine formula; null if a coordinate is null."""
     (lat_a, lon_a), (lat_b, lon_b) = a, b
-    haversine = f"""
-        pow(sin(radians({lat_b} - {lat_a}) / 2), 2)
-        + cos(radians({lat_a})) * cos(radians({lat_b})) * pow(sin(radians({lon_b} - {lon_a}) / 2), 2)
-    """
+    north = f"pow(sin(radians({lat_b} - {lat_a}) / 2), 2)"
+    east = f"pow(sin(radians({lon_b} - {lon_a}) / 2), 2)"
+    haversine = f"{north} + cos(radians({lat_a})) * cos(radians({lat_b})) * {east}"
     # Rounding can lift antipodes past 1. ``least`` skips nulls, hence the separate test.
     metres = f"2 * {EARTH_RADIUS_METRES} * asin(sqrt(least({haversine}, 1)))"
     return F.expr(f"nvl2({lat_a} + {lon_a} + {lat_b} + {lon_b}, {metres}, NULL)")
@@ -58,7 +57,8 @@ def is_complete(point: Point) -> Column:
 def unit_vector(point: Point) -> tuple[Column, Column, Column]:
     """The point on the unit sphere, where neither poles nor the 180th meridian are special."""
     lat, lon = (f"radians({degrees})" for degrees in point)
-    return F.expr(f"cos({lat}) * cos({lon})"), F.expr(f"cos({lat}) * sin({lon})"), F.expr(f"sin({lat})")
+    x, y, z = f"cos({lat}) * cos({lon})", f"cos({lat}) * sin({lon})", f"sin({lat})"
+    return F.expr(x), F.expr(y), F.expr(z)
 
 
 def direction_of(x: Column, y: Column, z: Column) -> tuple[Column, Column]:

@@ -1,54 +1,59 @@
 """Strict reading of schemaless JSON text.
 
 Spark's JSON readers stop after the first value and ignore what follows it. Each text is
-therefore read as the first item of a two-item array: only if it is exactly one well-formed
-value does the reader find our end mark in second place.
+therefore read as ``[<text>,null]``, which gives two items, the second null, only if the text is
+one well-formed value.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from ladle.functions import ColumnLike
 
-_END_MARK = "__end_of_payload__"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_ANY_FIELDS = MapType(StringType(), StringType())
+# What JSON allows between the quotes of a string.
 _STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
 
 
-def _with_end_mark(text: ColumnLike) -> Column:
-    return F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":""}}]'))
+def object_fields(text: ColumnLike, fields: StructType | MapType) -> Column:
+    """The top-level fields of a JSON object; null if the text is not exactly one object.
 
+    Names are case-sensitive, and in a struct a repeated name takes its last value. A field
+    declared as a string accepts any JSON value, as text. Absent fields and JSON nulls are null.
+    """
 
-def _read_object(text: ColumnLike, shape: DataType) -> Column:
     def only_item(items: Column) -> Column:
-        is_whole = (F.size(items) == 2) & F.get(items, 1)[_END_MARK].isNotNull()
-        return F.when(is_whole, F.get(items, 0))
+        return F.when((F.size(items) == 2) & F.get(items, 1).isNull(), F.get(items, 0))
 
-    # Binding the parsed items to a lambda's argument has them parsed once, not once per use.
-    items = F.from_json(_with_end_mark(text), ArrayType(shape), _STRICT)
-    return F.transform(F.array(items), only_item)[0]
+    return _once(F.from_json(_bracketed(text), ArrayType(fields), _STRICT), only_item)
 
 
-def object_fields(text: ColumnLike, fields: StructType) -> Column:
-    """The top-level fields of a JSON object as a struct; null if the text is not one object.
+def normalised_json(text: ColumnLike) -> Column:
+    """Any JSON value parsed and written again; null for blank or malformed text."""
 
-    Names are case-sensitive, and a repeated name takes its last value. A field declared as a
-    string accepts any JSON value, as text. Absent fields and JSON nulls are null.
-    """
-    shape = StructType([*fields, StructField(_END_MARK, StringType())])
-    return _read_object(text, shape)
+    def only_item(items: Column) -> Column:
+        is_whole = (F.size(items) == 2) & F.is_variant_null(F.get(items, 1))
+        return F.when(is_whole, F.to_json(F.get(items, 0)))
+
+    rewritten = _once(F.try_parse_json(_bracketed(text)).cast("array<variant>"), only_item)
+    # A variant cannot hold an object that repeats a name. Such text is valid and stays as it is.
+    as_it_is = F.when(object_fields(text, _ANY_FIELDS).isNotNull(), F.trim(text))
+    return F.coalesce(rewritten, as_it_is)
 
 
 def outline(text: ColumnLike) -> Column:
-    """JSON text with its string values emptied and its numbers cut to one digit.
+    """JSON text with its string values emptied and its runs of digits shortened.
 
     Fields, types and whether the text is well-formed all stay, yet few outlines are distinct.
     """
-    # A name is matched whole, and so skipped. A faulty string keeps the rest of the text as it is.
-    name, value, faulty = f'("{_STRING_BODY}"\\s*+:)', f'("){_STRING_BODY}"', '(".*+)'
+    # A name is matched whole and so skipped. From a faulty string on, the text stays as it is.
+    name, value, faulty = rf'("{_STRING_BODY}"\s*+:)', f'("){_STRING_BODY}"', '(".*+)'
     return F.regexp_replace(text, f"(?s){name}|{value}|{faulty}|([1-9])[0-9]++", "$1$2$2$3$4")
 
 
@@ -78,17 +83,13 @@ def field_types(text: ColumnLike) -> Column:
         )
         return F.transform(entries, describe)
 
-    fields = _read_object(text, MapType(StringType(), StringType()))
-    return F.transform(F.array(fields), last_of_each_name)[0]
+    return _once(object_fields(text, _ANY_FIELDS), last_of_each_name)
 
 
-def normalised_json(text: ColumnLike) -> Column:
-    """Any JSON value parsed and written again; null for blank or malformed text."""
+def _bracketed(text: ColumnLike) -> Column:
+    return F.concat(F.lit("["), text, F.lit(",null]"))
 
-    def only_item(items: Column) -> Column:
-        is_whole = F.try_variant_get(items, f"$[1].{_END_MARK}", "string").isNotNull()
-        return F.when(is_whole, F.to_json(F.try_variant_get(items, "$[0]", "variant")))
 
-    rewritten = F.transform(F.array(F.try_parse_json(_with_end_mark(text))), only_item)[0]
-    # A variant cannot hold an object that repeats a name. Such text is valid and stays as is.
-    return F.coalesce(rewritten, F.when(object_fields(text, StructType()).isNotNull(), F.trim(text)))
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is mentioned."""
+    return F.transform(F.array(value), use)[0]

@@ -59,13 +59,17 @@ def taste_segments(likes: DataFrame, k: int = 8) -> DataFrame:
         .agg(F.greatest(distance, F.lit(0.0)).alias("squared_distance"))
     )
     return join_per_key(customers, distances, "tags").select(
-        "customer_id", F.size("tags").cast("long").alias("like_count"), "segment", "squared_distance"
+        "customer_id",
+        F.size("tags").cast("long").alias("like_count"),
+        "segment",
+        "squared_distance",
     )
 
 
 def depot_regions(addresses: DataFrame, places: Places, k: int = 10) -> DataFrame:
     """Each located address's ``region_id``, the region's central point and the miles to it."""
-    points = materialise(addresses_per_point(addresses, places)).withColumnRenamed("addresses", "weight")
+    points = materialise(addresses_per_point(addresses, places))
+    points = points.withColumnRenamed("addresses", "weight")
     if points.isEmpty():
         regions = points.withColumn("cluster", F.lit(0).cast("long"))
     else:

@@ -54,7 +54,9 @@ def session_openings(events: DataFrame) -> DataFrame:
 def predict_saves(training: DataFrame, sessions: DataFrame) -> DataFrame:
     """Learn from some ``session_openings``, and add ``save_probability`` to others."""
     # Sessions open in few different ways, so the optimiser iterates over weighted patterns.
-    patterns = materialise(training.groupBy("traits", F.col("saved").cast("int").alias("label")).count())
+    patterns = materialise(
+        training.groupBy("traits", F.col("saved").cast("int").alias("label")).count()
+    )
     outcomes = dict(patterns.groupBy("label").sum("count").collect())
     if len(outcomes) < 2:
         base_rate = (outcomes.get(1, 0) + 1) / (sum(outcomes.values()) + 2)

@@ -80,7 +80,12 @@ def _clustered_customers(seen: DataFrame, recipes: DataFrame) -> DataFrame:
         .groupBy("customer_id", "tag")
         .count()
     )
-    favourites = top_k(tag_views, ["customer_id"], [F.desc("count"), F.xxhash64("tag", "customer_id")], PROFILE_TAGS)
+    favourites = top_k(
+        tag_views,
+        ["customer_id"],
+        [F.desc("count"), F.xxhash64("tag", "customer_id")],
+        PROFILE_TAGS,
+    )
     profiles = favourites.groupBy("customer_id").agg(
         F.collect_list("tag").alias("tags"), F.lit(1).alias("weight")
     )

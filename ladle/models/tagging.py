@@ -20,7 +20,7 @@ def predict_tags(training: DataFrame, recipes: DataFrame, k: int = 3) -> DataFra
     """The ``k`` likeliest tags of each named recipe, learned from recipes with ``tags``."""
     examples = _phrases(training)
     uses = examples.groupBy("phrase").agg(F.count("*").alias("uses"))
-    hits = examples.select("phrase", F.explode("tags").alias("tag")).groupBy("phrase", "tag").count()
+    hits = examples.withColumn("tag", F.explode("tags")).groupBy("phrase", "tag").count()
     rules = (
         top_k(hits, ["phrase"], [F.desc("count"), "tag"], k)
         .join(uses, "phrase")
@@ -43,6 +43,10 @@ def _phrases(recipes: DataFrame) -> DataFrame:
     # Going through upper case gives "ß" and "SS" the same form.
     folded = F.lower(F.upper("recipe_name"))
     words = F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    neighbours = F.transform("words", lambda word, at: F.concat_ws(" ", word, F.get("words", at + 1)))
+    neighbours = F.transform(
+        "words", lambda word, at: F.concat_ws(" ", word, F.get("words", at + 1))
+    )
     phrases = F.array_distinct(F.concat("words", neighbours, F.array(F.lit(""))))
-    return recipes.withColumn("words", words).select(*recipes.columns, F.explode(phrases).alias("phrase"))
+    return recipes.withColumn("words", words).select(
+        *recipes.columns, F.explode(phrases).alias("phrase")
+    )

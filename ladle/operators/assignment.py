@@ -32,7 +32,7 @@ from ladle.operators.running import Rank
 from ladle.operators.slicing import SlicedGroups
 from ladle.operators.spatial import SITE, pairs_within
 from ladle.operators.suppliers import SUPPLIER_TOWN, supplier_sites, suppliers_per_town
-from ladle.session import task_count
+from ladle.session import small_table_tasks
 from ladle.sources.scratch import materialise
 
 # (longest link in miles, tile width in degrees). The last pass spans the globe.
@@ -70,7 +70,9 @@ def assign_with_capacity(
     town_ids = towns.select(*SUPPLIER_TOWN, "town_id").toDF(*TOWN, "town_id")
     located = places.attach(supplier_towns(suppliers), town_ids).select("town_id", "supplier_id")
     numbered = SlicedGroups(located, ["town_id"], ["supplier_id"]).running(located, rank=Rank())
-    return seats.join(numbered, ["town_id", "rank"]).select("address_id", "supplier_id", "centimiles")
+    return seats.join(numbered, ["town_id", "rank"]).select(
+        "address_id", "supplier_id", "centimiles"
+    )
 
 
 def _book_links(
@@ -99,7 +101,8 @@ def _remaining(nodes: DataFrame, bookings: list[DataFrame], key: str, amount: st
         return nodes
     used = reduce(DataFrame.union, bookings).groupBy(key).agg(F.sum("booked").alias("used"))
     left = F.col(amount) - F.coalesce("used", F.lit(0))
-    return nodes.join(used, key, "left").withColumn(amount, left).where(F.col(amount) > 0).drop("used")
+    updated = nodes.join(used, key, "left").withColumn(amount, left).drop("used")
+    return updated.where(F.col(amount) > 0)
 
 
 def _tile(lat: str, lon: str, degrees: int) -> Column:
@@ -131,7 +134,7 @@ def _sweep_tiles(links: DataFrame) -> DataFrame:
     inside = F.col("point_tile") == F.col("town_tile")
     return (
         links.select(tile.alias("tile"), *_LINK_ORDER, "waiting", "free", inside.alias("inside"))
-        .repartition(task_count(links.sparkSession), "tile")
+        .repartition(small_table_tasks(links.sparkSession), "tile")
         .sortWithinPartitions("tile", *_LINK_ORDER)
         .mapInArrow(sweep, "centimiles bigint, point_id bigint, town_id bigint, booked bigint")
         .where(F.col("booked") > 0)

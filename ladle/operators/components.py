@@ -58,7 +58,9 @@ def _merge_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (batches := list(batches)):
             return
-        a, b, priority_a, priority_b = (c.to_numpy() for c in pa.Table.from_batches(batches).columns)
+        a, b, priority_a, priority_b = (
+            c.to_numpy() for c in pa.Table.from_batches(batches).columns
+        )
         nodes, first, ends = np.unique(np.r_[a, b], return_index=True, return_inverse=True)
         by_priority = np.argsort(np.r_[priority_a, priority_b][first], kind="stable")
         nodes, ends = nodes[by_priority], np.argsort(by_priority)[ends].reshape(2, -1)

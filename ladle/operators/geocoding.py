@@ -18,7 +18,7 @@ from ladle.functions.numbers import nearest_integer
 from ladle.functions.ordering import ascending
 from ladle.functions.text import clean
 from ladle.operators.joins import broadcast_if_small, measure_bytes
-from ladle.session import task_count
+from ladle.session import small_table_tasks
 
 TOWN = ("city", "state")
 POINT = ("lat", "lon")
@@ -51,7 +51,7 @@ class Places:
     """The place lookup (``city_name``, ``state_abbr``, ``geo_location``) and views of it."""
 
     def __init__(self, cities: DataFrame):
-        self.cities = cities
+        self.cities = cities.select("city_name", "state_abbr", "geo_location")
 
     def rows(self, fold: Fold = clean, distinct: bool = False) -> DataFrame:
         """Town, ``lat`` and ``lon`` of each lookup row.
@@ -69,7 +69,7 @@ class Places:
     def points_by_town(self) -> DataFrame:
         """``points`` spread over all tasks by town, so that a search per town needs no shuffle."""
         located = self.rows().where(is_complete(POINT))
-        return located.repartition(task_count(self.cities.sparkSession), *TOWN).distinct()
+        return located.repartition(small_table_tasks(self.cities.sparkSession), *TOWN).distinct()
 
     def lowest_points(self) -> DataFrame:
         """One point per town, the lowest by ``lat`` and ``lon`` of its ``candidate_points``."""
@@ -83,7 +83,8 @@ class Places:
     def anchor(self, city_name: str, state_abbr: str) -> DataFrame:
         """The lowest point of the place spelt exactly so, nulls last: one row or none."""
         named = (F.col("city_name") == city_name) & (F.col("state_abbr") == state_abbr)
-        return self.cities.where(named).select("geo_location.*").orderBy(*ascending(*POINT)).limit(1)
+        points = self.cities.where(named).select("geo_location.lat", "geo_location.lon")
+        return points.orderBy(*ascending(*POINT)).limit(1)
 
     def join_side(self, derived: DataFrame, rows_per_place: int = 1) -> DataFrame:
         """Broadcast a table with so many rows per lookup row at most, if the lookup is small."""
@@ -137,7 +138,9 @@ def with_address_count(towns: DataFrame, addresses: DataFrame) -> DataFrame:
     return towns.join(counts, list(TOWN), "left").fillna(0, "addresses")
 
 
-def with_anchor_distances(rows: DataFrame, places: Places, anchors: Mapping[str, Town]) -> DataFrame:
+def with_anchor_distances(
+    rows: DataFrame, places: Places, anchors: Mapping[str, Town]
+) -> DataFrame:
     """Add whole miles from ``lat`` and ``lon`` to each anchor, as ``<name>_distance_miles``.
 
     If the lookup lacks an anchor, no rows are returned.

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 BROADCAST_LIMIT_SETTING = "spark.ladle.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
@@ -19,12 +18,12 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def measure_bytes(table: DataFrame) -> int:
-    """Scan a table of texts and numbers for its uncompressed size, erring on the high side."""
-    row_bytes = F.lit(_BYTES_PER_FIELD * len(table.columns)).cast("long")
-    for field in table.schema:
-        if isinstance(field.dataType, StringType):
-            row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+    """Scan a table for its uncompressed size, erring on the high side."""
+    sizes = [f"{_BYTES_PER_FIELD * len(table.columns)}L"]
+    for name, kind in table.dtypes:
+        if any(variable in kind for variable in ("string", "binary", "array", "map")):
+            sizes.append(f"coalesce(octet_length(string(`{name}`)), 0)")
+    return table.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0
 
 
 def broadcast_if_small(table: DataFrame, size_bytes: int | None = None) -> DataFrame:

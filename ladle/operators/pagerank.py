@@ -46,7 +46,9 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 5e-8)
         ).first()
         # Each further step would change at most ``damping`` times as much as the one before.
         if 2 * imbalance / total * damping / (1 - damping) < tolerance:
-            return nodes.join(estimate, "id").select("node", (F.col("visits") / total).alias("share"))
+            return nodes.join(estimate, "id").select(
+                "node", (F.col("visits") / total).alias("share")
+            )
         estimate = estimate.select("id", (F.col("visits") * (node_count / jumping)).alias("visits"))
 
 

@@ -46,12 +46,12 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return top_k(rows, keys, order, 1, "_first").drop("_first")
 
 
-def most_common(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Each group's commonest non-null value, the lowest on ties. No keys means one group."""
-    counts = rows.where(F.isnotnull(value)).groupBy(*keys, value).count()
-    order = [F.desc("count"), value]
-    best = first_per_group(counts, keys, order) if keys else counts.orderBy(*order).limit(1)
-    return best.drop("count")
+def most_common(rows: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
+    """Each group's non-null value of most weight, the lowest on ties. No keys means one group."""
+    totals = rows.where(F.isnotnull(value)).groupBy(*keys, value).agg(F.sum(weight).alias(weight))
+    order = [F.desc(weight), value]
+    best = first_per_group(totals, keys, order) if keys else totals.orderBy(*order).limit(1)
+    return best.drop(weight)
 
 
 def at_rank(value: str, position: int, rank: str = "rank") -> Column:

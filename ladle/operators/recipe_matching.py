@@ -12,13 +12,16 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladle.operators.joins import join_per_key
+from ladle.operators.itemsets import extend, with_empty_subset
+from ladle.operators.joins import broadcast_if_small, join_per_key
 from ladle.operators.preferences import tag_sets
 from ladle.operators.ranking import top_k
 from ladle.sources.scratch import materialise
 
 
-def best_recipes(likes: DataFrame, recipes: DataFrame, wish_count: int = 3, k: int = 3) -> DataFrame:
+def best_recipes(
+    likes: DataFrame, recipes: DataFrame, wish_count: int = 3, k: int = 3
+) -> DataFrame:
     """For each row of ``like_sets``, the ``k`` recipes matching most of its first likes."""
     customers = likes.select("customer_id", F.slice("likes", 1, wish_count).alias("wishes"))
     subsets = materialise(_subsets(customers.select("wishes").distinct()))
@@ -28,7 +31,9 @@ def best_recipes(likes: DataFrame, recipes: DataFrame, wish_count: int = 3, k: i
         .groupBy("wishes", "recipe_id")
         .agg(F.max(F.size("subset")).cast("long").alias("matched_tags"))
     )
-    best = top_k(candidates, ["wishes"], [F.desc("matched_tags"), "recipe_id"], k, "suggestion_rank")
+    best = top_k(
+        candidates, ["wishes"], [F.desc("matched_tags"), "recipe_id"], k, "suggestion_rank"
+    )
     return join_per_key(customers, best, "wishes").select(
         "customer_id", "suggestion_rank", "recipe_id", "matched_tags"
     )
@@ -43,14 +48,9 @@ def _subsets(wishes: DataFrame) -> DataFrame:
 
 def _carriers(recipes: DataFrame, wanted: DataFrame, largest: int) -> DataFrame:
     """Each recipe with each wanted ``subset`` of its tags. Only wanted subsets grow further."""
-    grown = tag_sets(recipes).select("recipe_id", F.slice("tags", 1, 0).alias("subset"), "tags")
-    levels = []
+    grown, levels = with_empty_subset(tag_sets(recipes).select("recipe_id", "tags")), []
     for size in range(1, largest + 1):
-        extended = grown.select("*", F.posexplode("tags").alias("position", "tag")).select(
-            "recipe_id",
-            F.array_append("subset", F.col("tag")).alias("subset"),
-            F.slice("tags", F.col("position") + 2, F.size("tags")).alias("tags"),
-        )
-        grown = join_per_key(extended, wanted.where(F.size("subset") == size), "subset", "left_semi")
+        of_this_size = broadcast_if_small(wanted.where(F.size("subset") == size))
+        grown = extend(grown).join(of_this_size, "subset", "left_semi")
         levels.append(grown.select("subset", "recipe_id"))
     return reduce(DataFrame.union, levels)

@@ -11,11 +11,10 @@ from ladle.functions.geo import in_miles
 from ladle.functions.ordering import ascending
 from ladle.functions.text import clean_upper, full_name
 from ladle.operators import order_lines, preferences, sessions
-from ladle.operators.events import mentions_view, with_fields
+from ladle.operators.events import PAYLOAD, mentions_view, with_fields
 from ladle.operators.geocoding import Places, Town, geocode, is_among, with_anchor_distances
 from ladle.operators.joins import join_per_key
 from ladle.operators.ranking import first_per_group, most_common
-from ladle.operators.running import Rank
 from ladle.operators.suppliers import best_matches
 
 # The towns affected by the delivery outage, and the cities from which they can be served instead.
@@ -129,19 +128,20 @@ def site_metrics(events: DataFrame) -> DataFrame:
     ``avg_searches_to_recipe_view`` is the mean position of recipe views in their sessions.
     ``session_summary`` has the per-session figures.
     """
-    span = sessions.mean_running_span(sessions.running_bounds(events))
-    position = sessions.mean_view_position(sessions.view_positions(events))
-    both = span.unionByName(position, allowMissingColumns=True)
-    return both.agg(*[F.max(name).alias(name) for name in both.columns])
+    groups = sessions.sessions_by_time(events)
+    span = sessions.mean_running_span(sessions.running_bounds(events, groups))
+    position = sessions.mean_view_position(sessions.view_positions(events, groups))
+    return _side_by_side(span, position)
 
 
 def session_summary(events: DataFrame) -> DataFrame:
     """One row: sessions, their mean length, the first view's mean position, the top recipe."""
     timeline = sessions.Timeline(events.where(F.isnotnull(sessions.SESSION)))
-    views = with_fields(timeline.rows.where(mentions_view()), "recipe_id")
-    spans = sessions.session_spans(timeline.running(timeline.rows, position=Rank()))
-    figures = spans.agg(F.count("*").alias("total_unique_sessions"), *sessions.session_means())
-    return figures.withColumn("most_viewed_recipe", most_common(views, [], "recipe_id").scalar())
+    # Views of one recipe share a few payload texts, and each text is parsed once.
+    payloads = timeline.rows.where(mentions_view()).groupBy(PAYLOAD).count()
+    favourite = most_common(with_fields(payloads, "recipe_id"), [], "recipe_id", weight="count")
+    figures = [F.count("*").alias("total_unique_sessions"), *sessions.session_means()]
+    return _side_by_side(timeline.spans().agg(*figures), favourite.toDF("most_viewed_recipe"))
 
 
 def top_urgent_lines(
@@ -158,3 +158,9 @@ def top_urgent_lines(
     lines = order_lines.priced_lines(lineitem, chosen)
     summary = order_lines.summarise_top_lines(lines, ranks=slot_ranks)
     return summary.orderBy(F.desc_nulls_first("last_order_date"), "customer_key").limit(limit)
+
+
+def _side_by_side(left: DataFrame, right: DataFrame) -> DataFrame:
+    """One row from two results of one row at most, which are computed at the same time."""
+    both = left.unionByName(right, allowMissingColumns=True)
+    return both.agg(*[F.max(name).alias(name) for name in both.columns])

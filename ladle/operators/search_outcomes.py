@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladle.functions.ordering import sort_key
-from ladle.functions.times import exact_seconds, interval, period_number
+from ladle.functions.times import exact_seconds, interval, period_number, week_start
 from ladle.operators.events import SEARCH, TIME, VIEW, is_action, may_be_action, with_fields
 from ladle.operators.joins import join_per_key
 from ladle.operators.running import Lowest
 from ladle.operators.sessions import SESSION, in_timed_sessions
 from ladle.operators.slicing import SlicedGroups
+from ladle.sources.scratch import materialise
 
 
 def searches_and_views(events: DataFrame) -> DataFrame:
-    """The session, time and id of searches and views, with ``is_view`` and a view's recipe."""
+    """Session, time, ``week`` and id of searches and views, with ``is_view`` and the recipe."""
     candidates = in_timed_sessions(events).where(may_be_action(SEARCH, VIEW))
     return (
         with_fields(candidates, "recipe_id")
@@ -26,6 +27,7 @@ def searches_and_views(events: DataFrame) -> DataFrame:
             "event_id",
             is_action(VIEW).alias("is_view"),
             F.when(is_action(VIEW), F.col("recipe_id")).alias("recipe_id"),
+            week_start(TIME).alias("week"),
         )
     )
 
@@ -67,5 +69,9 @@ def pair_around(rows: DataFrame, added: DataFrame, within_seconds: int) -> DataF
         dated = candidates.withColumn("_period", period_number(time, within_seconds))
         return join_per_key(dated, touched, [SESSION, "_period"], "left_semi").drop("_period")
 
-    outcomes = pair_with_views(near_added(rows, TIME, -1, 0, 1), within_seconds)
+    # Named as constants, the weeks keep a table that is split by them from being read whole.
+    shifted = [F.col(TIME) + interval(n * within_seconds) for n in range(-2, 3)]
+    weeks = added.select(F.explode(F.array(*map(week_start, shifted)))).distinct().collect()
+    recent = rows.where(F.col("week").isin([week for (week,) in weeks]))
+    outcomes = pair_with_views(materialise(near_added(recent, TIME, -1, 0, 1)), within_seconds)
     return near_added(outcomes, "searched_at", -1, 0)

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladle.functions.numbers import mean_to_tenth
 from ladle.functions.times import seconds_between
 from ladle.operators.events import PAYLOAD, TIME, mentions_view, recipe_views
-from ladle.operators.running import Highest, LastBefore, Lowest, Measure, Total
-from ladle.operators.slicing import SlicedGroups
+from ladle.operators.running import Highest, LastBefore, Lowest, Measure
+from ladle.operators.slicing import SLICE, SlicedGroups
 
 SESSION = "session_id"
 TIME_ORDER = (TIME, "event_id")
-# Sessions run by time, id and payload. The customer only settles the order of otherwise equal rows.
-EVENT_ORDER = (*TIME_ORDER, PAYLOAD, "customer_id")
+# Ties in time and id go by payload. The customer only settles the order of otherwise equal rows.
+_TIE_BREAK = (PAYLOAD, "customer_id")
 
 
 def in_timed_sessions(events: DataFrame) -> DataFrame:
@@ -26,55 +26,77 @@ class Timeline:
     """The distinct ``rows`` of a web log, shuffled once and ready for measures in time order."""
 
     def __init__(self, events: DataFrame):
-        self._sessions = SlicedGroups(events, [SESSION], TIME_ORDER)
+        self._sessions = sessions_by_time(events)
         self.rows = self._sessions.arrange(events).distinct()
 
     def running(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add running measures per session to ``self.rows``, after any filters or new columns."""
-        return self._sessions.running(rows, then_by=EVENT_ORDER[len(TIME_ORDER) :], **measures)
-
-
-def running_bounds(events: DataFrame) -> DataFrame:
+        return self._sessions.running(rows, then_by=_TIE_BREAK, **measures)
+
+    def ranked_in_slices(self) -> DataFrame:
+        """The rows with their slice and their ``position`` in it, which together order them."""
+        return self._sessions.rank_in_slice(self.rows, "position", then_by=_TIE_BREAK)
+
+    def spans(self) -> DataFrame:
+        """Each session's ``started_at``, ``duration_seconds`` and ``first_view_position``."""
+        slices = self.ranked_in_slices().groupBy(SESSION, SLICE).agg(
+            F.min(TIME).alias("first"),
+            F.max(TIME).alias("last"),
+            F.count("*").alias("events"),
+            F.min(F.when(mentions_view(), F.col("position"))).alias("first_view"),
+        )
+        through = F.sum("events").over(Window.partitionBy(SESSION).orderBy(SLICE))
+        return (
+            slices.withColumn("through", through)
+            .groupBy(SESSION)
+            .agg(
+                F.min("first").alias("started_at"),
+                seconds_between(F.min("first"), F.max("last")).alias("duration_seconds"),
+                F.expr("min(through - events + first_view) AS first_view_position"),
+            )
+        )
+
+
+def sessions_by_time(events: DataFrame) -> SlicedGroups:
+    """The sessions of raw events in time order. Null forms one session."""
+    return SlicedGroups(events, [SESSION], TIME_ORDER)
+
+
+def running_bounds(events: DataFrame, sessions: SlicedGroups | None = None) -> DataFrame:
     """Add the earliest and latest time of the session so far, going by ``event_id``."""
-    sessions = SlicedGroups(events, [SESSION], ["event_id"])
-    return sessions.running(events, first_session_event=Lowest(TIME), last_session_event=Highest(TIME))
+    order = ["event_id"]
+    by_id = sessions.in_order(order) if sessions else SlicedGroups(events, [SESSION], order)
+    return by_id.running(events, first_session_event=Lowest(TIME), last_session_event=Highest(TIME))
 
 
 def mean_running_span(bounds: DataFrame) -> DataFrame:
     """One row: the mean seconds between ``running_bounds``, over events rather than sessions."""
     span = seconds_between("first_session_event", "last_session_event")
-    return bounds.select(span.alias("span")).agg(mean_to_tenth("span").alias("avg_session_duration"))
+    return bounds.select(span.alias("span")).agg(
+        mean_to_tenth("span").alias("avg_session_duration")
+    )
 
 
-def number_events(rows: DataFrame, events: DataFrame) -> DataFrame:
-    """Add ``event_position``, counting each session's rows from 1 by time and id, nulls last.
+def sequence_events(events: DataFrame) -> DataFrame:
+    """Each row's session, id and time, with its ``event_position`` and ``running_bounds``."""
+    events = events.select(SESSION, "event_id", TIME)
+    sessions = sessions_by_time(events)
+    return sessions.number(running_bounds(events, sessions), "event_position").select(
+        SESSION, "event_position", "event_id", TIME, "first_session_event", "last_session_event"
+    )
 
-    ``rows`` holds one row for each of the raw ``events``, which are sampled in its place.
-    Identical rows get consecutive numbers.
-    """
-    sessions = SlicedGroups(events, [SESSION], TIME_ORDER)
-    return sessions.number(rows, "event_position")
 
-
-def view_positions(events: DataFrame) -> DataFrame:
-    """The distinct rows that mention a view, with their ``copies`` and first ``position``.
-
-    Positions count all rows of the session, repeats included. Null forms one session.
-    """
-    sessions = SlicedGroups(events, [SESSION], TIME_ORDER)
-    merged = sessions.count_copies(events.select(SESSION, *TIME_ORDER, PAYLOAD))
-    return (
-        sessions.running(merged, then_by=[PAYLOAD], through=Total("copies"))
-        .where(mentions_view())
-        .withColumn("position", F.col("through") - F.col("copies") + 1)
-        .drop("through")
-    )
+def view_positions(events: DataFrame, sessions: SlicedGroups | None = None) -> DataFrame:
+    """The rows that mention a view, with their ``position`` among all rows of their session."""
+    sessions = sessions or sessions_by_time(events)
+    numbered = sessions.number(events.select(SESSION, *TIME_ORDER, PAYLOAD), "position")
+    return numbered.where(mentions_view())
 
 
 def lowest_view_positions(positions: DataFrame) -> DataFrame:
     """Per ``event_id`` of ``view_positions``: its ``views`` and their lowest position."""
     return positions.groupBy("event_id").agg(
-        F.min("position").alias("first_search_event_pos"), F.sum("copies").alias("views")
+        F.min("position").alias("first_search_event_pos"), F.count("*").alias("views")
     )
 
 
@@ -84,17 +106,8 @@ def mean_view_position(positions: DataFrame) -> DataFrame:
     return lowest_view_positions(positions).agg(mean.alias("avg_searches_to_recipe_view"))
 
 
-def session_spans(positioned: DataFrame) -> DataFrame:
-    """Per session of rows with a ``position``: its start, length and first view's position."""
-    return positioned.groupBy(SESSION).agg(
-        F.min(TIME).alias("started_at"),
-        seconds_between(F.min(TIME), F.max(TIME)).alias("duration_seconds"),
-        F.min(F.when(mentions_view(), F.col("position"))).alias("first_view_position"),
-    )
-
-
 def session_means() -> list[Column]:
-    """Aggregates over ``session_spans``: the mean length and mean position of the first view."""
+    """Aggregates over ``Timeline.spans``: the mean length and mean position of the first view."""
     return [
         mean_to_tenth("duration_seconds").alias("avg_session_duration"),
         mean_to_tenth("first_view_position").alias("avg_first_view_position"),
@@ -107,7 +120,11 @@ def view_steps(events: DataFrame) -> DataFrame:
     views = timeline.running(recipe_views(timeline.rows), previous=LastBefore("recipe_id"))
     return (
         views.where(F.col("previous") != F.col("recipe_id"))
-        .select(SESSION, F.col("previous").alias("recipe_id"), F.col("recipe_id").alias("next_recipe_id"))
+        .select(
+            SESSION,
+            F.col("previous").alias("recipe_id"),
+            F.col("recipe_id").alias("next_recipe_id"),
+        )
         .groupBy("recipe_id", "next_recipe_id")
         .agg(F.count_distinct(SESSION).alias("sessions"))
     )

@@ -93,7 +93,9 @@ def _signatures(sets: DataFrame, may_lack: Column) -> DataFrame:
     picks = sets.withColumns({"skipped": F.lit(0), "signature": F.lit(0)})
     for picked in range(_SIGNATURE_LENGTHS[0][1]):
         is_open = F.col("length") > picked
-        skips = F.sequence("skipped", F.when(is_open, may_lack.cast("int")).otherwise(F.col("skipped")))
+        skips = F.sequence(
+            "skipped", F.when(is_open, may_lack.cast("int")).otherwise(F.col("skipped"))
+        )
         member = F.when(is_open, F.get("members", F.col("skipped") + picked))
         picks = picks.withColumn("skipped", F.explode(skips))
         picks = picks.withColumn("signature", F.xxhash64("signature", member))
@@ -134,7 +136,9 @@ def close_spellings(
     )
     return (
         probes.join(index, [*keys, "length", "number", "piece"])
-        .select(*keys, "typed", "known", F.levenshtein("typed", "known").cast("long").alias("edits"))
+        .select(
+            *keys, "typed", "known", F.levenshtein("typed", "known").cast("long").alias("edits")
+        )
         .where(F.col("edits") <= max_edits)
         .distinct()
     )

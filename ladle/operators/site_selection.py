@@ -11,14 +11,16 @@ from ladle.functions.geo import centimiles_between
 from ladle.operators.geocoding import POINT, Places, addresses_per_point
 from ladle.operators.spatial import CELLS_PER_SITE, SITE, pairs_within
 from ladle.operators.suppliers import nearest_to_points
-from ladle.session import task_count
+from ladle.session import small_table_tasks
 from ladle.sources.scratch import materialise
 from ladle.sources.tables import literal_table
 
 _RESULT = "site_number bigint, lat double, lon double, miles_saved double, addresses_helped bigint"
 
 
-def choose_sites(addresses: DataFrame, suppliers: DataFrame, places: Places, count: int) -> DataFrame:
+def choose_sites(
+    addresses: DataFrame, suppliers: DataFrame, places: Places, count: int
+) -> DataFrame:
     """Up to ``count`` address points, each saving the most miles given the ones before it.
 
     A site helps only addresses that are nearer to it than to their supplier. Those pairs of
@@ -30,7 +32,7 @@ def choose_sites(addresses: DataFrame, suppliers: DataFrame, places: Places, cou
     served = served.select(*POINT, "addresses", F.col("centimiles").alias("cost"))
     gains = materialise(
         pairs_within(
-            served.repartition(task_count(spark), *POINT),
+            served.repartition(small_table_tasks(spark), *POINT),
             points.select(*POINT).toDF(*SITE),
             "cost",
             partial(places.join_side, rows_per_place=CELLS_PER_SITE),

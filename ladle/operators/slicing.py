@@ -9,17 +9,17 @@ fall. Ordinary groups stay whole, and without a hot group the plan is a plain wi
 
 from __future__ import annotations
 
+import copy
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from ladle.functions.ordering import ascending, sort_key
 from ladle.operators.joins import broadcast_if_small
-from ladle.operators.running import Measure, RowNumber, Total
+from ladle.operators.running import Measure, Rank, RowNumber, Total
 from ladle.session import task_count
 
 SLICE = "_slice"
@@ -41,13 +41,18 @@ _EXACT_TIMES = {
 
 @dataclass(frozen=True)
 class _Cuts:
-    """Where hot groups are cut. Odd slices hold the rows that equal a cut, even ones the rest."""
+    """Where hot groups are cut: sorted positions, each as JSON."""
 
-    count: int
-    is_hot: Column
-    slice_number: Column
+    positions: list[str]
+    position_type: str
+    hot_groups: set[int]
     has_heavy_ties: bool
 
+    def every(self, start: int = 0, step: int = 1) -> Column:
+        """Evenly spaced cuts as a constant array."""
+        listed = f"[{','.join(self.positions[start::step])}]"
+        return F.from_json(F.lit(listed), f"array<{self.position_type}>", _EXACT_TIMES)
+
 
 class SlicedGroups:
     """The groups of a table by ``keys``, each in ascending ``order`` with nulls last.
@@ -59,8 +64,17 @@ class SlicedGroups:
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self.keys = list(keys)
         self.order = list(order)
+        self._sampled = rows
         self._cuts = _find_cuts(rows, self.keys, self.order)
 
+    def in_order(self, order: Sequence[str]) -> SlicedGroups:
+        """The same groups in another order. Only hot groups make it sample again."""
+        if self._cuts:
+            return SlicedGroups(self._sampled, self.keys, order)
+        reordered = copy.copy(self)
+        reordered.order = list(order)
+        return reordered
+
     @property
     def partition(self) -> list[str]:
         """The columns that name a slice in the result of ``arrange``."""
@@ -77,11 +91,6 @@ class SlicedGroups:
             return labelled
         return labelled.repartition(*self._window_keys) if self._window_keys else labelled
 
-    def count_copies(self, rows: DataFrame) -> DataFrame:
-        """``arrange`` the distinct rows, each with its number of ``copies``."""
-        arranged = self.arrange(rows)
-        return arranged.groupBy(*arranged.columns).agg(F.count("*").alias("copies"))
-
     def number(self, rows: DataFrame, name: str) -> DataFrame:
         """Number each group's rows from 1, each number once, even where rows are identical."""
         others = [column for column in rows.columns if column not in self.keys + self.order]
@@ -89,14 +98,25 @@ class SlicedGroups:
             return self.running(rows, then_by=others, **{name: RowNumber()})
 
         # Copies are numbered as one row, then unfolded in runs that many tasks share.
-        counted = self.running(self.count_copies(rows), then_by=others, _last=Total("copies"))
-        first = F.col("_last") - F.col("copies") + 1
+        merged = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+        counted = self.running(merged, then_by=others, _last=Total("_copies"))
+        first = F.col("_last") - F.col("_copies") + 1
         runs = counted.withColumn("_run", F.explode(F.sequence(first, "_last", F.lit(_RUN_ROWS))))
         run = F.sequence("_run", F.least(F.col("_run") + (_RUN_ROWS - 1), "_last"))
         spread = runs.repartition(task_count(rows.sparkSession), *self.keys, "_run")
         return spread.select(*rows.columns, F.explode(run).alias(name))
 
-    def running(self, rows: DataFrame, then_by: Sequence[str] = (), **measures: Measure) -> DataFrame:
+    def rank_in_slice(self, rows: DataFrame, name: str, then_by: Sequence[str] = ()) -> DataFrame:
+        """Rank rows within their slice, for callers that go on to aggregate slice by slice.
+
+        Unlike ``running``, this needs no second pass over the hot groups.
+        """
+        window = Window.partitionBy(*self._window_keys).orderBy(*ascending(*self.order, *then_by))
+        return self._label(rows).withColumn(name, Rank().local(window))
+
+    def running(
+        self, rows: DataFrame, then_by: Sequence[str] = (), **measures: Measure
+    ) -> DataFrame:
         """Add one column per measure. ``then_by`` breaks ties among otherwise distinct rows."""
         order = [*self.order, *then_by]
         columns = [name for name in rows.columns if name != SLICE]
@@ -131,9 +151,22 @@ class SlicedGroups:
         return self.partition if self._cuts else self.keys
 
     def _label(self, rows: DataFrame) -> DataFrame:
+        """Add the slice: twice the number of cuts below the row, plus one if it lies on a cut."""
         if SLICE in rows.columns:
             return rows
-        return rows.withColumn(SLICE, self._cuts.slice_number if self._cuts else F.lit(0))
+        if self._cuts is None:
+            return rows.withColumn(SLICE, F.lit(0))
+
+        # A binary search, one projection per step so that it stays in generated code.
+        position = _position(self.keys, self.order).cast(self._cuts.position_type)
+        found = rows.withColumns({"_position": position, SLICE: F.lit(0)})
+        for bit in reversed(range(len(self._cuts.positions).bit_length())):
+            middle = F.get(self._cuts.every(2**bit - 1, 2 ** (bit + 1)), SLICE)
+            found = found.withColumn("_cut", middle)
+            found = found.withColumn(SLICE, F.expr(f"2 * {SLICE} + IF(_cut < _position, 1, 0)"))
+        found = found.withColumn("_cut", F.get(self._cuts.every(), SLICE))
+        number = F.expr(f"2 * {SLICE} + IF(_cut = _position, 1, 0)")
+        return found.select(*rows.columns, number.alias(SLICE))
 
     def _carries(
         self, labelled: DataFrame, order: list[str], measures: dict[str, Measure], all_tied: Column
@@ -141,12 +174,13 @@ class SlicedGroups:
         """One row per slice of a hot group, with what the slices before it add to each measure."""
         rows = Window.partitionBy(*self.partition).orderBy(*ascending(*order))
         summaries = (
-            labelled.where(self._cuts.is_hot)
+            labelled.where(_group(self.keys).isin(self._cuts.hot_groups))
             .withColumns({name: m.contribution(rows) for name, m in measures.items()})
             .groupBy(*self.partition)
             .agg(*[m.summarise(F.col(n), sort_key(*order)).alias(n) for n, m in measures.items()])
         )
-        slices = Window.partitionBy(*self.keys, _one_group()).orderBy(SLICE)
+        # A group's summaries meet in one task, and the number of cuts bounds them.
+        slices = Window.partitionBy(*self.keys).orderBy(SLICE)
         columns = [F.col(key).alias(f"_of_{key}") for key in self.partition]
         for name, measure in measures.items():
             carried = measure.carry(F.col(name), slices)
@@ -154,12 +188,17 @@ class SlicedGroups:
                 carried = F.when(all_tied, measure.combine(carried, F.col(name))).otherwise(carried)
             columns.append(carried.alias(f"_carried_{name}"))
         # A group with n cuts has at most 2n + 1 slices.
-        return broadcast_if_small(summaries.select(*columns), 3 * self._cuts.count * _SUMMARY_BYTES)
+        size_bytes = 3 * len(self._cuts.positions) * _SUMMARY_BYTES
+        return broadcast_if_small(summaries.select(*columns), size_bytes)
+
 
+def _group(keys: Sequence[str]) -> Column:
+    """A number for the row's group. Groups whose hashes collide merely share their cuts."""
+    return F.xxhash64(F.lit(0), *keys)
 
-def _one_group() -> Column:
-    """A window key that all slice summaries share, for an order that spans the whole table."""
-    return F.col(SLICE) >= 0
+
+def _position(keys: Sequence[str], order: Sequence[str]) -> Column:
+    return F.struct(_group(keys).alias("group"), sort_key(*order).alias("key"))
 
 
 def _find_cuts(rows: DataFrame, keys: list[str], order: list[str]) -> _Cuts | None:
@@ -173,12 +212,9 @@ def _find_cuts(rows: DataFrame, keys: list[str], order: list[str]) -> _Cuts | No
     if total <= slice_rows:
         return None
 
-    # Groups whose hashes collide merely share their cuts.
-    group = F.xxhash64(F.lit(0), *keys)
-    position = F.struct(group.alias("group"), sort_key(*order).alias("key"))
     stride = min(SAMPLES_PER_SLICE, slice_rows)
     sample = rows.select(*keys, *order).sample(stride / slice_rows, seed=0)
-    sample = sample.select(position.alias("position"))
+    sample = sample.select(_position(keys, order).alias("position"))
     in_group = Window.partitionBy("position.group").orderBy("position")
     found = (
         sample.withColumn("number", F.row_number().over(in_group))
@@ -190,23 +226,6 @@ def _find_cuts(rows: DataFrame, keys: list[str], order: list[str]) -> _Cuts | No
         return None
 
     distinct = list(dict.fromkeys(cut.json for cut in sorted(found)))
-    array_type = ArrayType(sample.schema["position"].dataType)
-    cuts = F.from_json(F.lit(f"[{','.join(distinct)}]"), array_type, _EXACT_TIMES)
-    is_hot = group.isin({cut.group for cut in found})
-    slice_number = F.when(is_hot, _search(cuts, len(distinct), position)).otherwise(0)
-    return _Cuts(len(distinct), is_hot, slice_number, has_heavy_ties=len(distinct) < len(found))
-
-
-def _search(cuts: Column, count: int, position: Column) -> Column:
-    """Binary search: twice the number of cuts below ``position``, plus one if it is a cut."""
-    steps = F.lit([1 << bit for bit in reversed(range(count.bit_length()))])
-
-    def locate(sought: Column) -> Column:
-        return F.aggregate(
-            steps,
-            F.lit(0),
-            lambda below, step: below + F.when(F.get(cuts, below + step - 1) < sought, step).otherwise(0),
-            lambda below: 2 * below + F.get(cuts, below).eqNullSafe(sought).cast("int"),
-        )
-
-    return F.transform(F.array(position), locate)[0]
+    position_type = sample.schema["position"].dataType.simpleString()
+    hot_groups = {cut.group for cut in found}
+    return _Cuts(distinct, position_type, hot_groups, has_heavy_ties=len(distinct) < len(found))

@@ -17,7 +17,7 @@ from ladle.functions.geo import centimiles_between
 from ladle.operators.geocoding import POINT, TOWN, Places, address_towns, supplier_towns
 from ladle.operators.ranking import first_per_group, top_k, top_k_distinct
 from ladle.operators.spatial import CELLS_PER_SITE, SITE, nearest_sites
-from ladle.session import task_count
+from ladle.session import small_table_tasks
 
 SUPPLIER_TOWN = ("supplier_city", "supplier_state")
 
@@ -44,7 +44,9 @@ def nearest_to_points(
     contenders = top_k(supplier_towns(suppliers), TOWN, ["supplier_id"], k)
     sites = supplier_sites(contenders.select(*TOWN, "supplier_id"), places)
     side = partial(places.join_side, rows_per_place=k * CELLS_PER_SITE)
-    nearest = nearest_sites(origins, sites.select("supplier_id", *SITE), keys, "supplier_id", k, side)
+    nearest = nearest_sites(
+        origins, sites.select("supplier_id", *SITE), keys, "supplier_id", k, side
+    )
     return nearest.drop("rank")
 
 
@@ -91,7 +93,7 @@ def town_distances(addresses: DataFrame, suppliers: DataFrame, places: Places) -
     The result is a full matrix, whose sides the lookup bounds. Its rows are divided into one
     band per task, and each band is computed where it is written.
     """
-    bands = task_count(addresses.sparkSession)
+    bands = small_table_tasks(addresses.sparkSession)
     homes = places.attach(address_towns(addresses).select(*TOWN).distinct(), places.points())
     homes = homes.withColumns(
         {
@@ -112,5 +114,7 @@ def town_distances(addresses: DataFrame, suppliers: DataFrame, places: Places) -
     # Most towns have one point, and their distances need no aggregation.
     is_plain = F.col("points") * F.col("site_points") == 1
     plain = pairs.where(is_plain).select(*towns, centimiles.alias("centimiles"))
-    others = pairs.where(~is_plain).groupBy("band", *towns).agg(F.min(centimiles).alias("centimiles"))
+    others = pairs.where(~is_plain).groupBy("band", *towns).agg(
+        F.min(centimiles).alias("centimiles")
+    )
     return plain.unionByName(others.drop("band"))

@@ -19,7 +19,9 @@ from ladle.sources.stored import OutputFolder
 from ladle.sources.tables import SourceTables
 
 
-def customer_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def customer_profile(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store ``customer_profile``: each account's addresses, answers, supplier and web activity."""
     tables = SourceTables(spark, data_dir)
     addresses, suppliers, places = read_network(spark, data_dir)
@@ -70,7 +72,9 @@ def duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     links = join_per_key(claims, shared, "identity").withColumnRenamed("customer_id", "b")
     linked = connected_components(links.where(F.col("a") < F.col("b")))
 
-    persons = linked.groupBy("component").agg(F.min("node").alias("lowest"), F.count("*").alias("size"))
+    persons = linked.groupBy("component").agg(
+        F.min("node").alias("lowest"), F.count("*").alias("size")
+    )
     members = join_per_key(linked, persons, "component").withColumnRenamed("node", "customer_id")
     return accounts.join(members, "customer_id", "left").select(
         "customer_id",

@@ -63,7 +63,8 @@ def suppliers_within_radius(
     names = [f"within_{miles}" for miles in radii]
 
     def count_in_range(reached: DataFrame, *keys: str) -> DataFrame:
-        towns = reached.groupBy(*keys, "town_id", "suppliers").agg(F.min("centimiles").alias("least"))
+        least = F.min("centimiles").alias("least")
+        towns = reached.groupBy(*keys, "town_id", "suppliers").agg(least)
         counts = [
             F.sum(F.when(F.col("least") <= 100 * miles, F.col("suppliers"))).alias(name)
             for name, miles in zip(names, radii)
@@ -98,14 +99,17 @@ def supplier_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
             in_miles(F.max("centimiles")).alias("max_miles"),
         )
     )
-    return suppliers.select("supplier_id").join(catchments, "supplier_id", "left").fillna(0, "customers")
+    everyone = suppliers.select("supplier_id")
+    return everyone.join(catchments, "supplier_id", "left").fillna(0, "customers")
 
 
 def coverage_by_state(spark: SparkSession, data_dir: str, covered_miles: int = 50) -> DataFrame:
     """Addresses, those near a supplier, and the mean distance: by town, by state and overall."""
     addresses, suppliers, places = read_network(spark, data_dir)
     located = places.attach(address_towns(addresses), places.points(), "left_semi")
-    towns = places.attach(located.groupBy(*TOWN).count(), nearest_to_towns(suppliers, places), "left")
+    towns = places.attach(
+        located.groupBy(*TOWN).count(), nearest_to_towns(suppliers, places), "left"
+    )
     covered = F.when(F.col("centimiles") <= 100 * covered_miles, F.col("count")).otherwise(0)
     level = F.when(F.grouping("state") == 1, "total").when(F.grouping("city") == 1, "state")
     return (
@@ -132,7 +136,9 @@ def outage_reassignment(
         offer = F.struct("centimiles", "supplier_id")
         return nearest_to_towns(candidates, places).select(*TOWN, offer.alias(name))
 
-    per_town = places.attach(offers(suppliers, "old"), offers(suppliers.where(~closes), "new"), "left")
+    per_town = places.attach(
+        offers(suppliers, "old"), offers(suppliers.where(~closes), "new"), "left"
+    )
     return (
         places.attach(address_towns(addresses.dropna(subset="customer_id")), per_town)
         .groupBy("customer_id")

@@ -21,10 +21,14 @@ def taste_segments(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
 def depot_regions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Ten compact delivery regions, each with a central point for its depot."""
     tables = SourceTables(spark, data_dir)
-    return clustering.depot_regions(tables.read("customer_address"), Places(tables.read("us_cities")), k)
+    return clustering.depot_regions(
+        tables.read("customer_address"), Places(tables.read("us_cities")), k
+    )
 
 
-def recipe_recommender(spark: SparkSession, data_dir: str, test_days: int = 7, k: int = 10) -> DataFrame:
+def recipe_recommender(
+    spark: SparkSession, data_dir: str, test_days: int = 7, k: int = 10
+) -> DataFrame:
     """Ten unseen recipes for each customer, learned without the last week so that it can judge."""
     recipes = SourceTables(spark, data_dir).read("recipe")
     history = recommender.viewing_history(read_events(spark, data_dir), recipes, test_days)

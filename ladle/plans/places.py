@@ -26,10 +26,14 @@ from ladle.sources.stored import OutputFolder
 from ladle.sources.tables import SourceTables
 
 
-def geocode_addresses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def geocode_addresses(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store one point for every address in ``located_addresses``; null where there is none."""
     tables = SourceTables(spark, data_dir)
-    located = locate_addresses(tables.read("customer_address"), Places(tables.read("us_cities")), "left")
+    located = locate_addresses(
+        tables.read("customer_address"), Places(tables.read("us_cities")), "left"
+    )
     rows = located.select("address_id", "customer_id", *POINT, "candidate_points")
     table = OutputFolder(spark, output_dir).table("located_addresses")
     return table.write(rows.fillna(0, "candidate_points"))
@@ -144,7 +148,9 @@ def city_spelling_repair(spark: SparkSession, data_dir: str, max_edits: int = 2)
     lost = places.attach(addresses, known, "left_anti").withColumnRenamed("city", "typed")
 
     spellings = lost.select("state", "typed").distinct()
-    close = close_spellings(spellings, known.withColumnRenamed("city", "known"), ["state"], max_edits)
+    close = close_spellings(
+        spellings, known.withColumnRenamed("city", "known"), ["state"], max_edits
+    )
     best = first_per_group(close, ["state", "typed"], ["edits", "known"])
     return join_per_key(lost, best, ["state", "typed"], "left").select(
         "address_id",

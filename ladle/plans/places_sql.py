@@ -70,7 +70,8 @@ judged AS (
                 WHEN NOT EXISTS (FROM lookup l WHERE l.city = n.city AND l.state = n.state)
                     THEN 'unknown'
                 WHEN padded THEN 'padded'
-                ELSE CASE (SELECT count(*) FROM points p WHERE p.city = n.city AND p.state = n.state)
+                ELSE CASE (SELECT count(*) FROM points p
+                           WHERE p.city = n.city AND p.state = n.state)
                      WHEN 0 THEN 'no_point' WHEN 1 THEN 'located' ELSE 'ambiguous' END
            END AS outcome
     FROM named n

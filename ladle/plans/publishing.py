@@ -22,7 +22,12 @@ PUBLISHED = {
         "recipe_tags",
         "customer_data",
     ),
-    reports.affected_customers: ("us_cities", "customer_address", "customer_data", "customer_survey"),
+    reports.affected_customers: (
+        "us_cities",
+        "customer_address",
+        "customer_data",
+        "customer_survey",
+    ),
     reports.site_metrics: ("website_activity",),
     reports.top_urgent_lines: ("customer", "orders", "lineitem"),
 }

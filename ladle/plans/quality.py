@@ -20,11 +20,18 @@ from ladle.sources.stored import OutputFolder
 from ladle.sources.tables import SourceTables, literal_table
 
 # Columns of the loaded table, and the payload fields that fill them.
-_LOADED_FIELDS = {"recipe_id": "recipe_id", "search_query": "query", "page": "page", "device": "device"}
+_LOADED_FIELDS = {
+    "recipe_id": "recipe_id",
+    "search_query": "query",
+    "page": "page",
+    "device": "device",
+}
 _LATENESS_BANDS = {"over_minute": 60, "over_hour": 3_600, "over_day": 86_400}
 
 
-def broken_references(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def broken_references(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Count the rows that point to a missing customer, tag or recipe, which joins would drop.
 
     The rows themselves go to the table ``orphan_quarantine``, marked with their link. Values

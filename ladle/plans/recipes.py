@@ -63,7 +63,9 @@ def recipe_dwell_time(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # A row can open a stay, counted under null seconds, and close the stay before it.
     opened = F.struct(viewed, F.lit(None).cast("long").alias("seconds"))
-    closed = F.struct("previous.recipe_id", seconds_between(f"previous.{TIME}", TIME).alias("seconds"))
+    closed = F.struct(
+        "previous.recipe_id", seconds_between(f"previous.{TIME}", TIME).alias("seconds")
+    )
     stays = rows.select(F.inline(F.array(opened, closed))).where(F.isnotnull("recipe_id"))
     opens = F.when(F.isnull("seconds"), F.col("count"))
     return (

@@ -13,6 +13,7 @@ from ladle.functions.text import clean
 from ladle.functions.times import day_of, interval, period_number, seconds_between
 from ladle.operators import sessions
 from ladle.operators.events import (
+    PAYLOAD,
     SAVE,
     SEARCH,
     TIME,
@@ -23,15 +24,13 @@ from ladle.operators.events import (
     with_fields,
 )
 from ladle.operators.ranking import most_common
-from ladle.operators.running import LastBefore, Lowest, Preceding, Rank, Total
+from ladle.operators.running import LastBefore, Lowest, Preceding, Total
 from ladle.operators.sessions import SESSION, Timeline, in_timed_sessions
-from ladle.operators.slicing import SlicedGroups
+from ladle.operators.slicing import SLICE, SlicedGroups
 from ladle.plans.inputs import read_events
 from ladle.sources.scratch import materialise
 from ladle.sources.stored import OutputFolder
 
-_BOUNDS = ("first_session_event", "last_session_event")
-
 
 def _timeline(spark: SparkSession, data_dir: str) -> Timeline:
     return Timeline(in_timed_sessions(read_events(spark, data_dir)))
@@ -59,15 +58,14 @@ def mean_event_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered row with its position in its session and the session's running bounds."""
-    events = read_events(spark, data_dir).select(SESSION, "event_id", TIME)
-    numbered = sessions.number_events(sessions.running_bounds(events), events)
-    return numbered.select(SESSION, "event_position", "event_id", TIME, *_BOUNDS)
+    return sessions.sequence_events(read_events(spark, data_dir))
 
 
 def session_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one row per session in ``session_facts``: its span, customer and what was done."""
-    timeline = _timeline(spark, data_dir)
-    rows = with_fields(timeline.running(timeline.rows, position=Rank()), "recipe_id")
+    ranked = _timeline(spark, data_dir).ranked_in_slices()
+    in_order = F.shiftleft(F.col(SLICE).cast("long"), 32) + F.col("position")
+    rows = with_fields(ranked.withColumn("position", in_order), "recipe_id")
     signed_in_at = F.when(F.isnotnull("customer_id"), F.col("position"))
     facts = rows.groupBy(SESSION).agg(
         F.min_by("customer_id", signed_in_at).alias("customer_id"),
@@ -85,25 +83,25 @@ def session_facts(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return OutputFolder(spark, output_dir).table("session_facts").write(facts)
 
 
-def daily_site_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def daily_site_metrics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the web figures by the day on which sessions start, in ``daily_site_metrics``.
 
     A late event can move a session to another day, so a rerun replaces all days together.
     """
     timeline = _timeline(spark, data_dir)
-    rows = timeline.running(timeline.rows, position=Rank(), started_at=Lowest(TIME))
     session_day = day_of("started_at").alias("session_day")
-    figures = (
-        sessions.session_spans(rows)
-        .groupBy(session_day)
-        .agg(F.count("*").alias("sessions"), *sessions.session_means())
-    )
-    views = with_fields(rows.where(mentions_view()), "recipe_id").select(
-        session_day, F.col("recipe_id").alias("most_viewed_recipe")
-    )
-    favourites = most_common(views, ["session_day"], "most_viewed_recipe")
+    by_day = timeline.spans().groupBy(session_day)
+    figures = by_day.agg(F.count("*").alias("sessions"), *sessions.session_means())
+    views = timeline.running(timeline.rows, started_at=Lowest(TIME)).where(mentions_view())
+    payloads = with_fields(views.groupBy(session_day, PAYLOAD).count(), "recipe_id")
+    favourites = most_common(payloads, ["session_day"], "recipe_id", weight="count")
+    favourites = favourites.withColumnRenamed("recipe_id", "most_viewed_recipe")
     table = OutputFolder(spark, output_dir).table("daily_site_metrics")
-    return table.write(figures.join(favourites, "session_day", "left"), partition_by=["session_day"])
+    return table.write(
+        figures.join(favourites, "session_day", "left"), partition_by=["session_day"]
+    )
 
 
 def searches_before_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,7 +182,9 @@ def burst_sessions(
     groups = SlicedGroups(events, [SESSION], [TIME])
     instants = groups.arrange(events).distinct().groupBy(*groups.partition, TIME).count()
     enters = F.struct(TIME, F.col("count").alias("change"))
-    leaves = F.struct((F.col(TIME) + interval(span_seconds)).alias(TIME), (-F.col("count")).alias("change"))
+    leaves = F.struct(
+        (F.col(TIME) + interval(span_seconds)).alias(TIME), (-F.col("count")).alias("change")
+    )
     changes = instants.select(SESSION, F.inline(F.array(enters, leaves)))
     return (
         groups.running(changes, recent=Total("change"))

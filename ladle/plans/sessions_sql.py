@@ -16,7 +16,8 @@ MEAN_RUNNING_SPAN = f"SELECT avg_session_duration FROM ({SITE_METRICS})"
 
 MATCHING_EVENT_POSITIONS = f"""
 WITH {RUNNING}
-SELECT event_id, lowest AS first_search_event_pos, count(*) AS views FROM view_positions GROUP BY ALL
+SELECT event_id, lowest AS first_search_event_pos, count(*) AS views
+FROM view_positions GROUP BY ALL
 """
 
 MEAN_EVENT_POSITION = f"SELECT avg_searches_to_recipe_view FROM ({SITE_METRICS})"

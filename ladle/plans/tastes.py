@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,12 +11,12 @@ from ladle.functions.text import clean
 from ladle.operators import preferences
 from ladle.operators.events import recipe_views
 from ladle.operators.geocoding import Places
+from ladle.operators.itemsets import frequent_subsets
 from ladle.operators.joins import join_per_key
 from ladle.operators.ranking import top_k
 from ladle.operators.recipe_matching import best_recipes
 from ladle.operators.suppliers import nearest_to_customers
 from ladle.plans.inputs import read_likes, read_network
-from ladle.session import task_count
 from ladle.sources.scratch import materialise
 from ladle.sources.tables import SourceTables
 
@@ -25,7 +24,9 @@ from ladle.sources.tables import SourceTables
 def eligible_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers in a known town, and how often the mailing repeats each of their answers."""
     tables = SourceTables(spark, data_dir)
-    return preferences.place_matches(tables.read("customer_address"), Places(tables.read("us_cities")))
+    return preferences.place_matches(
+        tables.read("customer_address"), Places(tables.read("us_cities"))
+    )
 
 
 def active_answer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +69,7 @@ def tag_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     Customers with the same likes are counted as one weighted row, and each task sums its tag
     pairs before the shuffle. The size of the tag dictionary bounds what a task sends.
     """
-    tastes = materialise(read_likes(spark, data_dir).groupBy("likes").count())
+    tastes = _distinct_tastes(spark, data_dir)
     everyone = tastes.agg(F.sum("count")).scalar()
     liked = tastes.select("*", F.posexplode("likes").alias("position", "tag_a"))
     likers = liked.groupBy("tag_a").agg(F.sum("count"))
@@ -94,21 +95,13 @@ def frequent_tag_sets(
     spark: SparkSession, data_dir: str, min_customers: int = 5, one_in: int = 1000
 ) -> DataFrame:
     """All sets of tags that at least five customers, and one in a thousand, like together."""
-    likes = materialise(read_likes(spark, data_dir).select("likes"))
-    everyone = likes.count()
-    needed = max(min_customers, math.ceil(everyone / one_in))
-    # The miner rounds its threshold up, so half a customer less is safe from rounding errors.
-    support = min(1.0, (needed - 0.5) / max(everyone, 1))
-    miner = FPGrowth(itemsCol="likes", minSupport=support, numPartitions=task_count(spark))
-    return (
-        miner.fit(likes)
-        .freqItemsets.where(F.col("freq") >= needed)
-        .select(
-            F.sort_array("items").alias("tags"),
-            F.size("items").cast("long").alias("set_size"),
-            F.col("freq").alias("customers"),
-            (F.col("freq") / everyone).alias("support"),
-        )
+    tastes = _distinct_tastes(spark, data_dir).toDF("tags", "weight")
+    everyone = tastes.agg(F.sum("weight")).first()[0] or 0
+    return frequent_subsets(tastes, max(min_customers, math.ceil(everyone / one_in))).select(
+        F.col("subset").alias("tags"),
+        F.size("subset").cast("long").alias("set_size"),
+        F.col("weight").alias("customers"),
+        (F.col("weight") / everyone).alias("support"),
     )
 
 
@@ -167,3 +160,8 @@ def preference_view_match(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.sum("count").alias("views"), F.sum(matching).alias("matching_views"))
         .withColumn("match_share", F.col("matching_views") / F.col("views"))
     )
+
+
+def _distinct_tastes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct array of ``likes``, with the ``count`` of customers who have it."""
+    return materialise(read_likes(spark, data_dir).groupBy("likes").count())

@@ -33,3 +33,8 @@ def build_session(
 def task_count(spark: SparkSession) -> int:
     """The number of tasks over which this session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def small_table_tasks(spark: SparkSession) -> int:
+    """The number of tasks for heavy work on few rows, which Spark would leave to a single one."""
+    return min(task_count(spark), spark.sparkContext.defaultParallelism, 256)

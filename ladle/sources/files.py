@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -48,6 +49,16 @@ class Folder:
         with closing(self._files.create(self._path.suffix(f"/{name}"), False)) as stream:
             stream.write(text.encode())
 
-    def remove_at_exit(self) -> None:
-        """Have the folder removed when the application ends."""
+
+class OwnFolder(Folder):
+    """A folder that this run creates under a new random name, and therefore may remove."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        super().__init__(spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove it now rather than when the application ends."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

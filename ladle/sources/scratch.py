@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import re
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ladle.sources.files import Folder
+from ladle.sources.files import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_temporary: ContextVar[list[OwnFolder]] = ContextVar("temporary_tables")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -28,11 +32,6 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-
-
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table that lasts until the application ends.
 
@@ -40,7 +39,20 @@ def materialise(rows: DataFrame) -> DataFrame:
     lets later steps read only the columns that they need.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "intermediate")
-    rows.write.parquet(path)
-    Folder(spark, path).remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = OwnFolder(spark, shared_folder(spark), "intermediate")
+    _temporary.get([]).append(folder)
+    rows.write.mode("append").parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove the tables that ``materialise`` makes within the block as soon as it ends."""
+    folders: list[OwnFolder] = []
+    token = _temporary.set(folders)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for folder in folders:
+            folder.remove()

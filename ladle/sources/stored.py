@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ladle.sources.files import Folder
-from ladle.sources.scratch import new_folder
+from ladle.sources.scratch import shared_folder
 
 _MARKERS = "_finished"
 _SCHEMA_FILE = "_schema.json"
@@ -90,7 +90,7 @@ class OutputFolder:
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
-        self.path = str(path).rstrip("/") if path else new_folder(spark, "output")
+        self.path = str(path or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}").rstrip("/")
 
     def table(self, name: str) -> StoredTable:
         return StoredTable(self.spark, f"{self.path}/{name}")

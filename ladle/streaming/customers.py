@@ -19,7 +19,10 @@ from ladle.streaming.runner import keep_up_to_date
 
 
 def stream_nearest_supplier(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep ``live_nearest_supplier``: each customer's closest pair of address and supplier."""
     tables = SourceTables(spark, data_dir)
@@ -41,7 +44,10 @@ def stream_nearest_supplier(
 
 
 def stream_customer_preferences(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep ``live_preferences``: each customer's active answers and first three distinct tags.
 
@@ -63,7 +69,10 @@ def stream_customer_preferences(
 
 
 def stream_top_urgent_lines(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep ``live_urgent_lines``: the costliest urgent lines of every automobile customer.
 
@@ -71,7 +80,9 @@ def stream_top_urgent_lines(
     ``lines``, and each batch ranks its own lines against those.
     """
     tables = SourceTables(spark, data_dir)
-    orders = order_lines.customer_orders(tables.read("customer"), tables.read("orders"), AUTOMOBILE, URGENT)
+    orders = order_lines.customer_orders(
+        tables.read("customer"), tables.read("orders"), AUTOMOBILE, URGENT
+    )
     orders = materialise(orders.drop("segment", "priority"))
     table = KeyedTable(OutputFolder(spark, output_dir).table("live_urgent_lines"), ["customer_key"])
     line = ("order_key", "order_date", "part_price")
@@ -79,6 +90,7 @@ def stream_top_urgent_lines(
     def changed_customers(batch: DataFrame, _: int) -> DataFrame:
         lines = order_lines.priced_lines(batch, orders).select("customer_key", *line)
         if not table.is_empty():
+            lines = materialise(lines)
             kept = table.rows_matching(lines, "customer_key")
             lines = lines.union(kept.select("customer_key", F.inline("lines")))
         return (

@@ -19,12 +19,20 @@ class KeyedTable:
 
     A batch writes only its changes, as the version with its own number. That is how a batch
     that is replayed after a stop is recognised. Every ``compact_after`` batches the changes are
-    folded into a new full copy, which keeps reading cheap.
+    folded into a new full copy, which keeps reading cheap. Files can be split by some of the
+    key's columns, so that a reader who filters on those skips the rest.
     """
 
-    def __init__(self, stored: StoredTable, key: Sequence[str], compact_after: int = 16):
+    def __init__(
+        self,
+        stored: StoredTable,
+        key: Sequence[str],
+        partition_by: Sequence[str] = (),
+        compact_after: int = 16,
+    ):
         self.stored = stored
         self.key = list(key)
+        self.partition_by = list(partition_by)
         self.compact_after = compact_after
 
     def is_empty(self) -> bool:
@@ -49,10 +57,13 @@ class KeyedTable:
         """Insert or replace the rows of ``changes``, which has each key once."""
         live = [] if self.is_empty() else self._live_versions()
         if 0 < len(live) <= self.compact_after:
-            self.stored.write(changes, label=_CHANGES, number=batch_id)
+            rows, label = changes, _CHANGES
         else:
             full, *later = [*map(self.stored.read, live), changes]
-            self.stored.write(self._overlay(full, later), label=_FULL, number=batch_id)
+            rows, label = self._overlay(full, later), _FULL
+        if self.partition_by:
+            rows = rows.hint("rebalance", *self.partition_by)
+        self.stored.write(rows, self.partition_by, label, number=batch_id)
 
     def _live_versions(self) -> list[Version]:
         """The latest full copy and the changes since."""
@@ -66,6 +77,7 @@ class KeyedTable:
         if not changes:
             return full
         dated = [rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(reversed(changes))]
-        latest = first_per_group(reduce(DataFrame.unionByName, dated), self.key, ["_age"]).drop("_age")
+        latest = first_per_group(reduce(DataFrame.unionByName, dated), self.key, ["_age"])
         same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in self.key]
-        return full.alias("old").join(latest.alias("new"), same_key, "left_anti").unionByName(latest)
+        unchanged = full.alias("old").join(latest.alias("new"), same_key, "left_anti")
+        return unchanged.unionByName(latest.drop("_age"))

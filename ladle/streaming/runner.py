@@ -7,12 +7,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ladle.sources.scratch import temporary_tables
 from ladle.streaming.keyed_table import KeyedTable
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+TRIGGER_INTERVAL_SETTING = "spark.ladle.triggerInterval"
+
 # State that never expires outgrows the heap, so it is kept on disk unless the session says how.
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_DEFAULTS = {
-    _STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -20,24 +23,30 @@ _STATE_DEFAULTS = {
 Changes = Callable[[DataFrame, int], DataFrame]
 
 
-def keep_up_to_date(table: KeyedTable, stream: DataFrame, changes: Changes | None = None) -> DataFrame:
+def keep_up_to_date(
+    table: KeyedTable, stream: DataFrame, changes: Changes | None = None
+) -> DataFrame:
     """Upsert every batch that has arrived, or the ``changes`` it causes, and return the table.
 
     The stream's checkpoint lies in the table's folder, so neither exists without the other.
+    With ``spark.ladle.triggerInterval`` set, it keeps looking for new files until it is stopped.
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
         if table.has_batch(batch_id):
             # The table has this batch, but the stream's own state must still take it in.
             batch.write.format("noop").mode("append").save()
-        else:
+            return
+        with temporary_tables():
             table.upsert(changes(batch, batch_id) if changes else batch, batch_id)
 
+    interval = stream.sparkSession.conf.get(TRIGGER_INTERVAL_SETTING, None)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode("update")
         .foreachBatch(store)
         .option("checkpointLocation", (table.stored.folder / "_checkpoint").path)
-        .trigger(availableNow=True)
+        .trigger(**trigger)
     )
     with _state_on_disk(stream.sparkSession):
         query = writer.start()

@@ -11,6 +11,7 @@ from ladle.operators import search_outcomes
 from ladle.operators.events import PAYLOAD, TIME, mentions_view, recipe_views
 from ladle.operators.ranking import top_k
 from ladle.operators.sessions import SESSION, in_timed_sessions
+from ladle.sources.scratch import materialise
 from ladle.sources.stored import OutputFolder
 from ladle.sources.tables import SourceTables
 from ladle.streaming.keyed_table import KeyedTable
@@ -18,7 +19,10 @@ from ladle.streaming.runner import keep_up_to_date
 
 
 def stream_activity_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep ``merged_activity``: each event's earliest version and its number of deliveries."""
     events = SourceTables(spark, data_dir).read_stream("website_activity", files_per_batch)
@@ -32,7 +36,10 @@ def stream_activity_merge(
 
 
 def stream_session_state(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep ``session_state``: each session's span, events, views and time to its first view.
 
@@ -44,9 +51,9 @@ def stream_session_state(
     # Every delivery can move the session's times, but only an id's first adds to a counter.
     times = events.select(SESSION, TIME, F.when(F.col("is_view"), F.col(TIME)).alias("viewed_at"))
     counters = F.when(F.col("is_view"), F.lit(["events", "views"])).otherwise(F.lit(["events"]))
-    firsts = events.select(SESSION, "event_id", F.explode(counters).alias("counter")).dropDuplicates()
+    counted = events.select(SESSION, "event_id", F.explode(counters).alias("counter"))
     state = (
-        times.unionByName(firsts, allowMissingColumns=True)
+        times.unionByName(counted.dropDuplicates(), allowMissingColumns=True)
         .groupBy(SESSION)
         .agg(
             F.min(TIME).alias("started_at"),
@@ -75,7 +82,9 @@ def stream_hourly_top_recipes(
     tables = SourceTables(spark, data_dir)
     names = tables.read("recipe", "recipe_id", "recipe_name")
     counts = (
-        recipe_views(tables.read_stream("website_activity", files_per_batch).where(F.isnotnull(TIME)))
+        recipe_views(
+            tables.read_stream("website_activity", files_per_batch).where(F.isnotnull(TIME))
+        )
         .select(hour_start(TIME).alias("hour_start"), "recipe_id", "event_id")
         .dropDuplicates()
         .groupBy("hour_start", "recipe_id")
@@ -87,7 +96,7 @@ def stream_hourly_top_recipes(
     def new_boards(changed: DataFrame, _: int) -> DataFrame:
         best_first = [F.desc("views"), "recipe_id"]
         if not board.is_empty():
-            contenders = top_k(changed, ["hour_start"], best_first, k).drop("rank")
+            contenders = materialise(top_k(changed, ["hour_start"], best_first, k).drop("rank"))
             holders = board.rows_matching(contenders, "hour_start").select(*contenders.columns)
             both = contenders.union(holders).groupBy("hour_start", "recipe_id")
             changed = both.agg(F.max("views").alias("views"))
@@ -115,8 +124,10 @@ def stream_search_outcomes(
     stream = SourceTables(spark, data_dir).read_stream("website_activity", files_per_batch)
     arriving = search_outcomes.searches_and_views(stream)
     output = OutputFolder(spark, output_dir)
-    history = KeyedTable(output.table("searches_and_views"), arriving.columns)
-    outcomes = KeyedTable(output.table("search_outcomes"), [SESSION, "search_event_id", "searched_at"])
+    history = KeyedTable(output.table("searches_and_views"), arriving.columns, ["week"])
+    outcomes = KeyedTable(
+        output.table("search_outcomes"), [SESSION, "search_event_id", "searched_at"]
+    )
 
     def changed_outcomes(batch: DataFrame, batch_id: int) -> DataFrame:
         if not history.has_batch(batch_id):

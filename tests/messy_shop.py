@@ -7,7 +7,20 @@ import json
 import random
 from datetime import datetime, timedelta
 
-TAGS = ["apple", "Apple", " apple", "beef", "corn", "dill", "éclair", "", "𝔣ig", "ｆig", "kale", "lime"]
+TAGS = [
+    "apple",
+    "Apple",
+    " apple",
+    "beef",
+    "corn",
+    "dill",
+    "éclair",
+    "",
+    "𝔣ig",
+    "ｆig",
+    "kale",
+    "lime",
+]
 RECIPE_IDS = [f"r{number:016x}" for number in range(60)]
 
 _NAMED_PLACES = [
@@ -77,12 +90,16 @@ def messy_tables(seed):
     tags = list(enumerate([*TAGS, "beef", None], start=100))
     return {
         "us_cities": cities,
-        "supplier_info": [(n, dice.maybe(f"Farm {n % 9}"), *place()) for n in dice.sample(range(999), 45)],
+        "supplier_info": [
+            (n, dice.maybe(f"Farm {n % 9}"), *place()) for n in dice.sample(range(999), 45)
+        ],
         "customer_data": [
-            (n, dice.choice(names), dice.choice(names), dice.choice(emails)) for n in customer_ids[:110]
+            (n, dice.choice(names), dice.choice(names), dice.choice(emails))
+            for n in customer_ids[:110]
         ],
         "customer_address": [
-            (n, dice.maybe(dice.skewed(customer_ids)), *place()) for n in dice.sample(range(9999), 330)
+            (n, dice.maybe(dice.skewed(customer_ids)), *place())
+            for n in dice.sample(range(9999), 330)
         ],
         "recipe_tags": tags,
         "customer_survey": dice.with_copies(
@@ -134,7 +151,8 @@ def _payload(dice):
 def _activity(dice, customer_ids):
     pauses = [0, 0, 1e-6, 0.4, 0.9, 3, 20, 60, 600, 600.000001, 1800, 1800.000001, 90_000]
     # The robot starts with a burst, at a wall time that daylight saving skips.
-    sessions = [("robot", datetime(2024, 3, 10, 2, 29), [0, 0.5, 1, 2] * 25 + dice.choices(pauses, k=300))]
+    burst = [0, 0.5, 1, 2] * 25
+    sessions = [("robot", datetime(2024, 3, 10, 2, 29), burst + dice.choices(pauses, k=300))]
     for name in [None, "", "Robot", *map(str, range(110))]:
         start = datetime(2024, 2, 20) + timedelta(days=dice.choice([0, 1, 5, 18, 19, 20, 26, 33]))
         start += timedelta(seconds=dice.choice([0, 7000, 86_390]))
@@ -148,7 +166,9 @@ def _activity(dice, customer_ids):
             event_id = 2**53 + dice.randrange(4000)
             for delay in [0] * dice.choice([1] * 9 + [2]) + [5] * (dice.random() < 0.05):
                 moment = dice.maybe(time + timedelta(seconds=delay), 0.03)
-                rows.append((event_id, session, moment, _payload(dice), dice.maybe(customer_id, 0.3)))
+                rows.append(
+                    (event_id, session, moment, _payload(dice), dice.maybe(customer_id, 0.3))
+                )
             if dice.random() < 0.05:
                 rows.append((*rows[-1][:4], dice.choice(customer_ids)))
     rows.append((1, "timeless", None, '{"event":"view_recipe","recipe_id":"r1"}', None))
@@ -164,7 +184,8 @@ def _order_tables(dice):
     def line():
         price = dice.choice(prices) if dice.random() < 0.5 else dice.randrange(10**5) / 100
         price = dice.choice(odd_prices) if dice.random() < 0.04 else price
-        return dice.skewed(range(420)), dice.maybe(dice.randrange(30)), dice.maybe(dice.randrange(9)), price
+        order_key, part = dice.skewed(range(420)), dice.maybe(dice.randrange(30))
+        return order_key, part, dice.maybe(dice.randrange(9)), price
 
     def order(key):
         date = datetime(dice.choice([1995, 1996]), 1, dice.randint(1, 5), dice.choice([0, 23]))
@@ -172,6 +193,6 @@ def _order_tables(dice):
 
     return {
         "customer": [(0, "AUTOMOBILE")] + [(key, dice.skewed(segments)) for key in range(1, 60)],
-        "orders": [(0, 0, datetime(1995, 1, 1), "1-URGENT")] + [order(key) for key in range(1, 400)],
+        "orders": [(0, 0, datetime(1995, 1, 1), "1-URGENT"), *map(order, range(1, 400))],
         "lineitem": dice.with_copies([(0, 1, 1, 5.0)] + [line() for _ in range(900)], heavy=300),
     }

@@ -76,6 +76,11 @@ def assert_matches_sql(result, data_dir, sql, ordered=False):
     assert_rows(actual, tuples(expected), ordered)
 
 
+def executed_plan(result):
+    """The physical plan as text; after an action, as adaptive execution left it."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def miles(a, b):
     """Unrounded great-circle miles, by another formula than the library's."""
     (lat_a, lon_a), (lat_b, lon_b) = map(math.radians, a), map(math.radians, b)

@@ -58,7 +58,9 @@ def test_frequent_searches(spark, data_dir):
 def test_frequent_searches_among_more_terms_than_a_sketch_tracks(spark, tmp_path):
     terms = [f"rare {n}" if n % 4 else f"common {math.isqrt(n % 9973)}" for n in range(120_000)]
     for part in range(3):
-        rows = [(1, None, None, f'{{"event":"search","query":"{t}"}}', None) for t in terms[part::3]]
+        rows = [
+            (1, None, None, f'{{"event":"search","query":"{t}"}}', None) for t in terms[part::3]
+        ]
         write_file(tmp_path / f"website_activity.parquet/{part}.parquet", "website_activity", rows)
     assert_finds_frequent_searches(spark, str(tmp_path))
 

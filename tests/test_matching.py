@@ -7,13 +7,16 @@ from itertools import combinations
 
 import pytest
 
+from ladle.operators.itemsets import frequent_subsets
 from ladle.operators.similarity import close_spellings, similar_sets
 from ladle.plans import common_sql, places, recipes, tastes
 from ladle.sources.tables import literal_table
 from tests.support import assert_rows, sql_rows, tuples
 
 
-@pytest.mark.parametrize("threshold, sizes", [(0.8, [*range(1, 27), 40, 44, 80, 90]), (0.5, range(1, 9))])
+@pytest.mark.parametrize(
+    "threshold, sizes", [(0.8, [*range(1, 27), 40, 44, 80, 90]), (0.5, range(1, 9))]
+)
 def test_no_similar_pair_is_missed(spark, threshold, sizes):
     dice = random.Random(1)
     sets = [set()]
@@ -36,7 +39,9 @@ def edits(a, b):
     for at, letter in enumerate(a, start=1):
         above, row = row, [at]
         for position, other in enumerate(b):
-            row.append(min(row[-1] + 1, above[position + 1] + 1, above[position] + (letter != other)))
+            row.append(
+                min(row[-1] + 1, above[position + 1] + 1, above[position] + (letter != other))
+            )
     return row[-1]
 
 
@@ -86,6 +91,13 @@ def test_frequent_tag_sets(spark, data_dir):
     assert_rows(tastes.frequent_tag_sets(spark, data_dir), grow([], everyone, sorted(fans)))
 
 
+def test_frequent_sets_with_a_basket_of_every_tag(spark):
+    baskets = [(list(range(3000)), 1), ([1, 5, 2999], 4), ([5, 7], 3)]
+    found = frequent_subsets(literal_table(spark, baskets, "tags array<int>, weight long"), 5)
+    subsets = [list(tags) for size in (1, 2, 3) for tags in combinations([1, 5, 2999], size)]
+    assert_rows(found, [(tags, 8 if tags == [5] else 5) for tags in subsets])
+
+
 def test_recipe_activity(spark, data_dir):
     def parsed(text):
         try:

@@ -32,7 +32,9 @@ def ranked_lists(result):
 
 
 def test_taste_segments(spark, data_dir):
-    sql = f"WITH {common_sql.LIKES} SELECT customer_id, list(tag ORDER BY tag) FROM likes GROUP BY 1"
+    sql = f"""
+        WITH {common_sql.LIKES}
+        SELECT customer_id, list(tag ORDER BY tag) FROM likes GROUP BY 1"""
     likes = dict(sql_rows(data_dir, sql))
     customers, counts, segments, distances = zip(*tuples(learning.taste_segments(spark, data_dir)))
     assert sorted(customers) == sorted(likes)
@@ -44,7 +46,9 @@ def test_taste_segments(spark, data_dir):
     vectors = np.array([[tag in own for tag in tags] for own in tastes]) / np.sqrt(counts)[:, None]
     segments = np.array(segments)
     assert set(segments) == set(range(8))
-    to_means = np.array([((vectors - vectors[segments == n].mean(0)) ** 2).sum(1) for n in range(8)])
+    to_means = np.array(
+        [((vectors - vectors[segments == n].mean(0)) ** 2).sum(1) for n in range(8)]
+    )
     own = to_means[segments, np.arange(len(segments))]
     assert np.abs(own - distances).max() < 1e-9
     assert np.mean(own <= to_means.min(0) + 1e-12) >= 0.98
@@ -53,7 +57,7 @@ def test_taste_segments(spark, data_dir):
 
 def central_point(points):
     lat, lon = np.radians(points).T
-    x, y, z = (np.cos(lat) * np.cos(lon)).sum(), (np.cos(lat) * np.sin(lon)).sum(), np.sin(lat).sum()
+    x, y, z = np.cos(lat) @ np.cos(lon), np.cos(lat) @ np.sin(lon), np.sin(lat).sum()
     return math.degrees(math.atan2(z, math.hypot(x, y))), math.degrees(math.atan2(y, x))
 
 
@@ -78,7 +82,8 @@ def test_depot_regions(spark, data_dir):
 def test_recommendations_are_unseen_and_beat_popularity(spark, data_dir):
     sql = f"""
         WITH {common_sql.EVENTS}
-        SELECT customer_id, recipe_id, event_timestamp::DATE > max(event_timestamp::DATE) OVER () - 7
+        SELECT customer_id, recipe_id,
+               event_timestamp::DATE > max(event_timestamp::DATE) OVER () - 7
         FROM delivered SEMI JOIN recipe USING (recipe_id)
         WHERE action = 'view_recipe' AND customer_id IS NOT NULL AND event_timestamp IS NOT NULL"""
     earlier, later = defaultdict(set), defaultdict(set)

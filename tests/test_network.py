@@ -13,7 +13,9 @@ from tests.support import assert_rows, centimiles, groups_linked_by, sql_rows, t
 
 
 def address_points(data_dir):
-    rows = sql_rows(data_dir, f"WITH {common_sql.GEOGRAPHY} SELECT address_id, lat, lon FROM lowest_homes")
+    rows = sql_rows(
+        data_dir, f"WITH {common_sql.GEOGRAPHY} SELECT address_id, lat, lon FROM lowest_homes"
+    )
     return {address: (lat, lon) for address, lat, lon in rows}
 
 
@@ -24,7 +26,10 @@ def supplier_distances(data_dir, points):
     for supplier, *site in sql_rows(data_dir, sql):
         sites[supplier].append(site)
     return {
-        point: {supplier: min(centimiles(point, site) for site in own) for supplier, own in sites.items()}
+        point: {
+            supplier: min(centimiles(point, site) for site in own)
+            for supplier, own in sites.items()
+        }
         for point in set(points)
     }
 
@@ -84,7 +89,9 @@ def test_capacity_assignment_is_stable(spark, data_dir):
 
 def test_tiles_do_not_change_the_assignment(spark, messy_dir, as_if_large):
     def assign(*passes):
-        return assign_with_capacity(*read_network(spark, messy_dir), passes=[*passes, (12_500, 720)])
+        return assign_with_capacity(
+            *read_network(spark, messy_dir), passes=[*passes, (12_500, 720)]
+        )
 
     assert_rows(assign((150, 1)), tuples(assign()))
 
@@ -92,7 +99,9 @@ def test_tiles_do_not_change_the_assignment(spark, messy_dir, as_if_large):
 def test_delivery_zones(spark, data_dir):
     homes = address_points(data_dir)
     points = sorted(set(homes.values()))
-    hops = [(a, b) for a in points for b in points if abs(a[0] - b[0]) < 1 and centimiles(a, b) <= 1500]
+    hops = [
+        (a, b) for a in points for b in points if abs(a[0] - b[0]) < 1 and centimiles(a, b) <= 1500
+    ]
     expected = []
     for zone in groups_linked_by(hops):
         addresses = [address for address, point in homes.items() if point in zone]

@@ -20,12 +20,26 @@ CITIES = [
 SHOP = {
     "us_cities": CITIES,
     "supplier_info": [(1, "One", "a", "xx"), (2, "Two", "D", "XX"), (3, "Padded", "B ", "XX")],
-    "customer_data": [(1, "Al", "Zed", "e1"), (2, "Bo", None, "e2"), (3, "Cy", "Yu", "e3"), (4, "Di", "Abe", "e4")],
-    "customer_address": [(1, 1, " b ", "XX"), (2, 2, "C", "XX"), (3, 3, "Z", "XX"), (4, 4, "D", "XX")],
+    "customer_data": [
+        (1, "Al", "Zed", "e1"),
+        (2, "Bo", None, "e2"),
+        (3, "Cy", "Yu", "e3"),
+        (4, "Di", "Abe", "e4"),
+    ],
+    "customer_address": [
+        (1, 1, " b ", "XX"),
+        (2, 2, "C", "XX"),
+        (3, 3, "Z", "XX"),
+        (4, 4, "D", "XX"),
+    ],
     "recipe_tags": [(1, "dill"), (2, "corn"), (3, "beef"), (4, "apple")],
     "customer_survey": [(1, 1, True), (1, 2, True), (1, 3, None), (1, 4, False)]
     + [(2, 1, True), (2, 1, True), (3, 4, True)],
-    "recipe": [("r10", "Stew", ["beef", "corn"]), ("r11", "Pie", ["apple"]), ("r12", "Roast", ["apple"])],
+    "recipe": [
+        ("r10", "Stew", ["beef", "corn"]),
+        ("r11", "Pie", ["apple"]),
+        ("r12", "Roast", ["apple"]),
+    ],
 }
 
 

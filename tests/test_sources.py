@@ -2,14 +2,16 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from ladle.sources.schemas import SchemaError
-from ladle.sources.scratch import materialise, shared_folder
+from ladle.sources.scratch import materialise, shared_folder, temporary_tables
 from ladle.sources.tables import SourceTables, literal_table
 from tests.support import assert_rows, write_tables
 
@@ -33,7 +35,9 @@ def test_all_faults_of_a_replaced_table_are_named(spark, tmp_path):
     tables.read("us_cities")
     broken = {"city_name": [1], "geo_location": [{"lat": 1.0}]}
     pq.write_table(pa.table(broken), tmp_path / "us_cities.parquet")
-    with pytest.raises(SchemaError, match="city_name is bigint.*state_abbr is missing.*geo_location"):
+    with pytest.raises(
+        SchemaError, match="city_name is bigint.*state_abbr is missing.*geo_location"
+    ):
         tables.read("us_cities")
 
 
@@ -58,6 +62,15 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_only_temporary_tables_are_removed_early(spark):
+    lasting = materialise(spark.range(1))
+    with temporary_tables():
+        files = [Path(urlparse(file).path) for file in materialise(spark.range(1)).inputFiles()]
+        assert all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert_rows(lasting, [(0,)])
+
+
 def test_a_cluster_gets_no_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

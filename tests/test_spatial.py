@@ -23,11 +23,10 @@ def scatter(count, seed):
 
 
 def frames(spark, origins, sites):
+    origins, sites = ([(key, *point) for key, point in side] for side in (origins, sites))
     return (
-        literal_table(spark, [(key, *point) for key, point in origins], "key long, lat double, lon double"),
-        literal_table(
-            spark, [(key, *point) for key, point in sites], "site long, site_lat double, site_lon double"
-        ),
+        literal_table(spark, origins, "key long, lat double, lon double"),
+        literal_table(spark, sites, "site long, site_lat double, site_lon double"),
     )
 
 
@@ -66,5 +65,7 @@ def test_diameters(spark):
     groups = {size: scatter(size, size) for size in (1, 2, 3, 5, 9, 200)}
     groups[0] = [(0.0, 0.0), (0.0, 180.0)]
     points, _ = frames(spark, [(key, point) for key in groups for point in groups[key]], [])
-    expected = [(key, max(centimiles(a, b) for a in own for b in own)) for key, own in groups.items()]
+    expected = [
+        (key, max(centimiles(a, b) for a in own for b in own)) for key, own in groups.items()
+    ]
     assert_rows(diameters(points, ["key"]), expected)

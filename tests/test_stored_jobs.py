@@ -76,7 +76,9 @@ def test_every_distinct_event_is_loaded_or_set_aside_once(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data", website_activity=[good, *rejected] * 2)
     for _ in range(2):
         loaded = quality.load_activity(spark, data_dir, tmp_path)
-    assert_rows(loaded, [(8, "s", time, None, time.date(), "search", None, " Jalapeño", None, None)])
+    assert_rows(
+        loaded, [(8, "s", time, None, time.date(), "search", None, " Jalapeño", None, None)]
+    )
     assert all("event_day=2024-03-01" in file for file in loaded.inputFiles())
     quarantine = OutputFolder(spark, tmp_path).table("activity_quarantine").read()
     assert_rows(quarantine, [(*row, reason) for row, reason in rejected.items()])

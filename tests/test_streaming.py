@@ -1,5 +1,8 @@
 """Live tables end up the same whatever the batches, and through crashes and restarts."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -8,8 +11,9 @@ from ladle.sources.stored import StoredTable
 from ladle.sources.tables import literal_table
 from ladle.streaming import customers, web
 from ladle.streaming.keyed_table import KeyedTable
+from ladle.streaming.runner import TRIGGER_INTERVAL_SETTING
 from tests.messy_shop import messy_tables
-from tests.support import assert_matches_sql, assert_rows, write_file
+from tests.support import assert_matches_sql, assert_rows, settings, write_file
 
 STREAMED_TABLE = {
     web.stream_activity_merge: "website_activity",
@@ -47,7 +51,9 @@ def test_rows_arriving_in_any_order_around_a_crash(spark, tmp_path, monkeypatch,
         job(spark, data_dir, output_dir, files_per_batch=1)
 
     deliver(2)
-    assert_matches_sql(job(spark, data_dir, output_dir, files_per_batch=1), data_dir, plain_sql(job))
+    assert_matches_sql(
+        job(spark, data_dir, output_dir, files_per_batch=1), data_dir, plain_sql(job)
+    )
 
 
 def test_a_run_without_new_files_changes_nothing(spark, messy_dir, tmp_path):
@@ -57,6 +63,32 @@ def test_a_run_without_new_files_changes_nothing(spark, messy_dir, tmp_path):
     assert len(StoredTable(spark, tmp_path / "merged_activity").versions()) == 1
 
 
+def test_with_a_trigger_interval_a_job_takes_in_files_until_stopped(spark, tmp_path):
+    table = StoredTable(spark, tmp_path / "output" / "merged_activity")
+
+    def deliver(part):
+        write_file(tmp_path / "incoming", "website_activity", [(1, None, None, None, None)])
+        (tmp_path / "incoming").rename(tmp_path / "website_activity.parquet" / f"{part}.parquet")
+
+    def wait_for_batches(count):
+        deadline = time.monotonic() + 120
+        while len(table.versions()) < count and not running.done() and time.monotonic() < deadline:
+            time.sleep(0.2)
+
+    (tmp_path / "website_activity.parquet").mkdir()
+    deliver(0)
+    with settings(spark, {TRIGGER_INTERVAL_SETTING: "1 second"}), ThreadPoolExecutor() as threads:
+        running = threads.submit(web.stream_activity_merge, spark, tmp_path, tmp_path / "output")
+        try:
+            wait_for_batches(1)
+            deliver(1)
+            wait_for_batches(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_rows(running.result(), [(1, None, None, None, None, 2)])
+
+
 def test_upserts_keep_the_latest_row_of_each_key_through_compaction(spark, tmp_path):
     table = KeyedTable(StoredTable(spark, tmp_path), ["key"], compact_after=2)
     expected = {}
