@@ -21,6 +21,8 @@ _SEED = 1
 
 def cluster(rows: DataFrame, k: int, **settings: object) -> DataFrame:
     """Replace the vector ``features`` of rows that have a ``weight`` by a ``cluster`` from 0."""
+    if rows.isEmpty():
+        return _no_clusters(rows.drop("features"))
     trainer = KMeans(k=k, weightCol="weight", predictionCol="cluster", seed=_SEED, **settings)
     clustered = trainer.fit(rows).transform(rows).drop("features")
     return materialise(clustered.withColumn("cluster", F.col("cluster").cast("long")))
@@ -30,7 +32,7 @@ def cluster_tag_sets(rows: DataFrame, k: int, **settings: object) -> DataFrame:
     """Add a ``cluster`` to weighted, non-empty sets of ``tags``, taken as unit vectors."""
     rows = materialise(rows)
     if rows.isEmpty():
-        return rows.withColumn("cluster", F.lit(0).cast("long"))
+        return _no_clusters(rows)
     counted = CountVectorizer(inputCol="tags", outputCol="counts").fit(rows).transform(rows)
     vectors = Normalizer(inputCol="counts", outputCol="features").transform(counted)
     return cluster(vectors.drop("counts"), k, **settings)
@@ -70,12 +72,9 @@ def depot_regions(addresses: DataFrame, places: Places, k: int = 10) -> DataFram
     """Each located address's ``region_id``, the region's central point and the miles to it."""
     points = materialise(addresses_per_point(addresses, places))
     points = points.withColumnRenamed("addresses", "weight")
-    if points.isEmpty():
-        regions = points.withColumn("cluster", F.lit(0).cast("long"))
-    else:
-        # On unit vectors, the nearest centre by cosine is the nearest along the globe.
-        vectors = points.withColumn("features", array_to_vector(F.array(*unit_vector(POINT))))
-        regions = cluster(vectors, k, distanceMeasure="cosine", maxIter=100, tol=1e-10)
+    # On unit vectors, the nearest centre by cosine is the nearest along the globe.
+    vectors = points.withColumn("features", array_to_vector(F.array(*unit_vector(POINT))))
+    regions = cluster(vectors, k, distanceMeasure="cosine", maxIter=100, tol=1e-10)
 
     lat, lon = direction_of(*[F.sum(part * F.col("weight")) for part in unit_vector(POINT)])
     depots = regions.groupBy("cluster").agg(lat.alias("depot_lat"), lon.alias("depot_lon"))
@@ -88,3 +87,8 @@ def depot_regions(addresses: DataFrame, places: Places, k: int = 10) -> DataFram
     )
     located = locate_addresses(addresses, places).select("address_id", *POINT)
     return located.join(places.join_side(per_point), list(POINT)).drop(*POINT)
+
+
+def _no_clusters(rows: DataFrame) -> DataFrame:
+    """The result for empty input, which MLlib refuses to fit."""
+    return rows.limit(0).withColumn("cluster", F.lit(None).cast("long"))

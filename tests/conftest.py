@@ -4,11 +4,9 @@ import os
 
 import pytest
 
-from ladle.operators.joins import BROADCAST_LIMIT_SETTING
-from ladle.operators.slicing import MIN_SLICE_ROWS_SETTING
 from ladle.session import build_session
 from tests.messy_shop import messy_tables
-from tests.support import settings, write_tables
+from tests.support import AS_IF_LARGE, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -16,7 +14,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
@@ -57,11 +55,5 @@ def data_dir(request):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Take the paths meant for large data: slice small groups too, and broadcast nothing."""
-    large = {
-        MIN_SLICE_ROWS_SETTING: "1",
-        BROADCAST_LIMIT_SETTING: "-1",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with settings(spark, large):
+    with settings(spark, AS_IF_LARGE):
         yield

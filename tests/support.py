@@ -9,8 +9,17 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from ladle.operators.joins import BROADCAST_LIMIT_SETTING
+from ladle.operators.slicing import MIN_SLICE_ROWS_SETTING
 from ladle.sources.schemas import SCHEMAS
 
+# Settings that take the paths meant for large data: slice small groups too, broadcast nothing.
+AS_IF_LARGE = {
+    MIN_SLICE_ROWS_SETTING: "1",
+    BROADCAST_LIMIT_SETTING: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def write_file(path, table, rows):
     """Write tuples in the column order of a source table's schema."""
