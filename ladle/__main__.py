@@ -1,4 +1,4 @@
-"""Command line: ``python -m ladle list`` and ``python -m ladle run JOB DATA_DIR [OUTPUT_DIR]``."""
+"""Command line: ``python -m ladle list`` and ``python -m ladle run JOB SOURCE [OUTPUT_DIR]``."""
 
 from __future__ import annotations
 
@@ -13,15 +13,16 @@ from ladle.jobs import Job, all_jobs, stores_tables
 from ladle.session import build_session
 from ladle.sources.schemas import SchemaError
 from ladle.sources.stored import OutputFolder
+from ladle.sources.tables import Source
 
 
 def run_job(
-    spark: SparkSession, job: Job, data_dir: str, output_dir: str | None, **options: object
+    spark: SparkSession, job: Job, source: Source, output_dir: str | None, **options: object
 ) -> DataFrame:
     """Run a job. Given ``output_dir``, a job without tables of its own stores its result there."""
     if stores_tables(job):
-        return job(spark, data_dir, output_dir=output_dir, **options)
-    result = job(spark, data_dir, **options)
+        return job(spark, source, output_dir=output_dir, **options)
+    result = job(spark, source, **options)
     if output_dir is None:
         return result
     return OutputFolder(spark, output_dir).table(job.__name__).write(result)
@@ -43,7 +44,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="list the jobs")
     run = commands.add_parser("run", help="run a job and show the first rows of its result")
     run.add_argument("job", help="a name from 'ladle list'")
-    run.add_argument("data_dir", help="folder of <table>.parquet, or catalog:<database>")
+    run.add_argument("source", help="folder of <table>.parquet, or catalog:<database>")
     run.add_argument("output_dir", nargs="?", help="folder for the stored tables")
     run.add_argument(
         "--set",
@@ -68,11 +69,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if args.job not in jobs:
         parser.error(f"no job named {args.job}; see 'ladle list'")
     job, options = jobs[args.job], dict(args.options)
-    accepted = set(inspect.signature(job).parameters) - {"spark", "data_dir", "output_dir"}
+    accepted = set(inspect.signature(job).parameters) - {"spark", "source", "output_dir"}
     if unknown := sorted(set(options) - accepted):
         parser.error(f"{args.job} has no parameter {unknown[0]}; it takes {sorted(accepted)}")
     try:
-        run_job(build_session(), job, args.data_dir, args.output_dir, **options).show(truncate=40)
+        run_job(build_session(), job, args.source, args.output_dir, **options).show(truncate=40)
     except (SchemaError, FileNotFoundError) as error:
         parser.exit(1, f"ladle: {error}\n")
 

@@ -10,112 +10,112 @@ from ladle.functions.text import full_name
 from ladle.operators.preferences import active_answer_counts, active_answers, with_tag_text
 from ladle.operators.ranking import top_k
 from ladle.operators.slicing import SlicedGroups
-from ladle.sources.tables import SourceTables
+from ladle.sources.tables import Source, SourceTables
 
 
-def account_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_list(spark: SparkSession, source: Source) -> DataFrame:
     """All accounts, checked against their declared schema."""
-    return SourceTables(spark, data_dir).read("customer_data")
+    return SourceTables(spark, source).read("customer_data")
 
 
-def accounts_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+def accounts_by_name(spark: SparkSession, source: Source) -> DataFrame:
     """A directory of accounts by last and first name, missing names last."""
-    return account_list(spark, data_dir).orderBy(
+    return account_list(spark, source).orderBy(
         *ascending("last_name", "first_name", "customer_id")
     )
 
 
-def lower_case_emails(spark: SparkSession, data_dir: str) -> DataFrame:
+def lower_case_emails(spark: SparkSession, source: Source) -> DataFrame:
     """Each account's email in lower case, for matching against other lists."""
-    return account_list(spark, data_dir).select("customer_id", F.lower("email").alias("email"))
+    return account_list(spark, source).select("customer_id", F.lower("email").alias("email"))
 
 
-def trimmed_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def trimmed_names(spark: SparkSession, source: Source) -> DataFrame:
     """Each account's names without outer spaces."""
     names = [F.trim(name).alias(name) for name in ("first_name", "last_name")]
-    return account_list(spark, data_dir).select("customer_id", *names)
+    return account_list(spark, source).select("customer_id", *names)
 
 
-def full_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_names(spark: SparkSession, source: Source) -> DataFrame:
     """Each account's name as the reports print it; null unless both parts are known."""
     name = full_name("first_name", "last_name")
-    return account_list(spark, data_dir).select("customer_id", name.alias("customer_name"))
+    return account_list(spark, source).select("customer_id", name.alias("customer_name"))
 
 
-def named_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+def named_addresses(spark: SparkSession, source: Source) -> DataFrame:
     """The addresses of existing accounts, with the account's names and email."""
-    return _addresses(spark, data_dir).join(account_list(spark, data_dir), "customer_id")
+    return _addresses(spark, source).join(account_list(spark, source), "customer_id")
 
 
-def label_places(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_places(spark: SparkSession, source: Source) -> DataFrame:
     """Each address's city and state in upper case, as on a parcel label."""
     place = [F.upper(name).alias(name) for name in ("customer_city", "customer_state")]
-    return _addresses(spark, data_dir).select("address_id", *place)
+    return _addresses(spark, source).select("address_id", *place)
 
 
-def numbered_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+def numbered_addresses(spark: SparkSession, source: Source) -> DataFrame:
     """Each customer's addresses numbered by id. Those without a customer form one group."""
-    addresses = _addresses(spark, data_dir)
+    addresses = _addresses(spark, source)
     by_customer = SlicedGroups(addresses, ["customer_id"], ["address_id"])
     return by_customer.number(addresses, "address_number")
 
 
-def second_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+def second_addresses(spark: SparkSession, source: Source) -> DataFrame:
     """The second address by id of each customer who has one."""
-    owned = _addresses(spark, data_dir).dropna(subset="customer_id")
+    owned = _addresses(spark, source).dropna(subset="customer_id")
     return top_k(owned, ["customer_id"], ["address_id"], 2).where(F.col("rank") == 2).drop("rank")
 
 
-def address_count_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+def address_count_spread(spark: SparkSession, source: Source) -> DataFrame:
     """How many customers have one address, two addresses and so on."""
-    owned = _addresses(spark, data_dir).dropna(subset="customer_id")
+    owned = _addresses(spark, source).dropna(subset="customer_id")
     counts = owned.groupBy("customer_id").agg(F.count("*").alias("addresses"))
     return counts.groupBy("addresses").agg(F.count("*").alias("customers"))
 
 
-def answers_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
+def answers_in_force(spark: SparkSession, source: Source) -> DataFrame:
     """The active answers that name their customer."""
-    return active_answers(_answers(spark, data_dir))
+    return active_answers(_answers(spark, source))
 
 
-def distinct_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_answers(spark: SparkSession, source: Source) -> DataFrame:
     """The answers without exact copies."""
-    return _answers(spark, data_dir).distinct()
+    return _answers(spark, source).distinct()
 
 
-def answers_per_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+def answers_per_tag(spark: SparkSession, source: Source) -> DataFrame:
     """How often each tag id was chosen, whether or not the answer is in force."""
-    return _answers(spark, data_dir).groupBy("tag_id").agg(F.count("*").alias("answers"))
+    return _answers(spark, source).groupBy("tag_id").agg(F.count("*").alias("answers"))
 
 
-def answers_with_emails(spark: SparkSession, data_dir: str) -> DataFrame:
+def answers_with_emails(spark: SparkSession, source: Source) -> DataFrame:
     """Each answer of an existing account to a known tag, with the email and the tag's text."""
     named = with_tag_text(
-        _answers(spark, data_dir), SourceTables(spark, data_dir).read("recipe_tags")
+        _answers(spark, source), SourceTables(spark, source).read("recipe_tags")
     )
-    return named.join(account_list(spark, data_dir), "customer_id").select(
+    return named.join(account_list(spark, source), "customer_id").select(
         "customer_id", "email", "tag_property", "is_active"
     )
 
 
-def keen_respondents(spark: SparkSession, data_dir: str) -> DataFrame:
+def keen_respondents(spark: SparkSession, source: Source) -> DataFrame:
     """Customers with more active answers than the mean of those who have any."""
-    counts = active_answer_counts(_answers(spark, data_dir))
+    counts = active_answer_counts(_answers(spark, source))
     return counts.where(F.col("food_pref_count") > counts.agg(F.avg("food_pref_count")).scalar())
 
 
-def account_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_totals(spark: SparkSession, source: Source) -> DataFrame:
     """One row with the numbers of accounts, addresses and answers."""
-    accounts = account_list(spark, data_dir).agg(F.count("*").alias("accounts"))
-    others = {"addresses": _addresses(spark, data_dir), "answers": _answers(spark, data_dir)}
+    accounts = account_list(spark, source).agg(F.count("*").alias("accounts"))
+    others = {"addresses": _addresses(spark, source), "answers": _answers(spark, source)}
     return accounts.withColumns(
         {name: rows.agg(F.count("*")).scalar() for name, rows in others.items()}
     )
 
 
-def _addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SourceTables(spark, data_dir).read("customer_address")
+def _addresses(spark: SparkSession, source: Source) -> DataFrame:
+    return SourceTables(spark, source).read("customer_address")
 
 
-def _answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SourceTables(spark, data_dir).read("customer_survey")
+def _answers(spark: SparkSession, source: Source) -> DataFrame:
+    return SourceTables(spark, source).read("customer_survey")

@@ -10,84 +10,84 @@ from ladle.functions.numbers import nearest_integer
 from ladle.operators.geocoding import POINT, Places, address_towns, is_among, with_address_count
 from ladle.operators.reports import AFFECTED_TOWNS, ANCHOR_CITIES
 from ladle.plans import places
-from ladle.sources.tables import SourceTables, literal_table
+from ladle.sources.tables import Source, SourceTables, literal_table
 
 
-def addresses_with_towns(spark: SparkSession, data_dir: str) -> DataFrame:
+def addresses_with_towns(spark: SparkSession, source: Source) -> DataFrame:
     """Every address with the cleaned ``city`` and ``state`` by which it is matched."""
-    return address_towns(SourceTables(spark, data_dir).read("customer_address"))
+    return address_towns(SourceTables(spark, source).read("customer_address"))
 
 
 def addresses_typed_as(
-    spark: SparkSession, data_dir: str, city: str = "Arlington", state: str = "TX"
+    spark: SparkSession, source: Source, city: str = "Arlington", state: str = "TX"
 ) -> DataFrame:
     """The addresses whose place was typed in exactly this way."""
-    addresses = SourceTables(spark, data_dir).read("customer_address")
+    addresses = SourceTables(spark, source).read("customer_address")
     return addresses.where((F.col("customer_city") == city) & (F.col("customer_state") == state))
 
 
-def affected_town_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+def affected_town_sizes(spark: SparkSession, source: Source) -> DataFrame:
     """Each affected town with its number of addresses, even if that is 0."""
     towns = literal_table(spark, AFFECTED_TOWNS, "city string, state string")
-    return with_address_count(towns, SourceTables(spark, data_dir).read("customer_address"))
+    return with_address_count(towns, SourceTables(spark, source).read("customer_address"))
 
 
-def affected_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def affected_suppliers(spark: SparkSession, source: Source) -> DataFrame:
     """The suppliers that stand in an affected town."""
-    suppliers = SourceTables(spark, data_dir).read("supplier_info")
+    suppliers = SourceTables(spark, source).read("supplier_info")
     return suppliers.where(is_among("supplier_city", "supplier_state", AFFECTED_TOWNS))
 
 
-def supplier_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def supplier_match_counts(spark: SparkSession, source: Source) -> DataFrame:
     """How many lookup rows each matched supplier has."""
-    matches = places.geocode_suppliers(spark, data_dir)
+    matches = places.geocode_suppliers(spark, source)
     return matches.groupBy("supplier_id").agg(F.count("*").alias("matches"))
 
 
-def address_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def address_match_counts(spark: SparkSession, source: Source) -> DataFrame:
     """How many distinct places each matched address has."""
-    matches = places.geocode_customers(spark, data_dir)
+    matches = places.geocode_customers(spark, source)
     return matches.groupBy("address_id").agg(F.count("*").alias("matches"))
 
 
-def address_locatability(spark: SparkSession, data_dir: str) -> DataFrame:
+def address_locatability(spark: SparkSession, source: Source) -> DataFrame:
     """Whether the lookup has a complete point for each address."""
     is_located = F.bool_or(is_complete(POINT)).alias("is_located")
-    return places.geocode_keep_unmatched(spark, data_dir).groupBy("address_id").agg(is_located)
+    return places.geocode_keep_unmatched(spark, source).groupBy("address_id").agg(is_located)
 
 
-def supplier_routes(spark: SparkSession, data_dir: str, anchor: str = "chicago") -> DataFrame:
+def supplier_routes(spark: SparkSession, source: Source, anchor: str = "chicago") -> DataFrame:
     """Both ends of the route from each supplier point to an anchor city, if that is listed."""
-    lookup = Places(SourceTables(spark, data_dir).read("us_cities"))
+    lookup = Places(SourceTables(spark, source).read("us_cities"))
     end = lookup.anchor(*ANCHOR_CITIES[anchor]).toDF("anchor_lat", "anchor_lon")
     return (
-        places.geocode_suppliers(spark, data_dir)
+        places.geocode_suppliers(spark, source)
         .withColumn("end", end.select(F.struct("*")).scalar())
         .where(F.isnotnull("end"))
         .select("supplier_id", *POINT, "end.*")
     )
 
 
-def route_metres(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_metres(spark: SparkSession, source: Source) -> DataFrame:
     """The great-circle length of each of the ``supplier_routes``, in metres."""
-    return supplier_routes(spark, data_dir).select("supplier_id", _route_metres().alias("metres"))
+    return supplier_routes(spark, source).select("supplier_id", _route_metres().alias("metres"))
 
 
-def route_miles(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_miles(spark: SparkSession, source: Source) -> DataFrame:
     """The length of each of the ``supplier_routes`` in unrounded miles."""
-    return supplier_routes(spark, data_dir).select(
+    return supplier_routes(spark, source).select(
         "supplier_id", to_miles(_route_metres()).alias("miles")
     )
 
 
-def route_whole_miles(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_whole_miles(spark: SparkSession, source: Source) -> DataFrame:
     """The length of each of the ``supplier_routes`` to the nearest mile."""
-    return route_miles(spark, data_dir).withColumn("miles", nearest_integer("miles"))
+    return route_miles(spark, source).withColumn("miles", nearest_integer("miles"))
 
 
-def address_density(spark: SparkSession, data_dir: str) -> DataFrame:
+def address_density(spark: SparkSession, source: Source) -> DataFrame:
     """Address points per tenth of a degree, for a heat map."""
-    points = places.geocode_customers(spark, data_dir).dropna(subset=POINT)
+    points = places.geocode_customers(spark, source).dropna(subset=POINT)
     cell = [F.round(name, 1).alias(name) for name in POINT]
     return points.groupBy(*cell).agg(F.count("*").alias("addresses"))
 

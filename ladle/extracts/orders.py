@@ -11,14 +11,14 @@ from ladle.operators import order_lines
 from ladle.operators.ranking import at_rank, listed_by_rank, top_k
 from ladle.operators.running import Highest, Lowest, Measure, Rank
 from ladle.operators.slicing import SlicedGroups
-from ladle.sources.tables import SourceTables
+from ladle.sources.tables import Source, SourceTables
 
 _LATEST_PER_CUSTOMER = 3
 
 
-def order_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_headers(spark: SparkSession, source: Source) -> DataFrame:
     """Every order under the column names that the reports use."""
-    orders = SourceTables(spark, data_dir).read("orders")
+    orders = SourceTables(spark, source).read("orders")
     return orders.select(
         F.col("o_orderkey").alias("order_key"),
         F.col("o_custkey").alias("customer_key"),
@@ -27,97 +27,97 @@ def order_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def urgent_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def urgent_orders(spark: SparkSession, source: Source) -> DataFrame:
     """The orders with the urgent priority, in whatever case it is written."""
-    return order_headers(spark, data_dir).where(F.upper("priority") == order_lines.URGENT)
+    return order_headers(spark, source).where(F.upper("priority") == order_lines.URGENT)
 
 
-def urgent_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def urgent_dates(spark: SparkSession, source: Source) -> DataFrame:
     """Every order with its date as ``urgent_since``, or null if it is not urgent."""
     since = F.when(F.upper("priority") == order_lines.URGENT, F.col("order_date"))
-    return order_headers(spark, data_dir).select("order_key", since.alias("urgent_since"))
+    return order_headers(spark, source).select("order_key", since.alias("urgent_since"))
 
 
-def last_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def last_order_dates(spark: SparkSession, source: Source) -> DataFrame:
     """The date of each customer's latest order."""
     latest = F.max("order_date").alias("last_order_date")
-    return order_headers(spark, data_dir).groupBy("customer_key").agg(latest)
+    return order_headers(spark, source).groupBy("customer_key").agg(latest)
 
 
-def newest_orders(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
+def newest_orders(spark: SparkSession, source: Source, limit: int = 100) -> DataFrame:
     """The hundred newest orders, undated ones first."""
     newest_first = [F.desc_nulls_first("order_date"), "order_key"]
-    return order_headers(spark, data_dir).orderBy(*newest_first).limit(limit)
+    return order_headers(spark, source).orderBy(*newest_first).limit(limit)
 
 
-def latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_orders(spark: SparkSession, source: Source) -> DataFrame:
     """Each customer's three latest orders with their ``rank``, undated ones first."""
     newest_first = [F.desc_nulls_first("order_date"), "order_key"]
     return top_k(
-        order_headers(spark, data_dir), ["customer_key"], newest_first, _LATEST_PER_CUSTOMER
+        order_headers(spark, source), ["customer_key"], newest_first, _LATEST_PER_CUSTOMER
     )
 
 
-def latest_orders_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_orders_wide(spark: SparkSession, source: Source) -> DataFrame:
     """The keys of each customer's ``latest_orders`` side by side."""
     slots = [
         at_rank("order_key", n + 1).alias(f"order_{n + 1}") for n in range(_LATEST_PER_CUSTOMER)
     ]
-    return latest_orders(spark, data_dir).groupBy("customer_key").agg(*slots)
+    return latest_orders(spark, source).groupBy("customer_key").agg(*slots)
 
 
-def latest_order_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_order_lists(spark: SparkSession, source: Source) -> DataFrame:
     """The keys of each customer's ``latest_orders`` as one text."""
     listed = listed_by_rank("order_key").alias("order_numbers")
-    return latest_orders(spark, data_dir).groupBy("customer_key").agg(listed)
+    return latest_orders(spark, source).groupBy("customer_key").agg(listed)
 
 
-def order_date_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_date_ranks(spark: SparkSession, source: Source) -> DataFrame:
     """Every order ranked by date within its customer. Orders of one day share a rank."""
-    return _running(order_headers(spark, data_dir), "order_date", date_rank=Rank())
+    return _running(order_headers(spark, source), "order_date", date_rank=Rank())
 
 
-def earliest_dates_so_far(spark: SparkSession, data_dir: str) -> DataFrame:
+def earliest_dates_so_far(spark: SparkSession, source: Source) -> DataFrame:
     """Every order with the earliest date among its customer's orders up to its key."""
-    return _running(order_headers(spark, data_dir), "order_key", earliest_date=Lowest("order_date"))
+    return _running(order_headers(spark, source), "order_key", earliest_date=Lowest("order_date"))
 
 
-def latest_dates_so_far(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_dates_so_far(spark: SparkSession, source: Source) -> DataFrame:
     """Every order with the latest date up to its key, which exposes backdated orders."""
-    return _running(order_headers(spark, data_dir), "order_key", latest_date=Highest("order_date"))
+    return _running(order_headers(spark, source), "order_key", latest_date=Highest("order_date"))
 
 
-def unit_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def unit_prices(spark: SparkSession, source: Source) -> DataFrame:
     """Every order line with its price in cents, and that price per unit."""
-    return _lines(spark, data_dir).withColumn(
+    return _lines(spark, source).withColumn(
         "unit_price", F.try_divide("part_price", "part_quantity")
     )
 
 
-def mean_line_price(spark: SparkSession, data_dir: str) -> DataFrame:
+def mean_line_price(spark: SparkSession, source: Source) -> DataFrame:
     """One row with the mean price of an order line."""
-    return _lines(spark, data_dir).agg(F.avg("part_price").alias("mean_price"))
+    return _lines(spark, source).agg(F.avg("part_price").alias("mean_price"))
 
 
-def revenue_per_part(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_per_part(spark: SparkSession, source: Source) -> DataFrame:
     """The exact sum of each part's line prices."""
     revenue = F.sum(money("part_price")).cast("double").alias("revenue")
-    return _lines(spark, data_dir).groupBy("part_key").agg(revenue)
+    return _lines(spark, source).groupBy("part_key").agg(revenue)
 
 
-def best_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_sales(spark: SparkSession, source: Source) -> DataFrame:
     """Each part's three costliest order lines, ties included."""
-    return order_lines.costliest_lines(_lines(spark, data_dir), ["part_key"])
+    return order_lines.costliest_lines(_lines(spark, source), ["part_key"])
 
 
-def order_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_highlights(spark: SparkSession, source: Source) -> DataFrame:
     """Part, quantity and cost of each order's three costliest lines, side by side."""
-    costliest = order_lines.costliest_lines(_lines(spark, data_dir), ["order_key"])
+    costliest = order_lines.costliest_lines(_lines(spark, source), ["order_key"])
     return costliest.groupBy("order_key").agg(*order_lines.line_slots())
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return order_lines.plain_lines(SourceTables(spark, data_dir).read("lineitem"))
+def _lines(spark: SparkSession, source: Source) -> DataFrame:
+    return order_lines.plain_lines(SourceTables(spark, source).read("lineitem"))
 
 
 def _running(orders: DataFrame, by: str, **measures: Measure) -> DataFrame:

@@ -9,42 +9,43 @@ from ladle.functions.payload import normalised_json
 from ladle.functions.times import day_of, seconds_between
 from ladle.operators.events import PAYLOAD, TIME, mentions_view, with_fields
 from ladle.plans.inputs import read_events
+from ladle.sources.tables import Source
 
 
-def events_mentioning_views(spark: SparkSession, data_dir: str) -> DataFrame:
+def events_mentioning_views(spark: SparkSession, source: Source) -> DataFrame:
     """The rows that the headline web figures take for recipe views."""
-    return read_events(spark, data_dir).where(mentions_view())
+    return read_events(spark, source).where(mentions_view())
 
 
-def event_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_recipes(spark: SparkSession, source: Source) -> DataFrame:
     """Every row's event id, with the recipe that its payload names, if any."""
-    return with_fields(read_events(spark, data_dir), "recipe_id").select("event_id", "recipe_id")
+    return with_fields(read_events(spark, source), "recipe_id").select("event_id", "recipe_id")
 
 
-def daily_payload_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_payload_health(spark: SparkSession, source: Source) -> DataFrame:
     """Each day's rows, and how many of them have a payload that parses as JSON."""
-    by_day = read_events(spark, data_dir).groupBy(day_of(TIME).alias("event_day"))
+    by_day = read_events(spark, source).groupBy(day_of(TIME).alias("event_day"))
     return by_day.agg(
         F.count("*").alias("deliveries"), F.count(normalised_json(PAYLOAD)).alias("parsed")
     )
 
 
-def daily_signed_in_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_signed_in_rows(spark: SparkSession, source: Source) -> DataFrame:
     """How many of each day's rows come from a signed-in customer."""
-    by_day = read_events(spark, data_dir).groupBy(day_of(TIME).alias("event_day"))
+    by_day = read_events(spark, source).groupBy(day_of(TIME).alias("event_day"))
     return by_day.agg(F.count("customer_id").alias("signed_in"))
 
 
-def retry_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+def retry_delays(spark: SparkSession, source: Source) -> DataFrame:
     """For events delivered more than once, the seconds from the first version to the last."""
     delay = seconds_between(F.min(TIME), F.max(TIME)).alias("delay_seconds")
-    events = read_events(spark, data_dir).groupBy("event_id").agg(
+    events = read_events(spark, source).groupBy("event_id").agg(
         F.count("*").alias("deliveries"), delay
     )
     return events.where(F.col("deliveries") > 1)
 
 
-def latest_event(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_event(spark: SparkSession, source: Source) -> DataFrame:
     """The id and time of the newest event, which shows how fresh the log is."""
-    timed = read_events(spark, data_dir).select("event_id", TIME).dropna()
+    timed = read_events(spark, source).select("event_id", TIME).dropna()
     return timed.orderBy(F.desc(TIME), "event_id").limit(1)

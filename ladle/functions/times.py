@@ -6,6 +6,8 @@ times that daylight saving skips. These expressions give the same result in ever
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,3 +56,8 @@ def hour_start(time: ColumnLike) -> Column:
 def week_start(time: ColumnLike) -> Column:
     """The date of the week's Monday."""
     return F.trunc(day_of(time), "week")
+
+
+def on_or_after(column: str, day: str) -> str:
+    """An SQL condition: the date or time in the column is not before this ISO date."""
+    return f"{column} >= '{date.fromisoformat(day)}'"

@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 from ladle.functions.times import day_of
 from ladle.models.clustering import cluster_tag_sets
 from ladle.operators.events import TIME, recipe_views
-from ladle.operators.preferences import tag_sets
+from ladle.operators.preferences import tagged_recipes
 from ladle.operators.ranking import top_k
 from ladle.operators.running import Rank
 from ladle.operators.slicing import SlicedGroups
 from ladle.sources.scratch import materialise
 
-CLUSTERS = 10
-# The number of most viewed tags that describe a customer's taste.
-PROFILE_TAGS = 20
+CLUSTERS = 12
+# Tags are hashed into this many slots, which bounds the profile of someone who viewed everything.
+TAG_SLOTS = 4096
 # What a viewer outside the cluster adds to a recipe's score; one inside adds 1 more.
 OUTSIDE_WEIGHT = 0.02
 
@@ -74,22 +74,13 @@ def recommend(seen: DataFrame, recipes: DataFrame, k: int = 10) -> DataFrame:
 
 def _clustered_customers(seen: DataFrame, recipes: DataFrame) -> DataFrame:
     """Each customer's ``cluster`` and number of recipes ``viewed``."""
-    tag_views = (
-        seen.join(tag_sets(recipes), "recipe_id")
-        .select("customer_id", F.explode("tags").alias("tag"))
-        .groupBy("customer_id", "tag")
-        .count()
+    slot = F.pmod(F.hash("tag"), F.lit(TAG_SLOTS)).cast("string")
+    profiles = (
+        seen.join(tagged_recipes(recipes), "recipe_id")
+        .groupBy("customer_id")
+        .agg(F.collect_set(slot).alias("tags"), F.lit(1).alias("weight"))
     )
-    favourites = top_k(
-        tag_views,
-        ["customer_id"],
-        [F.desc("count"), F.xxhash64("tag", "customer_id")],
-        PROFILE_TAGS,
-    )
-    profiles = favourites.groupBy("customer_id").agg(
-        F.collect_list("tag").alias("tags"), F.lit(1).alias("weight")
-    )
-    clusters = cluster_tag_sets(profiles, CLUSTERS, maxIter=15).select("customer_id", "cluster")
+    clusters = cluster_tag_sets(profiles, CLUSTERS, maxIter=8).select("customer_id", "cluster")
     # Those who viewed only untagged recipes form a last cluster of their own.
     viewed = seen.groupBy("customer_id").agg(F.count("*").alias("viewed"))
     return viewed.join(clusters, "customer_id", "left").fillna(CLUSTERS, "cluster")

@@ -16,15 +16,15 @@ from ladle.operators.suppliers import nearest_to_customers
 from ladle.plans.inputs import read_events, read_network
 from ladle.sources.scratch import materialise
 from ladle.sources.stored import OutputFolder
-from ladle.sources.tables import SourceTables
+from ladle.sources.tables import Source, SourceTables
 
 
 def customer_profile(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Store ``customer_profile``: each account's addresses, answers, supplier and web activity."""
-    tables = SourceTables(spark, data_dir)
-    addresses, suppliers, places = read_network(spark, data_dir)
+    tables = SourceTables(spark, source)
+    addresses, suppliers, places = read_network(spark, source)
     answers = active_answers(tables.read("customer_survey"))
     facts = [
         addresses.groupBy("customer_id").agg(F.count("*").alias("addresses")),
@@ -46,13 +46,13 @@ def customer_profile(
     return OutputFolder(spark, output_dir).table("customer_profile").write(profiles)
 
 
-def duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_customers(spark: SparkSession, source: Source) -> DataFrame:
     """Group accounts into persons, through chains of equal emails or equal names and towns.
 
     Accounts that share an identity are each linked to the lowest of them rather than to one
     another, so a placeholder email used by millions adds one link per account.
     """
-    tables = SourceTables(spark, data_dir)
+    tables = SourceTables(spark, source)
     accounts = tables.read("customer_data")
 
     def identities(rows: DataFrame, *texts: str) -> DataFrame:
@@ -83,13 +83,13 @@ def duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_retention(spark: SparkSession, source: Source) -> DataFrame:
     """For each week's first-seen customers, the share that is active in each week from then on."""
 
     def weeks_until(week: Column) -> Column:
         return (F.datediff(week, "cohort_week") / 7).cast("long")
 
-    weeks = read_events(spark, data_dir).select("customer_id", week_start(TIME).alias("week"))
+    weeks = read_events(spark, source).select("customer_id", week_start(TIME).alias("week"))
     # After ``distinct`` a customer has one row per calendar week at most.
     active = materialise(
         weeks.dropna()

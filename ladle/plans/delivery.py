@@ -23,12 +23,12 @@ from ladle.operators.suppliers import (
     town_distances,
 )
 from ladle.plans.inputs import read_network
-from ladle.sources.tables import SourceTables
+from ladle.sources.tables import Source, SourceTables
 
 
-def distance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def distance_matrix(spark: SparkSession, source: Source) -> DataFrame:
     """The miles between every town with customers and every town with suppliers."""
-    return town_distances(*read_network(spark, data_dir)).select(
+    return town_distances(*read_network(spark, source)).select(
         F.col("city").alias("customer_city"),
         F.col("state").alias("customer_state"),
         *SUPPLIER_TOWN,
@@ -36,16 +36,16 @@ def distance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def nearest_facility(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_facility(spark: SparkSession, source: Source) -> DataFrame:
     """The ids of each customer's closest address and supplier, deleted accounts included."""
-    return best_matches(*read_network(spark, data_dir)).select(
+    return best_matches(*read_network(spark, source)).select(
         "customer_id", "address_id", "supplier_id", in_miles().alias("distance_in_miles")
     )
 
 
-def backup_suppliers(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+def backup_suppliers(spark: SparkSession, source: Source, k: int = 3) -> DataFrame:
     """Each customer's three nearest suppliers, so that an order has somewhere else to go."""
-    return nearest_to_customers(*read_network(spark, data_dir), k).select(
+    return nearest_to_customers(*read_network(spark, source), k).select(
         "customer_id",
         F.col("rank").alias("supplier_rank"),
         "supplier_id",
@@ -54,10 +54,10 @@ def backup_suppliers(spark: SparkSession, data_dir: str, k: int = 3) -> DataFram
 
 
 def suppliers_within_radius(
-    spark: SparkSession, data_dir: str, radii: Sequence[int] = (25, 50, 100)
+    spark: SparkSession, source: Source, radii: Sequence[int] = (25, 50, 100)
 ) -> DataFrame:
     """The number of distinct suppliers within each radius, in miles, of each customer."""
-    addresses, suppliers, places = read_network(spark, data_dir)
+    addresses, suppliers, places = read_network(spark, source)
     sites = supplier_sites(suppliers_per_town(suppliers), places).drop(*SUPPLIER_TOWN)
     links = pairs_within(places.points_by_town(), sites, 100 * max(radii), places.join_side)
     names = [f"within_{miles}" for miles in radii]
@@ -85,9 +85,9 @@ def suppliers_within_radius(
     return counts.fillna(0, names)
 
 
-def supplier_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
+def supplier_catchments(spark: SparkSession, source: Source) -> DataFrame:
     """For each supplier, the customers to whom it is nearest and how far away they live."""
-    addresses, suppliers, places = read_network(spark, data_dir)
+    addresses, suppliers, places = read_network(spark, source)
     nearest = nearest_to_customers(addresses, suppliers, places)
     catchments = (
         histogram(nearest, ["supplier_id"], "centimiles")
@@ -103,9 +103,9 @@ def supplier_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
     return everyone.join(catchments, "supplier_id", "left").fillna(0, "customers")
 
 
-def coverage_by_state(spark: SparkSession, data_dir: str, covered_miles: int = 50) -> DataFrame:
+def coverage_by_state(spark: SparkSession, source: Source, covered_miles: int = 50) -> DataFrame:
     """Addresses, those near a supplier, and the mean distance: by town, by state and overall."""
-    addresses, suppliers, places = read_network(spark, data_dir)
+    addresses, suppliers, places = read_network(spark, source)
     located = places.attach(address_towns(addresses), places.points(), "left_semi")
     towns = places.attach(
         located.groupBy(*TOWN).count(), nearest_to_towns(suppliers, places), "left"
@@ -126,10 +126,10 @@ def coverage_by_state(spark: SparkSession, data_dir: str, covered_miles: int = 5
 
 
 def outage_reassignment(
-    spark: SparkSession, data_dir: str, towns: Iterable[Town] = AFFECTED_TOWNS
+    spark: SparkSession, source: Source, towns: Iterable[Town] = AFFECTED_TOWNS
 ) -> DataFrame:
     """A new supplier, and the extra miles, for customers whose nearest one has to close."""
-    addresses, suppliers, places = read_network(spark, data_dir)
+    addresses, suppliers, places = read_network(spark, source)
     closes = is_among("supplier_city", "supplier_state", towns)
 
     def offers(candidates: DataFrame, name: str) -> DataFrame:
@@ -157,10 +157,10 @@ def outage_reassignment(
 
 
 def customers_near_affected_places(
-    spark: SparkSession, data_dir: str, towns: Iterable[Town] = AFFECTED_TOWNS, miles: int = 50
+    spark: SparkSession, source: Source, towns: Iterable[Town] = AFFECTED_TOWNS, miles: int = 50
 ) -> DataFrame:
     """Everyone to notify because they live near an affected town, and the nearest such town."""
-    tables = SourceTables(spark, data_dir)
+    tables = SourceTables(spark, source)
     places = Places(tables.read("us_cities"))
     affected_town = ["affected_city", "affected_state"]
     nearest_first = ["centimiles", *affected_town]

@@ -7,31 +7,31 @@ from pyspark.sql import DataFrame, SparkSession
 from ladle.operators.geocoding import Places
 from ladle.operators.order_lines import customer_orders
 from ladle.operators.preferences import like_sets
-from ladle.sources.tables import SourceTables
+from ladle.sources.tables import Source, SourceTables
 
 
-def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_events(spark: SparkSession, source: Source) -> DataFrame:
     """The raw web log."""
-    return SourceTables(spark, data_dir).read("website_activity")
+    return SourceTables(spark, source).read("website_activity")
 
 
-def read_likes(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_likes(spark: SparkSession, source: Source) -> DataFrame:
     """Each customer's ``likes``: the sorted, distinct tag texts of their active answers."""
-    tables = SourceTables(spark, data_dir)
+    tables = SourceTables(spark, source)
     return like_sets(tables.read("customer_survey"), tables.read("recipe_tags"))
 
 
-def read_network(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, Places]:
+def read_network(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame, Places]:
     """The addresses, the suppliers and the place lookup."""
-    tables = SourceTables(spark, data_dir)
+    tables = SourceTables(spark, source)
     places = Places(tables.read("us_cities"))
     return tables.read("customer_address"), tables.read("supplier_info"), places
 
 
 def read_orders(
-    spark: SparkSession, data_dir: str, segment: str | None = None, priority: str | None = None
+    spark: SparkSession, source: Source, segment: str | None = None, priority: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """All order lines, and the orders of known customers in the segment and with the priority."""
-    tables = SourceTables(spark, data_dir)
+    tables = SourceTables(spark, source)
     orders = customer_orders(tables.read("customer"), tables.read("orders"), segment, priority)
     return tables.read("lineitem"), orders

@@ -10,45 +10,45 @@ from ladle.operators.geocoding import Places
 from ladle.operators.preferences import tag_sets
 from ladle.plans.inputs import read_events, read_likes
 from ladle.sources.scratch import materialise
-from ladle.sources.tables import SourceTables
+from ladle.sources.tables import Source, SourceTables
 
 
-def taste_segments(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
+def taste_segments(spark: SparkSession, source: Source, k: int = 8) -> DataFrame:
     """Eight segments of customers with similar likes."""
-    return clustering.taste_segments(read_likes(spark, data_dir), k)
+    return clustering.taste_segments(read_likes(spark, source), k)
 
 
-def depot_regions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def depot_regions(spark: SparkSession, source: Source, k: int = 10) -> DataFrame:
     """Ten compact delivery regions, each with a central point for its depot."""
-    tables = SourceTables(spark, data_dir)
+    tables = SourceTables(spark, source)
     return clustering.depot_regions(
         tables.read("customer_address"), Places(tables.read("us_cities")), k
     )
 
 
 def recipe_recommender(
-    spark: SparkSession, data_dir: str, test_days: int = 7, k: int = 10
+    spark: SparkSession, source: Source, test_days: int = 7, k: int = 10
 ) -> DataFrame:
     """Ten unseen recipes for each customer, learned without the last week so that it can judge."""
-    recipes = SourceTables(spark, data_dir).read("recipe")
-    history = recommender.viewing_history(read_events(spark, data_dir), recipes, test_days)
+    recipes = SourceTables(spark, source).read("recipe")
+    history = recommender.viewing_history(read_events(spark, source), recipes, test_days)
     return recommender.recommend(history.where("before"), recipes, k)
 
 
-def save_propensity(spark: SparkSession, data_dir: str, test_days: int = 7) -> DataFrame:
+def save_propensity(spark: SparkSession, source: Source, test_days: int = 7) -> DataFrame:
     """For the last week's sessions: the chance of a save after three events, and the outcome."""
-    openings = materialise(propensity.session_openings(read_events(spark, data_dir)))
+    openings = materialise(propensity.session_openings(read_events(spark, source)))
     last_training_day = openings.agg(F.date_sub(F.max("session_day"), test_days)).first()[0]
     is_test = F.col("session_day") > F.lit(last_training_day)
     scored = propensity.predict_saves(openings.where(~is_test), openings.where(is_test))
     return scored.select("session_id", "saved", "save_probability")
 
 
-def recipe_tag_prediction(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+def recipe_tag_prediction(spark: SparkSession, source: Source, k: int = 3) -> DataFrame:
     """Three tags for each untagged recipe, from its name.
 
     Tagged recipes whose id ends in 0 or 1 are predicted too instead of learned from, as a check.
     """
-    named = tag_sets(SourceTables(spark, data_dir).read("recipe")).where(F.isnotnull("recipe_name"))
+    named = tag_sets(SourceTables(spark, source).read("recipe")).where(F.isnotnull("recipe_name"))
     is_predicted = (F.size("tags") == 0) | F.right("recipe_id", F.lit(1)).isin("0", "1")
     return tagging.predict_tags(named.where(~is_predicted), named.where(is_predicted), k)

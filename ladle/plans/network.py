@@ -13,24 +13,24 @@ from ladle.operators.site_selection import choose_sites
 from ladle.operators.spatial import SITE, pairs_within
 from ladle.plans.inputs import read_network
 from ladle.sources.scratch import materialise
-from ladle.sources.tables import SourceTables
+from ladle.sources.tables import Source, SourceTables
 
 
-def new_supplier_sites(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+def new_supplier_sites(spark: SparkSession, source: Source, count: int = 5) -> DataFrame:
     """Five places for new suppliers, chosen in turn to save the most delivery miles."""
-    return choose_sites(*read_network(spark, data_dir), count)
+    return choose_sites(*read_network(spark, source), count)
 
 
-def capacity_assignment(spark: SparkSession, data_dir: str, headroom: float = 1.25) -> DataFrame:
+def capacity_assignment(spark: SparkSession, source: Source, headroom: float = 1.25) -> DataFrame:
     """A near supplier for every address, when none may take much more than an even share."""
-    return assign_with_capacity(*read_network(spark, data_dir), headroom).select(
+    return assign_with_capacity(*read_network(spark, source), headroom).select(
         "address_id", "supplier_id", in_miles().alias("distance_in_miles")
     )
 
 
-def delivery_zones(spark: SparkSession, data_dir: str, hop_miles: int = 15) -> DataFrame:
+def delivery_zones(spark: SparkSession, source: Source, hop_miles: int = 15) -> DataFrame:
     """Group addresses into zones within which a van never has more than a short hop."""
-    tables = SourceTables(spark, data_dir)
+    tables = SourceTables(spark, source)
     addresses, places = tables.read("customer_address"), Places(tables.read("us_cities"))
     points = materialise(addresses_per_point(addresses, places))
     hops = pairs_within(

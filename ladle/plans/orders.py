@@ -12,28 +12,29 @@ from ladle.operators.running import Rank, Total
 from ladle.operators.slicing import SlicedGroups
 from ladle.plans.inputs import read_orders
 from ladle.sources.scratch import materialise
+from ladle.sources.tables import Source
 
 
 def ranked_order_lines(
-    spark: SparkSession, data_dir: str, segment: str = AUTOMOBILE, priority: str = URGENT
+    spark: SparkSession, source: Source, segment: str = AUTOMOBILE, priority: str = URGENT
 ) -> DataFrame:
     """All urgent order lines of each automobile customer, ranked by price."""
-    lines = order_lines.priced_lines(*read_orders(spark, data_dir, segment, priority))
+    lines = order_lines.priced_lines(*read_orders(spark, source, segment, priority))
     return order_lines.rank_lines(materialise(lines.drop("segment", "priority")))
 
 
-def top_lines_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_lines_summary(spark: SparkSession, source: Source) -> DataFrame:
     """The three costliest order lines in one wide row, for every customer and order priority."""
-    lines = order_lines.priced_lines(*read_orders(spark, data_dir)).where(F.isnotnull("priority"))
+    lines = order_lines.priced_lines(*read_orders(spark, source)).where(F.isnotnull("priority"))
     return order_lines.summarise_top_lines(lines, keys=["customer_key", "priority", "segment"])
 
 
-def urgent_spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def urgent_spend_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Urgent against total spending by market segment and year, with all subtotals."""
     is_urgent = F.col("priority") == URGENT
     levels = ["segment", "order_year"]
     per_customer = (
-        order_lines.order_totals(*read_orders(spark, data_dir))
+        order_lines.order_totals(*read_orders(spark, source))
         .withColumn("order_year", F.year("order_date").cast("string"))
         .fillna("unknown", levels)
         .groupBy(*levels, F.when(is_urgent, F.col("customer_key")).alias("urgent_customer"))
@@ -52,10 +53,10 @@ def urgent_spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def urgent_spend_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def urgent_spend_concentration(spark: SparkSession, source: Source) -> DataFrame:
     """Each segment's customers by urgent spending, with the share that the top ones make up."""
     spenders = materialise(
-        order_lines.order_totals(*read_orders(spark, data_dir, priority=URGENT))
+        order_lines.order_totals(*read_orders(spark, source, priority=URGENT))
         .where(F.isnotnull("segment"))
         .groupBy("customer_key", "segment")
         .agg(F.sum("spent").alias("spent"))

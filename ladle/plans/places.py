@@ -18,19 +18,17 @@ from ladle.operators.geocoding import (
     supplier_towns,
     with_address_count,
 )
-from ladle.operators.joins import join_per_key
-from ladle.operators.ranking import first_per_group
-from ladle.operators.similarity import close_spellings
 from ladle.operators.spatial import diameters
+from ladle.operators.spelling import suggest_cities
 from ladle.sources.stored import OutputFolder
-from ladle.sources.tables import SourceTables
+from ladle.sources.tables import Source, SourceTables
 
 
 def geocode_addresses(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Store one point for every address in ``located_addresses``; null where there is none."""
-    tables = SourceTables(spark, data_dir)
+    tables = SourceTables(spark, source)
     located = locate_addresses(
         tables.read("customer_address"), Places(tables.read("us_cities")), "left"
     )
@@ -39,37 +37,37 @@ def geocode_addresses(
     return table.write(rows.fillna(0, "candidate_points"))
 
 
-def geocode_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def geocode_suppliers(spark: SparkSession, source: Source) -> DataFrame:
     """Suppliers at every lookup row of their town. Padded and unknown towns are lost."""
-    tables = SourceTables(spark, data_dir)
+    tables = SourceTables(spark, source)
     places = Places(tables.read("us_cities"))
     return geocode(tables.read("supplier_info"), places, "supplier_city", "supplier_state", F.lower)
 
 
-def geocode_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def geocode_customers(spark: SparkSession, source: Source) -> DataFrame:
     """Addresses at every distinct place of their town. Unknown towns are lost."""
-    tables = SourceTables(spark, data_dir)
+    tables = SourceTables(spark, source)
     addresses, places = tables.read("customer_address"), Places(tables.read("us_cities"))
     return geocode(addresses, places, "customer_city", "customer_state", distinct=True)
 
 
-def geocode_keep_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
+def geocode_keep_unmatched(spark: SparkSession, source: Source) -> DataFrame:
     """Addresses at every lookup row of their town, and without a point in unknown towns."""
-    tables = SourceTables(spark, data_dir)
+    tables = SourceTables(spark, source)
     addresses, places = tables.read("customer_address"), Places(tables.read("us_cities"))
     return geocode(addresses, places, "customer_city", "customer_state", clean_upper, "left")
 
 
-def unique_places(spark: SparkSession, data_dir: str) -> DataFrame:
+def unique_places(spark: SparkSession, source: Source) -> DataFrame:
     """The lookup's named places without exact copies, and the addresses that match each."""
-    tables = SourceTables(spark, data_dir)
+    tables = SourceTables(spark, source)
     places = Places(tables.read("us_cities")).rows(distinct=True)
     return with_address_count(places, tables.read("customer_address"))
 
 
-def anchor_location(spark: SparkSession, data_dir: str) -> DataFrame:
+def anchor_location(spark: SparkSession, source: Source) -> DataFrame:
     """The point taken for each anchor city, and the number of addresses in that city."""
-    tables = SourceTables(spark, data_dir)
+    tables = SourceTables(spark, source)
     places = Places(tables.read("us_cities"))
     chicago, gary = (
         places.anchor(city, state).select(F.lit(city.lower()), F.lit(state.lower()), *POINT)
@@ -79,24 +77,24 @@ def anchor_location(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_address_count(anchors, tables.read("customer_address"))
 
 
-def customers_in_places(spark: SparkSession, data_dir: str) -> DataFrame:
+def customers_in_places(spark: SparkSession, source: Source) -> DataFrame:
     """Everyone with an address in an affected town, whether or not they gave preferences."""
-    tables = SourceTables(spark, data_dir)
+    tables = SourceTables(spark, source)
     return reports.customers_in_towns(tables.read("customer_address"), tables.read("customer_data"))
 
 
-def anchor_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+def anchor_distances(spark: SparkSession, source: Source) -> DataFrame:
     """Whole miles from every address to the anchor cities, once per matching lookup row."""
-    tables = SourceTables(spark, data_dir)
+    tables = SourceTables(spark, source)
     return reports.anchor_distances(tables.read("customer_address"), tables.read("us_cities"))
 
 
-def geocode_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def geocode_audit(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Count addresses and suppliers by what happens when the reports locate them.
 
     Rows that are lost or multiplied go to the table ``geocode_quarantine`` for repair.
     """
-    tables = SourceTables(spark, data_dir)
+    tables = SourceTables(spark, source)
     places = Places(tables.read("us_cities"))
     listings = _listings(places).select(*TOWN, "distinct_points")
 
@@ -129,36 +127,27 @@ def geocode_audit(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return counts.withColumn("row_share", F.col("row_count") / table_size)
 
 
-def ambiguous_places(spark: SparkSession, data_dir: str) -> DataFrame:
+def ambiguous_places(spark: SparkSession, source: Source) -> DataFrame:
     """Towns that the lookup lists repeatedly, how far apart, and the addresses in them."""
-    tables = SourceTables(spark, data_dir)
+    tables = SourceTables(spark, source)
     places = Places(tables.read("us_cities"))
     spreads = diameters(places.points(), TOWN).select(*TOWN, in_miles().alias("spread_miles"))
     repeated = places.attach(_listings(places).where(F.col("lookup_rows") > 1), spreads, "left")
     return with_address_count(repeated, tables.read("customer_address"))
 
 
-def city_spelling_repair(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
+def city_spelling_repair(spark: SparkSession, source: Source, max_edits: int = 2) -> DataFrame:
     """Suggest the closest known city of the same state for each address in an unknown town."""
-    tables = SourceTables(spark, data_dir)
-    places = Places(tables.read("us_cities"))
-    is_named = (F.col("city") != "") & (F.col("state") != "")
-    known = places.rows().where(is_named).select(*TOWN).distinct()
-    addresses = address_towns(tables.read("customer_address")).where(is_named)
-    lost = places.attach(addresses, known, "left_anti").withColumnRenamed("city", "typed")
-
-    spellings = lost.select("state", "typed").distinct()
-    close = close_spellings(
-        spellings, known.withColumnRenamed("city", "known"), ["state"], max_edits
-    )
-    best = first_per_group(close, ["state", "typed"], ["edits", "known"])
-    return join_per_key(lost, best, ["state", "typed"], "left").select(
-        "address_id",
-        F.col("typed").alias("typed_city"),
-        "state",
-        F.col("known").alias("suggested_city"),
-        "edits",
-    )
+    tables = SourceTables(spark, source)
+    addresses = address_towns(tables.read("customer_address"))
+    return suggest_cities(addresses, "address_id", Places(tables.read("us_cities")), max_edits)
+
+
+def supplier_spelling_repair(spark: SparkSession, source: Source, max_edits: int = 2) -> DataFrame:
+    """Suggest a known city for each supplier that serves nobody because its town is misspelt."""
+    tables = SourceTables(spark, source)
+    suppliers = supplier_towns(tables.read("supplier_info"), clean)
+    return suggest_cities(suppliers, "supplier_id", Places(tables.read("us_cities")), max_edits)
 
 
 def _listings(places: Places) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ladle.plans import reports
 from ladle.sources.stored import OutputFolder
-from ladle.sources.tables import SourceTables, literal_table
+from ladle.sources.tables import Source, SourceTables, literal_table
 
 log = logging.getLogger(__name__)
 
@@ -33,13 +33,15 @@ PUBLISHED = {
 }
 
 
-def publish_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def publish_reports(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
     """Store each of the five standing reports as a table, and list their row counts.
 
     A stored report is labelled with the fingerprint of the files that it was computed from. A
     later run skips it while those are unchanged, and so finishes what a stopped run left undone.
     """
-    sources, output = SourceTables(spark, data_dir), OutputFolder(spark, output_dir)
+    sources, output = SourceTables(spark, source), OutputFolder(spark, output_dir)
 
     # Planning a report checks its sources, so a bad one ends the run before the first write.
     pending = []
@@ -47,7 +49,7 @@ def publish_reports(spark: SparkSession, data_dir: str, output_dir: str | None =
         table, fingerprint = output.table(report.__name__), sources.fingerprint(*tables)
         latest = table.latest()
         if latest is None or latest.label != fingerprint:
-            pending.append((table, report(spark, data_dir), fingerprint))
+            pending.append((table, report(spark, source), fingerprint))
 
     for table, rows, fingerprint in pending:
         log.info("publishing %s", table.folder.path)

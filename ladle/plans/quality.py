@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 from ladle.functions.payload import field_types, outline
-from ladle.functions.times import day_of, seconds_between
+from ladle.functions.times import day_of, on_or_after, seconds_between
 from ladle.operators.events import PAYLOAD, TIME, with_fields, with_payload
 from ladle.operators.running import Highest
 from ladle.operators.sessions import SESSION, TIME_ORDER, in_timed_sessions
@@ -17,7 +17,7 @@ from ladle.operators.slicing import SlicedGroups
 from ladle.plans.inputs import read_events
 from ladle.sources.scratch import materialise
 from ladle.sources.stored import OutputFolder
-from ladle.sources.tables import SourceTables, literal_table
+from ladle.sources.tables import Source, SourceTables, literal_table
 
 # Columns of the loaded table, and the payload fields that fill them.
 _LOADED_FIELDS = {
@@ -30,14 +30,14 @@ _LATENESS_BANDS = {"over_minute": 60, "over_hour": 3_600, "over_day": 86_400}
 
 
 def broken_references(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Count the rows that point to a missing customer, tag or recipe, which joins would drop.
 
     The rows themselves go to the table ``orphan_quarantine``, marked with their link. Values
     are checked once each, so full rows only ever meet the short list of missing ones.
     """
-    tables = SourceTables(spark, data_dir)
+    tables = SourceTables(spark, source)
     customers, answers = tables.read("customer_data"), tables.read("customer_survey")
     events = tables.read("website_activity")
     recipe_events = with_fields(events, "recipe_id").drop("action")
@@ -84,10 +84,13 @@ def _tally(link: str, rows: DataFrame, key: str, target: DataFrame) -> DataFrame
     )
 
 
-def load_activity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_activity(
+    spark: SparkSession, source: Source, output_dir: str | None = None, since: str | None = None
+) -> DataFrame:
     """Load the distinct valid web events into the typed table ``activity``, split by day.
 
-    The other distinct rows go unchanged to ``activity_quarantine``, with their ``reason``.
+    The other distinct rows go unchanged to ``activity_quarantine``, with their ``reason``. Given
+    an ISO date as ``since``, earlier days are not read again and stay as they are stored.
     """
     fields = [StructField(name, StringType()) for name in _LOADED_FIELDS.values()]
     shape = StructType([StructField("event", VariantType()), *fields])
@@ -98,10 +101,14 @@ def load_activity(spark: SparkSession, data_dir: str, output_dir: str | None = N
         .when(F.isnull("payload"), "bad_payload")
         .when(~F.schema_of_variant(event).eqNullSafe("STRING"), "no_event")
     )
-    events, output = read_events(spark, data_dir), OutputFolder(spark, output_dir)
+    events, output = read_events(spark, source), OutputFolder(spark, output_dir)
+    reloaded = since and f"{TIME} IS NULL OR {on_or_after(TIME, since)}"
+    if reloaded:
+        events = events.where(reloaded)
 
-    rejected = with_payload(events, shape).select(*events.columns, reason.alias("reason"))
-    output.table("activity_quarantine").write(rejected.where(F.isnotnull("reason")).distinct())
+    judged = with_payload(events, shape).select(*events.columns, reason.alias("reason"))
+    rejected = judged.where(F.isnotnull("reason")).distinct()
+    output.table("activity_quarantine").write(rejected, where=reloaded)
 
     # One shuffle by day both merges the copies and lays the rows out for writing.
     dated = in_timed_sessions(events).withColumn("event_day", day_of(TIME))
@@ -116,10 +123,11 @@ def load_activity(spark: SparkSession, data_dir: str, output_dir: str | None = N
         F.lower(event.cast("string")).alias("action"),
         *[F.col("payload")[field].alias(name) for name, field in _LOADED_FIELDS.items()],
     )
-    return output.table("activity").write(typed, partition_by=["event_day"])
+    reloaded_days = since and on_or_after("event_day", since)
+    return output.table("activity").write(typed, ["event_day"], where=reloaded_days)
 
 
-def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def payload_field_profile(spark: SparkSession, source: Source) -> DataFrame:
     """The fields and JSON types that payloads hold, and when each was first and last seen.
 
     Rows are counted by the outline of their payload first, so that each outline is parsed once.
@@ -130,7 +138,7 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("last_seen").alias("last_seen"),
     ]
     return (
-        read_events(spark, data_dir)
+        read_events(spark, source)
         .withColumns({"row_count": F.lit(1), "first_seen": F.col(TIME), "last_seen": F.col(TIME)})
         .groupBy(outline(PAYLOAD).alias("outline"))
         .agg(*summary)
@@ -140,12 +148,12 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def event_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_lateness(spark: SparkSession, source: Source) -> DataFrame:
     """How far each day's events lag behind the latest time seen before they arrived.
 
     This tells how long a day's figures must stay open. Ids give the order of arrival.
     """
-    timed = read_events(spark, data_dir).select("event_id", TIME).where(F.isnotnull(TIME))
+    timed = read_events(spark, source).select("event_id", TIME).where(F.isnotnull(TIME))
     log = SlicedGroups(timed, [], ["event_id"])
     events = log.arrange(timed).groupBy(*log.partition, "event_id").agg(F.min(TIME).alias(TIME))
     late = F.col("late")

@@ -17,12 +17,12 @@ from ladle.operators.sessions import Timeline, in_timed_sessions, view_steps
 from ladle.operators.similarity import similar_sets
 from ladle.plans.inputs import read_events
 from ladle.sources.scratch import materialise
-from ladle.sources.tables import SourceTables
+from ladle.sources.tables import Source, SourceTables
 
 
-def recipe_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def recipe_activity(spark: SparkSession, source: Source) -> DataFrame:
     """Each distinct payload that mentions a recipe: parsed, with its recipe and its events."""
-    mentions = read_events(spark, data_dir).where(F.col(PAYLOAD).ilike("%recipe%"))
+    mentions = read_events(spark, source).where(F.col(PAYLOAD).ilike("%recipe%"))
     return with_fields(mentions.groupBy(PAYLOAD).count(), "recipe_id").select(
         PAYLOAD,
         normalised_json(PAYLOAD).alias("json_payload"),
@@ -31,9 +31,9 @@ def recipe_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def trending_recipes(spark: SparkSession, data_dir: str, days: int = 7, k: int = 10) -> DataFrame:
+def trending_recipes(spark: SparkSession, source: Source, days: int = 7, k: int = 10) -> DataFrame:
     """Each day's ten recipes whose last week of views grew most over the week before."""
-    views = recipe_views(read_events(spark, data_dir).where(F.isnotnull(TIME)).distinct())
+    views = recipe_views(read_events(spark, source).where(F.isnotnull(TIME)).distinct())
     daily = materialise(views.groupBy("recipe_id", day_of(TIME).alias("event_day")).count())
     is_recent = F.col("age") < days
     # A day's count is lent to the following days within its recipe's partition, unshuffled.
@@ -54,9 +54,9 @@ def trending_recipes(spark: SparkSession, data_dir: str, days: int = 7, k: int =
     )
 
 
-def recipe_dwell_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def recipe_dwell_time(spark: SparkSession, source: Source) -> DataFrame:
     """How long visitors stay on each recipe, and how often it is the last thing they see."""
-    timeline = Timeline(in_timed_sessions(read_events(spark, data_dir)))
+    timeline = Timeline(in_timed_sessions(read_events(spark, source)))
     viewed = F.when(is_action(VIEW), F.col("recipe_id")).alias("recipe_id")
     rows = timeline.running(
         with_fields(timeline.rows, "recipe_id"), previous=LastBefore(F.struct(TIME, viewed))
@@ -80,21 +80,21 @@ def recipe_dwell_time(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def viewed_next(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def viewed_next(spark: SparkSession, source: Source, k: int = 5) -> DataFrame:
     """For each recipe, the five that the most sessions went on to view next."""
-    steps = view_steps(read_events(spark, data_dir))
+    steps = view_steps(read_events(spark, source))
     best = top_k(steps, ["recipe_id"], [F.desc("sessions"), "next_recipe_id"], k, "next_rank")
     return best.select("recipe_id", "next_rank", "next_recipe_id", "sessions")
 
 
-def recipe_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def recipe_importance(spark: SparkSession, source: Source) -> DataFrame:
     """Rank recipes by how strongly browsing flows towards them: PageRank over view steps."""
-    links = view_steps(read_events(spark, data_dir)).toDF("source", "target", "weight")
+    links = view_steps(read_events(spark, source)).toDF("source", "target", "weight")
     return page_rank(links).toDF("recipe_id", "importance")
 
 
-def similar_recipes(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+def similar_recipes(spark: SparkSession, source: Source, threshold: float = 0.8) -> DataFrame:
     """All pairs of recipes with nearly the same tags, to offer as alternatives."""
-    recipes = tag_sets(SourceTables(spark, data_dir).read("recipe"))
+    recipes = tag_sets(SourceTables(spark, source).read("recipe"))
     pairs = similar_sets(recipes.select("recipe_id", "tags").toDF("id", "members"), threshold)
     return pairs.toDF("recipe_id_a", "recipe_id_b", "similarity")

@@ -5,54 +5,54 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ladle.operators import reports
-from ladle.sources.tables import SourceTables
+from ladle.sources.tables import Source, SourceTables
 
 
-def _read(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
-    return [SourceTables(spark, data_dir).read(table) for table in tables]
+def _read(spark: SparkSession, source: Source, *tables: str) -> list[DataFrame]:
+    return [SourceTables(spark, source).read(table) for table in tables]
 
 
-def nearest_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_supplier(spark: SparkSession, source: Source) -> DataFrame:
     """Every locatable customer with their closest supplier, sorted by name."""
     tables = "us_cities", "supplier_info", "customer_address", "customer_data"
-    return reports.nearest_supplier(*_read(spark, data_dir, *tables))
+    return reports.nearest_supplier(*_read(spark, source, *tables))
 
 
-def customer_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_preferences(spark: SparkSession, source: Source) -> DataFrame:
     """The mailing list: each customer's first three food preferences side by side."""
     tables = "us_cities", "customer_address", "customer_survey", "recipe_tags", "customer_data"
-    return reports.customer_preferences(*_read(spark, data_dir, *tables))
+    return reports.customer_preferences(*_read(spark, source, *tables))
 
 
-def recipe_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
+def recipe_suggestion(spark: SparkSession, source: Source) -> DataFrame:
     """The mailing list with one recipe for each customer's first preference."""
-    recipes = SourceTables(spark, data_dir).read("recipe")
-    return reports.recipe_suggestion(customer_preferences(spark, data_dir), recipes)
+    recipes = SourceTables(spark, source).read("recipe")
+    return reports.recipe_suggestion(customer_preferences(spark, source), recipes)
 
 
-def affected_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def affected_customers(spark: SparkSession, source: Source) -> DataFrame:
     """Customers in the towns hit by the outage, with their miles to Chicago and Gary."""
     tables = "us_cities", "customer_address", "customer_data", "customer_survey"
-    return reports.affected_customers(*_read(spark, data_dir, *tables))
+    return reports.affected_customers(*_read(spark, source, *tables))
 
 
-def site_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_metrics(spark: SparkSession, source: Source) -> DataFrame:
     """The two published web figures: mean running session span and mean position of views."""
     columns = "event_id", "session_id", "event_timestamp", "event_details"
-    return reports.site_metrics(SourceTables(spark, data_dir).read("website_activity", *columns))
+    return reports.site_metrics(SourceTables(spark, source).read("website_activity", *columns))
 
 
-def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_summary(spark: SparkSession, source: Source) -> DataFrame:
     """The web figures per whole session, with the number of sessions and the top recipe."""
-    return reports.session_summary(*_read(spark, data_dir, "website_activity"))
+    return reports.session_summary(*_read(spark, source, "website_activity"))
 
 
-def top_urgent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_urgent_lines(spark: SparkSession, source: Source) -> DataFrame:
     """The costliest urgent lines of 100 automobile customers, as published: slot 3 repeats 2."""
-    return reports.top_urgent_lines(*_read(spark, data_dir, "customer", "orders", "lineitem"))
+    return reports.top_urgent_lines(*_read(spark, source, "customer", "orders", "lineitem"))
 
 
-def top_urgent_lines_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_urgent_lines_corrected(spark: SparkSession, source: Source) -> DataFrame:
     """The urgent-lines report with the third-ranked line in its third slot."""
-    tables = _read(spark, data_dir, "customer", "orders", "lineitem")
+    tables = _read(spark, source, "customer", "orders", "lineitem")
     return reports.top_urgent_lines(*tables, slot_ranks=(1, 2, 3))

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ladle.functions.text import clean
-from ladle.functions.times import day_of, interval, period_number, seconds_between
-from ladle.operators import sessions
+from ladle.functions.times import day_of, interval, on_or_after, period_number, seconds_between
+from ladle.operators import reports, sessions
 from ladle.operators.events import (
     PAYLOAD,
     SAVE,
@@ -23,6 +23,7 @@ from ladle.operators.events import (
     mentions_view,
     with_fields,
 )
+from ladle.operators.joins import join_per_key
 from ladle.operators.ranking import most_common
 from ladle.operators.running import LastBefore, Lowest, Preceding, Total
 from ladle.operators.sessions import SESSION, Timeline, in_timed_sessions
@@ -30,40 +31,41 @@ from ladle.operators.slicing import SLICE, SlicedGroups
 from ladle.plans.inputs import read_events
 from ladle.sources.scratch import materialise
 from ladle.sources.stored import OutputFolder
+from ladle.sources.tables import Source
 
 
-def _timeline(spark: SparkSession, data_dir: str) -> Timeline:
-    return Timeline(in_timed_sessions(read_events(spark, data_dir)))
+def _timeline(spark: SparkSession, source: Source) -> Timeline:
+    return Timeline(in_timed_sessions(read_events(spark, source)))
 
 
-def running_session_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_session_bounds(spark: SparkSession, source: Source) -> DataFrame:
     """Every delivered row with its session's earliest and latest time so far, in id order."""
-    return sessions.running_bounds(read_events(spark, data_dir).select(SESSION, "event_id", TIME))
+    return sessions.running_bounds(read_events(spark, source).select(SESSION, "event_id", TIME))
 
 
-def mean_running_span(spark: SparkSession, data_dir: str) -> DataFrame:
+def mean_running_span(spark: SparkSession, source: Source) -> DataFrame:
     """The first published web figure alone: the mean span of the running session bounds."""
-    return sessions.mean_running_span(running_session_bounds(spark, data_dir))
+    return sessions.mean_running_span(running_session_bounds(spark, source))
 
 
-def matching_event_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def matching_event_positions(spark: SparkSession, source: Source) -> DataFrame:
     """Each viewing event's number of deliveries, and the lowest position that any of them has."""
-    return sessions.lowest_view_positions(sessions.view_positions(read_events(spark, data_dir)))
+    return sessions.lowest_view_positions(sessions.view_positions(read_events(spark, source)))
 
 
-def mean_event_position(spark: SparkSession, data_dir: str) -> DataFrame:
+def mean_event_position(spark: SparkSession, source: Source) -> DataFrame:
     """The second published web figure alone: the mean position of recipe views."""
-    return sessions.mean_view_position(sessions.view_positions(read_events(spark, data_dir)))
+    return sessions.mean_view_position(sessions.view_positions(read_events(spark, source)))
 
 
-def sequence_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def sequence_events(spark: SparkSession, source: Source) -> DataFrame:
     """Every delivered row with its position in its session and the session's running bounds."""
-    return sessions.sequence_events(read_events(spark, data_dir))
+    return sessions.sequence_events(read_events(spark, source))
 
 
-def session_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def session_facts(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Store one row per session in ``session_facts``: its span, customer and what was done."""
-    ranked = _timeline(spark, data_dir).ranked_in_slices()
+    ranked = _timeline(spark, source).ranked_in_slices()
     in_order = F.shiftleft(F.col(SLICE).cast("long"), 32) + F.col("position")
     rows = with_fields(ranked.withColumn("position", in_order), "recipe_id")
     signed_in_at = F.when(F.isnotnull("customer_id"), F.col("position"))
@@ -84,13 +86,19 @@ def session_facts(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def daily_site_metrics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None, since: str | None = None
 ) -> DataFrame:
     """Store the web figures by the day on which sessions start, in ``daily_site_metrics``.
 
-    A late event can move a session to another day, so a rerun replaces all days together.
+    A late event can move a session to another day, so a rerun replaces all days together: every
+    day, or those from the ISO date ``since``, which ``event_lateness`` helps to choose.
     """
-    timeline = _timeline(spark, data_dir)
+    events = in_timed_sessions(read_events(spark, source))
+    if since:
+        is_recent = F.expr(on_or_after(TIME, since))
+        older = events.where(~is_recent).select(SESSION).distinct()
+        events = materialise(join_per_key(events.where(is_recent), older, SESSION, "left_anti"))
+    timeline = Timeline(events)
     session_day = day_of("started_at").alias("session_day")
     by_day = timeline.spans().groupBy(session_day)
     figures = by_day.agg(F.count("*").alias("sessions"), *sessions.session_means())
@@ -99,14 +107,13 @@ def daily_site_metrics(
     favourites = most_common(payloads, ["session_day"], "recipe_id", weight="count")
     favourites = favourites.withColumnRenamed("recipe_id", "most_viewed_recipe")
     table = OutputFolder(spark, output_dir).table("daily_site_metrics")
-    return table.write(
-        figures.join(favourites, "session_day", "left"), partition_by=["session_day"]
-    )
+    days = figures.join(favourites, "session_day", "left")
+    return table.write(days, ["session_day"], where=since and on_or_after("session_day", since))
 
 
-def searches_before_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def searches_before_view(spark: SparkSession, source: Source) -> DataFrame:
     """For sessions with a view: the searches before the first one, and per view on average."""
-    timeline = _timeline(spark, data_dir)
+    timeline = _timeline(spark, source)
     rows = with_fields(timeline.rows.where(may_be_action(SEARCH, VIEW)))
     return (
         timeline.running(rows, searches=Total(is_action(SEARCH).cast("int")))
@@ -120,9 +127,9 @@ def searches_before_view(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_funnel(spark: SparkSession, source: Source) -> DataFrame:
     """Each day's sessions, and those that search, then view a recipe, then save that recipe."""
-    events = in_timed_sessions(read_events(spark, data_dir))
+    events = in_timed_sessions(read_events(spark, source))
     time = F.col(TIME)
     rows = SlicedGroups(events, [SESSION], [TIME]).running(
         with_fields(events, "recipe_id").select(SESSION, TIME, "action", "recipe_id"),
@@ -144,14 +151,14 @@ def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_session.groupBy("session_day").agg(F.count("*").alias("sessions"), *stages)
 
 
-def inactivity_visits(spark: SparkSession, data_dir: str, pause_seconds: int = 1800) -> DataFrame:
+def inactivity_visits(spark: SparkSession, source: Source, pause_seconds: int = 1800) -> DataFrame:
     """Split sessions into visits wherever they pause for more than half an hour.
 
     No such pause fits inside a period of that length, so events are first summed per period.
     The window then sees one row per half hour of a session at most, however busy it is.
     """
     periods = (
-        _timeline(spark, data_dir)
+        _timeline(spark, source)
         .rows.groupBy(SESSION, period_number(TIME, pause_seconds))
         .agg(F.min(TIME).alias("first"), F.max(TIME).alias("last"), F.count("*").alias("events"))
     )
@@ -171,14 +178,14 @@ def inactivity_visits(spark: SparkSession, data_dir: str, pause_seconds: int = 1
 
 
 def burst_sessions(
-    spark: SparkSession, data_dir: str, min_events: int = 30, span_seconds: int = 60
+    spark: SparkSession, source: Source, min_events: int = 30, span_seconds: int = 60
 ) -> DataFrame:
     """Robot-like sessions: those with 30 or more events within any one minute.
 
     Each event raises a counter and lowers it again a minute later, so the sliding count is a
     running sum and costs the same however dense the burst is.
     """
-    events = in_timed_sessions(read_events(spark, data_dir))
+    events = in_timed_sessions(read_events(spark, source))
     groups = SlicedGroups(events, [SESSION], [TIME])
     instants = groups.arrange(events).distinct().groupBy(*groups.partition, TIME).count()
     enters = F.struct(TIME, F.col("count").alias("change"))
@@ -199,9 +206,15 @@ def burst_sessions(
     )
 
 
-def paths_to_recipe(spark: SparkSession, data_dir: str, steps: int = 3) -> DataFrame:
+def human_session_summary(spark: SparkSession, source: Source, min_events: int = 30) -> DataFrame:
+    """The ``session_summary`` without the ``burst_sessions``, which distort its figures."""
+    robots = materialise(burst_sessions(spark, source, min_events).select(SESSION))
+    return reports.session_summary(read_events(spark, source).join(robots, SESSION, "left_anti"))
+
+
+def paths_to_recipe(spark: SparkSession, source: Source, steps: int = 3) -> DataFrame:
     """The sequences of three actions that lead up to a recipe view, and how common each is."""
-    timeline = _timeline(spark, data_dir)
+    timeline = _timeline(spark, source)
     action = F.coalesce("action", F.lit("unknown"))
     rows = timeline.running(with_fields(timeline.rows), before=Preceding(action, steps))
     padded = F.concat(F.array_repeat(F.lit("start"), steps - F.size("before")), "before")
@@ -213,9 +226,9 @@ def paths_to_recipe(spark: SparkSession, data_dir: str, steps: int = 3) -> DataF
     return paths.withColumn("view_share", F.col("views") / paths.agg(F.sum("views")).scalar())
 
 
-def search_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_attribution(spark: SparkSession, source: Source) -> DataFrame:
     """Credit each view to the session's last search, to show which terms lead somewhere."""
-    timeline = _timeline(spark, data_dir)
+    timeline = _timeline(spark, source)
     parsed = with_fields(timeline.rows.where(may_be_action(SEARCH, VIEW)), "query", "recipe_id")
     own_term = F.when(is_action(SEARCH), F.coalesce(clean("query"), F.lit("")))
     rows = timeline.running(
@@ -244,14 +257,14 @@ def search_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_sample(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, share: float = 0.1
+    spark: SparkSession, source: Source, output_dir: str | None = None, share: float = 0.1
 ) -> DataFrame:
     """Store all delivered rows of a tenth of the sessions in ``session_sample``, and list them.
 
     The choice rests on a hash of the session id, so it survives reruns and new rows.
     """
     draw = F.xxhash64(SESSION) / float(2**64) + 0.5
-    chosen = read_events(spark, data_dir).where(F.isnotnull(SESSION) & (draw < share))
+    chosen = read_events(spark, source).where(F.isnotnull(SESSION) & (draw < share))
     stored = OutputFolder(spark, output_dir).table("session_sample").write(chosen)
     return stored.groupBy(SESSION).agg(
         F.count("*").alias("events"), F.min(TIME).alias("started_at"), F.max(TIME).alias("ended_at")

@@ -1,7 +1,7 @@
 """The results of ``ladle.plans.sessions`` in plain DuckDB SQL, over whole sessions."""
 
 from ladle.plans import common_sql as sql
-from ladle.plans.reports_sql import RUNNING, SITE_METRICS
+from ladle.plans.reports_sql import RUNNING, SESSION_SUMMARY, SITE_METRICS
 
 _SPAN = f"""
     min(event_timestamp) AS started_at, max(event_timestamp) AS ended_at,
@@ -119,6 +119,11 @@ SELECT session_id, count(*) AS events, max(recent) AS peak_events,
 FROM sliding GROUP BY 1 HAVING peak_events >= 30
 """
 
+HUMAN_SESSION_SUMMARY = f"""
+WITH humans AS (FROM website_activity ANTI JOIN ({BURST_SESSIONS}) USING (session_id))
+SELECT * FROM (WITH website_activity AS (FROM humans) SELECT * FROM ({SESSION_SUMMARY}))
+"""
+
 PATHS_TO_RECIPE = f"""
 WITH {sql.EVENTS},
 paths AS (

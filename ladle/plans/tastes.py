@@ -18,41 +18,41 @@ from ladle.operators.recipe_matching import best_recipes
 from ladle.operators.suppliers import nearest_to_customers
 from ladle.plans.inputs import read_likes, read_network
 from ladle.sources.scratch import materialise
-from ladle.sources.tables import SourceTables
+from ladle.sources.tables import Source, SourceTables
 
 
-def eligible_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def eligible_customers(spark: SparkSession, source: Source) -> DataFrame:
     """Customers in a known town, and how often the mailing repeats each of their answers."""
-    tables = SourceTables(spark, data_dir)
+    tables = SourceTables(spark, source)
     return preferences.place_matches(
         tables.read("customer_address"), Places(tables.read("us_cities"))
     )
 
 
-def active_answer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_answer_counts(spark: SparkSession, source: Source) -> DataFrame:
     """The number of answers that each customer has in force."""
-    return preferences.active_answer_counts(SourceTables(spark, data_dir).read("customer_survey"))
+    return preferences.active_answer_counts(SourceTables(spark, source).read("customer_survey"))
 
 
-def top_preferences(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+def top_preferences(spark: SparkSession, source: Source, k: int = 3) -> DataFrame:
     """The preferences behind the mailing, one row per eligible customer and rank."""
-    tables = SourceTables(spark, data_dir)
+    tables = SourceTables(spark, source)
     answers, tags = tables.read("customer_survey"), tables.read("recipe_tags")
-    return preferences.ranked_preferences(eligible_customers(spark, data_dir), answers, tags, k)
+    return preferences.ranked_preferences(eligible_customers(spark, source), answers, tags, k)
 
 
-def first_preference(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_preference(spark: SparkSession, source: Source) -> DataFrame:
     """Each eligible customer's alphabetically first food preference."""
-    return top_preferences(spark, data_dir, k=1).drop("rank")
+    return top_preferences(spark, source, k=1).drop("rank")
 
 
-def top_tags_by_state(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+def top_tags_by_state(spark: SparkSession, source: Source, k: int = 3) -> DataFrame:
     """Each state's three best liked tags, ties included, with the share who like them."""
-    addresses = SourceTables(spark, data_dir).read("customer_address")
+    addresses = SourceTables(spark, source).read("customer_address")
     states = addresses.select("customer_id", clean("customer_state").alias("state"))
     residents = states.where(F.col("state") != "").distinct()
     counts = (
-        join_per_key(residents, read_likes(spark, data_dir), "customer_id")
+        join_per_key(residents, read_likes(spark, source), "customer_id")
         .select("state", F.posexplode("likes").alias("position", "tag"))
         .groupBy("state", "tag")
         .agg(F.count("*").alias("customers"), F.count_if(F.col("position") == 0).alias("first"))
@@ -63,13 +63,13 @@ def top_tags_by_state(spark: SparkSession, data_dir: str, k: int = 3) -> DataFra
     return top_k(shares, ["state"], [F.desc("customers")], k, "tag_rank", with_ties=True)
 
 
-def tag_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_affinity(spark: SparkSession, source: Source) -> DataFrame:
     """For tags that are liked together: by how many customers, with confidence and lift.
 
     Customers with the same likes are counted as one weighted row, and each task sums its tag
     pairs before the shuffle. The size of the tag dictionary bounds what a task sends.
     """
-    tastes = _distinct_tastes(spark, data_dir)
+    tastes = _distinct_tastes(spark, source)
     everyone = tastes.agg(F.sum("count")).scalar()
     liked = tastes.select("*", F.posexplode("likes").alias("position", "tag_a"))
     likers = liked.groupBy("tag_a").agg(F.sum("count"))
@@ -92,10 +92,10 @@ def tag_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frequent_tag_sets(
-    spark: SparkSession, data_dir: str, min_customers: int = 5, one_in: int = 1000
+    spark: SparkSession, source: Source, min_customers: int = 5, one_in: int = 1000
 ) -> DataFrame:
     """All sets of tags that at least five customers, and one in a thousand, like together."""
-    tastes = _distinct_tastes(spark, data_dir).toDF("tags", "weight")
+    tastes = _distinct_tastes(spark, source).toDF("tags", "weight")
     everyone = tastes.agg(F.sum("weight")).first()[0] or 0
     return frequent_subsets(tastes, max(min_customers, math.ceil(everyone / one_in))).select(
         F.col("subset").alias("tags"),
@@ -105,40 +105,40 @@ def frequent_tag_sets(
     )
 
 
-def tag_supply_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_supply_gap(spark: SparkSession, source: Source) -> DataFrame:
     """Customers who like each tag against recipes that carry it, to expose unserved tastes."""
-    tables = SourceTables(spark, data_dir)
+    tables = SourceTables(spark, source)
 
-    def mentions(rows: DataFrame, tag: Column, source: str) -> DataFrame:
-        return rows.select(tag.alias("tag"), F.lit(source).alias("source"))
+    def mentions(rows: DataFrame, tag: Column, by: str) -> DataFrame:
+        return rows.select(tag.alias("tag"), F.lit(by).alias("by"))
 
     rows = (
         mentions(tables.read("recipe_tags"), F.col("tag_property"), "dictionary")
-        .union(mentions(read_likes(spark, data_dir), F.explode("likes"), "customer"))
+        .union(mentions(read_likes(spark, source), F.explode("likes"), "customer"))
         .union(mentions(preferences.tagged_recipes(tables.read("recipe")), F.col("tag"), "recipe"))
     )
     return (
         rows.dropna(subset="tag")
         .groupBy("tag")
         .agg(
-            F.bool_or(F.col("source") == "dictionary").alias("in_dictionary"),
-            F.count_if(F.col("source") == "customer").alias("customers"),
-            F.count_if(F.col("source") == "recipe").alias("recipes"),
+            F.bool_or(F.col("by") == "dictionary").alias("in_dictionary"),
+            F.count_if(F.col("by") == "customer").alias("customers"),
+            F.count_if(F.col("by") == "recipe").alias("recipes"),
         )
         .withColumn("customers_per_recipe", F.try_divide("customers", "recipes"))
     )
 
 
-def best_matching_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_matching_recipes(spark: SparkSession, source: Source) -> DataFrame:
     """For each customer, the three recipes that carry most of their first three likes."""
-    return best_recipes(read_likes(spark, data_dir), SourceTables(spark, data_dir).read("recipe"))
+    return best_recipes(read_likes(spark, source), SourceTables(spark, source).read("recipe"))
 
 
-def supplier_tag_demand(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+def supplier_tag_demand(spark: SparkSession, source: Source, k: int = 3) -> DataFrame:
     """What each supplier should stock: the three tags that its nearest customers like most."""
     demand = (
-        nearest_to_customers(*read_network(spark, data_dir))
-        .join(read_likes(spark, data_dir), "customer_id")
+        nearest_to_customers(*read_network(spark, source))
+        .join(read_likes(spark, source), "customer_id")
         .select("supplier_id", F.explode("likes").alias("tag"))
         .groupBy("supplier_id", "tag")
         .agg(F.count("*").alias("customers"))
@@ -147,21 +147,21 @@ def supplier_tag_demand(spark: SparkSession, data_dir: str, k: int = 3) -> DataF
     return best.select("supplier_id", "tag_rank", "tag", "customers")
 
 
-def preference_view_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def preference_view_match(spark: SparkSession, source: Source) -> DataFrame:
     """The share of each customer's recipe views that carry a tag they say they like."""
-    tables = SourceTables(spark, data_dir)
+    tables = SourceTables(spark, source)
     signed_in = tables.read("website_activity").where(F.isnotnull("customer_id"))
     views = recipe_views(signed_in.distinct()).groupBy("customer_id", "recipe_id").count()
     tagged = views.join(preferences.tag_sets(tables.read("recipe")), "recipe_id")
     matching = F.when(F.arrays_overlap("tags", "likes"), F.col("count")).otherwise(0)
     return (
-        join_per_key(tagged, read_likes(spark, data_dir), "customer_id")
+        join_per_key(tagged, read_likes(spark, source), "customer_id")
         .groupBy("customer_id")
         .agg(F.sum("count").alias("views"), F.sum(matching).alias("matching_views"))
         .withColumn("match_share", F.col("matching_views") / F.col("views"))
     )
 
 
-def _distinct_tastes(spark: SparkSession, data_dir: str) -> DataFrame:
+def _distinct_tastes(spark: SparkSession, source: Source) -> DataFrame:
     """Each distinct array of ``likes``, with the ``count`` of customers who have it."""
-    return materialise(read_likes(spark, data_dir).groupBy("likes").count())
+    return materialise(read_likes(spark, source).groupBy("likes").count())

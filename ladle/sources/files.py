@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from contextlib import closing
 
@@ -20,6 +21,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def pattern(self) -> str:
+        """The path for Spark's readers, which would take some of its characters for wildcards."""
+        return re.sub(r"([*?\[\]{}\\])", r"\\\1", self.path)
+
     def names(self) -> list[str]:
         """The names of the folder's entries, sorted; none if the folder does not exist."""
         if not self._files.exists(self._path):

@@ -42,7 +42,7 @@ def materialise(rows: DataFrame) -> DataFrame:
     folder = OwnFolder(spark, shared_folder(spark), "intermediate")
     _temporary.get([]).append(folder)
     rows.write.mode("append").parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.pattern)
 
 
 @contextmanager

@@ -1,11 +1,11 @@
-"""Result tables that are replaced all at once or not at all.
+"""Result tables that change all at once or not at all.
 
 Each write is an ordinary Parquet folder of its own, and counts only once an empty marker file
-of the same name exists. Readers never see half a table, a stopped job leaves the last result
+of the same name exists. Readers never see half a write, a stopped job leaves the last result
 in place, and nothing is ever deleted::
 
-    <table>/00000002-full-5f1c09aa/part-....parquet
-    <table>/_finished/00000002-full-5f1c09aa
+    <table>/00000002-rows-5f1c09aa/part-....parquet
+    <table>/_finished/00000002-rows-5f1c09aa
 """
 
 from __future__ import annotations
@@ -13,20 +13,22 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ladle.sources.files import Folder
 from ladle.sources.scratch import shared_folder
 
 _MARKERS = "_finished"
-_SCHEMA_FILE = "_schema.json"
+_NOTES_FILE = "_write.json"
 
 
 class Version(NamedTuple):
-    """One write of a table. ``attempt`` keeps it apart from earlier, unfinished tries."""
+    """The name of one write. ``attempt`` keeps it apart from earlier, unfinished tries."""
 
     number: int
     label: str
@@ -42,8 +44,16 @@ class Version(NamedTuple):
         return f"{self.number:08d}-{self.label}-{self.attempt}"
 
 
+class Layer(NamedTuple):
+    """Rows that replace the earlier ones with their ``key``, those ``where``, or else all."""
+
+    rows: DataFrame
+    key: Sequence[str] | None = None
+    where: str | None = None
+
+
 class StoredTable:
-    """A result table: the latest finished write in a folder."""
+    """A result table: the finished writes in a folder. It takes one writer at a time."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -57,32 +67,64 @@ class StoredTable:
         """The latest finished write, if there is one."""
         return max(self.versions(), default=None)
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The rows of the given write, by default the latest."""
-        version = version or self.latest()
-        if version is None:
-            raise FileNotFoundError(f"no finished table at {self.folder.path}")
-        data = self.folder / version.name
-        schema = StructType.fromJson(json.loads(data.read_text(_SCHEMA_FILE)))
-        return self.spark.read.schema(schema).parquet(data.path).select(*schema.names)
+    def layers(self) -> list[Layer]:
+        """The writes that still show: the last one that replaced all rows, and those after it."""
+        layers = []
+        for version in reversed(self.versions()):
+            data = self.folder / version.name
+            notes = json.loads(data.read_text(_NOTES_FILE))
+            schema = StructType.fromJson(notes["schema"])
+            rows = self.spark.read.schema(schema).parquet(data.pattern).select(*schema.names)
+            layers.insert(0, Layer(rows, notes["key"], notes["where"]))
+            if not (notes["key"] or notes["where"]):
+                break
+        return layers
+
+    def read(self) -> DataFrame:
+        """The table's current rows."""
+        if layers := self.layers():
+            return flatten(layers)
+        raise FileNotFoundError(f"no finished table at {self.folder.path}")
 
     def write(
         self,
         rows: DataFrame,
         partition_by: Sequence[str] = (),
-        label: str = "full",
-        number: int | None = None,
+        where: str | None = None,
+        label: str = "rows",
     ) -> DataFrame:
-        """Store ``rows`` as the table's next version, and return them as stored."""
-        if number is None:
-            latest = self.latest()
-            number = latest.number + 1 if latest else 1
+        """Replace all rows, or those that meet the SQL condition ``where``; return the table."""
+        latest = self.latest()
+        self.add(Layer(rows, where=where), latest.number + 1 if latest else 1, partition_by, label)
+        return self.read()
+
+    def add(
+        self, layer: Layer, number: int, partition_by: Sequence[str] = (), label: str = "rows"
+    ) -> None:
+        """Store a layer as the write with this number."""
         version = Version(number, label, uuid.uuid4().hex[:8])
         data = self.folder / version.name
-        rows.write.partitionBy(*partition_by).parquet(data.path)
-        data.create_file(_SCHEMA_FILE, rows.schema.json())
+        layer.rows.write.partitionBy(*partition_by).parquet(data.path)
+        notes = {"schema": layer.rows.schema.jsonValue(), "key": layer.key, "where": layer.where}
+        data.create_file(_NOTES_FILE, json.dumps(notes))
         (self.folder / _MARKERS).create_file(version.name)
-        return self.read(version)
+
+
+def flatten(layers: Sequence[Layer]) -> DataFrame:
+    """The rows that show when layers of one kind lie on top of a first one."""
+    (rows, _, _), *later = layers
+    if not later:
+        return rows
+    if key := later[0].key:
+        dated = [layer.rows.withColumn("_write", F.lit(n)) for n, layer in enumerate(later)]
+        newest = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("_write")))
+        changes = reduce(DataFrame.unionByName, dated).withColumn("_write", newest)
+        changes = changes.where("_write = 1").drop("_write").alias("new")
+        same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in key]
+        return rows.alias("old").join(changes, same_key, "left_anti").unionByName(changes)
+    for layer in later:
+        rows = rows.where(f"({layer.where}) IS NOT TRUE").unionByName(layer.rows)
+    return rows
 
 
 class OutputFolder:

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import hashlib
-import re
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Mapping
 from functools import lru_cache
 
 import pyarrow as pa
@@ -17,67 +17,71 @@ from ladle.sources.schemas import SCHEMAS, check_schema
 
 CATALOG_PREFIX = "catalog:"
 
+# Where the tables are: a folder with a ``<table>.parquet`` file or folder for each, on any file
+# system that Spark reaches; ``catalog:<database>``; or DataFrames by table name.
+Source = str | Mapping[str, DataFrame]
 
-class SourceTables:
-    """The source tables at one location.
 
-    ``location`` is a folder holding a ``<table>.parquet`` file or folder for each table, on any
-    file system that Spark reaches, or ``catalog:<database>`` for tables in Spark's catalog.
-    """
+class SourceTables:
+    """The tables of one ``Source``."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, source: Source):
         self.spark = spark
-        self.location = str(location).rstrip("/")
+        self._frames = self._database = self._folder = None
+        if isinstance(source, Mapping):
+            self._frames = source
+        elif str(source).startswith(CATALOG_PREFIX):
+            self._database = source.removeprefix(CATALOG_PREFIX)
+        else:
+            self._folder = Folder(spark, source)
 
     def read(self, table: str, *columns: str) -> DataFrame:
         """The table's declared columns, or only the given ones, checked and in declared types."""
-        wanted = _wanted(table, columns)
-        stored = self._checked_schema(table, wanted)
-        if self._in_catalog:
-            return self.spark.table(self._address(table)).to(wanted)
-        rows = self.spark.read.schema(stored).parquet(_escape_pattern(self._address(table)))
-        return rows if stored == wanted else rows.to(wanted)
+        declared = SCHEMAS[table]
+        wanted = StructType([declared[name] for name in columns]) if columns else declared
+        if self._folder is not None:
+            reader = self.spark.read.schema(self._as_stored(table, wanted))
+            rows = reader.parquet(f"{self._folder.pattern}/{table}.parquet")
+        elif self._database is not None:
+            rows = self.spark.table(f"{self._database}.{table}")
+        else:
+            rows = self._frames[table]
+        return _conform(table, rows, wanted)
 
     def read_stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream of the files that arrive in it."""
-        wanted = SCHEMAS[table]
-        stored = self._checked_schema(table, wanted)
-        reader = self.spark.readStream
+        """The table as a stream of the files that arrive. A given DataFrame must be a stream."""
+        wanted, reader = SCHEMAS[table], self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        if self._in_catalog:
-            return reader.table(self._address(table)).to(wanted)
-        # The file source takes a plain path for a folder. As a pattern it may be one file too.
-        pattern = f"{_escape_pattern(self.location)}/{{{table}.parquet}}"
-        return reader.schema(stored).parquet(pattern).to(wanted)
+        if self._folder is not None:
+            # The file source takes a plain path for a folder. As a pattern it may be a file too.
+            pattern = f"{self._folder.pattern}/{{{table}.parquet}}"
+            rows = reader.schema(self._as_stored(table, wanted)).parquet(pattern)
+        elif self._database is not None:
+            rows = reader.table(f"{self._database}.{table}")
+        else:
+            rows = self._frames[table]
+        return _conform(table, rows, wanted)
 
     def fingerprint(self, *tables: str) -> str:
-        """A short digest that changes when files of these tables are added or replaced."""
-        digest = hashlib.sha256()
+        """A short digest that stays the same only while the files of these tables do.
+
+        Where there are no files to go by, it is different every time.
+        """
+        states = []
         for table in sorted(tables):
-            if self._in_catalog:
-                state = sorted(self.spark.table(self._address(table)).inputFiles())
+            if self._folder is not None:
+                files = self._folder / f"{table}.parquet"
+                states.append((files.path, files.summary()))
             else:
-                state = Folder(self.spark, self._address(table)).summary()
-            digest.update(repr((self._address(table), state)).encode())
-        return digest.hexdigest()[:16]
-
-    @property
-    def _in_catalog(self) -> bool:
-        return self.location.startswith(CATALOG_PREFIX)
-
-    def _address(self, table: str) -> str:
-        if self._in_catalog:
-            return f"{self.location.removeprefix(CATALOG_PREFIX)}.{table}"
-        return f"{self.location}/{table}.parquet"
-
-    def _checked_schema(self, table: str, wanted: StructType) -> StructType:
-        """The wanted columns as stored. Unchecked, Parquet would read missing ones as null."""
-        if self._in_catalog:
-            stored = self.spark.table(self._address(table)).schema
-        else:
-            path = self._address(table)
-            stored = _stored_schema(self.spark, path, Folder(self.spark, path).stamp())
+                files = sorted(self.read(table).inputFiles()) if self._database else None
+                states.append(files or uuid.uuid4())
+        return hashlib.sha256(repr(states).encode()).hexdigest()[:16]
+
+    def _as_stored(self, table: str, wanted: StructType) -> StructType:
+        """The wanted columns in their stored types. Unchecked, missing ones would read as null."""
+        files = self._folder / f"{table}.parquet"
+        stored = _stored_schema(self.spark, files.pattern, files.stamp())
         check_schema(table, stored, wanted)
         return StructType([stored[name] for name in wanted.names])
 
@@ -89,16 +93,12 @@ def literal_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Da
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
 
 
-@lru_cache(maxsize=256)
-def _stored_schema(spark: SparkSession, path: str, stamp: tuple[int, int]) -> StructType:
-    """Reading a Parquet footer takes a job, so it is repeated only when the ``stamp`` changes."""
-    return spark.read.parquet(_escape_pattern(path)).schema
-
+def _conform(table: str, rows: DataFrame, wanted: StructType) -> DataFrame:
+    check_schema(table, rows.schema, wanted)
+    return rows if rows.schema == wanted else rows.to(wanted)
 
-def _wanted(table: str, columns: tuple[str, ...]) -> StructType:
-    declared = SCHEMAS[table]
-    return StructType([declared[name] for name in columns]) if columns else declared
 
-
-def _escape_pattern(path: str) -> str:
-    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+@lru_cache(maxsize=256)
+def _stored_schema(spark: SparkSession, pattern: str, stamp: tuple[int, int]) -> StructType:
+    """Reading a Parquet footer takes a job, so it is repeated only when the ``stamp`` changes."""
+    return spark.read.parquet(pattern).schema

@@ -13,19 +13,19 @@ from ladle.operators.preferences import active_answers, with_tag_text
 from ladle.operators.suppliers import nearest_to_towns
 from ladle.sources.scratch import materialise
 from ladle.sources.stored import OutputFolder
-from ladle.sources.tables import SourceTables
+from ladle.sources.tables import Source, SourceTables
 from ladle.streaming.keyed_table import KeyedTable
 from ladle.streaming.runner import keep_up_to_date
 
 
 def stream_nearest_supplier(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep ``live_nearest_supplier``: each customer's closest pair of address and supplier."""
-    tables = SourceTables(spark, data_dir)
+    tables = SourceTables(spark, source)
     places = Places(tables.read("us_cities"))
     per_town = materialise(nearest_to_towns(tables.read("supplier_info"), places))
     addresses = tables.read_stream("customer_address", files_per_batch).dropna(subset="customer_id")
@@ -45,7 +45,7 @@ def stream_nearest_supplier(
 
 def stream_customer_preferences(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
@@ -53,7 +53,7 @@ def stream_customer_preferences(
 
     A customer's state is a count and a subset of the tag dictionary, however often they answer.
     """
-    tables = SourceTables(spark, data_dir)
+    tables = SourceTables(spark, source)
     answers = active_answers(tables.read_stream("customer_survey", files_per_batch))
     likes = F.sort_array(F.collect_set("tag_property"))
     preferences = (
@@ -70,7 +70,7 @@ def stream_customer_preferences(
 
 def stream_top_urgent_lines(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
@@ -79,7 +79,7 @@ def stream_top_urgent_lines(
     A line that was overtaken can never rank again, so a customer's row holds just the kept
     ``lines``, and each batch ranks its own lines against those.
     """
-    tables = SourceTables(spark, data_dir)
+    tables = SourceTables(spark, source)
     orders = order_lines.customer_orders(
         tables.read("customer"), tables.read("orders"), AUTOMOBILE, URGENT
     )

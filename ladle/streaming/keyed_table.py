@@ -1,39 +1,29 @@
-"""A Parquet table that takes one upsert per streaming batch, exactly once."""
+"""A stored table that takes one upsert per streaming batch, exactly once."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ladle.operators.ranking import first_per_group
-from ladle.sources.stored import StoredTable, Version
-
-_FULL, _CHANGES = "full", "changes"
+from ladle.sources.stored import Layer, StoredTable, flatten
 
 
+@dataclass(frozen=True)
 class KeyedTable:
     """One row per ``key``, stored as a full copy and the rows that later batches changed.
 
-    A batch writes only its changes, as the version with its own number. That is how a batch
-    that is replayed after a stop is recognised. Every ``compact_after`` batches the changes are
-    folded into a new full copy, which keeps reading cheap. Files can be split by some of the
-    key's columns, so that a reader who filters on those skips the rest.
+    A batch writes only its changes, under its own number. That is how a batch that is replayed
+    after a stop is recognised. Every ``compact_after`` batches the changes are folded into a new
+    full copy, which keeps reading cheap. Files can be split by some of the key's columns, so that
+    a reader who filters on those skips the rest.
     """
 
-    def __init__(
-        self,
-        stored: StoredTable,
-        key: Sequence[str],
-        partition_by: Sequence[str] = (),
-        compact_after: int = 16,
-    ):
-        self.stored = stored
-        self.key = list(key)
-        self.partition_by = list(partition_by)
-        self.compact_after = compact_after
+    stored: StoredTable
+    key: Sequence[str]
+    partition_by: Sequence[str] = ()
+    compact_after: int = 16
 
     def is_empty(self) -> bool:
         """Whether no batch has been stored yet."""
@@ -46,8 +36,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        full, *changes = map(self.stored.read, self._live_versions())
-        return self._overlay(full, changes)
+        return self.stored.read()
 
     def rows_matching(self, rows: DataFrame, column: str) -> DataFrame:
         """The current rows whose value in a key column occurs in ``rows``."""
@@ -55,29 +44,10 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Insert or replace the rows of ``changes``, which has each key once."""
-        live = [] if self.is_empty() else self._live_versions()
-        if 0 < len(live) <= self.compact_after:
-            rows, label = changes, _CHANGES
-        else:
-            full, *later = [*map(self.stored.read, live), changes]
-            rows, label = self._overlay(full, later), _FULL
+        below = self.stored.layers()
+        layer, label = Layer(changes, list(self.key)), "changes"
+        if not 0 < len(below) <= self.compact_after:
+            layer, label = Layer(flatten([*below, layer])), "full"
         if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
-        self.stored.write(rows, self.partition_by, label, number=batch_id)
-
-    def _live_versions(self) -> list[Version]:
-        """The latest full copy and the changes since."""
-        versions = self.stored.versions()
-        if not versions:
-            raise FileNotFoundError(f"no batch has been stored at {self.stored.folder.path}")
-        start = max(at for at, version in enumerate(versions) if version.label == _FULL)
-        return versions[start:]
-
-    def _overlay(self, full: DataFrame, changes: list[DataFrame]) -> DataFrame:
-        if not changes:
-            return full
-        dated = [rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(reversed(changes))]
-        latest = first_per_group(reduce(DataFrame.unionByName, dated), self.key, ["_age"])
-        same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in self.key]
-        unchanged = full.alias("old").join(latest.alias("new"), same_key, "left_anti")
-        return unchanged.unionByName(latest.drop("_age"))
+            layer = layer._replace(rows=layer.rows.hint("rebalance", *self.partition_by))
+        self.stored.add(layer, batch_id, self.partition_by, label)

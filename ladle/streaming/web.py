@@ -13,19 +13,19 @@ from ladle.operators.ranking import top_k
 from ladle.operators.sessions import SESSION, in_timed_sessions
 from ladle.sources.scratch import materialise
 from ladle.sources.stored import OutputFolder
-from ladle.sources.tables import SourceTables
+from ladle.sources.tables import Source, SourceTables
 from ladle.streaming.keyed_table import KeyedTable
 from ladle.streaming.runner import keep_up_to_date
 
 
 def stream_activity_merge(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep ``merged_activity``: each event's earliest version and its number of deliveries."""
-    events = SourceTables(spark, data_dir).read_stream("website_activity", files_per_batch)
+    events = SourceTables(spark, source).read_stream("website_activity", files_per_batch)
     earliest = F.min(sort_key(TIME, SESSION, PAYLOAD, "customer_id"))
     merged = events.groupBy("event_id").agg(
         *[earliest[name].alias(name) for name in (SESSION, TIME, PAYLOAD, "customer_id")],
@@ -37,7 +37,7 @@ def stream_activity_merge(
 
 def stream_session_state(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
@@ -46,7 +46,7 @@ def stream_session_state(
     The ids seen so far are state of their own, keyed by event, so a session's state stays a few
     numbers however long it runs.
     """
-    stream = SourceTables(spark, data_dir).read_stream("website_activity", files_per_batch)
+    stream = SourceTables(spark, source).read_stream("website_activity", files_per_batch)
     events = in_timed_sessions(stream).withColumn("is_view", mentions_view())
     # Every delivery can move the session's times, but only an id's first adds to a counter.
     times = events.select(SESSION, TIME, F.when(F.col("is_view"), F.col(TIME)).alias("viewed_at"))
@@ -70,7 +70,7 @@ def stream_session_state(
 
 def stream_hourly_top_recipes(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     k: int = 3,
@@ -79,7 +79,7 @@ def stream_hourly_top_recipes(
 
     Counts only grow, so an hour's new board is the best of its old one and the changed counts.
     """
-    tables = SourceTables(spark, data_dir)
+    tables = SourceTables(spark, source)
     names = tables.read("recipe", "recipe_id", "recipe_name")
     counts = (
         recipe_views(
@@ -111,7 +111,7 @@ def stream_hourly_top_recipes(
 
 def stream_search_outcomes(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     within_seconds: int = 600,
@@ -121,7 +121,7 @@ def stream_search_outcomes(
     Searches and views are kept in ``searches_and_views``, as either may arrive first. A batch
     pairs them again only around the times at which it adds to a session.
     """
-    stream = SourceTables(spark, data_dir).read_stream("website_activity", files_per_batch)
+    stream = SourceTables(spark, source).read_stream("website_activity", files_per_batch)
     arriving = search_outcomes.searches_and_views(stream)
     output = OutputFolder(spark, output_dir)
     history = KeyedTable(output.table("searches_and_views"), arriving.columns, ["week"])

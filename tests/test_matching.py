@@ -59,7 +59,22 @@ def test_no_close_spelling_is_missed(spark):
     assert_rows(found, [(0, a, b, n) for a in typed for b in known if (n := edits(a, b)) <= 2])
 
 
-def test_city_spelling_repair(spark, data_dir):
+SUPPLIER_TOWNS = f"""(
+    SELECT supplier_id, {common_sql.clean("supplier_city")} AS city,
+           {common_sql.clean("supplier_state")} AS state
+    FROM supplier_info
+)"""
+
+
+@pytest.mark.parametrize(
+    "job, key, typed_rows",
+    [
+        (places.city_spelling_repair, "address_id", "typed"),
+        (places.supplier_spelling_repair, "supplier_id", SUPPLIER_TOWNS),
+    ],
+    ids=["addresses", "suppliers"],
+)
+def test_spelling_repair(spark, data_dir, job, key, typed_rows):
     def named(columns, table):
         sql = f"SELECT {columns} FROM {table} WHERE city <> '' AND state <> ''"
         return sql_rows(data_dir, f"WITH {common_sql.GEOGRAPHY} {sql}")
@@ -68,11 +83,11 @@ def test_city_spelling_repair(spark, data_dir):
     for city, state in named("city, state", "lookup"):
         cities[state].add(city)
     expected = []
-    for address, typed, state in named("address_id, city, state", "typed"):
+    for row_id, typed, state in named(f"{key}, city, state", typed_rows):
         if typed not in cities[state]:
             close = [(n, city) for city in cities[state] if (n := edits(typed, city)) <= 2]
-            expected.append((address, typed, state, *reversed(min(close, default=(None, None)))))
-    assert_rows(places.city_spelling_repair(spark, data_dir), expected)
+            expected.append((row_id, typed, state, *reversed(min(close, default=(None, None)))))
+    assert_rows(job(spark, data_dir), expected)
 
 
 def test_frequent_tag_sets(spark, data_dir):

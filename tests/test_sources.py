@@ -57,6 +57,15 @@ def test_tables_in_the_catalog(spark):
     assert_rows(SourceTables(spark, "catalog:global_temp").read("customer"), [(1, "A")])
 
 
+def test_given_dataframes_are_checked_too(spark):
+    rows = literal_table(spark, [("A", 1)], "c_mktsegment string, c_custkey int")
+    tables = SourceTables(spark, {"customer": rows, "orders": rows})
+    assert_rows(tables.read("customer"), [(1, "A")])
+    assert tables.fingerprint("customer") != tables.fingerprint("customer")
+    with pytest.raises(SchemaError, match="o_orderkey is missing"):
+        tables.read("orders")
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     files = materialise(spark.range(5)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)

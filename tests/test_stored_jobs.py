@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ladle.plans import customers, places, publishing, quality, sessions
+from ladle.plans.inputs import read_events
 from ladle.sources.schemas import SchemaError
 from ladle.sources.stored import OutputFolder, StoredTable
 from tests.messy_shop import messy_tables
@@ -95,6 +96,28 @@ def test_a_late_event_moves_its_session_to_the_day_before(spark, tmp_path):
     assert_rows(days(first, late), [(date(2024, 3, 1), 1, 60.0, None, None)])
 
 
+@pytest.mark.parametrize(
+    "job, tables",
+    [
+        (quality.load_activity, ["activity", "activity_quarantine"]),
+        (sessions.daily_site_metrics, ["daily_site_metrics"]),
+    ],
+)
+def test_redoing_only_recent_days_gives_what_a_full_run_gives(
+    spark, messy_dir, tmp_path, job, tables
+):
+    events = read_events(spark, messy_dir)
+    arrived_first = events.where("event_timestamp < '2024-03-10' OR hash(event_id) > 0")
+    job(spark, {"website_activity": arrived_first}, tmp_path / "stepwise")
+    job(spark, messy_dir, tmp_path / "stepwise", since="2024-03-10")
+    job(spark, messy_dir, tmp_path / "whole")
+    for name in tables:
+        stepwise = StoredTable(spark, tmp_path / "stepwise" / name)
+        whole = tuples(StoredTable(spark, tmp_path / "whole" / name).read())
+        assert_rows(stepwise.read(), whole)
+        assert 0 < stepwise.layers()[-1].rows.count() < len(whole)
+
+
 def test_the_geocoding_quarantine_holds_all_that_is_not_located(spark, messy_dir, tmp_path):
     audit = tuples(places.geocode_audit(spark, messy_dir, tmp_path))
     quarantine = OutputFolder(spark, tmp_path).table("geocode_quarantine").read()
