@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ladle.functions.payload import normalised_json
 from ladle.functions.times import day_of, seconds_between
-from ladle.operators.events import PAYLOAD, TIME, mentions_view, with_fields
+from ladle.operators.events import PAYLOAD, TIME, mentions_view, on_all_cores, with_fields
 from ladle.plans.inputs import read_events
 from ladle.sources.tables import Source
 
@@ -19,12 +19,13 @@ def events_mentioning_views(spark: SparkSession, source: Source) -> DataFrame:
 
 def event_recipes(spark: SparkSession, source: Source) -> DataFrame:
     """Every row's event id, with the recipe that its payload names, if any."""
-    return with_fields(read_events(spark, source), "recipe_id").select("event_id", "recipe_id")
+    events = on_all_cores(read_events(spark, source))
+    return with_fields(events, "recipe_id").select("event_id", "recipe_id")
 
 
 def daily_payload_health(spark: SparkSession, source: Source) -> DataFrame:
     """Each day's rows, and how many of them have a payload that parses as JSON."""
-    by_day = read_events(spark, source).groupBy(day_of(TIME).alias("event_day"))
+    by_day = on_all_cores(read_events(spark, source)).groupBy(day_of(TIME).alias("event_day"))
     return by_day.agg(
         F.count("*").alias("deliveries"), F.count(normalised_json(PAYLOAD)).alias("parsed")
     )

@@ -91,7 +91,8 @@ def _book_links(
             100 * miles,
             places.join_side,
         )
-        parts.append(materialise(_sweep_tiles(links)))
+        ends = links.groupBy("point_id", "point_tile", "waiting", "town_id", "town_tile", "free")
+        parts.append(materialise(_sweep_tiles(ends.agg(F.min("centimiles").alias("centimiles")))))
     return reduce(DataFrame.union, parts)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ladle.functions.payload import object_fields
+from ladle.session import small_table_tasks
 
 # The actions that the jobs look for: values of the payload's field "event", in lower case.
 SEARCH = "search"
@@ -25,6 +26,12 @@ def mentions_view() -> Column:
     return F.coalesce(F.col(PAYLOAD).rlike("(?is)view.recipe"), F.lit(False))
 
 
+def on_all_cores(events: DataFrame) -> DataFrame:
+    """Deal out a log that is read in only a few pieces, so that parsing it leaves no core idle."""
+    tasks = small_table_tasks(events.sparkSession)
+    return events.repartition(tasks) if 2 * events.rdd.getNumPartitions() <= tasks else events
+
+
 def with_payload(events: DataFrame, fields: StructType) -> DataFrame:
     """Add the struct ``payload``, which is null unless the text is one JSON object."""
     # Filters are not pushed through a generator, so none of them parses the text again.

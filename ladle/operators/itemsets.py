@@ -47,12 +47,9 @@ def frequent_subsets(baskets: DataFrame, min_weight: int) -> DataFrame:
         viable = viable.where(F.size("viable") > 1)
         if viable.isEmpty():
             return reduce(DataFrame.union, levels)
-        if len(levels) == 1:
-            # All rows still share the empty subset, which would be no key to shuffle by.
-            rows = rows.withColumn("viable", viable.select("viable").scalar())
-        else:
-            rows = join_per_key(rows, viable, "subset")
-        kept = "filter(tags, tag -> array_contains(viable, tag)) AS tags"
-        pruned = rows.selectExpr("subset", kept, "weight")
-        grown = extend(pruned).where(F.size("tags") > 0)
+        # At first all rows share the empty subset, which would be no key to shuffle by.
+        if len(levels) > 1:
+            kept = "filter(tags, tag -> array_contains(viable, tag)) AS tags"
+            rows = join_per_key(rows, viable, "subset").selectExpr("subset", kept, "weight")
+        grown = extend(rows).where(F.size("tags") > 0)
         rows = materialise(grown.groupBy("subset", "tags").agg(F.sum("weight").alias("weight")))

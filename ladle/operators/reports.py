@@ -13,7 +13,7 @@ from ladle.functions.text import clean_upper, full_name
 from ladle.operators import order_lines, preferences, sessions
 from ladle.operators.events import PAYLOAD, mentions_view, with_fields
 from ladle.operators.geocoding import Places, Town, geocode, is_among, with_anchor_distances
-from ladle.operators.joins import join_per_key
+from ladle.operators.joins import join_per_key, splittable
 from ladle.operators.ranking import first_per_group, most_common
 from ladle.operators.suppliers import best_matches
 
@@ -82,17 +82,10 @@ def recipe_suggestion(mailing: DataFrame, recipes: DataFrame) -> DataFrame:
 def customers_in_towns(
     addresses: DataFrame, customers: DataFrame, towns: Iterable[Town] = AFFECTED_TOWNS
 ) -> DataFrame:
-    """One row per address in the towns, with the customer's full name and the place as typed."""
-    return (
-        addresses.where(is_among("customer_city", "customer_state", towns))
-        .join(customers, "customer_id")
-        .select(
-            "customer_id",
-            full_name("first_name", "last_name").alias("customer_name"),
-            "customer_city",
-            "customer_state",
-        )
-    )
+    """Each address in the towns with its customer's columns and their full ``customer_name``."""
+    residents = addresses.where(is_among("customer_city", "customer_state", towns))
+    named = customers.withColumn("customer_name", full_name("first_name", "last_name"))
+    return residents.join(named, "customer_id")
 
 
 def anchor_distances(
@@ -116,9 +109,11 @@ def affected_customers(
     anchors: Mapping[str, Town] = ANCHOR_CITIES,
 ) -> DataFrame:
     """Customers in the towns who have active preferences, with their miles to each anchor."""
-    residents = customers_in_towns(addresses, customers, towns)
-    counted = join_per_key(residents, preferences.active_answer_counts(answers), "customer_id")
-    return anchor_distances(counted.drop("customer_id"), cities, anchors)
+    respondents = customers.join(preferences.active_answer_counts(answers), "customer_id")
+    residents = customers_in_towns(addresses, splittable(respondents), towns).select(
+        "customer_name", "customer_city", "customer_state", "food_pref_count"
+    )
+    return anchor_distances(residents, cities, anchors)
 
 
 def site_metrics(events: DataFrame) -> DataFrame:

@@ -7,12 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ladle.session import task_count
 from ladle.sources.scratch import materialise
 
 # (largest set size, signature length). Long signatures are selective, but long sets have too
 # many of them; sets beyond the last size use single members.
 _SIGNATURE_LENGTHS = ((20, 6), (40, 4), (80, 3), (400, 2))
+# Keeps a product such as 10 * (1 - 0.8) from being rounded down to the wrong whole number.
 _SLACK = 1e-9
+_ITEMS_PER_PART = 1000
 
 
 def similar_sets(items: DataFrame, threshold: float) -> DataFrame:
@@ -22,8 +25,8 @@ def similar_sets(items: DataFrame, threshold: float) -> DataFrame:
     the same set are searched for once, and multiply only in the result, which lists them all.
     """
     items = items.where(F.size("members") > 0)
-    sets = materialise(items.groupBy("members").agg(F.min("id").alias("set_id")))
-    owners = items.join(sets, "members").select("set_id", "id")
+    parts = F.ceil(F.count("*") / _ITEMS_PER_PART).alias("parts")
+    sets = materialise(items.groupBy("members").agg(F.min("id").alias("set_id"), parts))
 
     def side(rows: DataFrame, suffix: str) -> DataFrame:
         return rows.toDF(*[f"{name}_{suffix}" for name in rows.columns])
@@ -34,19 +37,19 @@ def similar_sets(items: DataFrame, threshold: float) -> DataFrame:
         _candidate_sets(sets, threshold)
         .join(side(sets, "a"), "set_id_a")
         .join(side(sets, "b"), "set_id_b")
-        .select("set_id_a", "set_id_b", similarity.alias("similarity"))
+        .select("set_id_a", "set_id_b", "parts_b", similarity.alias("similarity"))
         .where(F.col("similarity") >= threshold)
-        .union(sets.select("set_id", "set_id", F.lit(1.0)))
+        .union(sets.select("set_id", "set_id", "parts", F.lit(1.0)))
     )
+    # The items of a very common set are divided into parts, whose pairs different tasks write.
+    owners = items.join(sets, "members").selectExpr("set_id", "id", "pmod(hash(id), parts) AS part")
     return (
         close.join(side(owners, "a"), "set_id_a")
-        .join(side(owners, "b"), "set_id_b")
-        .where((F.col("set_id_a") != F.col("set_id_b")) | (F.col("id_a") < F.col("id_b")))
-        .select(
-            F.least("id_a", "id_b").alias("id_a"),
-            F.greatest("id_a", "id_b").alias("id_b"),
-            "similarity",
-        )
+        .selectExpr("*", "explode(sequence(0, parts_b - 1)) AS part_b")
+        .repartition(task_count(items.sparkSession), "set_id_b", "part_b")
+        .join(side(owners, "b").hint("merge"), ["set_id_b", "part_b"])
+        .where("set_id_a != set_id_b OR id_a < id_b")
+        .selectExpr("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b", "similarity")
     )
 
 

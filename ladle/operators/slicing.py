@@ -174,7 +174,8 @@ class SlicedGroups:
         """One row per slice of a hot group, with what the slices before it add to each measure."""
         rows = Window.partitionBy(*self.partition).orderBy(*ascending(*order))
         summaries = (
-            labelled.where(_group(self.keys).isin(self._cuts.hot_groups))
+            labelled.withColumn("_group", _group(self.keys))
+            .where(f"_group IN ({', '.join(map(str, self._cuts.hot_groups))})")
             .withColumns({name: m.contribution(rows) for name, m in measures.items()})
             .groupBy(*self.partition)
             .agg(*[m.summarise(F.col(n), sort_key(*order)).alias(n) for n, m in measures.items()])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ladle.functions.geo import in_miles
 from ladle.operators.geocoding import TOWN, Places, Town, address_towns, is_among
+from ladle.operators.joins import join_per_key
 from ladle.operators.medians import histogram, mean_of, median_of
 from ladle.operators.ranking import first_per_group
 from ladle.operators.reports import AFFECTED_TOWNS
@@ -59,18 +60,18 @@ def suppliers_within_radius(
     """The number of distinct suppliers within each radius, in miles, of each customer."""
     addresses, suppliers, places = read_network(spark, source)
     sites = supplier_sites(suppliers_per_town(suppliers), places).drop(*SUPPLIER_TOWN)
-    links = pairs_within(places.points_by_town(), sites, 100 * max(radii), places.join_side)
     names = [f"within_{miles}" for miles in radii]
+    in_range = [
+        F.sum(F.when(F.col("centimiles") <= 100 * miles, F.col("suppliers"))).alias(name)
+        for name, miles in zip(names, radii)
+    ]
 
-    def count_in_range(reached: DataFrame, *keys: str) -> DataFrame:
-        least = F.min("centimiles").alias("least")
-        towns = reached.groupBy(*keys, "town_id", "suppliers").agg(least)
-        counts = [
-            F.sum(F.when(F.col("least") <= 100 * miles, F.col("suppliers"))).alias(name)
-            for name, miles in zip(names, radii)
-        ]
-        return towns.groupBy(*keys).agg(*counts)
+    def shortest(pairs: DataFrame, *keys: str) -> DataFrame:
+        per_supplier_town = pairs.groupBy(*keys, "town_id", "suppliers")
+        return per_supplier_town.agg(F.min("centimiles").alias("centimiles"))
 
+    reach = 100 * max(radii)
+    links = shortest(pairs_within(places.points_by_town(), sites, reach, places.join_side), *TOWN)
     owned = address_towns(addresses.dropna(subset="customer_id"))
     homes = (
         places.attach(owned, places.points(), "left_semi")
@@ -79,10 +80,11 @@ def suppliers_within_radius(
         .select("customer_id", (F.size("towns") == 1).alias("has_one_town"), F.inline("towns"))
     )
     # Most customers live in one town and take its counts. For the others, ranges can overlap.
-    settled = places.attach(homes.where("has_one_town"), count_in_range(links, *TOWN), "left")
-    spread = homes.where(~F.col("has_one_town")).join(links, list(TOWN), "left")
-    counts = settled.select("customer_id", *names).union(count_in_range(spread, "customer_id"))
-    return counts.fillna(0, names)
+    per_town = links.groupBy(*TOWN).agg(*in_range)
+    settled = places.attach(homes.where("has_one_town"), per_town, "left")
+    reached = join_per_key(homes.where("NOT has_one_town"), links, TOWN, "left")
+    others = shortest(reached, "customer_id").groupBy("customer_id").agg(*in_range)
+    return settled.select("customer_id", *names).union(others).fillna(0, names)
 
 
 def supplier_catchments(spark: SparkSession, source: Source) -> DataFrame:

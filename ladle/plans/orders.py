@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladle.operators import order_lines
-from ladle.operators.joins import join_per_key
+from ladle.operators.joins import broadcast_if_small
 from ladle.operators.order_lines import AUTOMOBILE, URGENT
 from ladle.operators.running import Rank, Total
 from ladle.operators.slicing import SlicedGroups
@@ -65,7 +65,7 @@ def urgent_spend_concentration(spark: SparkSession, source: Source) -> DataFrame
         spenders, spend_rank=Rank(), so_far=Total("spent")
     )
     totals = spenders.groupBy("segment").agg(F.sum("spent").cast("double").alias("total"))
-    return join_per_key(ranked, totals, "segment").select(
+    return ranked.join(broadcast_if_small(totals), "segment").select(
         "customer_key",
         "segment",
         F.col("spent").cast("double").alias("urgent_spent"),

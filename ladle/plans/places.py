@@ -80,7 +80,10 @@ def anchor_location(spark: SparkSession, source: Source) -> DataFrame:
 def customers_in_places(spark: SparkSession, source: Source) -> DataFrame:
     """Everyone with an address in an affected town, whether or not they gave preferences."""
     tables = SourceTables(spark, source)
-    return reports.customers_in_towns(tables.read("customer_address"), tables.read("customer_data"))
+    addresses, customers = tables.read("customer_address"), tables.read("customer_data")
+    return reports.customers_in_towns(addresses, customers).select(
+        "customer_id", "customer_name", "customer_city", "customer_state"
+    )
 
 
 def anchor_distances(spark: SparkSession, source: Source) -> DataFrame:

@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ladle.plans import reports
 from ladle.sources.stored import OutputFolder
 from ladle.sources.tables import Source, SourceTables, literal_table
 
-log = logging.getLogger(__name__)
-
 # Each published report, with the source tables that it reads.
 PUBLISHED = {
     reports.nearest_supplier: ("us_cities", "supplier_info", "customer_address", "customer_data"),
@@ -52,7 +48,6 @@ def publish_reports(
             pending.append((table, report(spark, source), fingerprint))
 
     for table, rows, fingerprint in pending:
-        log.info("publishing %s", table.folder.path)
         table.write(rows, label=fingerprint)
 
     counts = [(r.__name__, output.table(r.__name__).read().count()) for r in PUBLISHED]

@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 from ladle.functions.payload import field_types, outline
 from ladle.functions.times import day_of, on_or_after, seconds_between
-from ladle.operators.events import PAYLOAD, TIME, with_fields, with_payload
+from ladle.operators.events import PAYLOAD, TIME, on_all_cores, with_fields, with_payload
 from ladle.operators.running import Highest
 from ladle.operators.sessions import SESSION, TIME_ORDER, in_timed_sessions
 from ladle.operators.slicing import SlicedGroups
@@ -40,7 +40,7 @@ def broken_references(
     tables = SourceTables(spark, source)
     customers, answers = tables.read("customer_data"), tables.read("customer_survey")
     events = tables.read("website_activity")
-    recipe_events = with_fields(events, "recipe_id").drop("action")
+    recipe_events = with_fields(on_all_cores(events), "recipe_id").drop("action")
     links = {
         "address_customer": (tables.read("customer_address"), "customer_id", customers),
         "survey_customer": (answers, "customer_id", customers),
@@ -106,8 +106,8 @@ def load_activity(
     if reloaded:
         events = events.where(reloaded)
 
-    judged = with_payload(events, shape).select(*events.columns, reason.alias("reason"))
-    rejected = judged.where(F.isnotnull("reason")).distinct()
+    judged = with_payload(on_all_cores(events), shape).withColumn("reason", reason)
+    rejected = judged.drop("payload").where(F.isnotnull("reason")).distinct()
     output.table("activity_quarantine").write(rejected, where=reloaded)
 
     # One shuffle by day both merges the copies and lays the rows out for writing.
@@ -138,7 +138,7 @@ def payload_field_profile(spark: SparkSession, source: Source) -> DataFrame:
         F.max("last_seen").alias("last_seen"),
     ]
     return (
-        read_events(spark, source)
+        on_all_cores(read_events(spark, source))
         .withColumns({"row_count": F.lit(1), "first_seen": F.col(TIME), "last_seen": F.col(TIME)})
         .groupBy(outline(PAYLOAD).alias("outline"))
         .agg(*summary)

@@ -21,6 +21,7 @@ from ladle.operators.events import (
     is_action,
     may_be_action,
     mentions_view,
+    on_all_cores,
     with_fields,
 )
 from ladle.operators.joins import join_per_key
@@ -130,9 +131,9 @@ def searches_before_view(spark: SparkSession, source: Source) -> DataFrame:
 def session_funnel(spark: SparkSession, source: Source) -> DataFrame:
     """Each day's sessions, and those that search, then view a recipe, then save that recipe."""
     events = in_timed_sessions(read_events(spark, source))
-    time = F.col(TIME)
+    parsed, time = with_fields(on_all_cores(events), "recipe_id"), F.col(TIME)
     rows = SlicedGroups(events, [SESSION], [TIME]).running(
-        with_fields(events, "recipe_id").select(SESSION, TIME, "action", "recipe_id"),
+        parsed.select(SESSION, TIME, "action", "recipe_id"),
         searched_at=Lowest(F.when(is_action(SEARCH), time)),
     )
     per_recipe = rows.groupBy(SESSION, "recipe_id").agg(

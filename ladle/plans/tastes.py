@@ -154,11 +154,12 @@ def preference_view_match(spark: SparkSession, source: Source) -> DataFrame:
     views = recipe_views(signed_in.distinct()).groupBy("customer_id", "recipe_id").count()
     tagged = views.join(preferences.tag_sets(tables.read("recipe")), "recipe_id")
     matching = F.when(F.arrays_overlap("tags", "likes"), F.col("count")).otherwise(0)
+    # Grouping by a copy of the join key leaves Spark free to split a robot's rows in the join.
     return (
         join_per_key(tagged, read_likes(spark, source), "customer_id")
-        .groupBy("customer_id")
+        .groupBy(F.struct("customer_id").alias("viewer"))
         .agg(F.sum("count").alias("views"), F.sum(matching).alias("matching_views"))
-        .withColumn("match_share", F.col("matching_views") / F.col("views"))
+        .selectExpr("viewer.*", "views", "matching_views", "matching_views / views AS match_share")
     )
 
 

@@ -39,12 +39,6 @@ class Folder:
         status = self._files.getFileStatus(self._path)
         return status.getModificationTime(), status.getLen()
 
-    def summary(self) -> tuple[int, ...]:
-        """The ``stamp``, with the number of files below the path and their bytes."""
-        stamp = self.stamp()
-        content = self._files.getContentSummary(self._path)
-        return *stamp, content.getFileCount(), content.getLength()
-
     def read_text(self, name: str) -> str:
         """The content of a small file in the folder."""
         with closing(self._files.open(self._path.suffix(f"/{name}"))) as stream:

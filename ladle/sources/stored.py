@@ -11,6 +11,7 @@ in place, and nothing is ever deleted::
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Sequence
 from functools import reduce
@@ -23,6 +24,8 @@ from pyspark.sql.types import StructType
 from ladle.sources.files import Folder
 from ladle.sources.scratch import shared_folder
 
+log = logging.getLogger(__name__)
+
 _MARKERS = "_finished"
 _NOTES_FILE = "_write.json"
 
@@ -108,6 +111,7 @@ class StoredTable:
         notes = {"schema": layer.rows.schema.jsonValue(), "key": layer.key, "where": layer.where}
         data.create_file(_NOTES_FILE, json.dumps(notes))
         (self.folder / _MARKERS).create_file(version.name)
+        log.info("stored %s", data.path)
 
 
 def flatten(layers: Sequence[Layer]) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 from collections.abc import Iterable, Mapping
 from functools import lru_cache
@@ -68,15 +67,16 @@ class SourceTables:
 
         Where there are no files to go by, it is different every time.
         """
-        states = []
-        for table in sorted(tables):
-            if self._folder is not None:
-                files = self._folder / f"{table}.parquet"
-                states.append((files.path, files.summary()))
-            else:
-                files = sorted(self.read(table).inputFiles()) if self._database else None
-                states.append(files or uuid.uuid4())
-        return hashlib.sha256(repr(states).encode()).hexdigest()[:16]
+        if self._folder is not None:
+            paths = [[f"{self._folder.pattern}/{table}.parquet"] for table in tables]
+        else:
+            paths = [self.read(table).inputFiles() for table in tables]
+        if self._frames is not None or not all(paths):
+            return uuid.uuid4().hex[:16]
+        # Only the listing is read, not the files' content.
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = reader.load([path for of_table in paths for path in of_table])
+        return files.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
 
     def _as_stored(self, table: str, wanted: StructType) -> StructType:
         """The wanted columns in their stored types. Unchecked, missing ones would read as null."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from ladle.sources.scratch import temporary_tables
@@ -57,6 +58,20 @@ def keep_up_to_date(
     return table.read()
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, once.
+
+    Spark would send all copies of a row to one task, so each task drops those it can see first.
+    """
+
+    def drop_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).cast(batch.schema).to_batches()
+
+    return stream.mapInArrow(drop_local_copies, stream.schema).dropDuplicates()
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they are changed only that long."""

@@ -15,7 +15,7 @@ from ladle.sources.scratch import materialise
 from ladle.sources.stored import OutputFolder
 from ladle.sources.tables import Source, SourceTables
 from ladle.streaming.keyed_table import KeyedTable
-from ladle.streaming.runner import keep_up_to_date
+from ladle.streaming.runner import first_arrivals, keep_up_to_date
 
 
 def stream_activity_merge(
@@ -53,7 +53,7 @@ def stream_session_state(
     counters = F.when(F.col("is_view"), F.lit(["events", "views"])).otherwise(F.lit(["events"]))
     counted = events.select(SESSION, "event_id", F.explode(counters).alias("counter"))
     state = (
-        times.unionByName(counted.dropDuplicates(), allowMissingColumns=True)
+        times.unionByName(first_arrivals(counted), allowMissingColumns=True)
         .groupBy(SESSION)
         .agg(
             F.min(TIME).alias("started_at"),
@@ -81,12 +81,10 @@ def stream_hourly_top_recipes(
     """
     tables = SourceTables(spark, source)
     names = tables.read("recipe", "recipe_id", "recipe_name")
+    timed = tables.read_stream("website_activity", files_per_batch).where(F.isnotnull(TIME))
+    views = recipe_views(timed).withColumn("hour_start", hour_start(TIME))
     counts = (
-        recipe_views(
-            tables.read_stream("website_activity", files_per_batch).where(F.isnotnull(TIME))
-        )
-        .select(hour_start(TIME).alias("hour_start"), "recipe_id", "event_id")
-        .dropDuplicates()
+        first_arrivals(views.select("hour_start", "recipe_id", "event_id"))
         .groupBy("hour_start", "recipe_id")
         .agg(F.count("*").alias("views"))
     )
@@ -134,6 +132,6 @@ def stream_search_outcomes(
             history.upsert(batch.distinct(), batch_id)
         if outcomes.is_empty():
             return search_outcomes.pair_with_views(history.read(), within_seconds)
-        return search_outcomes.pair_around(history.read(), batch, within_seconds)
+        return search_outcomes.pair_around(history.read(), materialise(batch), within_seconds)
 
     return keep_up_to_date(outcomes, arriving, changed_outcomes)

@@ -34,6 +34,14 @@ def test_no_similar_pair_is_missed(spark, threshold, sizes):
     assert_rows(similar_sets(items, threshold), expected)
 
 
+def test_copies_of_a_set_pair_up_across_their_parts(spark, monkeypatch):
+    monkeypatch.setattr("ladle.operators.similarity._ITEMS_PER_PART", 4)
+    sets = [[1, 2, 3, 4, 5], [1, 2, 3, 4]] * 15
+    items = literal_table(spark, enumerate(sets), "id long, members array<int>")
+    expected = [(a, b, 1.0 if sets[a] == sets[b] else 0.8) for a, b in combinations(range(30), 2)]
+    assert_rows(similar_sets(items, 0.8), expected)
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for at, letter in enumerate(a, start=1):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from ladle.functions.ordering import ascending
 from ladle.operators.running import Highest, LastBefore, Lowest, Preceding, Rank, Total
-from ladle.operators.slicing import SlicedGroups
+from ladle.operators.slicing import MIN_SLICE_ROWS_SETTING, SlicedGroups
 from tests.support import assert_rows, settings, tuples
 
 # SQL for the key and the order of row number ``id``. Null and 0 are hot keys.
@@ -59,6 +59,14 @@ def test_identical_rows_get_consecutive_numbers(rows, monkeypatch):
     assert_rows(numbered, tuples(copies.select("*", F.row_number().over(window))))
 
 
+def test_as_many_cuts_as_a_large_cluster_gets(spark):
+    rows = spark.range(0, 200_000, numPartitions=8).selectExpr("id", "id % 2 AS key")
+    with settings(spark, {"spark.sql.shuffle.partitions": "8192", MIN_SLICE_ROWS_SETTING: "1"}):
+        groups = SlicedGroups(rows, ["key"], ["id"])
+    assert groups.arrange(rows).select(*groups.partition).distinct().count() > 20_000
+    assert groups.running(rows, rank=Rank()).where("rank = id div 2 + 1").count() == 200_000
+
+
 @pytest.mark.parametrize("order", ORDERS)
 def test_no_task_holds_a_hot_group(spark, order):
     rows = spark.range(0, 1_500_000, numPartitions=32).selectExpr(
