@@ -1,12 +1,16 @@
-"""Exact similarity joins that compare only rows sharing a signature."""
+"""An exact search for similar sets that compares only those sharing a signature.
 
-from __future__ import annotations
+*Items* have an ``id`` and ``members``, a sorted array without repeats or nulls. Items with the
+same members are searched for once, and items without members are similar to nothing.
+"""
 
-from collections.abc import Sequence
+from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ladle.operators.components import connected_components
+from ladle.operators.joins import join_per_key
 from ladle.session import task_count
 from ladle.sources.scratch import materialise
 
@@ -21,38 +25,69 @@ _ITEMS_PER_PART = 1000
 def similar_sets(items: DataFrame, threshold: float) -> DataFrame:
     """All pairs ``id_a`` < ``id_b`` whose sets have at least this Jaccard ``similarity``.
 
-    ``items`` has an ``id`` and ``members``, a sorted array without repeats or nulls. Items with
-    the same set are searched for once, and multiply only in the result, which lists them all.
+    Items with the same set all pair up, so many copies make a large result; see ``families``.
     """
-    items = items.where(F.size("members") > 0)
-    parts = F.ceil(F.count("*") / _ITEMS_PER_PART).alias("parts")
-    sets = materialise(items.groupBy("members").agg(F.min("id").alias("set_id"), parts))
-
-    def side(rows: DataFrame, suffix: str) -> DataFrame:
-        return rows.toDF(*[f"{name}_{suffix}" for name in rows.columns])
-
-    shared = F.size(F.array_intersect("members_a", "members_b"))
-    similarity = shared / (F.size("members_a") + F.size("members_b") - shared)
-    close = (
-        _candidate_sets(sets, threshold)
-        .join(side(sets, "a"), "set_id_a")
-        .join(side(sets, "b"), "set_id_b")
-        .select("set_id_a", "set_id_b", "parts_b", similarity.alias("similarity"))
-        .where(F.col("similarity") >= threshold)
-        .union(sets.select("set_id", "set_id", "parts", F.lit(1.0)))
-    )
+    sets = _distinct_sets(items)
+    close = _close_sets(sets, threshold).select("set_id_a", "set_id_b", "parts_b", "similarity")
+    close = close.union(sets.select("set_id", "set_id", "parts", F.lit(1.0)))
     # The items of a very common set are divided into parts, whose pairs different tasks write.
     owners = items.join(sets, "members").selectExpr("set_id", "id", "pmod(hash(id), parts) AS part")
     return (
-        close.join(side(owners, "a"), "set_id_a")
+        close.join(_side(owners, "a"), "set_id_a")
         .selectExpr("*", "explode(sequence(0, parts_b - 1)) AS part_b")
         .repartition(task_count(items.sparkSession), "set_id_b", "part_b")
-        .join(side(owners, "b").hint("merge"), ["set_id_b", "part_b"])
+        .join(_side(owners, "b").hint("merge"), ["set_id_b", "part_b"])
         .where("set_id_a != set_id_b OR id_a < id_b")
         .selectExpr("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b", "similarity")
     )
 
 
+def families(items: DataFrame, threshold: float) -> DataFrame:
+    """Each item's ``id``, with the lowest id and the number of items in its family.
+
+    A family is all items that a chain of similar ones connects. No pairs of items are formed.
+    """
+    sets = _distinct_sets(items)
+    links = _close_sets(sets, threshold).selectExpr("set_id_a AS a", "set_id_b AS b")
+    components = connected_components(links).withColumnRenamed("node", "set_id")
+    labelled = sets.join(components, "set_id", "left")
+    labelled = labelled.withColumn("component", F.coalesce("component", "set_id"))
+    totals = labelled.groupBy("component").agg(
+        F.min("lowest_id").alias("family_id"), F.sum("items").alias("family_size")
+    )
+    per_set = join_per_key(labelled, totals, "component")
+    return items.join(per_set, "members", "left").selectExpr(
+        "id", "coalesce(family_id, id) AS family_id", "coalesce(family_size, 1) AS family_size"
+    )
+
+
+def _distinct_sets(items: DataFrame) -> DataFrame:
+    """Each non-empty set with a ``set_id``, its number of ``items`` and their ``lowest_id``."""
+    return materialise(
+        items.where(F.size("members") > 0)
+        .groupBy("members")
+        .agg(F.count("*").alias("items"), F.min("id").alias("lowest_id"))
+        .withColumn("parts", F.ceil(F.col("items") / _ITEMS_PER_PART))
+        .withColumn("set_id", F.monotonically_increasing_id())
+    )
+
+
+def _close_sets(sets: DataFrame, threshold: float) -> DataFrame:
+    """Each pair of different sets that are similar enough, once, with their ``similarity``."""
+    shared = F.size(F.array_intersect("members_a", "members_b"))
+    return (
+        _candidate_sets(sets, threshold)
+        .join(_side(sets, "a"), "set_id_a")
+        .join(_side(sets, "b"), "set_id_b")
+        .withColumn("similarity", shared / (F.size("members_a") + F.size("members_b") - shared))
+        .where(F.col("similarity") >= threshold)
+    )
+
+
+def _side(rows: DataFrame, suffix: str) -> DataFrame:
+    return rows.toDF(*[f"{name}_{suffix}" for name in rows.columns])
+
+
 def _candidate_sets(sets: DataFrame, threshold: float) -> DataFrame:
     """Pairs of different sets that may be similar enough. None that is gets left out.
 
@@ -103,45 +138,3 @@ def _signatures(sets: DataFrame, may_lack: Column) -> DataFrame:
         picks = picks.withColumn("skipped", F.explode(skips))
         picks = picks.withColumn("signature", F.xxhash64("signature", member))
     return picks.select("signature", F.struct("size", "set_id").alias("owner"))
-
-
-def close_spellings(
-    typed: DataFrame, known: DataFrame, keys: Sequence[str], max_edits: int
-) -> DataFrame:
-    """All pairs of a ``typed`` and a ``known`` text with equal ``keys`` and few ``edits``.
-
-    Each known text is cut into one piece more than there are edits. One piece must survive them
-    and cannot have moved far, so a typed text only looks up a few of its own substrings (Li,
-    Deng, Wang and Feng, "Pass-Join", 2011).
-    """
-    pieces = max_edits + 1
-    piece_numbers = F.explode(F.sequence(F.lit(0), F.lit(max_edits)))
-    offsets = F.explode(F.sequence(F.lit(-max_edits), F.lit(max_edits)))
-
-    def piece_of(text: str, shift: Column) -> Column:
-        start, end = (F.floor(F.col("length") * (F.col("number") + n) / pieces) for n in (0, 1))
-        return F.when(start + shift >= 0, F.substr(text, start + shift + 1, end - start))
-
-    index = (
-        known.withColumn("length", F.length("known"))
-        .withColumn("number", piece_numbers)
-        .withColumn("piece", piece_of("known", F.lit(0)))
-    )
-    # Shifting a piece takes edits before it, and the rest of the length change edits after it.
-    edits_needed = F.abs("shift") + F.abs(F.col("growth") - F.col("shift"))
-    probes = (
-        typed.withColumn("growth", offsets)
-        .withColumn("shift", offsets)
-        .where(edits_needed <= max_edits)
-        .withColumn("length", F.length("typed") - F.col("growth"))
-        .withColumn("number", piece_numbers)
-        .withColumn("piece", piece_of("typed", F.col("shift")))
-    )
-    return (
-        probes.join(index, [*keys, "length", "number", "piece"])
-        .select(
-            *keys, "typed", "known", F.levenshtein("typed", "known").cast("long").alias("edits")
-        )
-        .where(F.col("edits") <= max_edits)
-        .distinct()
-    )

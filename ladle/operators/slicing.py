@@ -29,7 +29,7 @@ DEFAULT_MIN_SLICE_ROWS = 50_000
 # The sample has about MAX_CUTS * SAMPLES_PER_SLICE rows at most, whatever the table's size.
 MAX_CUTS = 32_768
 SAMPLES_PER_SLICE = 64
-SLICES_PER_TASK = 4
+SLICES_PER_TASK = 8
 
 _RUN_ROWS = 10_000
 _SUMMARY_BYTES = 128

@@ -14,7 +14,7 @@ from ladle.operators.preferences import tag_sets
 from ladle.operators.ranking import top_k
 from ladle.operators.running import LastBefore
 from ladle.operators.sessions import Timeline, in_timed_sessions, view_steps
-from ladle.operators.similarity import similar_sets
+from ladle.operators.similarity import families, similar_sets
 from ladle.plans.inputs import read_events
 from ladle.sources.scratch import materialise
 from ladle.sources.tables import Source, SourceTables
@@ -95,6 +95,16 @@ def recipe_importance(spark: SparkSession, source: Source) -> DataFrame:
 
 def similar_recipes(spark: SparkSession, source: Source, threshold: float = 0.8) -> DataFrame:
     """All pairs of recipes with nearly the same tags, to offer as alternatives."""
-    recipes = tag_sets(SourceTables(spark, source).read("recipe"))
-    pairs = similar_sets(recipes.select("recipe_id", "tags").toDF("id", "members"), threshold)
+    pairs = similar_sets(_recipes_as_sets(spark, source), threshold)
     return pairs.toDF("recipe_id_a", "recipe_id_b", "similarity")
+
+
+def recipe_families(spark: SparkSession, source: Source, threshold: float = 0.8) -> DataFrame:
+    """Group recipes that are variants of one another, so that a page shows only one of each."""
+    grouped = families(_recipes_as_sets(spark, source), threshold)
+    return grouped.withColumnRenamed("id", "recipe_id")
+
+
+def _recipes_as_sets(spark: SparkSession, source: Source) -> DataFrame:
+    recipes = tag_sets(SourceTables(spark, source).read("recipe"))
+    return recipes.selectExpr("recipe_id AS id", "tags AS members")

@@ -58,3 +58,13 @@ SELECT a.recipe_id AS recipe_id_a, b.recipe_id AS recipe_id_b,
 FROM sized a JOIN sized b USING (tag) WHERE a.recipe_id < b.recipe_id
 GROUP BY a.recipe_id, b.recipe_id, a.n, b.n HAVING similarity >= 0.8
 """
+
+RECIPE_FAMILIES = f"""
+WITH RECURSIVE pairs(a, b) AS (SELECT recipe_id_a, recipe_id_b FROM ({SIMILAR_RECIPES})),
+links AS (SELECT a, b FROM pairs UNION ALL SELECT b, a FROM pairs),
+reached(recipe_id, other) AS (
+    SELECT recipe_id, recipe_id FROM recipe
+    UNION SELECT recipe_id, b FROM reached JOIN links ON other = a
+)
+SELECT recipe_id, min(other) AS family_id, count(*) AS family_size FROM reached GROUP BY 1
+"""

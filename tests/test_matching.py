@@ -8,7 +8,8 @@ from itertools import combinations
 import pytest
 
 from ladle.operators.itemsets import frequent_subsets
-from ladle.operators.similarity import close_spellings, similar_sets
+from ladle.operators.similarity import similar_sets
+from ladle.operators.spelling import close_spellings
 from ladle.plans import common_sql, places, recipes, tastes
 from ladle.sources.tables import literal_table
 from tests.support import assert_rows, sql_rows, tuples
