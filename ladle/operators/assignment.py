@@ -14,7 +14,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -28,6 +27,7 @@ from ladle.operators.geocoding import (
     locate_addresses,
     supplier_towns,
 )
+from ladle.operators.joins import stack
 from ladle.operators.running import Rank
 from ladle.operators.slicing import SlicedGroups
 from ladle.operators.spatial import SITE, pairs_within
@@ -93,14 +93,14 @@ def _book_links(
         )
         ends = links.groupBy("point_id", "point_tile", "waiting", "town_id", "town_tile", "free")
         parts.append(materialise(_sweep_tiles(ends.agg(F.min("centimiles").alias("centimiles")))))
-    return reduce(DataFrame.union, parts)
+    return stack(parts)
 
 
 def _remaining(nodes: DataFrame, bookings: list[DataFrame], key: str, amount: str) -> DataFrame:
     """The nodes with some of their amount left after the bookings so far."""
     if not bookings:
         return nodes
-    used = reduce(DataFrame.union, bookings).groupBy(key).agg(F.sum("booked").alias("used"))
+    used = stack(bookings).groupBy(key).agg(F.sum("booked").alias("used"))
     left = F.col(amount) - F.coalesce("used", F.lit(0))
     updated = nodes.join(used, key, "left").withColumn(amount, left).drop("used")
     return updated.where(F.col(amount) > 0)

@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from ladle.functions.geo import is_complete, miles_between
 from ladle.functions.numbers import nearest_integer
 from ladle.functions.ordering import ascending
-from ladle.functions.text import clean
+from ladle.functions.text import clean, clean_upper
 from ladle.operators.joins import broadcast_if_small, measure_bytes
 from ladle.session import small_table_tasks
 
 TOWN = ("city", "state")
 POINT = ("lat", "lon")
+_ANCHOR = ("_anchor_lat", "_anchor_lon")
 
 Town = tuple[str, str]
 Fold = Callable[[str], Column]
@@ -138,19 +139,21 @@ def with_address_count(towns: DataFrame, addresses: DataFrame) -> DataFrame:
     return towns.join(counts, list(TOWN), "left").fillna(0, "addresses")
 
 
-def with_anchor_distances(
-    rows: DataFrame, places: Places, anchors: Mapping[str, Town]
+def anchor_distances(
+    rows: DataFrame, places: Places, anchors: Mapping[str, Town], fold: Fold = clean_upper
 ) -> DataFrame:
-    """Add whole miles from ``lat`` and ``lon`` to each anchor, as ``<name>_distance_miles``.
+    """Add whole miles from each address to each anchor, as ``<name>_distance_miles``.
 
-    If the lookup lacks an anchor, no rows are returned.
+    An address appears once per lookup row that matches it, or once with null distances. If the
+    lookup lacks an anchor, there are no rows.
     """
+    listings = places.rows(fold)
     for name, town in anchors.items():
-        anchor = places.anchor(*town).select(F.struct(*POINT)).scalar()
-        miles = miles_between(POINT, ("_anchor.lat", "_anchor.lon"))
-        rows = (
-            rows.withColumn("_anchor", anchor)
-            .where(F.isnotnull("_anchor"))
-            .select(*rows.columns, nearest_integer(miles).alias(f"{name}_distance_miles"))
-        )
-    return rows
+        anchor = places.anchor(*town).first()
+        if anchor is None:
+            rows, anchor = rows.limit(0), (None, None)
+        ends = {end: F.lit(degrees).cast("double") for end, degrees in zip(_ANCHOR, anchor)}
+        miles = nearest_integer(miles_between(POINT, _ANCHOR))
+        listings = listings.withColumns(ends).withColumn(f"{name}_distance_miles", miles)
+    distances = listings.drop(*POINT, *_ANCHOR)
+    return places.attach(address_towns(rows, fold), distances, "left").drop(*TOWN)

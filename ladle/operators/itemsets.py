@@ -5,12 +5,10 @@ A row holds a ``subset`` and the sorted ``tags`` that come after it and may stil
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladle.operators.joins import join_per_key
+from ladle.operators.joins import join_per_key, stack
 from ladle.sources.scratch import materialise
 
 
@@ -46,7 +44,7 @@ def frequent_subsets(baskets: DataFrame, min_weight: int) -> DataFrame:
         viable = frequent.groupBy("subset").agg(F.collect_list("tag").alias("viable"))
         viable = viable.where(F.size("viable") > 1)
         if viable.isEmpty():
-            return reduce(DataFrame.union, levels)
+            return stack(levels)
         # At first all rows share the empty subset, which would be no key to shuffle by.
         if len(levels) > 1:
             kept = "filter(tags, tag -> array_contains(viable, tag)) AS tags"

@@ -1,8 +1,9 @@
-"""Joins that hold up when one key has a large share of the rows."""
+"""Combining tables, with joins that hold up when one key has a large share of the rows."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,3 +54,8 @@ def join_per_key(
 ) -> DataFrame:
     """Join rows, of which any key may hold many, to an aggregate by that key."""
     return rows.join(splittable(per_key), keys if isinstance(keys, str) else list(keys), how)
+
+
+def stack(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all the tables, with null in the columns that a table lacks."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)

@@ -7,13 +7,11 @@ know the first ``k`` recipes for each subset of the wishes.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladle.operators.itemsets import extend, with_empty_subset
-from ladle.operators.joins import broadcast_if_small, join_per_key
+from ladle.operators.joins import broadcast_if_small, join_per_key, stack
 from ladle.operators.preferences import tag_sets
 from ladle.operators.ranking import top_k
 from ladle.sources.scratch import materialise
@@ -53,4 +51,4 @@ def _carriers(recipes: DataFrame, wanted: DataFrame, largest: int) -> DataFrame:
         of_this_size = broadcast_if_small(wanted.where(F.size("subset") == size))
         grown = extend(grown).join(of_this_size, "subset", "left_semi")
         levels.append(grown.select("subset", "recipe_id"))
-    return reduce(DataFrame.union, levels)
+    return stack(levels)

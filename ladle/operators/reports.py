@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from ladle.functions.geo import in_miles
 from ladle.functions.ordering import ascending
-from ladle.functions.text import clean_upper, full_name
+from ladle.functions.text import full_name
 from ladle.operators import order_lines, preferences, sessions
 from ladle.operators.events import PAYLOAD, mentions_view, with_fields
-from ladle.operators.geocoding import Places, Town, geocode, is_among, with_anchor_distances
+from ladle.operators.geocoding import Places, Town, anchor_distances, is_among
 from ladle.operators.joins import join_per_key, splittable
 from ladle.operators.ranking import first_per_group, most_common
 from ladle.operators.suppliers import best_matches
@@ -88,18 +88,6 @@ def customers_in_towns(
     return residents.join(named, "customer_id")
 
 
-def anchor_distances(
-    rows: DataFrame, cities: DataFrame, anchors: Mapping[str, Town] = ANCHOR_CITIES
-) -> DataFrame:
-    """Add whole miles to each anchor, once per lookup row that matches the customer's town.
-
-    Rows in an unknown town stay, with null distances.
-    """
-    places = Places(cities)
-    located = geocode(rows, places, "customer_city", "customer_state", clean_upper, "left")
-    return with_anchor_distances(located, places, anchors).drop("lat", "lon")
-
-
 def affected_customers(
     cities: DataFrame,
     addresses: DataFrame,
@@ -113,7 +101,7 @@ def affected_customers(
     residents = customers_in_towns(addresses, splittable(respondents), towns).select(
         "customer_name", "customer_city", "customer_state", "food_pref_count"
     )
-    return anchor_distances(residents, cities, anchors)
+    return anchor_distances(residents, Places(cities), anchors)
 
 
 def site_metrics(events: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def pairs_within(
 
     ``reach`` is a number, or names a column that gives each origin its own.
     """
-    # The straight line through the unit sphere, long enough for all that rounds to the reach,
+    # The straight line through the unit sphere, with room for the rounding of distances,
     # and the finest level at which it spans no more than three cubes along an axis.
     chord = f"(2 * sin(least(({reach} + 1) / {_CENTIMILES_PER_RADIAN}, pi()) / 2))"
     level = f"int(least(floor(log2(4 / {chord})), {_FINEST_LEVEL}))"

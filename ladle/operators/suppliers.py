@@ -90,15 +90,15 @@ def best_matches(addresses: DataFrame, suppliers: DataFrame, places: Places) ->
 def town_distances(addresses: DataFrame, suppliers: DataFrame, places: Places) -> DataFrame:
     """The shortest ``centimiles`` between every customer town and every supplier town.
 
-    The result is a full matrix, whose sides the lookup bounds. Its rows are divided into one
-    band per task, and each band is computed where it is written.
+    The result is a full matrix, whose sides the lookup bounds. The customer towns' points are
+    dealt into one band per task, and every band gets a copy of the supplier towns' points.
     """
     bands = small_table_tasks(addresses.sparkSession)
     homes = places.attach(address_towns(addresses).select(*TOWN).distinct(), places.points())
     homes = homes.withColumns(
         {
             "points": F.count("*").over(Window.partitionBy(*TOWN)),
-            "band": F.pmod(F.hash(*TOWN), F.lit(bands)),
+            "band": F.pmod(F.hash(*TOWN, *POINT), F.lit(bands)),
         }
     )
     sites = (
@@ -114,7 +114,5 @@ def town_distances(addresses: DataFrame, suppliers: DataFrame, places: Places) -
     # Most towns have one point, and their distances need no aggregation.
     is_plain = F.col("points") * F.col("site_points") == 1
     plain = pairs.where(is_plain).select(*towns, centimiles.alias("centimiles"))
-    others = pairs.where(~is_plain).groupBy("band", *towns).agg(
-        F.min(centimiles).alias("centimiles")
-    )
-    return plain.unionByName(others.drop("band"))
+    others = pairs.where(~is_plain).groupBy(*towns).agg(F.min(centimiles).alias("centimiles"))
+    return plain.unionByName(others)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladle.functions.geo import in_miles
-from ladle.operators.geocoding import TOWN, Places, Town, address_towns, is_among
+from ladle.operators.geocoding import TOWN, Town, address_towns, is_among
 from ladle.operators.joins import join_per_key
 from ladle.operators.medians import histogram, mean_of, median_of
 from ladle.operators.ranking import first_per_group
@@ -23,7 +23,7 @@ from ladle.operators.suppliers import (
     suppliers_per_town,
     town_distances,
 )
-from ladle.plans.inputs import read_network
+from ladle.plans.inputs import read_addresses, read_network
 from ladle.sources.tables import Source, SourceTables
 
 
@@ -162,17 +162,16 @@ def customers_near_affected_places(
     spark: SparkSession, source: Source, towns: Iterable[Town] = AFFECTED_TOWNS, miles: int = 50
 ) -> DataFrame:
     """Everyone to notify because they live near an affected town, and the nearest such town."""
-    tables = SourceTables(spark, source)
-    places = Places(tables.read("us_cities"))
+    addresses, places = read_addresses(spark, source)
     affected_town = ["affected_city", "affected_state"]
     nearest_first = ["centimiles", *affected_town]
 
     affected = places.points().where(is_among(*TOWN, towns)).toDF(*affected_town, *SITE)
     nearby = pairs_within(places.points_by_town(), affected, 100 * miles, places.join_side)
     per_town = first_per_group(nearby, TOWN, nearest_first)
-    owned = address_towns(tables.read("customer_address").dropna(subset="customer_id"))
+    owned = address_towns(addresses.dropna(subset="customer_id"))
     return (
         first_per_group(places.attach(owned, per_town), ["customer_id"], nearest_first)
-        .join(tables.read("customer_data"), "customer_id")
+        .join(SourceTables(spark, source).read("customer_data"), "customer_id")
         .select("customer_id", "email", *affected_town, in_miles().alias("distance_in_miles"))
     )

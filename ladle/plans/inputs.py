@@ -21,11 +21,21 @@ def read_likes(spark: SparkSession, source: Source) -> DataFrame:
     return like_sets(tables.read("customer_survey"), tables.read("recipe_tags"))
 
 
+def read_addresses(spark: SparkSession, source: Source) -> tuple[DataFrame, Places]:
+    """The addresses and the place lookup."""
+    tables = SourceTables(spark, source)
+    return tables.read("customer_address"), Places(tables.read("us_cities"))
+
+
+def read_suppliers(spark: SparkSession, source: Source) -> tuple[DataFrame, Places]:
+    """The suppliers and the place lookup."""
+    tables = SourceTables(spark, source)
+    return tables.read("supplier_info"), Places(tables.read("us_cities"))
+
+
 def read_network(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame, Places]:
     """The addresses, the suppliers and the place lookup."""
-    tables = SourceTables(spark, source)
-    places = Places(tables.read("us_cities"))
-    return tables.read("customer_address"), tables.read("supplier_info"), places
+    return SourceTables(spark, source).read("customer_address"), *read_suppliers(spark, source)
 
 
 def read_orders(

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladle.models import clustering, propensity, recommender, tagging
-from ladle.operators.geocoding import Places
 from ladle.operators.preferences import tag_sets
-from ladle.plans.inputs import read_events, read_likes
+from ladle.plans.inputs import read_addresses, read_events, read_likes
 from ladle.sources.scratch import materialise
 from ladle.sources.tables import Source, SourceTables
 
@@ -20,10 +19,7 @@ def taste_segments(spark: SparkSession, source: Source, k: int = 8) -> DataFrame
 
 def depot_regions(spark: SparkSession, source: Source, k: int = 10) -> DataFrame:
     """Ten compact delivery regions, each with a central point for its depot."""
-    tables = SourceTables(spark, source)
-    return clustering.depot_regions(
-        tables.read("customer_address"), Places(tables.read("us_cities")), k
-    )
+    return clustering.depot_regions(*read_addresses(spark, source), k)
 
 
 def recipe_recommender(

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from ladle.functions.geo import in_miles
 from ladle.operators.assignment import assign_with_capacity
 from ladle.operators.components import connected_components
-from ladle.operators.geocoding import POINT, Places, addresses_per_point, locate_addresses
+from ladle.operators.geocoding import POINT, addresses_per_point, locate_addresses
 from ladle.operators.site_selection import choose_sites
 from ladle.operators.spatial import SITE, pairs_within
-from ladle.plans.inputs import read_network
+from ladle.plans.inputs import read_addresses, read_network
 from ladle.sources.scratch import materialise
-from ladle.sources.tables import Source, SourceTables
+from ladle.sources.tables import Source
 
 
 def new_supplier_sites(spark: SparkSession, source: Source, count: int = 5) -> DataFrame:
@@ -30,8 +30,7 @@ def capacity_assignment(spark: SparkSession, source: Source, headroom: float = 1
 
 def delivery_zones(spark: SparkSession, source: Source, hop_miles: int = 15) -> DataFrame:
     """Group addresses into zones within which a van never has more than a short hop."""
-    tables = SourceTables(spark, source)
-    addresses, places = tables.read("customer_address"), Places(tables.read("us_cities"))
+    addresses, places = read_addresses(spark, source)
     points = materialise(addresses_per_point(addresses, places))
     hops = pairs_within(
         points.select(F.col("point_id").alias("a"), *POINT),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ladle.functions.geo import in_miles, is_complete
 from ladle.functions.text import clean, clean_upper, is_blank
-from ladle.operators import reports
+from ladle.operators import geocoding, reports
 from ladle.operators.geocoding import (
     POINT,
     TOWN,
@@ -20,6 +20,7 @@ from ladle.operators.geocoding import (
 )
 from ladle.operators.spatial import diameters
 from ladle.operators.spelling import suggest_cities
+from ladle.plans.inputs import read_addresses, read_network, read_suppliers
 from ladle.sources.stored import OutputFolder
 from ladle.sources.tables import Source, SourceTables
 
@@ -28,10 +29,7 @@ def geocode_addresses(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Store one point for every address in ``located_addresses``; null where there is none."""
-    tables = SourceTables(spark, source)
-    located = locate_addresses(
-        tables.read("customer_address"), Places(tables.read("us_cities")), "left"
-    )
+    located = locate_addresses(*read_addresses(spark, source), how="left")
     rows = located.select("address_id", "customer_id", *POINT, "candidate_points")
     table = OutputFolder(spark, output_dir).table("located_addresses")
     return table.write(rows.fillna(0, "candidate_points"))
@@ -39,42 +37,37 @@ def geocode_addresses(
 
 def geocode_suppliers(spark: SparkSession, source: Source) -> DataFrame:
     """Suppliers at every lookup row of their town. Padded and unknown towns are lost."""
-    tables = SourceTables(spark, source)
-    places = Places(tables.read("us_cities"))
-    return geocode(tables.read("supplier_info"), places, "supplier_city", "supplier_state", F.lower)
+    suppliers, places = read_suppliers(spark, source)
+    return geocode(suppliers, places, "supplier_city", "supplier_state", F.lower)
 
 
 def geocode_customers(spark: SparkSession, source: Source) -> DataFrame:
     """Addresses at every distinct place of their town. Unknown towns are lost."""
-    tables = SourceTables(spark, source)
-    addresses, places = tables.read("customer_address"), Places(tables.read("us_cities"))
+    addresses, places = read_addresses(spark, source)
     return geocode(addresses, places, "customer_city", "customer_state", distinct=True)
 
 
 def geocode_keep_unmatched(spark: SparkSession, source: Source) -> DataFrame:
     """Addresses at every lookup row of their town, and without a point in unknown towns."""
-    tables = SourceTables(spark, source)
-    addresses, places = tables.read("customer_address"), Places(tables.read("us_cities"))
+    addresses, places = read_addresses(spark, source)
     return geocode(addresses, places, "customer_city", "customer_state", clean_upper, "left")
 
 
 def unique_places(spark: SparkSession, source: Source) -> DataFrame:
     """The lookup's named places without exact copies, and the addresses that match each."""
-    tables = SourceTables(spark, source)
-    places = Places(tables.read("us_cities")).rows(distinct=True)
-    return with_address_count(places, tables.read("customer_address"))
+    addresses, places = read_addresses(spark, source)
+    return with_address_count(places.rows(distinct=True), addresses)
 
 
 def anchor_location(spark: SparkSession, source: Source) -> DataFrame:
     """The point taken for each anchor city, and the number of addresses in that city."""
-    tables = SourceTables(spark, source)
-    places = Places(tables.read("us_cities"))
+    addresses, places = read_addresses(spark, source)
     chicago, gary = (
         places.anchor(city, state).select(F.lit(city.lower()), F.lit(state.lower()), *POINT)
         for city, state in reports.ANCHOR_CITIES.values()
     )
     anchors = chicago.union(gary).toDF(*TOWN, *POINT)
-    return with_address_count(anchors, tables.read("customer_address"))
+    return with_address_count(anchors, addresses)
 
 
 def customers_in_places(spark: SparkSession, source: Source) -> DataFrame:
@@ -88,8 +81,8 @@ def customers_in_places(spark: SparkSession, source: Source) -> DataFrame:
 
 def anchor_distances(spark: SparkSession, source: Source) -> DataFrame:
     """Whole miles from every address to the anchor cities, once per matching lookup row."""
-    tables = SourceTables(spark, source)
-    return reports.anchor_distances(tables.read("customer_address"), tables.read("us_cities"))
+    addresses, places = read_addresses(spark, source)
+    return geocoding.anchor_distances(addresses, places, reports.ANCHOR_CITIES)
 
 
 def geocode_audit(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
@@ -97,8 +90,7 @@ def geocode_audit(spark: SparkSession, source: Source, output_dir: str | None =
 
     Rows that are lost or multiplied go to the table ``geocode_quarantine`` for repair.
     """
-    tables = SourceTables(spark, source)
-    places = Places(tables.read("us_cities"))
+    addresses, suppliers, places = read_network(spark, source)
     listings = _listings(places).select(*TOWN, "distinct_points")
 
     def audited(rows: DataFrame, source_table: str) -> DataFrame:
@@ -116,9 +108,10 @@ def geocode_audit(spark: SparkSession, source: Source, output_dir: str | None =
             .drop(*listings.columns, "matches_as_typed")
         )
 
+    # Only suppliers must also match with their spaces kept.
     untrimmed = places.rows(F.lower).select(*TOWN, F.lit(True).alias("matches_as_typed")).distinct()
-    suppliers = places.attach(supplier_towns(tables.read("supplier_info")), untrimmed, "left")
-    addresses = tables.read("customer_address").withColumn("matches_as_typed", F.lit(True))
+    suppliers = places.attach(supplier_towns(suppliers), untrimmed, "left")
+    addresses = addresses.withColumn("matches_as_typed", F.lit(True))
     rows = audited(address_towns(addresses), "customer_address").unionByName(
         audited(supplier_towns(suppliers, clean), "supplier_info"), allowMissingColumns=True
     )
@@ -132,25 +125,22 @@ def geocode_audit(spark: SparkSession, source: Source, output_dir: str | None =
 
 def ambiguous_places(spark: SparkSession, source: Source) -> DataFrame:
     """Towns that the lookup lists repeatedly, how far apart, and the addresses in them."""
-    tables = SourceTables(spark, source)
-    places = Places(tables.read("us_cities"))
+    addresses, places = read_addresses(spark, source)
     spreads = diameters(places.points(), TOWN).select(*TOWN, in_miles().alias("spread_miles"))
     repeated = places.attach(_listings(places).where(F.col("lookup_rows") > 1), spreads, "left")
-    return with_address_count(repeated, tables.read("customer_address"))
+    return with_address_count(repeated, addresses)
 
 
 def city_spelling_repair(spark: SparkSession, source: Source, max_edits: int = 2) -> DataFrame:
     """Suggest the closest known city of the same state for each address in an unknown town."""
-    tables = SourceTables(spark, source)
-    addresses = address_towns(tables.read("customer_address"))
-    return suggest_cities(addresses, "address_id", Places(tables.read("us_cities")), max_edits)
+    addresses, places = read_addresses(spark, source)
+    return suggest_cities(address_towns(addresses), "address_id", places, max_edits)
 
 
 def supplier_spelling_repair(spark: SparkSession, source: Source, max_edits: int = 2) -> DataFrame:
     """Suggest a known city for each supplier that serves nobody because its town is misspelt."""
-    tables = SourceTables(spark, source)
-    suppliers = supplier_towns(tables.read("supplier_info"), clean)
-    return suggest_cities(suppliers, "supplier_id", Places(tables.read("us_cities")), max_edits)
+    suppliers, places = read_suppliers(spark, source)
+    return suggest_cities(supplier_towns(suppliers, clean), "supplier_id", places, max_edits)
 
 
 def _listings(places: Places) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, VariantType
@@ -11,6 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType, VariantType
 from ladle.functions.payload import field_types, outline
 from ladle.functions.times import day_of, on_or_after, seconds_between
 from ladle.operators.events import PAYLOAD, TIME, on_all_cores, with_fields, with_payload
+from ladle.operators.joins import stack
 from ladle.operators.running import Highest
 from ladle.operators.sessions import SESSION, TIME_ORDER, in_timed_sessions
 from ladle.operators.slicing import SlicedGroups
@@ -48,14 +47,12 @@ def broken_references(
         "survey_tag": (answers, "tag_id", tables.read("recipe_tags")),
         "activity_recipe": (recipe_events, "recipe_id", tables.read("recipe")),
     }
-    union = partial(reduce, partial(DataFrame.unionByName, allowMissingColumns=True))
-
-    tallies = materialise(union([_tally(link, *ends) for link, ends in links.items()]))
+    tallies = materialise(stack([_tally(link, *ends) for link, ends in links.items()]))
     orphans = []
     for link, (rows, key, _) in links.items():
         missing = tallies.where(F.col("link") == link).select("link", "missing")
         orphans.append(rows.join(missing, F.col(key).cast("string") == F.col("missing")))
-    OutputFolder(spark, output_dir).table("orphan_quarantine").write(union(orphans).drop("missing"))
+    OutputFolder(spark, output_dir).table("orphan_quarantine").write(stack(orphans).drop("missing"))
 
     counts = tallies.groupBy("link").agg(
         F.sum("rows").alias("row_count"),

@@ -26,6 +26,10 @@ class Folder:
         """The path for Spark's readers, which would take some of its characters for wildcards."""
         return re.sub(r"([*?\[\]{}\\])", r"\\\1", self.path)
 
+    def is_file(self) -> bool:
+        """Whether the path turns out to be a single file."""
+        return self._files.getFileStatus(self._path).isFile()
+
     def names(self) -> list[str]:
         """The names of the folder's entries, sorted; none if the folder does not exist."""
         if not self._files.exists(self._path):

@@ -78,17 +78,20 @@ def is_usable(stored: DataType, wanted: DataType) -> bool:
 
 
 def _problems(stored: StructType, wanted: StructType) -> list[str]:
-    problems = []
+    types, problems = {field.name.lower(): field.dataType for field in stored}, []
     for field in wanted:
-        if field.name not in stored.names:
+        if field.name not in types:
             problems.append(f"column {field.name} is missing")
-        elif not is_usable(found := stored[field.name].dataType, field.dataType):
+        elif not is_usable(found := types[field.name], field.dataType):
             expected = field.dataType.simpleString()
             problems.append(f"column {field.name} is {found.simpleString()}, not {expected}")
     return problems
 
 
 def check_schema(table: str, stored: StructType, wanted: StructType) -> None:
-    """Raise ``SchemaError`` naming every wanted column that the table cannot supply."""
+    """Raise ``SchemaError`` naming every wanted column that the table cannot supply.
+
+    As in Spark itself, the case of column names does not matter.
+    """
     if problems := _problems(stored, wanted):
         raise SchemaError(f"table {table}: {'; '.join(problems)}")

@@ -53,9 +53,12 @@ class SourceTables:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if self._folder is not None:
+            reader = reader.schema(self._as_stored(table, wanted))
+            files = self._folder / f"{table}.parquet"
+            if not files.is_file():
+                reader = reader.option("basePath", files.path)
             # The file source takes a plain path for a folder. As a pattern it may be a file too.
-            pattern = f"{self._folder.pattern}/{{{table}.parquet}}"
-            rows = reader.schema(self._as_stored(table, wanted)).parquet(pattern)
+            rows = reader.parquet(f"{self._folder.pattern}/{{{table}.parquet}}")
         elif self._database is not None:
             rows = reader.table(f"{self._database}.{table}")
         else:
@@ -83,7 +86,7 @@ class SourceTables:
         files = self._folder / f"{table}.parquet"
         stored = _stored_schema(self.spark, files.pattern, files.stamp())
         check_schema(table, stored, wanted)
-        return StructType([stored[name] for name in wanted.names])
+        return StructType([field for field in stored if field.name.lower() in wanted.names])
 
 
 def literal_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:

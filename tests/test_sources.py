@@ -16,11 +16,11 @@ from ladle.sources.tables import SourceTables, literal_table
 from tests.support import assert_rows, write_tables
 
 
-def test_warehouse_types_are_converted(spark, tmp_path):
+def test_warehouse_names_and_types_are_converted(spark, tmp_path):
     orders = {
         "o_comment": ["not needed"],
         "o_orderpriority": ["1-URGENT"],
-        "o_orderdate": [date(1995, 1, 2)],
+        "O_ORDERDATE": [date(1995, 1, 2)],
         "o_custkey": pa.array([7], pa.int32()),
         "o_orderkey": pa.array([Decimal(1)], pa.decimal128(38, 0)),
     }

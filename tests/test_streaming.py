@@ -63,6 +63,13 @@ def test_a_run_without_new_files_changes_nothing(spark, messy_dir, tmp_path):
     assert len(StoredTable(spark, tmp_path / "merged_activity").versions()) == 1
 
 
+def test_a_log_that_arrives_in_daily_folders(spark, tmp_path):
+    for day in (1, 2):
+        path = tmp_path / "website_activity.parquet" / f"day={day}" / "events.parquet"
+        write_file(path, "website_activity", [(7, "s", None, None, day)])
+    assert_rows(web.stream_activity_merge(spark, tmp_path), [(7, "s", None, None, 1, 2)])
+
+
 def test_with_a_trigger_interval_a_job_takes_in_files_until_stopped(spark, tmp_path):
     table = StoredTable(spark, tmp_path / "output" / "merged_activity")
 
