@@ -57,6 +57,17 @@ def test_tables_in_the_catalog(spark):
     assert_rows(SourceTables(spark, "catalog:global_temp").read("customer"), [(1, "A")])
 
 
+def test_a_catalog_tables_fingerprint_follows_its_files(spark):
+    spark.sql("CREATE DATABASE shop")
+    rows = literal_table(spark, [(1, "A")], "c_custkey long, c_mktsegment string")
+    rows.write.saveAsTable("shop.customer")
+    tables = SourceTables(spark, "catalog:shop")
+    before = tables.fingerprint("customer")
+    assert tables.fingerprint("customer") == before
+    rows.write.insertInto("shop.customer")
+    assert tables.fingerprint("customer") != before
+
+
 def test_given_dataframes_are_checked_too(spark):
     rows = literal_table(spark, [("A", 1)], "c_mktsegment string, c_custkey int")
     tables = SourceTables(spark, {"customer": rows, "orders": rows})

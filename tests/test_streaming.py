@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ladle.jobs import plain_sql
+from ladle.plans.inputs import read_events
 from ladle.sources.stored import StoredTable
 from ladle.sources.tables import literal_table
 from ladle.streaming import customers, web
@@ -70,6 +71,15 @@ def test_a_log_that_arrives_in_daily_folders(spark, tmp_path):
     assert_rows(web.stream_activity_merge(spark, tmp_path), [(7, "s", None, None, 1, 2)])
 
 
+def test_streams_from_the_catalog_and_from_a_given_dataframe(spark, messy_dir):
+    spark.sql("CREATE DATABASE live")
+    read_events(spark, messy_dir).write.saveAsTable("live.website_activity")
+    given = {"website_activity": spark.readStream.table("live.website_activity")}
+    job = web.stream_session_state
+    for source in ("catalog:live", given):
+        assert_matches_sql(job(spark, source), messy_dir, plain_sql(job))
+
+
 def test_with_a_trigger_interval_a_job_takes_in_files_until_stopped(spark, tmp_path):
     table = StoredTable(spark, tmp_path / "output" / "merged_activity")
 
