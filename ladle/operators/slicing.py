@@ -31,8 +31,11 @@ MAX_CUTS = 32_768
 SAMPLES_PER_SLICE = 64
 SLICES_PER_TASK = 8
 
+# Copies of one row are unfolded in runs of this length.
 _RUN_ROWS = 10_000
+# What a slice's summary, a key and a few values, is taken to weigh.
 _SUMMARY_BYTES = 128
+# JSON would otherwise round a cut's time to milliseconds.
 _EXACT_TIMES = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",

@@ -128,10 +128,12 @@ def stream_search_outcomes(
     )
 
     def changed_outcomes(batch: DataFrame, batch_id: int) -> DataFrame:
+        is_first = outcomes.is_empty()
+        added = batch.distinct() if is_first else materialise(batch.distinct())
         if not history.has_batch(batch_id):
-            history.upsert(batch.distinct(), batch_id)
-        if outcomes.is_empty():
+            history.upsert(added, batch_id)
+        if is_first:
             return search_outcomes.pair_with_views(history.read(), within_seconds)
-        return search_outcomes.pair_around(history.read(), materialise(batch), within_seconds)
+        return search_outcomes.pair_around(history.read(), added, within_seconds)
 
     return keep_up_to_date(outcomes, arriving, changed_outcomes)
