@@ -30,6 +30,11 @@ class Folder:
         """Whether the path turns out to be a single file."""
         return self._files.getFileStatus(self._path).isFile()
 
+    def mounted_path(self) -> str | None:
+        """The path for the operating system's own calls, unless it lies in HDFS or a store."""
+        uri = self._files.makeQualified(self._path).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def names(self) -> list[str]:
         """The names of the folder's entries, sorted; none if the folder does not exist."""
         if not self._files.exists(self._path):
