@@ -87,12 +87,13 @@ def fit_class_model(
     single_words: int = 8192,
     endings: int = 1024,
     listed_words: int = 1 << 17,
-    tolerance: float = 5e-4,
+    tolerance: float = 2e-3,
 ) -> ClassModel:
     """Count and cluster all tokens of ``docs``. Every row counts, and a null text is empty.
 
     Up to ``single_words`` words are clustered on their own, and the rest in ``endings`` groups.
-    Up to ``listed_words`` words of at most 64 bytes are sent to the tasks.
+    Up to ``listed_words`` words of at most 64 bytes are sent to the tasks. Clustering ends when
+    a round lowers the perplexity by less than the share ``tolerance``.
     """
     if n_classes < 2 or endings < 1 or listed_words < single_words:
         raise ValueError("needs 2 classes and 1 ending or more, and listed_words >= single_words")

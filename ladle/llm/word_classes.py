@@ -13,11 +13,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ladle.llm import arrays
 from ladle.llm.corpus import store
+from ladle.session import small_table_tasks
 
 _BLOCKS = "block bigint, side int, cells binary, counts binary"
 _FOLLOWED_BY, _PRECEDED_BY = 0, 1
@@ -71,7 +72,11 @@ class Bigrams:
     """
 
     def __init__(
-        self, texts: DataFrame, numbers_of: Callable[[pa.Array], np.ndarray], n_words: int, n_tokens: int
+        self,
+        texts: DataFrame,
+        numbers_of: Callable[[pa.Array], np.ndarray],
+        n_words: int,
+        n_tokens: int,
     ):
         self.layout = layout = _Layout(n_words)
 
@@ -85,6 +90,7 @@ class Bigrams:
         share = F.pmod(F.xxhash64("cells"), F.lit(n_tokens // _MERGE_TOKENS + 1))
         shares = _add_up(texts.mapInArrow(tally, _BLOCKS), layout, share, mirror=True)
         sides = _add_up(shares, layout, F.col("side"), mirror=False)
+        sides = sides.repartition(small_table_tasks(texts.sparkSession), "block")
         entries, side = F.struct("cells", "counts"), F.col("side")
         self.blocks = store(
             sides.groupBy("block").agg(
@@ -148,7 +154,7 @@ def log_likelihood(totals: np.ndarray) -> float:
     return _x_log_x(totals).sum() - 2 * _x_log_x(totals.sum(axis=1)).sum()
 
 
-def _add_up(parts: DataFrame, layout: _Layout, share, mirror: bool) -> DataFrame:
+def _add_up(parts: DataFrame, layout: _Layout, share: Column, mirror: bool) -> DataFrame:
     """Sum the rows of each block and ``share``. ``mirror`` also files them under the neighbours."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,7 +164,8 @@ def _add_up(parts: DataFrame, layout: _Layout, share, mirror: bool) -> DataFrame
                 for rows, neighbours, counts in map(layout.unpack, batch["cells"], batch["counts"]):
                     sums[rows, neighbours] += counts
             rows, neighbours = np.nonzero(sums)
-            words, counts = rows * layout.n_blocks + batch["block"][0].as_py(), sums[rows, neighbours]
+            words = rows * layout.n_blocks + batch["block"][0].as_py()
+            counts = sums[rows, neighbours]
             yield layout.pack(layout.keys(words, neighbours), counts, batch["side"][0].as_py())
             if mirror:
                 order = np.argsort(keys := layout.keys(neighbours, words))
