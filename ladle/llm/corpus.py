@@ -63,9 +63,11 @@ def attach(docs: DataFrame, found: DataFrame, name: str, **keys: Column) -> Data
     keys = keys or {"sort_id": sort_id(), "text_hash": F.xxhash64(text_or_empty())}
     prefix = spare_name(docs)
     found = found.select(*(F.col(column).alias(prefix + column) for column in [*keys, name]))
-    same = [value == F.col(prefix + column) for column, value in keys.items()]
-    joined = docs.join(splittable(found), same, "left")
-    return joined.withColumn(name, F.col(prefix + name)).drop(*found.columns)
+    # As columns of their own, the keys let Spark leave the text behind if nothing else needs it.
+    own = {f"{prefix}own_{column}": value for column, value in keys.items()}
+    same = [F.col(mine) == F.col(theirs) for mine, theirs in zip(own, found.columns)]
+    joined = docs.withColumns(own).join(splittable(found), same, "left")
+    return joined.withColumn(name, F.col(prefix + name)).drop(*own, *found.columns)
 
 
 def spare_name(docs: DataFrame) -> str:
