@@ -45,7 +45,7 @@ IDENTITY_TERMS = (
 )
 TOXIC_FROM = 0.7
 
-_STEM_BYTES = (4, 5, 6, 8)
+_STEM_BYTES = range(4, 9)
 _ROW = "features array<int>, values array<float>, log_length float"
 
 
@@ -98,7 +98,7 @@ def fit_toxicity(
     labels: DataFrame,
     max_examples: int = 50_000,
     max_features: int = 2048,
-    sparsity: float = 0.25,
+    sparsity: float = 0.15,
     fairness: float = 1.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
 ) -> ToxicityModel:
@@ -106,13 +106,16 @@ def fit_toxicity(
 
     The fit uses the ``max_examples`` distinct labelled texts with the lowest hashes, each whole,
     and the ``max_features`` features most tied to toxicity in them. ``sparsity`` is the cost of a
-    unit of weight, and ``fairness`` that of a squared unit of change in each swapped sentence.
+    unit of weight on a feature that is just significant; a weaker one pays more, a stronger less.
+    ``fairness`` is the cost of a squared unit of change in each swapped sentence. The labelled texts
+    should be about as long as those to be scored, or noise in the labels adds up in long ones.
 
     Null ids and labels are ignored, and a text with conflicting labels counts as toxic. Without
     any toxic example, every text scores below one half.
     """
     examples = store(_sample(docs, labels, max_examples))
-    lexicon = Lexicon(_telling_features(examples, max_features))
+    hashes, significance = _telling_features(examples, max_features)
+    lexicon = Lexicon(hashes)
 
     def describe(texts: pa.Array) -> pa.Array:
         words = bare_words(texts)
@@ -121,7 +124,7 @@ def fit_toxicity(
     rows = examples.select("text_hash", "toxic", batch_function(describe, _ROW)("text").alias("x"))
     rows = rows.select("text_hash", "toxic", "x.*").toArrow().sort_by("text_hash")
     coupling = fairness * _swap_coupling(examples, lexicon, identity_terms)
-    weights = _minimise(rows, coupling, sparsity)
+    weights = _minimise(rows, coupling, sparsity / significance)
     used = np.flatnonzero(weights[:-2])
     return ToxicityModel(Lexicon(lexicon.hashes[used]), weights[used], *weights[-2:].tolist())
 
@@ -145,8 +148,11 @@ def _features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield arrays.mix(heads[longer] << np.uint64(64 - 8 * length)).view(np.int64), texts[longer]
 
 
-def _telling_features(examples: DataFrame, count: int) -> np.ndarray:
-    """The features that most raise the odds of toxicity, by their log-likelihood ratio."""
+def _telling_features(examples: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features that most raise the odds of toxicity, and how significant each is.
+
+    That is its log-likelihood ratio over the highest that chance would give among all features.
+    """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in arrays.text_chunks(batches):
@@ -160,14 +166,15 @@ def _telling_features(examples: DataFrame, count: int) -> np.ndarray:
 
     rate = examples.agg(F.avg("toxic")).first()[0]
     if rate in (None, 0, 1):
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0)
     tallies = examples.mapInArrow(tally, "hash bigint, n bigint, k bigint")
-    totals = tallies.groupBy("hash").agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
+    totals = store(tallies.groupBy("hash").agg(F.sum("n").alias("n"), F.sum("k").alias("k")))
     n, k = F.col("n"), F.col("k")
     clean_part = F.coalesce((n - k) * F.log((n - k) / n / (1 - rate)), F.lit(0))
     ratio = k * F.log(k / n / rate) + clean_part
-    best = totals.where((k > 1) & (k > rate * n)).orderBy(ratio.desc(), "hash").limit(count)
-    return np.sort(np.array([row["hash"] for row in best.collect()], np.int64))
+    rated = totals.where((k > 1) & (k > rate * n) & (ratio > 0)).withColumn("ratio", ratio)
+    best = rated.orderBy(F.desc("ratio"), "hash").limit(count).toArrow().sort_by("hash")
+    return best["hash"].to_numpy(), best["ratio"].to_numpy() / np.log(totals.count() + 2)
 
 
 def _swap_coupling(
@@ -209,7 +216,7 @@ def _swap_coupling(
     return coupling
 
 
-def _minimise(rows: pa.Table, coupling: np.ndarray, sparsity: float) -> np.ndarray:
+def _minimise(rows: pa.Table, coupling: np.ndarray, costs: np.ndarray) -> np.ndarray:
     """Coordinate descent until the loss settles. The last two weights are length and bias.
 
     Only those two may be negative: no amount of harmless padding makes up for an insult.
@@ -234,13 +241,13 @@ def _minimise(rows: pa.Table, coupling: np.ndarray, sparsity: float) -> np.ndarr
             slope = (chance - toxic[texts[j]]) @ x + ridge[j] * (weights[j] - centre[j])
             curvature, lowest = (chance * (1 - chance)) @ (x * x) + ridge[j], -1.0
             if j < count:
-                slope += sparsity + 2 * coupling[j] @ weights[:count]
+                slope += costs[j] + 2 * coupling[j] @ weights[:count]
                 curvature, lowest = curvature + 2 * coupling[j, j], max(lowest, -weights[j])
             if step := min(max(-slope / curvature, lowest), 1.0):
                 weights[j] += step
                 logits[texts[j]] += step * x
         used = np.flatnonzero(weights[:count])
-        loss = (np.logaddexp(0, logits) - toxic * logits).sum() + sparsity * weights[used].sum()
+        loss = (np.logaddexp(0, logits) - toxic * logits).sum() + costs[used] @ weights[used]
         loss += weights[used] @ coupling[np.ix_(used, used)] @ weights[used]
         loss += ridge @ (weights - centre) ** 2 / 2
         if last_loss - loss <= 1e-3 * loss:
