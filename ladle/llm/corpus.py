@@ -66,7 +66,8 @@ def attach(docs: DataFrame, found: DataFrame, name: str, **keys: Column) -> Data
     # As columns of their own, the keys let Spark leave the text behind if nothing else needs it.
     own = {f"{prefix}own_{column}": value for column, value in keys.items()}
     same = [F.col(mine) == F.col(theirs) for mine, theirs in zip(own, found.columns)]
-    joined = docs.withColumns(own).join(splittable(found), same, "left")
+    # ``found`` grows with the corpus, so a trial on a small one takes the plan of a large one.
+    joined = docs.withColumns(own).join(splittable(found).hint("merge"), same, "left")
     return joined.withColumn(name, F.col(prefix + name)).drop(*own, *found.columns)
 
 
