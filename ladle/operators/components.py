@@ -18,21 +18,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladle.sources.scratch import materialise
+from ladle.sources.scratch import materialise, release, supersede
 
-EDGES_PER_TASK = 1_000_000
+EDGES_PER_TASK_SETTING = "spark.ladle.edgesPerTask"
+DEFAULT_EDGES_PER_TASK = 1_000_000
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int | None = None) -> DataFrame:
     """Label each ``node`` of the edges (``a``, ``b``: non-null bigint) with its ``component``.
 
     The label is one of the component's nodes; which one is arbitrary.
     """
+    setting = edges.sparkSession.conf.get(EDGES_PER_TASK_SETTING, str(DEFAULT_EDGES_PER_TASK))
+    edges_per_task = edges_per_task or int(setting)
     edges = materialise(edges.select("a", "b"))
     passes = []
     for seed in itertools.count():
         tasks = max(1, math.ceil(edges.count() / edges_per_task))
-        pieces = materialise(_merge_within_tasks(edges.repartition(tasks, "a", "b"), seed))
+        pieces = supersede(edges, _merge_within_tasks(edges.repartition(tasks, "a", "b"), seed))
         if tasks == 1:
             break
         best = F.min_by("component", F.struct(F.xxhash64("component", F.lit(seed)), "component"))
@@ -40,11 +43,12 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         passes.append(names)
         renamed = _rename(_rename(pieces.toDF("a", "b"), "a", names), "b", names)
         ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-        edges = materialise(renamed.where(F.col("a") != F.col("b")).select(*ends).distinct())
+        edges = supersede(pieces, renamed.where(F.col("a") != F.col("b")).select(*ends).distinct())
 
     labels = pieces
     for names in reversed(passes):
-        labels = materialise(_rename(names, "component", labels))
+        labels = supersede(labels, _rename(names, "component", labels))
+        release(names)
     return labels
 
 

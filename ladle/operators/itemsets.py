@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladle.operators.joins import join_per_key, stack
-from ladle.sources.scratch import materialise
+from ladle.sources.scratch import materialise, release, supersede
 
 
 def with_empty_subset(rows: DataFrame) -> DataFrame:
@@ -44,10 +44,12 @@ def frequent_subsets(baskets: DataFrame, min_weight: int) -> DataFrame:
         viable = frequent.groupBy("subset").agg(F.collect_list("tag").alias("viable"))
         viable = viable.where(F.size("viable") > 1)
         if viable.isEmpty():
+            release(rows)
             return stack(levels)
+        pruned = rows
         # At first all rows share the empty subset, which would be no key to shuffle by.
         if len(levels) > 1:
             kept = "filter(tags, tag -> array_contains(viable, tag)) AS tags"
-            rows = join_per_key(rows, viable, "subset").selectExpr("subset", kept, "weight")
-        grown = extend(rows).where(F.size("tags") > 0)
-        rows = materialise(grown.groupBy("subset", "tags").agg(F.sum("weight").alias("weight")))
+            pruned = join_per_key(rows, viable, "subset").selectExpr("subset", kept, "weight")
+        grown = extend(pruned).where(F.size("tags") > 0).groupBy("subset", "tags")
+        rows = supersede(rows, grown.agg(F.sum("weight").alias("weight")))

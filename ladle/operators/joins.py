@@ -18,11 +18,18 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
+def fixed_bytes(kind: str) -> int | None:
+    """An upper bound on the size of a value of a type, given as text; None if there is none."""
+    if any(variable in kind for variable in ("string", "binary", "array", "map", "variant")):
+        return None
+    return _BYTES_PER_FIELD * (1 + kind.count(":"))
+
+
 def measure_bytes(table: DataFrame) -> int:
     """Scan a table for its uncompressed size, erring on the high side."""
     sizes = [f"{_BYTES_PER_FIELD * len(table.columns)}L"]
     for name, kind in table.dtypes:
-        if any(variable in kind for variable in ("string", "binary", "array", "map")):
+        if fixed_bytes(kind) is None:
             sizes.append(f"coalesce(octet_length(string(`{name}`)), 0)")
     return table.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0
 
@@ -56,6 +63,16 @@ def join_per_key(
     return rows.join(splittable(per_key), keys if isinstance(keys, str) else list(keys), how)
 
 
+def shuffled_once(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows so that all branches of a plan that use them share the shuffle and its scan.
+
+    Spark reuses only identical shuffles, and would push each branch's own filters and choice of
+    columns below this one. A test of all columns that it can neither move nor solve stops that.
+    """
+    always = (F.spark_partition_id() >= 0) | (F.xxhash64(*rows.columns) == 0)
+    return rows.repartition(*keys).where(always)
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of all the tables, with null in the columns that a table lacks."""
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)

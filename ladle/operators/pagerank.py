@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladle.operators.joins import splittable
-from ladle.sources.scratch import materialise
+from ladle.sources.scratch import materialise, supersede
 
 # Steps planned as one job, between two stored estimates.
 STEPS_PER_PASS = 10
@@ -26,7 +26,7 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 5e-8)
     node_count, most_links = nodes.agg(F.count("*"), F.max("links")).first()
     if not node_count:
         return nodes.select("node", F.lit(0.0).alias("share"))
-    moves = materialise(_moves(links, nodes, damping))
+    moves = supersede(links, _moves(links, nodes, damping))
 
     # Visits are scaled so that jumps bring every node exactly one per step.
     arrive = [
@@ -34,13 +34,13 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 5e-8)
         F.expr("max(visits) FILTER (WHERE jump_chance IS NOT NULL) AS before"),
         F.expr("max(jump_chance) AS jumps"),
     ]
-    estimate = nodes.select("id", F.lit(1.0).alias("visits"))
+    stored = estimate = nodes.select("id", F.lit(1.0).alias("visits"))
     while True:
         for _ in range(STEPS_PER_PASS):
             sources = splittable(estimate) if most_links > HUB_LINKS else estimate
             moved = moves.join(sources.hint("shuffle_hash"), "id")
             estimate = moved.groupBy(F.expr("target AS id")).agg(*arrive)
-        estimate = materialise(estimate)
+        stored = estimate = supersede(stored, estimate)
         total, jumping, imbalance = estimate.selectExpr(
             "sum(visits)", "sum(visits * jumps)", "sum(abs(visits - before))"
         ).first()

@@ -54,4 +54,4 @@ def task_count(spark: SparkSession) -> int:
 
 def small_table_tasks(spark: SparkSession) -> int:
     """The number of tasks for heavy work on few rows, which Spark would leave to a single one."""
-    return min(task_count(spark), spark.sparkContext.defaultParallelism, 256)
+    return min(task_count(spark), spark.sparkContext.defaultParallelism)

@@ -7,6 +7,8 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +17,7 @@ from ladle.sources.files import OwnFolder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _temporary: ContextVar[list[OwnFolder]] = ContextVar("temporary_tables")
+_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,21 +31,43 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not re.fullmatch(r"local(-cluster)?(\[.*\])?", context.master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ladle-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
 
 
-def materialise(rows: DataFrame) -> DataFrame:
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="ladle-")
+
+
+def materialise(rows: DataFrame, lasting: bool = False) -> DataFrame:
     """Compute ``rows`` once into a table that lasts until the application ends.
 
     This cuts lineage, and unlike ``checkpoint`` it shows the planner the table's true size and
-    lets later steps read only the columns that they need.
+    lets later steps read only the columns that they need. A ``lasting`` table also outlives
+    ``temporary_tables``.
     """
     spark = rows.sparkSession
     folder = OwnFolder(spark, shared_folder(spark), "intermediate")
-    _temporary.get([]).append(folder)
+    if not lasting:
+        _temporary.get([]).append(folder)
     rows.write.mode("append").parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.pattern)
+    table = spark.read.schema(rows.schema).parquet(folder.pattern)
+    _folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove results of ``materialise`` that no later step reads. Other DataFrames are ignored."""
+    for table in tables:
+        if folder := _folders.pop(table, None):
+            folder.remove()
+
+
+def supersede(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """``materialise`` a loop's next table, and ``release`` the one that it was computed from."""
+    successor = materialise(rows)
+    release(table)
+    return successor
 
 
 @contextmanager

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import logging
+import math
 import uuid
 from collections.abc import Sequence
 from functools import reduce
@@ -48,11 +49,16 @@ class Version(NamedTuple):
 
 
 class Layer(NamedTuple):
-    """Rows that replace the earlier ones with their ``key``, those ``where``, or else all."""
+    """Rows that replace the earlier ones with their ``key``, those ``where``, or else all.
+
+    A layer that has taken in earlier writes stands for all from number ``first`` on.
+    """
 
     rows: DataFrame
     key: Sequence[str] | None = None
     where: str | None = None
+    first: int | None = None
+    row_count: int = 0
 
 
 class StoredTable:
@@ -70,15 +76,19 @@ class StoredTable:
         """The latest finished write, if there is one."""
         return max(self.versions(), default=None)
 
-    def layers(self) -> list[Layer]:
-        """The writes that still show: the last one that replaced all rows, and those after it."""
+    def layers(self, before: float = math.inf) -> list[Layer]:
+        """The writes that show, or showed ``before`` a number, from the last that replaced all."""
         layers = []
         for version in reversed(self.versions()):
+            if version.number >= before:
+                continue
             data = self.folder / version.name
             notes = json.loads(data.read_text(_NOTES_FILE))
             schema = StructType.fromJson(notes["schema"])
             rows = self.spark.read.schema(schema).parquet(data.pattern).select(*schema.names)
-            layers.insert(0, Layer(rows, notes["key"], notes["where"]))
+            before = notes.get("first", version.number)
+            row_count = notes.get("rows", 0)
+            layers.insert(0, Layer(rows, notes["key"], notes["where"], before, row_count))
             if not (notes["key"] or notes["where"]):
                 break
         return layers
@@ -98,6 +108,8 @@ class StoredTable:
     ) -> DataFrame:
         """Replace all rows, or those that meet the SQL condition ``where``; return the table."""
         latest = self.latest()
+        if where and latest is None:
+            raise ValueError(f"{self.folder.path} has no rows yet of which to replace a part")
         self.add(Layer(rows, where=where), latest.number + 1 if latest else 1, partition_by, label)
         return self.read()
 
@@ -109,6 +121,9 @@ class StoredTable:
         data = self.folder / version.name
         layer.rows.write.partitionBy(*partition_by).parquet(data.path)
         notes = {"schema": layer.rows.schema.jsonValue(), "key": layer.key, "where": layer.where}
+        if layer.first is not None:
+            written = self.spark.read.schema(layer.rows.schema).parquet(data.pattern)
+            notes |= {"first": layer.first, "rows": written.count()}
         data.create_file(_NOTES_FILE, json.dumps(notes))
         (self.folder / _MARKERS).create_file(version.name)
         log.info("stored %s", data.path)
@@ -116,7 +131,7 @@ class StoredTable:
 
 def flatten(layers: Sequence[Layer]) -> DataFrame:
     """The rows that show when layers of one kind lie on top of a first one."""
-    (rows, _, _), *later = layers
+    rows, later = layers[0].rows, layers[1:]
     if not later:
         return rows
     if key := later[0].key:

@@ -9,10 +9,11 @@ from functools import lru_cache
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from ladle.sources.files import Folder
-from ladle.sources.schemas import SCHEMAS, check_schema
+from ladle.sources.footers import schemas_by_file
+from ladle.sources.schemas import SCHEMAS, SchemaError, check_schema
 
 CATALOG_PREFIX = "catalog:"
 
@@ -38,14 +39,29 @@ class SourceTables:
         """The table's declared columns, or only the given ones, checked and in declared types."""
         declared = SCHEMAS[table]
         wanted = StructType([declared[name] for name in columns]) if columns else declared
-        if self._folder is not None:
-            reader = self.spark.read.schema(self._as_stored(table, wanted))
-            rows = reader.parquet(f"{self._folder.pattern}/{table}.parquet")
-        elif self._database is not None:
-            rows = self.spark.table(f"{self._database}.{table}")
-        else:
-            rows = self._frames[table]
-        return _conform(table, rows, wanted)
+        return _conform(table, self._open(table), wanted)
+
+    def read_as_stored(self, table: str, **also_needed: DataType) -> DataFrame:
+        """All of the table's columns unchanged, once the declared and given ones are checked."""
+        rows = self._open(table)
+        further = [StructField(name, kind) for name, kind in also_needed.items()]
+        check_schema(table, rows.schema, StructType([*SCHEMAS[table], *further]))
+        return rows
+
+    def check_every_file(self, table: str) -> None:
+        """Raise ``SchemaError`` unless all files have the declared columns, in the same types.
+
+        ``read`` checks one file, and Spark fills in nulls for a column that another one lacks.
+        """
+        if self._folder is None:
+            return
+        wanted, layouts = SCHEMAS[table], {}
+        for path, stored in schemas_by_file(self._folder / f"{table}.parquet").items():
+            check_schema(f"{table} in {path}", stored, wanted)
+            types = {field.name.lower(): field.dataType.simpleString() for field in stored}
+            layouts[tuple(map(types.get, wanted.names))] = path
+        if len(layouts) > 1:
+            raise SchemaError(f"table {table}: types differ in {' and '.join(layouts.values())}")
 
     def read_stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that arrive. A given DataFrame must be a stream."""
@@ -53,7 +69,7 @@ class SourceTables:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if self._folder is not None:
-            reader = reader.schema(self._as_stored(table, wanted))
+            reader = reader.schema(self._open(table).schema)
             files = self._folder / f"{table}.parquet"
             if not files.is_file():
                 reader = reader.option("basePath", files.path)
@@ -81,12 +97,16 @@ class SourceTables:
         files = reader.load([path for of_table in paths for path in of_table])
         return files.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
 
-    def _as_stored(self, table: str, wanted: StructType) -> StructType:
-        """The wanted columns in their stored types. Unchecked, missing ones would read as null."""
-        files = self._folder / f"{table}.parquet"
-        stored = _stored_schema(self.spark, files.pattern, files.stamp())
-        check_schema(table, stored, wanted)
-        return StructType([field for field in stored if field.name.lower() in wanted.names])
+    def _open(self, table: str) -> DataFrame:
+        if self._frames is not None:
+            return self._frames[table]
+        if self._database is not None:
+            return self.spark.table(f"{self._database}.{table}")
+        files, reader = self._folder / f"{table}.parquet", self.spark.read
+        # A folder's own stamp stays the same when a file in it changes, so only files are cached.
+        if (stamp := files.stamp()) and files.is_file():
+            reader = reader.schema(_file_schema(self.spark, files.pattern, stamp))
+        return reader.parquet(files.pattern)
 
 
 def literal_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
@@ -102,6 +122,6 @@ def _conform(table: str, rows: DataFrame, wanted: StructType) -> DataFrame:
 
 
 @lru_cache(maxsize=256)
-def _stored_schema(spark: SparkSession, pattern: str, stamp: tuple[int, int]) -> StructType:
+def _file_schema(spark: SparkSession, pattern: str, stamp: tuple[int, int]) -> StructType:
     """Reading a Parquet footer takes a job, so it is repeated only when the ``stamp`` changes."""
     return spark.read.parquet(pattern).schema
