@@ -19,13 +19,17 @@ Point = tuple[str, str]
 
 def metres_between(a: Point, b: Point) -> Column:
     """Great-circle metres by the haversine formula; null if a coordinate is null."""
+    return F.expr(_metres_sql(a, b))
+
+
+def _metres_sql(a: Point, b: Point) -> str:
     (lat_a, lon_a), (lat_b, lon_b) = a, b
     north = f"pow(sin(radians({lat_b} - {lat_a}) / 2), 2)"
     east = f"pow(sin(radians({lon_b} - {lon_a}) / 2), 2)"
     haversine = f"{north} + cos(radians({lat_a})) * cos(radians({lat_b})) * {east}"
     # Rounding can lift antipodes past 1. ``least`` skips nulls, hence the separate test.
     metres = f"2 * {EARTH_RADIUS_METRES} * asin(sqrt(least({haversine}, 1)))"
-    return F.expr(f"nvl2({lat_a} + {lon_a} + {lat_b} + {lon_b}, {metres}, NULL)")
+    return f"nvl2({lat_a} + {lon_a} + {lat_b} + {lon_b}, {metres}, NULL)"
 
 
 def to_miles(metres: ColumnLike) -> Column:
@@ -40,7 +44,24 @@ def miles_between(a: Point, b: Point) -> Column:
 
 def centimiles_between(a: Point, b: Point) -> Column:
     """Miles rounded to two decimals, as whole hundredths that tie and add up exactly."""
-    return F.floor(miles_between(a, b) * 100 + 0.5)
+    return _centimiles(metres_between(a, b))
+
+
+def shortest_centimiles(points_a: str, a: Point, points_b: str, b: Point) -> Column:
+    """``centimiles_between`` the closest points of two arrays, of structs with these fields."""
+
+    def metres(one: str, other: str) -> str:
+        return _metres_sql([f"{one}.{name}" for name in a], [f"{other}.{name}" for name in b])
+
+    each = f"transform({points_a}, _a -> transform({points_b}, _b -> {metres('_a', '_b')}))"
+    # Single points, by far the commonest case, stay in generated code.
+    only = metres(f"{points_a}[0]", f"{points_b}[0]")
+    is_plain = f"size({points_a}) * size({points_b}) = 1"
+    return _centimiles(F.expr(f"IF({is_plain}, {only}, array_min(flatten({each})))"))
+
+
+def _centimiles(metres: Column) -> Column:
+    return F.floor(to_miles(metres) * 100 + 0.5)
 
 
 def in_miles(centimiles: ColumnLike = "centimiles") -> Column:

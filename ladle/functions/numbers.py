@@ -22,8 +22,14 @@ def round_to_cents(price: ColumnLike) -> Column:
 
 
 def money(price: ColumnLike) -> Column:
-    """A price as a decimal in cents, whose sums do not depend on row order."""
-    return as_column(price).try_cast("decimal(38,2)")
+    """A price as a decimal in cents, whose sums do not depend on row order.
+
+    NaN and the infinities give null. A finite price of over 36 digits stops the job.
+    """
+    price = as_column(price)
+    too_large = F.raise_error(F.concat(F.lit("price too large to add up exactly: "), price))
+    exact = F.coalesce(price.try_cast("decimal(38,2)"), too_large)
+    return F.when(F.abs(price) < float("inf"), exact)
 
 
 def mean_to_tenth(value: ColumnLike, weight: ColumnLike | None = None) -> Column:
@@ -35,5 +41,9 @@ def mean_to_tenth(value: ColumnLike, weight: ColumnLike | None = None) -> Column
     value = as_column(value)
     weight = F.lit(1) if weight is None else as_column(weight)
     total = F.sum(value.cast("decimal(19,0)") * weight)
-    count = F.sum(F.when(value.isNotNull(), weight))
+    return ratio_to_tenth(total, F.sum(F.when(value.isNotNull(), weight)))
+
+
+def ratio_to_tenth(total: Column, count: Column) -> Column:
+    """The exact quotient of two non-negative integers, rounded to one decimal."""
     return F.call_function("div", total * 20 + count, count * 2) / 10

@@ -1,8 +1,8 @@
 """Strict reading of schemaless JSON text.
 
 Spark's JSON readers stop after the first value and ignore what follows it. Each text is
-therefore read as ``[<text>,null]``, which gives two items, the second null, only if the text is
-one well-formed value.
+therefore read as the first of two items in an array, the second of which holds the text's own hash.
+No text can spell that out, so the array comes out so only if the text is one well-formed value.
 """
 
 from __future__ import annotations
@@ -11,12 +11,15 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from ladle.functions import ColumnLike
 
+LAST_NAME_COUNTS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ANY_FIELDS = MapType(StringType(), StringType())
+_MARK = "_end_of_payload"
 # What JSON allows between the quotes of a string.
 _STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
 
@@ -29,22 +32,47 @@ def object_fields(text: ColumnLike, fields: StructType | MapType) -> Column:
     """
 
     def only_item(items: Column) -> Column:
-        return F.when((F.size(items) == 2) & F.get(items, 1).isNull(), F.get(items, 0))
+        item = F.get(items, 0).dropFields(_MARK) if is_struct else F.get(items, 0)
+        return F.when((F.size(items) == 2) & (F.get(items, 1)[_MARK] == _hash(text)), item)
 
+    if is_struct := isinstance(fields, StructType):
+        fields = StructType([*fields, StructField(_MARK, StringType())])
     return _once(F.from_json(_bracketed(text), ArrayType(fields), _STRICT), only_item)
 
 
+def parsed_json(text: ColumnLike) -> Column:
+    """Any JSON value as a variant; null for blank or malformed text.
+
+    An object that repeats a name gives null too, unless the session has ``LAST_NAME_COUNTS``.
+    """
+
+    def only_item(items: Column) -> Column:
+        is_whole = (F.size(items) == 2) & (F.to_json(F.get(items, 1)) == _marker(text))
+        return F.when(is_whole, F.get(items, 0))
+
+    return _once(F.try_parse_json(_bracketed(text)).cast("array<variant>"), only_item)
+
+
 def normalised_json(text: ColumnLike) -> Column:
     """Any JSON value parsed and written again; null for blank or malformed text."""
 
-    def only_item(items: Column) -> Column:
-        is_whole = (F.size(items) == 2) & F.is_variant_null(F.get(items, 1))
-        return F.when(is_whole, F.to_json(F.get(items, 0)))
+    def is_whole(items: Column) -> Column:
+        return (F.size(items) == 2) & (F.get(items, 1) == _marker(text))
 
-    rewritten = _once(F.try_parse_json(_bracketed(text)).cast("array<variant>"), only_item)
-    # A variant cannot hold an object that repeats a name. Such text is valid and stays as it is.
-    as_it_is = F.when(object_fields(text, _ANY_FIELDS).isNotNull(), F.trim(text))
-    return F.coalesce(rewritten, as_it_is)
+    # Text in which an object repeats a name is valid, and stays as it is.
+    is_valid = _once(F.from_json(_bracketed(text), ArrayType(StringType()), _STRICT), is_whole)
+    return F.coalesce(F.to_json(parsed_json(text)), F.when(is_valid, F.trim(text)))
+
+
+def json_type(value: ColumnLike) -> Column:
+    """The JSON name of a variant's type, such as "number"."""
+    kind = F.lower(F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0))
+
+    def renamed(name: Column) -> Column:
+        is_number = name.isin("bigint", "decimal", "double")
+        return F.when(is_number, "number").when(name == "void", "null").otherwise(name)
+
+    return _once(kind, renamed)
 
 
 def outline(text: ColumnLike) -> Column:
@@ -65,7 +93,7 @@ def field_types(text: ColumnLike) -> Column:
 
     def describe(entry: Column) -> Column:
         initial = F.left(entry["value"], F.lit(1))
-        json_type = (
+        kind = (
             F.when(initial.isNull(), "null")
             .when(initial == "", "string")
             .when(initial == "{", "object")
@@ -73,7 +101,7 @@ def field_types(text: ColumnLike) -> Column:
             .when(initial.isin("t", "f"), "boolean")
             .otherwise("number")
         )
-        return F.struct(entry["key"].alias("field_name"), json_type.alias("json_type"))
+        return F.struct(entry["key"].alias("field_name"), kind.alias("json_type"))
 
     def last_of_each_name(fields: Column) -> Column:
         backwards = F.reverse(F.map_keys(fields))
@@ -87,7 +115,15 @@ def field_types(text: ColumnLike) -> Column:
 
 
 def _bracketed(text: ColumnLike) -> Column:
-    return F.concat(F.lit("["), text, F.lit(",null]"))
+    return F.concat(F.lit("["), text, F.lit(","), _marker(text), F.lit("]"))
+
+
+def _marker(text: ColumnLike) -> Column:
+    return F.concat(F.lit(f'{{"{_MARK}":"'), _hash(text), F.lit('"}'))
+
+
+def _hash(text: ColumnLike) -> Column:
+    return F.xxhash64(text).cast("string")
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
