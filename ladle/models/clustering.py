@@ -16,6 +16,8 @@ from ladle.operators.geocoding import POINT, Places, addresses_per_point, locate
 from ladle.operators.joins import join_per_key
 from ladle.sources.scratch import materialise
 
+# MLlib wants a bound on rounds and on words. This one leaves the end to convergence and the data.
+UNBOUNDED = 2**31 - 1
 _SEED = 1
 
 
@@ -24,25 +26,27 @@ def cluster(rows: DataFrame, k: int, **settings: object) -> DataFrame:
     if rows.isEmpty():
         return _no_clusters(rows.drop("features"))
     trainer = KMeans(k=k, weightCol="weight", predictionCol="cluster", seed=_SEED, **settings)
+    trainer.setMaxIter(UNBOUNDED)
     clustered = trainer.fit(rows).transform(rows).drop("features")
     return materialise(clustered.withColumn("cluster", F.col("cluster").cast("long")))
 
 
-def cluster_tag_sets(rows: DataFrame, k: int, **settings: object) -> DataFrame:
+def cluster_tag_sets(rows: DataFrame, k: int) -> DataFrame:
     """Add a ``cluster`` to weighted, non-empty sets of ``tags``, taken as unit vectors."""
     rows = materialise(rows)
     if rows.isEmpty():
         return _no_clusters(rows)
-    counted = CountVectorizer(inputCol="tags", outputCol="counts").fit(rows).transform(rows)
+    counter = CountVectorizer(inputCol="tags", outputCol="counts", vocabSize=UNBOUNDED)
+    counted = counter.fit(rows).transform(rows)
     vectors = Normalizer(inputCol="counts", outputCol="features").transform(counted)
-    return cluster(vectors.drop("counts"), k, **settings)
+    return cluster(vectors.drop("counts"), k)
 
 
 def taste_segments(likes: DataFrame, k: int = 8) -> DataFrame:
     """Each customer's ``segment``, and their ``squared_distance`` from its mean taste."""
     customers = likes.withColumnRenamed("likes", "tags")
     tastes = customers.groupBy("tags").agg(F.count("*").alias("weight"))
-    entries = cluster_tag_sets(tastes, k, maxIter=100).select(
+    entries = cluster_tag_sets(tastes, k).select(
         "*", F.explode("tags").alias("tag"), (1 / F.sqrt(F.size("tags"))).alias("entry")
     )
     # A unit vector's squared entries add up to 1, so summing them counts a segment's members.
@@ -74,7 +78,7 @@ def depot_regions(addresses: DataFrame, places: Places, k: int = 10) -> DataFram
     points = points.withColumnRenamed("addresses", "weight")
     # On unit vectors, the nearest centre by cosine is the nearest along the globe.
     vectors = points.withColumn("features", array_to_vector(F.array(*unit_vector(POINT))))
-    regions = cluster(vectors, k, distanceMeasure="cosine", maxIter=100, tol=1e-10)
+    regions = cluster(vectors, k, distanceMeasure="cosine", tol=1e-10)
 
     lat, lon = direction_of(*[F.sum(part * F.col("weight")) for part in unit_vector(POINT)])
     depots = regions.groupBy("cluster").agg(lat.alias("depot_lat"), lon.alias("depot_lon"))

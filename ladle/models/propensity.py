@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladle.functions.times import day_of, seconds_between
+from ladle.models.clustering import UNBOUNDED
 from ladle.operators.events import SAVE, TIME, is_action, with_fields
 from ladle.operators.ranking import at_rank
 from ladle.operators.running import Rank
@@ -16,7 +17,6 @@ from ladle.operators.sessions import SESSION, Timeline, in_timed_sessions
 from ladle.sources.scratch import materialise
 
 OPENING_EVENTS = 3
-_FEATURES = 4096
 _REGULARISATION = 0.005
 
 
@@ -62,8 +62,11 @@ def predict_saves(training: DataFrame, sessions: DataFrame) -> DataFrame:
         base_rate = (outcomes.get(1, 0) + 1) / (sum(outcomes.values()) + 2)
         return sessions.withColumn("save_probability", F.lit(base_rate))
 
-    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=_FEATURES)
-    trainer = LogisticRegression(weightCol="count", regParam=_REGULARISATION, maxIter=50, tol=1e-5)
-    scored = trainer.fit(hashing.transform(patterns)).transform(hashing.transform(sessions))
+    counter = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=UNBOUNDED)
+    vectors = counter.fit(patterns).transform
+    trainer = LogisticRegression(
+        weightCol="count", regParam=_REGULARISATION, maxIter=UNBOUNDED, tol=1e-5
+    )
+    scored = trainer.fit(vectors(patterns)).transform(vectors(sessions))
     probability = vector_to_array(F.col("probability"))[1]
     return scored.select(*sessions.columns, probability.alias("save_probability"))

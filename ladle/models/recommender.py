@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ladle.functions.times import day_of
 from ladle.models.clustering import cluster_tag_sets
 from ladle.operators.events import TIME, recipe_views
+from ladle.operators.joins import broadcast_if_small
 from ladle.operators.preferences import tagged_recipes
 from ladle.operators.ranking import top_k
 from ladle.operators.running import Rank
@@ -20,8 +21,6 @@ from ladle.operators.slicing import SlicedGroups
 from ladle.sources.scratch import materialise
 
 CLUSTERS = 12
-# Tags are hashed into this many slots, which bounds the profile of someone who viewed everything.
-TAG_SLOTS = 4096
 # What a viewer outside the cluster adds to a recipe's score; one inside adds 1 more.
 OUTSIDE_WEIGHT = 0.02
 
@@ -65,22 +64,26 @@ def recommend(seen: DataFrame, recipes: DataFrame, k: int = 10) -> DataFrame:
         .withColumn("place", F.explode(F.sequence(F.col("place") + 1, F.col("place") + k)))
         .subtract(taken)
     )
-    return (
-        top_k(free, ["customer_id"], ["place"], k, "suggestion_rank")
-        .join(charts, ["cluster", "place"])
-        .select("customer_id", "suggestion_rank", "recipe_id", "score")
+    picks = materialise(top_k(free, ["customer_id"], ["place"], k, "suggestion_rank"))
+    # Nearly all picks are the top few places, so these go to the picks rather than the reverse.
+    slot = ["cluster", "place"]
+    picked = materialise(charts.join(picks.select(slot).distinct(), slot))
+    return picks.join(broadcast_if_small(picked), slot).select(
+        "customer_id", "suggestion_rank", "recipe_id", "score"
     )
 
 
 def _clustered_customers(seen: DataFrame, recipes: DataFrame) -> DataFrame:
-    """Each customer's ``cluster`` and number of recipes ``viewed``."""
-    slot = F.pmod(F.hash("tag"), F.lit(TAG_SLOTS)).cast("string")
+    """Each customer's ``cluster`` and number of recipes ``viewed``.
+
+    However much someone views, their profile holds no more than the catalogue's distinct tags.
+    """
     profiles = (
         seen.join(tagged_recipes(recipes), "recipe_id")
         .groupBy("customer_id")
-        .agg(F.collect_set(slot).alias("tags"), F.lit(1).alias("weight"))
+        .agg(F.collect_set("tag").alias("tags"), F.lit(1).alias("weight"))
     )
-    clusters = cluster_tag_sets(profiles, CLUSTERS, maxIter=8).select("customer_id", "cluster")
+    clusters = cluster_tag_sets(profiles, CLUSTERS).select("customer_id", "cluster")
     # Those who viewed only untagged recipes form a last cluster of their own.
     viewed = seen.groupBy("customer_id").agg(F.count("*").alias("viewed"))
     return viewed.join(clusters, "customer_id", "left").fillna(CLUSTERS, "cluster")
