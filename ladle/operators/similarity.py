@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ladle.operators.components import connected_components
-from ladle.operators.joins import join_per_key
+from ladle.operators.joins import broadcast_if_small, join_per_key
 from ladle.session import task_count
 from ladle.sources.scratch import materialise
 
@@ -76,7 +76,7 @@ def _close_sets(sets: DataFrame, threshold: float) -> DataFrame:
     """Each pair of different sets that are similar enough, once, with their ``similarity``."""
     shared = F.size(F.array_intersect("members_a", "members_b"))
     return (
-        _candidate_sets(sets, threshold)
+        candidate_sets(sets, threshold)
         .join(_side(sets, "a"), "set_id_a")
         .join(_side(sets, "b"), "set_id_b")
         .withColumn("similarity", shared / (F.size("members_a") + F.size("members_b") - shared))
@@ -88,17 +88,14 @@ def _side(rows: DataFrame, suffix: str) -> DataFrame:
     return rows.toDF(*[f"{name}_{suffix}" for name in rows.columns])
 
 
-def _candidate_sets(sets: DataFrame, threshold: float) -> DataFrame:
+def candidate_sets(sets: DataFrame, threshold: float) -> DataFrame:
     """Pairs of different sets that may be similar enough. None that is gets left out.
 
     Two similar sets lack few of each other's members, so their first few common members lie
     near the front of both. Every way of picking that many from the front is a signature. The
     smaller set of a pair fixes the length, and can lack fewer members than the larger.
     """
-    size = F.size("members")
-    hashed = F.sort_array(F.transform("members", lambda member: F.xxhash64(member)))
-    sets = sets.select("set_id", hashed.alias("members"), size.alias("size"))
-
+    size, sets = F.size("members"), _rarest_first(sets, threshold)
     smaller = _signatures(
         sets.withColumn("length", _signature_length(size)),
         may_lack=F.floor(size * (1 - threshold) / (1 + threshold) + _SLACK),
@@ -109,15 +106,42 @@ def _candidate_sets(sets: DataFrame, threshold: float) -> DataFrame:
         sets.withColumn("length", F.explode(lengths)),
         may_lack=F.floor(size * (1 - threshold) + _SLACK),
     )
+    # The owners of a very common signature are divided into parts, which different tasks pair up.
+    parts = F.ceil(F.count("*") / _ITEMS_PER_PART).alias("parts")
+    common = smaller.groupBy("signature").agg(parts).where("parts > 1")
+    common = broadcast_if_small(materialise(common))
+    smaller = smaller.join(common, "signature", "left").selectExpr(
+        "signature", "owner AS a", "pmod(hash(owner), coalesce(parts, 1)) AS part"
+    )
+    larger = larger.join(common, "signature", "left").selectExpr(
+        "signature", "owner AS b", "explode(sequence(0, coalesce(parts, 1) - 1)) AS part"
+    )
     return (
-        smaller.withColumnRenamed("owner", "a")
-        .join(larger.withColumnRenamed("owner", "b"), "signature")
+        smaller.join(larger, ["signature", "part"])
         .where((F.col("a") < F.col("b")) & (F.col("a.size") / F.col("b.size") >= threshold))
         .select(F.col("a.set_id").alias("set_id_a"), F.col("b.set_id").alias("set_id_b"))
         .distinct()
     )
 
 
+def _rarest_first(sets: DataFrame, threshold: float) -> DataFrame:
+    """Each set's ``size`` and hashed ``members`` from rare to common, if it can have a partner.
+
+    In this order popular members make up no signature on their own. A set with more members that
+    no other set has than a partner may lack is left out at once.
+    """
+    entries = sets.select("set_id", F.explode("members").alias("member"))
+    entries = entries.withColumn("member", F.xxhash64("member"))
+    ordered = F.sort_array(F.collect_list(F.struct("count", "member")))
+    return materialise(
+        join_per_key(entries, entries.groupBy("member").count(), "member")
+        .groupBy("set_id")
+        .agg(ordered["member"].alias("members"), F.count_if(F.col("count") == 1).alias("own"))
+        .withColumn("size", F.size("members"))
+        .where(F.col("own") <= F.col("size") * (1 - threshold) + _SLACK)
+    )
+
+
 def _signature_length(size: Column) -> Column:
     length = F.lit(1)
     for largest_size, size_length in reversed(_SIGNATURE_LENGTHS):
