@@ -112,7 +112,8 @@ def best_sales(spark: SparkSession, source: Source) -> DataFrame:
 
 def order_highlights(spark: SparkSession, source: Source) -> DataFrame:
     """Part, quantity and cost of each order's three costliest lines, side by side."""
-    costliest = order_lines.costliest_lines(_lines(spark, source), ["order_key"])
+    highest = [F.max(name).alias(name) for name in ("part_key", "part_quantity")]
+    costliest = order_lines.costliest_levels(_lines(spark, source), ["order_key"], *highest)
     return costliest.groupBy("order_key").agg(*order_lines.line_slots())
 
 

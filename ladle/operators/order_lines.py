@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladle.functions.numbers import money, round_to_cents
+from ladle.operators.joins import broadcast_if_small
 from ladle.operators.ranking import at_rank, listed_by_rank, top_k
 from ladle.operators.running import Rank
 from ladle.operators.slicing import SlicedGroups
+from ladle.sources.scratch import materialise
 
 # The market segment and order priority that the urgent-lines reports cover.
 AUTOMOBILE = "AUTOMOBILE"
@@ -77,14 +79,30 @@ def rank_lines(lines: DataFrame, keys: Sequence[str] = ("customer_key",)) -> Dat
     return groups.running(ordered, **{RANK: Rank()}).drop("_saving")
 
 
-def costliest_lines(lines: DataFrame, keys: Sequence[str] = ("customer_key",)) -> DataFrame:
-    """The lines that ``rank_lines`` ranks 1 to 3, found without sorting whole groups."""
+def costliest_levels(lines: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
+    """One row for each price that ``rank_lines`` ranks 1 to 3, with its number of ``lines``.
+
+    Tied lines are merged by the tasks that read them, and only the prices are ranked. Further
+    ``measures`` aggregate the lines of a price.
+    """
     order = [F.desc_nulls_first("part_price")]
-    return top_k(lines, keys, order, KEPT_RANKS, RANK, with_ties=True)
+    levels = lines.groupBy(*keys, "part_price").agg(F.count("*").alias("lines"), *measures)
+    through = F.sum("lines").over(Window.partitionBy(*keys).orderBy(*order))
+    ranked = top_k(levels, keys, order, KEPT_RANKS, RANK)
+    return ranked.withColumn(RANK, through - F.col("lines") + 1).where(F.col(RANK) <= KEPT_RANKS)
+
+
+def costliest_lines(lines: DataFrame, keys: Sequence[str] = ("customer_key",)) -> DataFrame:
+    """The lines that ``rank_lines`` ranks 1 to 3. Tied lines never have to meet in one task."""
+    level = [*keys, "part_price"]
+    kept = costliest_levels(lines, keys).select(*level, RANK)
+    kept = materialise(kept.toDF(*[f"_kept_{name}" for name in level], RANK))
+    same = [F.col(name).eqNullSafe(F.col(f"_kept_{name}")) for name in level]
+    return lines.join(broadcast_if_small(kept), same).select(*lines.columns, RANK)
 
 
 def line_totals() -> list[Column]:
-    """Aggregates over ``costliest_lines``: the latest date, the order keys and the sum."""
+    """Aggregates over ranked lines: the latest date, the order keys and the sum."""
     return [
         F.max("order_date").alias("last_order_date"),
         listed_by_rank("order_key", RANK).alias("order_numbers"),
@@ -93,7 +111,7 @@ def line_totals() -> list[Column]:
 
 
 def line_slots(ranks: Sequence[int] = (1, 2, 3)) -> list[Column]:
-    """Aggregates over ``costliest_lines``: part, quantity and cost at each of the ranks.
+    """Aggregates over ranked lines or levels: part, quantity and cost at each of the ranks.
 
     Each is a maximum of its own, so tied lines can give one slot a mix of their values.
     """
@@ -108,5 +126,9 @@ def line_slots(ranks: Sequence[int] = (1, 2, 3)) -> list[Column]:
 def summarise_top_lines(
     lines: DataFrame, keys: Sequence[str] = ("customer_key",), ranks: Sequence[int] = (1, 2, 3)
 ) -> DataFrame:
-    """One wide row per group for its costliest lines. ``ranks`` says what each slot shows."""
-    return costliest_lines(lines, keys).groupBy(*keys).agg(*line_totals(), *line_slots(ranks))
+    """One wide row per group for its costliest lines. ``ranks`` says what each slot shows.
+
+    The row lists every tied line's order, so the ties have to meet, and one shuffle does it all.
+    """
+    kept = top_k(lines, keys, [F.desc_nulls_first("part_price")], KEPT_RANKS, RANK, with_ties=True)
+    return kept.groupBy(*keys).agg(*line_totals(), *line_slots(ranks))
