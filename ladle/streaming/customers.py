@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladle.functions.geo import in_miles
+from ladle.functions.numbers import money
 from ladle.operators import order_lines
 from ladle.operators.geocoding import Places, address_towns
-from ladle.operators.order_lines import AUTOMOBILE, URGENT
+from ladle.operators.order_lines import AUTOMOBILE, RANK, URGENT
 from ladle.operators.preferences import active_answers, with_tag_text
 from ladle.operators.suppliers import nearest_to_towns
 from ladle.sources.scratch import materialise
 from ladle.sources.stored import OutputFolder
 from ladle.sources.tables import Source, SourceTables
-from ladle.streaming.keyed_table import KeyedTable
+from ladle.streaming.keyed_table import KeyedTable, within_bounds
 from ladle.streaming.runner import keep_up_to_date
 
 
@@ -76,8 +77,9 @@ def stream_top_urgent_lines(
 ) -> DataFrame:
     """Keep ``live_urgent_lines``: the costliest urgent lines of every automobile customer.
 
-    A line that was overtaken can never rank again, so a customer's row holds just the kept
-    ``lines``, and each batch ranks its own lines against those.
+    A line that was overtaken can never rank again, so each batch ranks its own lines against the
+    kept ones. Besides the order numbers, a customer's row needs only three ``levels`` for that:
+    a price, its rank, its number of lines and their latest date.
     """
     tables = SourceTables(spark, source)
     orders = order_lines.customer_orders(
@@ -85,23 +87,45 @@ def stream_top_urgent_lines(
     )
     orders = materialise(orders.drop("segment", "priority"))
     table = KeyedTable(OutputFolder(spark, output_dir).table("live_urgent_lines"), ["customer_key"])
-    line = ("order_key", "order_date", "part_price")
-
-    def changed_customers(batch: DataFrame, _: int) -> DataFrame:
-        lines = order_lines.priced_lines(batch, orders).select("customer_key", *line)
-        if not table.is_empty():
-            lines = materialise(lines)
-            kept = table.rows_matching(lines, "customer_key")
-            lines = lines.union(kept.select("customer_key", F.inline("lines")))
-        return (
-            order_lines.costliest_lines(lines)
-            .groupBy("customer_key")
-            .agg(
-                F.count("*").alias("kept_lines"),
-                *order_lines.line_totals(),
-                F.collect_list(F.struct(*line)).alias("lines"),
-            )
-        )
+    line = ("customer_key", "order_key", "order_date", "part_price")
+
+    def changed_customers(batch: DataFrame, batch_id: int) -> DataFrame:
+        nearby = orders.where(within_bounds(batch.select(F.col("l_orderkey").alias("order_key"))))
+        lines = materialise(order_lines.priced_lines(batch, nearby).select(*line))
+        if (kept := table.rows_before(batch_id, lines.select("customer_key"))) is not None:
+            keys = F.slice(F.split("order_numbers", ", "), F.col(RANK), F.col("lines"))
+            kept = kept.select("customer_key", "order_numbers", F.inline("levels"))
+            kept = kept.withColumn("order_key", F.explode(keys.cast("array<bigint>")))
+            lines = lines.union(kept.select(*line))
+        return _fold_lines(order_lines.costliest_lines(lines))
 
     stream = tables.read_stream("lineitem", files_per_batch)
-    return keep_up_to_date(table, stream, changed_customers).drop("lines")
+    return keep_up_to_date(table, stream, changed_customers).drop("levels")
+
+
+def _fold_lines(kept: DataFrame) -> DataFrame:
+    """Count ranked lines by order, then by price, then by customer. Text is built last."""
+
+    def listed(text: str, order: str) -> Column:
+        return F.expr(f"listagg({text}, ', ') WITHIN GROUP (ORDER BY {order}) AS order_numbers")
+
+    level, latest = ["customer_key", RANK, "part_price"], F.max("order_date").alias("order_date")
+    repeated = "concat(repeat(concat(order_key, ', '), lines - 1), order_key)"
+    return (
+        kept.groupBy(*level, "order_key")
+        .agg(F.count("*").alias("lines"), F.sum(money("part_price")).alias("spent"), latest)
+        .groupBy(*level)
+        .agg(
+            *[F.sum(name).alias(name) for name in ("lines", "spent")],
+            latest,
+            listed(repeated, "order_key"),
+        )
+        .groupBy("customer_key")
+        .agg(
+            F.sum("lines").alias("kept_lines"),
+            F.max("order_date").alias("last_order_date"),
+            listed("order_numbers", RANK),
+            F.sum("spent").cast("double").alias("total_spent"),
+            F.collect_list(F.struct("part_price", RANK, "lines", "order_date")).alias("levels"),
+        )
+    )

@@ -5,25 +5,30 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from ladle.sources.scratch import materialise
 from ladle.sources.stored import Layer, StoredTable, flatten
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """One row per ``key``, stored as a full copy and the rows that later batches changed.
+    """One row per ``key``, stored as layers of the rows that batches changed.
 
-    A batch writes only its changes, under its own number. That is how a batch that is replayed
-    after a stop is recognised. Every ``compact_after`` batches the changes are folded into a new
-    full copy, which keeps reading cheap. Files can be split by some of the key's columns, so that
-    a reader who filters on those skips the rest.
+    A batch writes its changes under its own number. That is how a batch that is replayed after a
+    stop is recognised. A layer is written again only once the layers above it hold ``growth``
+    times its rows, so small batches leave the bulk of the table alone, and both the number of
+    layers and the times that a row is copied grow with the logarithm of the table's size.
+
+    Files are sorted by the key and can be split by some of its columns, so that a lookup skips
+    the key ranges that it does not touch.
     """
 
     stored: StoredTable
     key: Sequence[str]
     partition_by: Sequence[str] = ()
-    compact_after: int = 16
+    growth: int = 2
 
     def is_empty(self) -> bool:
         """Whether no batch has been stored yet."""
@@ -38,16 +43,54 @@ class KeyedTable:
         """The current row of every key."""
         return self.stored.read()
 
-    def rows_matching(self, rows: DataFrame, column: str) -> DataFrame:
-        """The current rows whose value in a key column occurs in ``rows``."""
-        return self.read().join(rows.select(column).distinct(), column, "left_semi")
+    def rows_before(self, batch_id: int, keys: DataFrame) -> DataFrame | None:
+        """The rows as they were before a batch whose key columns have the non-null ``keys``.
+
+        There is no result before the first batch. ``keys`` is read more than once.
+        """
+        if not (layers := self.stored.layers(before=batch_id)):
+            return None
+        in_range, wanted = within_bounds(keys), keys.distinct()
+        found = (layer.rows.where(in_range).join(wanted, keys.columns, "semi") for layer in layers)
+        return flatten([layer._replace(rows=rows) for layer, rows in zip(layers, found)])
+
+    def with_stored(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """A batch's rows, and below them the same columns of what was stored for their keys."""
+        if self.is_empty():
+            return rows
+        rows = materialise(rows)
+        earlier = self.rows_before(batch_id, rows.select(*self.key))
+        return rows if earlier is None else rows.union(earlier.select(*rows.columns))
+
+    def insert_unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store and return the keys that a batch is the first to bring, each once."""
+        unseen = materialise(rows.select(*self.key).distinct())
+        if (seen := self.rows_before(batch_id, unseen)) is not None:
+            unseen = materialise(unseen.join(seen, list(self.key), "anti"))
+        self.upsert(unseen, batch_id)
+        return unseen
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Insert or replace the rows of ``changes``, which has each key once."""
-        below = self.stored.layers()
-        layer, label = Layer(changes, list(self.key)), "changes"
-        if not 0 < len(below) <= self.compact_after:
-            layer, label = Layer(flatten([*below, layer])), "full"
+        """Insert or replace the rows of ``changes``, which has each key once, unless it is done."""
+        if self.has_batch(batch_id):
+            return
+        layers = self.stored.layers()
+        sizes = [max(layer.row_count, 1) for layer in layers]
+        outgrown = (n for n, size in enumerate(sizes) if sum(sizes[n + 1 :]) >= self.growth * size)
+        kept = next(outgrown, len(layers))
+        rows = flatten([*layers[kept:], Layer(changes, list(self.key))]).select(*changes.columns)
         if self.partition_by:
-            layer = layer._replace(rows=layer.rows.hint("rebalance", *self.partition_by))
-        self.stored.add(layer, batch_id, self.partition_by, label)
+            rows = rows.hint("rebalance", *self.partition_by)
+        rows = rows.sortWithinPartitions(*self.partition_by, *self.key)
+        layer, label = (Layer(rows, list(self.key)), "changes") if kept else (Layer(rows), "full")
+        first = layers[kept].first if kept < len(layers) else batch_id
+        self.stored.add(layer._replace(first=first), batch_id, self.partition_by, label)
+
+
+def within_bounds(rows: DataFrame) -> Column:
+    """Whether each column lies in the range that it has in ``rows``. Scans skip files by this."""
+    ends = [end(name).cast("string") for name in rows.columns for end in (F.min, F.max)]
+    bounds, inside = iter(rows.agg(*ends).first()), F.lit(True)
+    for name, kind in rows.dtypes:
+        inside &= F.col(name).between(*(F.lit(next(bounds)).cast(kind) for _ in range(2)))
+    return inside

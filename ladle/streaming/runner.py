@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from ladle.session import session_settings
 from ladle.sources.scratch import temporary_tables
 from ladle.streaming.keyed_table import KeyedTable
 
@@ -49,37 +48,13 @@ def keep_up_to_date(
         .option("checkpointLocation", (table.stored.folder / "_checkpoint").path)
         .trigger(**trigger)
     )
-    with _state_on_disk(stream.sparkSession):
+    # A query copies the session's settings as it starts, so they are changed only that long.
+    spark = stream.sparkSession
+    chosen = {name: spark.conf.get(name, None) or value for name, value in _STATE_DEFAULTS.items()}
+    with session_settings(spark, chosen):
         query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
     return table.read()
-
-
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, once.
-
-    Spark would send all copies of a row to one task, so each task drops those it can see first.
-    """
-
-    def drop_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
-            yield from groups.aggregate([]).cast(batch.schema).to_batches()
-
-    return stream.mapInArrow(drop_local_copies, stream.schema).dropDuplicates()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they are changed only that long."""
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

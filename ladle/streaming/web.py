@@ -1,4 +1,8 @@
-"""Live tables over the arriving web log."""
+"""Live tables over the arriving web log.
+
+No row is ever too late, so streaming state would be a second copy of the log. Instead, each batch
+is aggregated on its own and merged with the stored rows of the keys that it touches.
+"""
 
 from __future__ import annotations
 
@@ -9,13 +13,14 @@ from ladle.functions.ordering import sort_key
 from ladle.functions.times import hour_start, seconds_between
 from ladle.operators import search_outcomes
 from ladle.operators.events import PAYLOAD, TIME, mentions_view, recipe_views
+from ladle.operators.joins import stack
 from ladle.operators.ranking import top_k
 from ladle.operators.sessions import SESSION, in_timed_sessions
 from ladle.sources.scratch import materialise
 from ladle.sources.stored import OutputFolder
 from ladle.sources.tables import Source, SourceTables
 from ladle.streaming.keyed_table import KeyedTable
-from ladle.streaming.runner import first_arrivals, keep_up_to_date
+from ladle.streaming.runner import keep_up_to_date
 
 
 def stream_activity_merge(
@@ -26,13 +31,20 @@ def stream_activity_merge(
 ) -> DataFrame:
     """Keep ``merged_activity``: each event's earliest version and its number of deliveries."""
     events = SourceTables(spark, source).read_stream("website_activity", files_per_batch)
-    earliest = F.min(sort_key(TIME, SESSION, PAYLOAD, "customer_id"))
-    merged = events.groupBy("event_id").agg(
-        *[earliest[name].alias(name) for name in (SESSION, TIME, PAYLOAD, "customer_id")],
-        F.count("*").alias("deliveries"),
-    )
     table = KeyedTable(OutputFolder(spark, output_dir).table("merged_activity"), ["event_id"])
-    return keep_up_to_date(table, merged)
+
+    def earliest_versions(rows: DataFrame) -> DataFrame:
+        earliest = F.min(sort_key(TIME, SESSION, PAYLOAD, "customer_id"))
+        return rows.groupBy("event_id").agg(
+            *[earliest[name].alias(name) for name in (SESSION, TIME, PAYLOAD, "customer_id")],
+            F.sum("deliveries").alias("deliveries"),
+        )
+
+    def merged(batch: DataFrame, batch_id: int) -> DataFrame:
+        arrived = earliest_versions(batch.withColumn("deliveries", F.lit(1)))
+        return earliest_versions(table.with_stored(arrived, batch_id))
+
+    return keep_up_to_date(table, events, merged)
 
 
 def stream_session_state(
@@ -43,29 +55,44 @@ def stream_session_state(
 ) -> DataFrame:
     """Keep ``session_state``: each session's span, events, views and time to its first view.
 
-    The ids seen so far are state of their own, keyed by event, so a session's state stays a few
+    The ids seen so far are a table of their own, ``counted_events``, so a session's row stays a few
     numbers however long it runs.
     """
     stream = SourceTables(spark, source).read_stream("website_activity", files_per_batch)
-    events = in_timed_sessions(stream).withColumn("is_view", mentions_view())
-    # Every delivery can move the session's times, but only an id's first adds to a counter.
-    times = events.select(SESSION, TIME, F.when(F.col("is_view"), F.col(TIME)).alias("viewed_at"))
-    counters = F.when(F.col("is_view"), F.lit(["events", "views"])).otherwise(F.lit(["events"]))
-    counted = events.select(SESSION, "event_id", F.explode(counters).alias("counter"))
-    state = (
-        times.unionByName(first_arrivals(counted), allowMissingColumns=True)
-        .groupBy(SESSION)
-        .agg(
-            F.min(TIME).alias("started_at"),
-            F.max(TIME).alias("ended_at"),
-            seconds_between(F.min(TIME), F.max(TIME)).alias("duration_seconds"),
-            F.count_if(F.col("counter") == "events").alias("events"),
-            F.count_if(F.col("counter") == "views").alias("views"),
-            seconds_between(F.min(TIME), F.min("viewed_at")).alias("seconds_to_first_view"),
+    output = OutputFolder(spark, output_dir)
+    counted = KeyedTable(output.table("counted_events"), ["event_id", SESSION, "counter"])
+    table = KeyedTable(output.table("session_state"), [SESSION])
+    counters = ["events", "views"]
+
+    def totals(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(SESSION).agg(
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.min("viewed_at").alias("viewed_at"),
+            *[F.sum(name).alias(name) for name in counters],
         )
-    )
-    table = KeyedTable(OutputFolder(spark, output_dir).table("session_state"), [SESSION])
-    return keep_up_to_date(table, state)
+
+    def changed_sessions(batch: DataFrame, batch_id: int) -> DataFrame:
+        # Every delivery can move the session's times, but only an id's first adds to a counter.
+        flag = mentions_view().alias("is_view")
+        rows = materialise(batch.select(SESSION, "event_id", TIME, flag))
+        time, is_view = F.col(TIME), F.col("is_view")
+        moments = {"started_at": time, "ended_at": time, "viewed_at": F.when(is_view, time)}
+        due = F.explode(F.when(is_view, F.lit(counters)).otherwise(F.lit(["events"])))
+        firsts = counted.insert_unseen(rows.withColumn("counter", due), batch_id)
+        steps = {name: (F.col("counter") == name).cast("long") for name in counters}
+        arrived = totals(stack([rows.withColumns(moments), firsts.withColumns(steps)]))
+        return totals(table.with_stored(arrived, batch_id)).select(
+            SESSION,
+            "started_at",
+            "ended_at",
+            seconds_between("started_at", "ended_at").alias("duration_seconds"),
+            *counters,
+            seconds_between("started_at", "viewed_at").alias("seconds_to_first_view"),
+            "viewed_at",
+        )
+
+    return keep_up_to_date(table, in_timed_sessions(stream), changed_sessions).drop("viewed_at")
 
 
 def stream_hourly_top_recipes(
@@ -78,33 +105,33 @@ def stream_hourly_top_recipes(
     """Keep ``hourly_top_recipes``: each hour's three most viewed recipes, with their names.
 
     Counts only grow, so an hour's new board is the best of its old one and the changed counts.
+    The counts are kept in ``hourly_views``, and the ids behind them in ``counted_views``.
     """
     tables = SourceTables(spark, source)
     names = tables.read("recipe", "recipe_id", "recipe_name")
     timed = tables.read_stream("website_activity", files_per_batch).where(F.isnotnull(TIME))
     views = recipe_views(timed).withColumn("hour_start", hour_start(TIME))
-    counts = (
-        first_arrivals(views.select("hour_start", "recipe_id", "event_id"))
-        .groupBy("hour_start", "recipe_id")
-        .agg(F.count("*").alias("views"))
-    )
-    stored = OutputFolder(spark, output_dir).table("hourly_top_recipes")
-    board = KeyedTable(stored, ["hour_start", "view_rank"])
-
-    def new_boards(changed: DataFrame, _: int) -> DataFrame:
-        best_first = [F.desc("views"), "recipe_id"]
-        if not board.is_empty():
-            contenders = materialise(top_k(changed, ["hour_start"], best_first, k).drop("rank"))
-            holders = board.rows_matching(contenders, "hour_start").select(*contenders.columns)
-            both = contenders.union(holders).groupBy("hour_start", "recipe_id")
+    output, pair = OutputFolder(spark, output_dir), ["hour_start", "recipe_id"]
+    counted = KeyedTable(output.table("counted_views"), ["event_id", *pair])
+    counts = KeyedTable(output.table("hourly_views"), pair)
+    board = KeyedTable(output.table("hourly_top_recipes"), ["hour_start", "view_rank"])
+
+    def new_boards(batch: DataFrame, batch_id: int) -> DataFrame:
+        firsts, total = counted.insert_unseen(batch, batch_id), F.sum("views").alias("views")
+        added = firsts.groupBy(pair).agg(F.count("*").alias("views"))
+        summed = counts.with_stored(added, batch_id).groupBy(pair).agg(total)
+        counts.upsert(changed := materialise(summed), batch_id)
+        if (holders := board.rows_before(batch_id, changed.select("hour_start"))) is not None:
+            both = changed.union(holders.select(*changed.columns)).groupBy(pair)
             changed = both.agg(F.max("views").alias("views"))
+        best_first = [F.desc("views"), "recipe_id"]
         return (
             top_k(changed, ["hour_start"], best_first, k, "view_rank")
             .join(names, "recipe_id", "left")
             .select("hour_start", "view_rank", "recipe_id", "recipe_name", "views")
         )
 
-    return keep_up_to_date(board, counts, new_boards)
+    return keep_up_to_date(board, views.select(*counted.key), new_boards)
 
 
 def stream_search_outcomes(
@@ -130,8 +157,7 @@ def stream_search_outcomes(
     def changed_outcomes(batch: DataFrame, batch_id: int) -> DataFrame:
         is_first = outcomes.is_empty()
         added = batch.distinct() if is_first else materialise(batch.distinct())
-        if not history.has_batch(batch_id):
-            history.upsert(added, batch_id)
+        history.upsert(added, batch_id)
         if is_first:
             return search_outcomes.pair_with_views(history.read(), within_seconds)
         return search_outcomes.pair_around(history.read(), added, within_seconds)
