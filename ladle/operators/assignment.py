@@ -4,18 +4,17 @@ Serving the shortest links first gives a stable assignment: no address has a nea
 that has room or serves someone farther away. Addresses at one point are interchangeable, and so
 are suppliers in one town, so the links run between lookup points and carry counts.
 
-The links are worked off in passes of growing length, each pass on map tiles in parallel. A tile
-books only what is certain whatever its neighbours do, and the rest waits for the next pass with
-its larger tiles. The result equals that of one sweep over all links.
+The links are worked off in passes of growing length, each for the points that still wait. Within
+a pass, points propose and towns accept in rounds, each a window over one point's or one town's
+links, until nothing changes. The result equals that of one sweep over all links.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from fractions import Fraction
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,11 +31,12 @@ from ladle.operators.running import Rank
 from ladle.operators.slicing import SlicedGroups
 from ladle.operators.spatial import SITE, pairs_within
 from ladle.operators.suppliers import SUPPLIER_TOWN, supplier_sites, suppliers_per_town
-from ladle.session import small_table_tasks
-from ladle.sources.scratch import materialise
+from ladle.sources.scratch import materialise, supersede
 
-# (longest link in miles, tile width in degrees). The last pass spans the globe.
-PASSES = ((100, 10), (400, 45), (12_500, 720))
+# The longest link of each pass. The last spans the globe.
+PASS_MILES = (200, 800, 3200, 12_500)
+_ROUNDS_PER_JOB = 4
+_SEATS_PER_BUCKET = 64
 _LINK_ORDER = ("centimiles", "point_id", "town_id")
 
 
@@ -45,7 +45,7 @@ def assign_with_capacity(
     suppliers: DataFrame,
     places: Places,
     headroom: float = 1.25,
-    passes: Sequence[tuple[int, int]] = PASSES,
+    passes: Sequence[int] = PASS_MILES,
 ) -> DataFrame:
     """``supplier_id`` and ``centimiles`` for each located address.
 
@@ -76,23 +76,18 @@ def assign_with_capacity(
 
 
 def _book_links(
-    points: DataFrame, sites: DataFrame, places: Places, passes: Sequence[tuple[int, int]]
+    points: DataFrame, sites: DataFrame, places: Places, passes: Sequence[int]
 ) -> DataFrame:
     """How many of a point's ``waiting`` addresses are ``booked`` with each supplier town."""
     parts = []
-    for miles, degrees in passes:
+    for miles in passes:
         open_points = _remaining(points, parts, "point_id", "waiting")
+        if parts and open_points.isEmpty():
+            break
         open_sites = _remaining(sites, parts, "town_id", "free")
-        # A town with several points belongs to one tile all the same.
-        town_tile = F.min(_tile(*SITE, degrees)).over(Window.partitionBy("town_id"))
-        links = pairs_within(
-            open_points.withColumn("point_tile", _tile(*POINT, degrees)),
-            open_sites.withColumn("town_tile", town_tile),
-            100 * miles,
-            places.join_side,
-        )
-        ends = links.groupBy("point_id", "point_tile", "waiting", "town_id", "town_tile", "free")
-        parts.append(materialise(_sweep_tiles(ends.agg(F.min("centimiles").alias("centimiles")))))
+        links = pairs_within(open_points, open_sites, 100 * miles, places.join_side)
+        ends = links.groupBy("point_id", "waiting", "town_id", "free")
+        parts.append(_settle(ends.agg(F.min("centimiles").alias("centimiles"))))
     return stack(parts)
 
 
@@ -106,60 +101,49 @@ def _remaining(nodes: DataFrame, bookings: list[DataFrame], key: str, amount: st
     return updated.where(F.col(amount) > 0)
 
 
-def _tile(lat: str, lon: str, degrees: int) -> Column:
-    return F.floor((F.col(lat) + 90) / degrees) * 1000 + F.floor((F.col(lon) + 180) / degrees)
+def _settle(links: DataFrame) -> DataFrame:
+    """Deferred acceptance on counts.
 
+    Along each link, a point offers the addresses for which its shorter links have no ``room``, and
+    a town has room for what the offers on its shorter links leave. Offers only grow and room only
+    shrinks, so a link without room can be dropped for good.
+    """
 
-def _sweep_tiles(links: DataFrame) -> DataFrame:
-    """Book links from short to long in each tile, as far as the outcome is certain.
+    def left(amount: str, taken: str, key: str) -> Column:
+        return F.greatest(F.col(amount) - _on_shorter_links(taken, key), F.lit(0))
 
-    For both ends of a link the sweep tracks how much is left ``at_least`` and ``at_most``. A
-    link that leaves the tile may take anything between nothing and all, which parts the two.
-    """
+    stored = links = links.withColumn("room", F.col("free"))
+    while True:
+        for _ in range(_ROUNDS_PER_JOB):
+            offered = {"offer": left("waiting", "room", "point_id"), "last_room": F.col("room")}
+            links = links.where(F.col("room") > 0).withColumns(offered)
+            links = links.withColumn("room", left("free", "offer", "town_id"))
+        stored = links = supersede(stored, links)
+        if links.where(F.col("room") != F.col("last_room")).isEmpty():
+            booked = F.least("offer", "room").alias("booked")
+            return links.select(*_LINK_ORDER, booked).where(F.col("booked") > 0)
 
-    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at_least, at_most = {}, {}
-        for batch in batches:
-            booked = []
-            for tile, _, point, town, waiting, free, inside in zip(*batch.to_pydict().values()):
-                ends = {(tile, "point", point): waiting, (tile, "town", town): free}
-                possible = min(at_most.setdefault(end, amount) for end, amount in ends.items())
-                certain = min(at_least.setdefault(end, amount) for end, amount in ends.items())
-                booked.append(certain if inside else 0)
-                for end in ends:
-                    at_least[end] = max(0, at_least[end] - possible)
-                    at_most[end] -= booked[-1]
-            yield batch.select([1, 2, 3]).append_column("booked", pa.array(booked, pa.int64()))
-
-    tile = F.explode(F.array_distinct(F.array("point_tile", "town_tile")))
-    inside = F.col("point_tile") == F.col("town_tile")
-    return (
-        links.select(tile.alias("tile"), *_LINK_ORDER, "waiting", "free", inside.alias("inside"))
-        .repartition(small_table_tasks(links.sparkSession), "tile")
-        .sortWithinPartitions("tile", *_LINK_ORDER)
-        .mapInArrow(sweep, "centimiles bigint, point_id bigint, town_id bigint, booked bigint")
-        .where(F.col("booked") > 0)
-    )
+
+def _on_shorter_links(amount: str, key: str) -> Column:
+    """The sum over the links that come before this one at its point or town."""
+    return F.sum(amount).over(Window.partitionBy(key).orderBy(*_LINK_ORDER)) - F.col(amount)
 
 
 def _seat_addresses(addresses: DataFrame, bookings: DataFrame, places: Places) -> DataFrame:
     """Give each address a booking of its point, and a ``seat`` from 0 in that booking's town."""
-
-    def booked_before(key: str) -> Column:
-        order = Window.partitionBy(key).orderBy(*_LINK_ORDER)
-        return F.sum("booked").over(order) - F.col("booked")
-
+    bucket = F.expr(f"at_point div {_SEATS_PER_BUCKET}")
+    last_bucket = F.expr(f"(at_point + booked - 1) div {_SEATS_PER_BUCKET}")
     ranges = (
-        bookings.groupBy(*POINT, *_LINK_ORDER)
-        .agg(F.sum("booked").alias("booked"))
-        .withColumns({"at_point": booked_before("point_id"), "in_town": booked_before("town_id")})
+        bookings.withColumn("at_point", _on_shorter_links("booked", "point_id"))
+        .withColumn("in_town", _on_shorter_links("booked", "town_id"))
+        .withColumn("bucket", F.explode(F.sequence(bucket, last_bucket)))
     )
     located = locate_addresses(addresses, places).select("address_id", *POINT)
     queued = SlicedGroups(located, POINT, ["address_id"]).running(located, rank=Rank())
     offset = F.col("rank") - 1 - F.col("at_point")
-    # Each booking uses up a point or a town, so there are two per lookup row at most.
     return (
-        queued.join(places.join_side(ranges, rows_per_place=2), list(POINT))
+        queued.withColumn("bucket", F.expr(f"(rank - 1) div {_SEATS_PER_BUCKET}"))
+        .join(ranges, [*POINT, "bucket"])
         .where((offset >= 0) & (offset < F.col("booked")))
         .select("address_id", "town_id", "centimiles", (F.col("in_town") + offset).alias("seat"))
     )

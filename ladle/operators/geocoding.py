@@ -44,8 +44,9 @@ def supplier_towns(suppliers: DataFrame, fold: Fold = F.lower) -> DataFrame:
 
 
 def is_among(city: str, state: str, towns: Iterable[Town]) -> Column:
-    """Whether two text columns name one of the towns, which are given in lower case."""
-    return F.array(clean(city), clean(state)).isin([F.lit(list(town)) for town in towns])
+    """Whether two text columns name one of the towns, whatever the case and outer spaces."""
+    cleaned = [F.lit([name.strip(" ").lower() for name in town]) for town in towns]
+    return F.array(clean(city), clean(state)).isin(cleaned)
 
 
 class Places:
@@ -72,10 +73,10 @@ class Places:
         located = self.rows().where(is_complete(POINT))
         return located.repartition(small_table_tasks(self.cities.sparkSession), *TOWN).distinct()
 
-    def lowest_points(self) -> DataFrame:
+    def lowest_points(self, fold: Fold = clean) -> DataFrame:
         """One point per town, the lowest by ``lat`` and ``lon`` of its ``candidate_points``."""
         return (
-            self.points()
+            self.points(fold)
             .groupBy(*TOWN)
             .agg(F.min(F.struct(*POINT)).alias("point"), F.count("*").alias("candidate_points"))
             .select(*TOWN, "point.*", "candidate_points")

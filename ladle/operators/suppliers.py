@@ -10,16 +10,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladle.functions.geo import centimiles_between
+from ladle.functions.geo import shortest_centimiles
 from ladle.operators.geocoding import POINT, TOWN, Places, address_towns, supplier_towns
+from ladle.operators.joins import broadcast_if_small
 from ladle.operators.ranking import first_per_group, top_k, top_k_distinct
 from ladle.operators.spatial import CELLS_PER_SITE, SITE, nearest_sites
-from ladle.session import small_table_tasks
+from ladle.session import task_count
+from ladle.sources.scratch import materialise
 
 SUPPLIER_TOWN = ("supplier_city", "supplier_state")
+_PAIRS_PER_TASK = 5_000_000
 
 
 def supplier_sites(per_town: DataFrame, places: Places) -> DataFrame:
@@ -74,45 +77,39 @@ def best_matches(addresses: DataFrame, suppliers: DataFrame, places: Places) ->
     to any known one. Ties go to the lowest supplier id, then the lowest address id.
     """
     listed = places.attach(supplier_towns(suppliers), places.rows(F.lower), "left_semi")
-    lowest_id = listed.agg(F.min("supplier_id")).scalar()
+    contenders = materialise(first_per_group(listed, TOWN, ["supplier_id"]).drop(*TOWN))
+    lowest_id = contenders.agg(F.min("supplier_id")).scalar()
     owned = address_towns(addresses.dropna(subset="customer_id"))
     matched = places.attach(owned, places.rows(), "left_semi")
-    offers = places.attach(matched, nearest_to_towns(suppliers, places), "left").drop(*TOWN)
+    offers = places.attach(matched, nearest_to_towns(contenders, places), "left").drop(*TOWN)
     best = first_per_group(
         offers.withColumn("supplier_id", F.coalesce("supplier_id", lowest_id)),
         ["customer_id"],
         [F.asc_nulls_last("centimiles"), "supplier_id", "address_id"],
     )
-    contenders = first_per_group(listed, TOWN, ["supplier_id"]).drop(*TOWN)
-    return best.join(places.join_side(contenders, rows_per_place=2), "supplier_id")
+    return best.join(broadcast_if_small(contenders), "supplier_id")
 
 
 def town_distances(addresses: DataFrame, suppliers: DataFrame, places: Places) -> DataFrame:
     """The shortest ``centimiles`` between every customer town and every supplier town.
 
-    The result is a full matrix, whose sides the lookup bounds. The customer towns' points are
-    dealt into one band per task, and every band gets a copy of the supplier towns' points.
+    The result is the full product of two lists of towns, whose lengths the lookup bounds. Each
+    town is one row with all its points. The customer towns are dealt into bands, and every band
+    is joined to a copy of the supplier towns.
     """
-    bands = small_table_tasks(addresses.sparkSession)
+
+    def with_points(located: DataFrame, town: Sequence[str], point: Sequence[str], name: str):
+        return materialise(located.groupBy(*town).agg(F.collect_list(F.struct(*point)).alias(name)))
+
     homes = places.attach(address_towns(addresses).select(*TOWN).distinct(), places.points())
-    homes = homes.withColumns(
-        {
-            "points": F.count("*").over(Window.partitionBy(*TOWN)),
-            "band": F.pmod(F.hash(*TOWN, *POINT), F.lit(bands)),
-        }
-    )
-    sites = (
-        supplier_sites(supplier_towns(suppliers).select(*TOWN).distinct(), places)
-        .withColumn("site_points", F.count("*").over(Window.partitionBy(*SUPPLIER_TOWN)))
-        .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
-    )
+    sites = supplier_sites(supplier_towns(suppliers).select(*TOWN).distinct(), places)
+    homes = with_points(homes, TOWN, POINT, "a")
+    sites = with_points(sites, SUPPLIER_TOWN, SITE, "b")
+    bands = max(task_count(homes.sparkSession), homes.count() * sites.count() // _PAIRS_PER_TASK)
+    homes = homes.withColumn("band", F.pmod(F.hash(*TOWN), F.lit(bands)))
+    sites = sites.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
     pairs = homes.repartitionById(bands, "band").join(
         sites.repartitionById(bands, "band").hint("shuffle_hash"), "band"
     )
-    centimiles = centimiles_between(POINT, SITE)
-    towns = [*TOWN, *SUPPLIER_TOWN]
-    # Most towns have one point, and their distances need no aggregation.
-    is_plain = F.col("points") * F.col("site_points") == 1
-    plain = pairs.where(is_plain).select(*towns, centimiles.alias("centimiles"))
-    others = pairs.where(~is_plain).groupBy(*towns).agg(F.min(centimiles).alias("centimiles"))
-    return plain.unionByName(others)
+    shortest = shortest_centimiles("a", POINT, "b", SITE)
+    return pairs.select(*TOWN, *SUPPLIER_TOWN, shortest.alias("centimiles"))

@@ -1,4 +1,4 @@
-"""Planning the delivery network: new sites, balanced loads and contiguous zones."""
+"""Planning the delivery network: new sites, balanced loads, routes and contiguous zones."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from ladle.functions.geo import in_miles
 from ladle.operators.assignment import assign_with_capacity
 from ladle.operators.components import connected_components
 from ladle.operators.geocoding import POINT, addresses_per_point, locate_addresses
+from ladle.operators.routing import plan_routes
 from ladle.operators.site_selection import choose_sites
 from ladle.operators.spatial import SITE, pairs_within
 from ladle.plans.inputs import read_addresses, read_network
@@ -28,6 +29,11 @@ def capacity_assignment(spark: SparkSession, source: Source, headroom: float = 1
     )
 
 
+def delivery_routes(spark: SparkSession, source: Source) -> DataFrame:
+    """A short round trip for each supplier through the address points that are nearest to it."""
+    return plan_routes(*read_network(spark, source))
+
+
 def delivery_zones(spark: SparkSession, source: Source, hop_miles: int = 15) -> DataFrame:
     """Group addresses into zones within which a van never has more than a short hop."""
     addresses, places = read_addresses(spark, source)
