@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladle.functions.geo import in_miles
+from ladle.functions.numbers import mean_to_tenth, ratio_to_tenth
 from ladle.functions.ordering import ascending
 from ladle.functions.text import full_name
+from ladle.functions.times import seconds_between
 from ladle.operators import order_lines, preferences, sessions
 from ladle.operators.events import PAYLOAD, mentions_view, with_fields
 from ladle.operators.geocoding import Places, Town, anchor_distances, is_among
-from ladle.operators.joins import join_per_key, splittable
+from ladle.operators.joins import join_per_key
 from ladle.operators.ranking import first_per_group, most_common
+from ladle.operators.slicing import SlicedGroups
 from ladle.operators.suppliers import best_matches
 
 # The towns affected by the delivery outage, and the cities from which they can be served instead.
@@ -97,9 +100,14 @@ def affected_customers(
     anchors: Mapping[str, Town] = ANCHOR_CITIES,
 ) -> DataFrame:
     """Customers in the towns who have active preferences, with their miles to each anchor."""
-    respondents = customers.join(preferences.active_answer_counts(answers), "customer_id")
-    residents = customers_in_towns(addresses, splittable(respondents), towns).select(
-        "customer_name", "customer_city", "customer_state", "food_pref_count"
+    in_towns = addresses.where(is_among("customer_city", "customer_state", towns))
+    ids = in_towns.select("customer_id").distinct()
+    counts = preferences.active_answer_counts(join_per_key(answers, ids, "customer_id", "semi"))
+    residents = join_per_key(in_towns, customers.join(counts, "customer_id"), "customer_id").select(
+        full_name("first_name", "last_name").alias("customer_name"),
+        "customer_city",
+        "customer_state",
+        "food_pref_count",
     )
     return anchor_distances(residents, Places(cities), anchors)
 
@@ -111,15 +119,30 @@ def site_metrics(events: DataFrame) -> DataFrame:
     ``avg_searches_to_recipe_view`` is the mean position of recipe views in their sessions.
     ``session_summary`` has the per-session figures.
     """
-    groups = sessions.sessions_by_time(events)
-    span = sessions.mean_running_span(sessions.running_bounds(events, groups))
-    position = sessions.mean_view_position(sessions.view_positions(events, groups))
-    return _side_by_side(span, position)
+    groups = sessions.sessions_by_time(events, sessions.ID_ORDER)
+    bounds = sessions.running_bounds(sessions.flag_views(events, groups), groups)
+    span = seconds_between("first_session_event", "last_session_event")
+    spans = bounds.withColumn("span", span).drop("first_session_event", "last_session_event")
+    # Views with one id all take its lowest position. The other rows share the null id.
+    per_view = (
+        groups.number(spans, "position")
+        .groupBy(F.when(F.col("is_view"), F.col("event_id")))
+        .agg(
+            F.sum(F.col("span").cast("decimal(19,0)")).alias("seconds"),
+            F.count("span").alias("spans"),
+            F.min(F.when(F.col("is_view"), F.col("position"))).alias("position"),
+            F.count_if("is_view").alias("views"),
+        )
+    )
+    return per_view.agg(
+        ratio_to_tenth(F.sum("seconds"), F.sum("spans")).alias("avg_session_duration"),
+        mean_to_tenth("position", weight="views").alias("avg_searches_to_recipe_view"),
+    )
 
 
-def session_summary(events: DataFrame) -> DataFrame:
+def session_summary(events: DataFrame, groups: SlicedGroups | None = None) -> DataFrame:
     """One row: sessions, their mean length, the first view's mean position, the top recipe."""
-    timeline = sessions.Timeline(events.where(F.isnotnull(sessions.SESSION)))
+    timeline = sessions.Timeline(events.where(F.isnotnull(sessions.SESSION)), groups, shared=True)
     # Views of one recipe share a few payload texts, and each text is parsed once.
     payloads = timeline.rows.where(mentions_view()).groupBy(PAYLOAD).count()
     favourite = most_common(with_fields(payloads, "recipe_id"), [], "recipe_id", weight="count")
@@ -133,14 +156,18 @@ def top_urgent_lines(
     lineitem: DataFrame,
     segment: str = order_lines.AUTOMOBILE,
     priority: str = order_lines.URGENT,
-    limit: int = 100,
+    limit: int | None = 100,
     slot_ranks: Sequence[int] = PUBLISHED_SLOT_RANKS,
 ) -> DataFrame:
-    """The costliest urgent lines side by side, for the customers whose such lines are latest."""
+    """The costliest urgent lines side by side, for the customers whose such lines are latest.
+
+    Without a ``limit``, all customers are listed.
+    """
     chosen = order_lines.customer_orders(customers, orders, segment, priority)
     lines = order_lines.priced_lines(lineitem, chosen)
     summary = order_lines.summarise_top_lines(lines, ranks=slot_ranks)
-    return summary.orderBy(F.desc_nulls_first("last_order_date"), "customer_key").limit(limit)
+    latest_first = summary.orderBy(F.desc_nulls_first("last_order_date"), "customer_key")
+    return latest_first if limit is None else latest_first.limit(limit)
 
 
 def _side_by_side(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladle.functions.numbers import mean_to_tenth
 from ladle.functions.times import seconds_between
 from ladle.operators.events import PAYLOAD, TIME, mentions_view, recipe_views
+from ladle.operators.joins import broadcast_if_small
 from ladle.operators.running import Highest, LastBefore, Lowest, Measure
 from ladle.operators.slicing import SLICE, SlicedGroups
+from ladle.sources.scratch import materialise
 
 SESSION = "session_id"
 TIME_ORDER = (TIME, "event_id")
+ID_ORDER = ("event_id",)
+# Up to this many rows, shuffling all payloads is cheaper than finding out which are needed.
+SMALL_LOG_ROWS = 5_000_000
 # Ties in time and id go by payload. The customer only settles the order of otherwise equal rows.
 _TIE_BREAK = (PAYLOAD, "customer_id")
 
@@ -23,11 +30,16 @@ def in_timed_sessions(events: DataFrame) -> DataFrame:
 
 
 class Timeline:
-    """The distinct ``rows`` of a web log, shuffled once and ready for measures in time order."""
+    """The distinct ``rows`` of a web log, shuffled once and ready for measures in time order.
+
+    ``sessions`` saves sampling the log again. With ``shared``, all uses share one scan.
+    """
 
-    def __init__(self, events: DataFrame):
-        self._sessions = sessions_by_time(events)
-        self.rows = self._sessions.arrange(events).distinct()
+    def __init__(
+        self, events: DataFrame, sessions: SlicedGroups | None = None, shared: bool = False
+    ):
+        self._sessions = sessions or sessions_by_time(events)
+        self.rows = self._sessions.arrange(events, shared).distinct()
 
     def running(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add running measures per session to ``self.rows``, after any filters or new columns."""
@@ -57,15 +69,14 @@ class Timeline:
         )
 
 
-def sessions_by_time(events: DataFrame) -> SlicedGroups:
+def sessions_by_time(events: DataFrame, *other_orders: Sequence[str]) -> SlicedGroups:
     """The sessions of raw events in time order. Null forms one session."""
-    return SlicedGroups(events, [SESSION], TIME_ORDER)
+    return SlicedGroups(events, [SESSION], TIME_ORDER, *other_orders)
 
 
 def running_bounds(events: DataFrame, sessions: SlicedGroups | None = None) -> DataFrame:
     """Add the earliest and latest time of the session so far, going by ``event_id``."""
-    order = ["event_id"]
-    by_id = sessions.in_order(order) if sessions else SlicedGroups(events, [SESSION], order)
+    by_id = sessions.in_order(ID_ORDER) if sessions else SlicedGroups(events, [SESSION], ID_ORDER)
     return by_id.running(events, first_session_event=Lowest(TIME), last_session_event=Highest(TIME))
 
 
@@ -80,17 +91,34 @@ def mean_running_span(bounds: DataFrame) -> DataFrame:
 def sequence_events(events: DataFrame) -> DataFrame:
     """Each row's session, id and time, with its ``event_position`` and ``running_bounds``."""
     events = events.select(SESSION, "event_id", TIME)
-    sessions = sessions_by_time(events)
+    sessions = sessions_by_time(events, ID_ORDER)
     return sessions.number(running_bounds(events, sessions), "event_position").select(
         SESSION, "event_position", "event_id", TIME, "first_session_event", "last_session_event"
     )
 
 
-def view_positions(events: DataFrame, sessions: SlicedGroups | None = None) -> DataFrame:
+def flag_views(events: DataFrame, sessions: SlicedGroups, view_payloads: bool = False) -> DataFrame:
+    """Each row's session, time and id, its payload where that may be needed, and ``is_view``.
+
+    A payload moves a view's position only where a view and another row tie in all three. In a
+    large log, the other payloads are left behind, but for ``view_payloads``.
+    """
+    rows = events.select(SESSION, *TIME_ORDER, PAYLOAD, mentions_view().alias("is_view"))
+    if sessions.row_count <= SMALL_LOG_ROWS and not sessions.has_hot_groups:
+        return rows
+    instant = F.xxhash64(SESSION, *TIME_ORDER)
+    is_mixed = (F.min("is_view") != F.max("is_view")).alias("is_mixed")
+    ties = materialise(rows.groupBy(instant.alias("instant")).agg(is_mixed).where("is_mixed"))
+    is_needed = F.col("is_mixed") | (F.col("is_view") & F.lit(view_payloads))
+    marked = rows.join(broadcast_if_small(ties), instant == F.col("instant"), "left")
+    return marked.withColumn(PAYLOAD, F.when(is_needed, F.col(PAYLOAD))).select(*rows.columns)
+
+
+def view_positions(events: DataFrame, view_payloads: bool = False) -> DataFrame:
     """The rows that mention a view, with their ``position`` among all rows of their session."""
-    sessions = sessions or sessions_by_time(events)
-    numbered = sessions.number(events.select(SESSION, *TIME_ORDER, PAYLOAD), "position")
-    return numbered.where(mentions_view())
+    sessions = sessions_by_time(events)
+    numbered = sessions.number(flag_views(events, sessions, view_payloads), "position")
+    return numbered.where("is_view")
 
 
 def lowest_view_positions(positions: DataFrame) -> DataFrame:

@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladle.functions.ordering import ascending, sort_key
-from ladle.operators.joins import broadcast_if_small
+from ladle.operators.joins import broadcast_if_small, fixed_bytes, shuffled_once
 from ladle.operators.running import Measure, Rank, RowNumber, Total
 from ladle.session import task_count
+from ladle.sources.scratch import materialise
 
 SLICE = "_slice"
 MIN_SLICE_ROWS_SETTING = "spark.ladle.minSliceRows"
@@ -33,8 +34,6 @@ SLICES_PER_TASK = 8
 
 # Copies of one row are unfolded in runs of this length.
 _RUN_ROWS = 10_000
-# What a slice's summary, a key and a few values, is taken to weigh.
-_SUMMARY_BYTES = 128
 # JSON would otherwise round a cut's time to milliseconds.
 _EXACT_TIMES = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -50,6 +49,7 @@ class _Cuts:
     position_type: str
     hot_groups: set[int]
     has_heavy_ties: bool
+    longest_key_bytes: int
 
     def every(self, start: int = 0, step: int = 1) -> Column:
         """Evenly spaced cuts as a constant array."""
@@ -62,37 +62,49 @@ class SlicedGroups:
 
     Creating one counts and samples those columns of ``rows``, so pass a table that is cheap to
     scan. The methods then apply to it, or to anything derived from it that keeps the columns.
+    The same count and sample serve any ``other_orders``.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        *other_orders: Sequence[str],
+    ):
         self.keys = list(keys)
         self.order = list(order)
-        self._sampled = rows
-        self._cuts = _find_cuts(rows, self.keys, self.order)
+        self.row_count = rows.count()
+        orders = [tuple(columns) for columns in (order, *other_orders)]
+        self._cuts_by_order = dict(zip(orders, _find_cuts(rows, self.row_count, self.keys, orders)))
 
     def in_order(self, order: Sequence[str]) -> SlicedGroups:
-        """The same groups in another order. Only hot groups make it sample again."""
-        if self._cuts:
-            return SlicedGroups(self._sampled, self.keys, order)
+        """The same groups in one of the ``other_orders``."""
         reordered = copy.copy(self)
         reordered.order = list(order)
         return reordered
 
+    @property
+    def has_hot_groups(self) -> bool:
+        """Whether any group is cut into slices."""
+        return self._cuts is not None
+
     @property
     def partition(self) -> list[str]:
         """The columns that name a slice in the result of ``arrange``."""
         return [*self.keys, SLICE]
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
+    def arrange(self, rows: DataFrame, shared: bool = False) -> DataFrame:
         """Shuffle rows by slice, so that merging repeats and ``running`` share that one shuffle.
 
         Where repeats of one row would overfill a slice, the shuffle is left to the grouping that
-        follows, which merges them before they travel.
+        follows, which merges them before they travel. ``shared`` is for rows that several branches
+        of a plan read whole; see ``shuffled_once``.
         """
         labelled = self._label(rows)
-        if self._cuts and self._cuts.has_heavy_ties:
+        if not (keys := self._window_keys) or (self._cuts and self._cuts.has_heavy_ties):
             return labelled
-        return labelled.repartition(*self._window_keys) if self._window_keys else labelled
+        return shuffled_once(labelled, *keys) if shared else labelled.repartition(*keys)
 
     def number(self, rows: DataFrame, name: str) -> DataFrame:
         """Number each group's rows from 1, each number once, even where rows are identical."""
@@ -136,7 +148,10 @@ class SlicedGroups:
             parts = labelled.withColumn("_part", F.when(all_tied, F.spark_partition_id()))
             window_keys = [*window_keys, "_part"]
         window = Window.partitionBy(*window_keys).orderBy(*ascending(*order))
-        local = parts.withColumns({name: m.local(window) for name, m in measures.items()})
+        within_slice = {name: m.local(window) for name, m in measures.items()}
+        sizes = [fixed_bytes(kind) for _, kind in parts.select(*within_slice.values()).dtypes]
+        if all(sizes) and SLICE not in rows.columns:
+            parts = labelled = shuffled_once(parts, *window_keys)
 
         results = []
         for name, measure in measures.items():
@@ -146,8 +161,19 @@ class SlicedGroups:
                 result = F.when(all_tied, carried).otherwise(result)
             results.append(result.alias(name))
         carries = self._carries(labelled, order, measures, all_tied)
+        if all(sizes):
+            # A group with n cuts has at most 2n + 1 slices.
+            row_bytes = sum(sizes) + self._cuts.longest_key_bytes + fixed_bytes("int")
+            carries = broadcast_if_small(carries, 3 * len(self._cuts.positions) * row_bytes)
+        else:
+            carries = broadcast_if_small(materialise(carries))
         same_slice = [F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in self.partition]
-        return local.join(carries, same_slice, "left").select(*columns, *results)
+        joined = parts.withColumns(within_slice).join(carries, same_slice, "left")
+        return joined.select(*columns, *results)
+
+    @property
+    def _cuts(self) -> _Cuts | None:
+        return self._cuts_by_order[tuple(self.order)]
 
     @property
     def _window_keys(self) -> list[str]:
@@ -191,9 +217,7 @@ class SlicedGroups:
             if measure.includes_ties:
                 carried = F.when(all_tied, measure.combine(carried, F.col(name))).otherwise(carried)
             columns.append(carried.alias(f"_carried_{name}"))
-        # A group with n cuts has at most 2n + 1 slices.
-        size_bytes = 3 * len(self._cuts.positions) * _SUMMARY_BYTES
-        return broadcast_if_small(summaries.select(*columns), size_bytes)
+        return summaries.select(*columns)
 
 
 def _group(keys: Sequence[str]) -> Column:
@@ -205,31 +229,42 @@ def _position(keys: Sequence[str], order: Sequence[str]) -> Column:
     return F.struct(_group(keys).alias("group"), sort_key(*order).alias("key"))
 
 
-def _find_cuts(rows: DataFrame, keys: list[str], order: list[str]) -> _Cuts | None:
+def _find_cuts(
+    rows: DataFrame, total: int, keys: list[str], orders: list[tuple[str, ...]]
+) -> list[_Cuts | None]:
     """Cut each group after every so many of its sampled rows; small groups get no cut."""
     spark = rows.sparkSession
-    total = rows.count()
     slice_rows = math.ceil(total / min(MAX_CUTS, SLICES_PER_TASK * task_count(spark)))
     if keys:
         smallest = spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))
         slice_rows = max(slice_rows, int(smallest))
     if total <= slice_rows:
-        return None
+        return [None] * len(orders)
 
     stride = min(SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.select(*keys, *order).sample(stride / slice_rows, seed=0)
-    sample = sample.select(_position(keys, order).alias("position"))
-    in_group = Window.partitionBy("position.group").orderBy("position")
+    columns = dict.fromkeys(name for names in (keys, *orders) for name in names)
+    positions = {f"position_{n}": _position(keys, order) for n, order in enumerate(orders)}
+    sample = rows.select(*columns).sample(stride / slice_rows, seed=0)
+    sample = sample.withColumns({"_group": _group(keys), **positions})
+    numbers = [F.row_number().over(Window.partitionBy("_group").orderBy(p)) for p in positions]
     found = (
-        sample.withColumn("number", F.row_number().over(in_group))
-        .where(F.col("number") % stride == 0)
-        .select("position.group", "number", F.to_json("position", _EXACT_TIMES).alias("json"))
+        sample.select(
+            F.col("_group").alias("group"),
+            F.octet_length(F.to_json(F.struct("_group", *keys))).alias("key_bytes"),
+            F.array(*numbers).alias("numbers"),
+            F.array(*[F.to_json(position, _EXACT_TIMES) for position in positions]).alias("texts"),
+        )
+        .where(F.exists("numbers", lambda number: number % stride == 0))
         .collect()
     )
     if not found:
-        return None
-
-    distinct = list(dict.fromkeys(cut.json for cut in sorted(found)))
-    position_type = sample.schema["position"].dataType.simpleString()
-    hot_groups = {cut.group for cut in found}
-    return _Cuts(distinct, position_type, hot_groups, has_heavy_ties=len(distinct) < len(found))
+        return [None] * len(orders)
+
+    hot_groups, key_bytes = {row.group for row in found}, max(row.key_bytes for row in found)
+    per_order = []
+    for n, position in enumerate(positions):
+        placed = sorted((row.group, row.numbers[n], row.texts[n]) for row in found)
+        cuts = [text for _, number, text in placed if number % stride == 0]
+        distinct, kind = list(dict.fromkeys(cuts)), sample.schema[position].dataType.simpleString()
+        per_order.append(_Cuts(distinct, kind, hot_groups, len(distinct) < len(cuts), key_bytes))
+    return per_order

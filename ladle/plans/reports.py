@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ladle.operators import reports
+from ladle.operators.geocoding import Town
+from ladle.operators.order_lines import AUTOMOBILE, URGENT
 from ladle.sources.tables import Source, SourceTables
 
 
@@ -30,10 +34,18 @@ def recipe_suggestion(spark: SparkSession, source: Source) -> DataFrame:
     return reports.recipe_suggestion(customer_preferences(spark, source), recipes)
 
 
-def affected_customers(spark: SparkSession, source: Source) -> DataFrame:
-    """Customers in the towns hit by the outage, with their miles to Chicago and Gary."""
+def affected_customers(
+    spark: SparkSession,
+    source: Source,
+    towns: Sequence[Town] = reports.AFFECTED_TOWNS,
+    anchors: Mapping[str, Town] = reports.ANCHOR_CITIES,
+) -> DataFrame:
+    """Customers in the towns hit by the outage, with their miles to Chicago and Gary.
+
+    Towns are city and state in any case. ``anchors`` names each column's city as the lookup does.
+    """
     tables = "us_cities", "customer_address", "customer_data", "customer_survey"
-    return reports.affected_customers(*_read(spark, source, *tables))
+    return reports.affected_customers(*_read(spark, source, *tables), towns, anchors)
 
 
 def site_metrics(spark: SparkSession, source: Source) -> DataFrame:
@@ -47,12 +59,25 @@ def session_summary(spark: SparkSession, source: Source) -> DataFrame:
     return reports.session_summary(*_read(spark, source, "website_activity"))
 
 
-def top_urgent_lines(spark: SparkSession, source: Source) -> DataFrame:
+def top_urgent_lines(
+    spark: SparkSession,
+    source: Source,
+    segment: str = AUTOMOBILE,
+    priority: str = URGENT,
+    limit: int | None = 100,
+) -> DataFrame:
     """The costliest urgent lines of 100 automobile customers, as published: slot 3 repeats 2."""
-    return reports.top_urgent_lines(*_read(spark, source, "customer", "orders", "lineitem"))
+    tables = _read(spark, source, "customer", "orders", "lineitem")
+    return reports.top_urgent_lines(*tables, segment, priority, limit)
 
 
-def top_urgent_lines_corrected(spark: SparkSession, source: Source) -> DataFrame:
+def top_urgent_lines_corrected(
+    spark: SparkSession,
+    source: Source,
+    segment: str = AUTOMOBILE,
+    priority: str = URGENT,
+    limit: int | None = 100,
+) -> DataFrame:
     """The urgent-lines report with the third-ranked line in its third slot."""
     tables = _read(spark, source, "customer", "orders", "lineitem")
-    return reports.top_urgent_lines(*tables, slot_ranks=(1, 2, 3))
+    return reports.top_urgent_lines(*tables, segment, priority, limit, slot_ranks=(1, 2, 3))

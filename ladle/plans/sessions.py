@@ -6,12 +6,13 @@ left out. No job sorts a whole session in one task; see ``ladle.operators.slicin
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladle.functions.text import clean
-from ladle.functions.times import day_of, interval, on_or_after, period_number, seconds_between
+from ladle.functions.times import day_of, interval, on_or_after, seconds_between
 from ladle.operators import reports, sessions
+from ladle.operators.concurrency import hourly_load, visits
 from ladle.operators.events import (
     PAYLOAD,
     SAVE,
@@ -24,14 +25,14 @@ from ladle.operators.events import (
     on_all_cores,
     with_fields,
 )
-from ladle.operators.joins import join_per_key
+from ladle.operators.joins import broadcast_if_small, join_per_key
 from ladle.operators.ranking import most_common
 from ladle.operators.running import LastBefore, Lowest, Preceding, Total
 from ladle.operators.sessions import SESSION, Timeline, in_timed_sessions
 from ladle.operators.slicing import SLICE, SlicedGroups
 from ladle.plans.inputs import read_events
 from ladle.sources.scratch import materialise
-from ladle.sources.stored import OutputFolder
+from ladle.sources.stored import OutputFolder, StoredTable
 from ladle.sources.tables import Source
 
 
@@ -54,6 +55,15 @@ def matching_event_positions(spark: SparkSession, source: Source) -> DataFrame:
     return sessions.lowest_view_positions(sessions.view_positions(read_events(spark, source)))
 
 
+def recipe_view_positions(spark: SparkSession, source: Source) -> DataFrame:
+    """Every view with its session, payload and position: the rows behind the second web figure."""
+    views = materialise(sessions.view_positions(read_events(spark, source), view_payloads=True))
+    position = F.col("position").alias("event_position")
+    return join_per_key(views, sessions.lowest_view_positions(views), "event_id").select(
+        SESSION, position, "event_id", PAYLOAD, "first_search_event_pos"
+    )
+
+
 def mean_event_position(spark: SparkSession, source: Source) -> DataFrame:
     """The second published web figure alone: the mean position of recipe views."""
     return sessions.mean_view_position(sessions.view_positions(read_events(spark, source)))
@@ -91,14 +101,15 @@ def daily_site_metrics(
 ) -> DataFrame:
     """Store the web figures by the day on which sessions start, in ``daily_site_metrics``.
 
-    A late event can move a session to another day, so a rerun replaces all days together: every
-    day, or those from the ISO date ``since``, which ``event_lateness`` helps to choose.
+    A late event can move a session to another day, so a rerun replaces all days together. Given
+    an ISO date as ``since``, which ``event_lateness`` helps to choose, it redoes only the old and
+    new start days of the sessions with an event from then on. The first run is always a full one.
     """
     events = in_timed_sessions(read_events(spark, source))
-    if since:
-        is_recent = F.expr(on_or_after(TIME, since))
-        older = events.where(~is_recent).select(SESSION).distinct()
-        events = materialise(join_per_key(events.where(is_recent), older, SESSION, "left_anti"))
+    table = OutputFolder(spark, output_dir).table("daily_site_metrics")
+    redone = None
+    if since and table.latest():
+        events, redone = _days_to_redo(events, table, since)
     timeline = Timeline(events)
     session_day = day_of("started_at").alias("session_day")
     by_day = timeline.spans().groupBy(session_day)
@@ -107,9 +118,21 @@ def daily_site_metrics(
     payloads = with_fields(views.groupBy(session_day, PAYLOAD).count(), "recipe_id")
     favourites = most_common(payloads, ["session_day"], "recipe_id", weight="count")
     favourites = favourites.withColumnRenamed("recipe_id", "most_viewed_recipe")
-    table = OutputFolder(spark, output_dir).table("daily_site_metrics")
     days = figures.join(favourites, "session_day", "left")
-    return table.write(days, ["session_day"], where=since and on_or_after("session_day", since))
+    return table.write(days, ["session_day"], where=redone)
+
+
+def _days_to_redo(events: DataFrame, table: StoredTable, since: str) -> tuple[DataFrame, str]:
+    """All events of the sessions that start on a day to redo, and those days as a condition."""
+    is_open = F.bool_or(F.expr(on_or_after(TIME, since))).alias("is_open")
+    starts = events.groupBy(SESSION).agg(day_of(F.min(TIME)).alias("session_day"), is_open)
+    starts = materialise(starts)
+    now = starts.groupBy("session_day").agg(F.count("*").alias("n"), F.max("is_open").alias("open"))
+    # A day that a session has moved away from no longer has its stored number of sessions.
+    stale = now.join(table.read(), "session_day", "full").where("open OR NOT n <=> sessions")
+    days = [f"DATE '{day}'" for (day,) in sorted(stale.select("session_day").collect())]
+    redone = f"session_day IN ({', '.join(days)})" if days else "false"
+    return materialise(join_per_key(events, starts.where(redone), SESSION, "semi")), redone
 
 
 def searches_before_view(spark: SparkSession, source: Source) -> DataFrame:
@@ -153,29 +176,19 @@ def session_funnel(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def inactivity_visits(spark: SparkSession, source: Source, pause_seconds: int = 1800) -> DataFrame:
-    """Split sessions into visits wherever they pause for more than half an hour.
+    """Split sessions into visits wherever they pause for more than half an hour."""
+    duration = seconds_between("started_at", "ended_at").alias("duration_seconds")
+    return visits(_timeline(spark, source).rows, pause_seconds).select(
+        SESSION, "visit_number", "started_at", "ended_at", duration, "events"
+    )
+
+
+def concurrent_sessions(spark: SparkSession, source: Source, idle_seconds: int = 1800) -> DataFrame:
+    """Each hour's peak and mean number of sessions that are active at once, to size the site.
 
-    No such pause fits inside a period of that length, so events are first summed per period.
-    The window then sees one row per half hour of a session at most, however busy it is.
+    A session is active from each of its events until half an hour later.
     """
-    periods = (
-        _timeline(spark, source)
-        .rows.groupBy(SESSION, period_number(TIME, pause_seconds))
-        .agg(F.min(TIME).alias("first"), F.max(TIME).alias("last"), F.count("*").alias("events"))
-    )
-    in_order = Window.partitionBy(SESSION).orderBy("first")
-    continues = F.col("first") - F.lag("last").over(in_order) <= interval(pause_seconds)
-    return (
-        periods.withColumn("opens_visit", F.when(continues, 0).otherwise(1))
-        .withColumn("visit_number", F.sum("opens_visit").over(in_order))
-        .groupBy(SESSION, "visit_number")
-        .agg(
-            F.min("first").alias("started_at"),
-            F.max("last").alias("ended_at"),
-            seconds_between(F.min("first"), F.max("last")).alias("duration_seconds"),
-            F.sum("events").alias("events"),
-        )
-    )
+    return hourly_load(in_timed_sessions(read_events(spark, source)), idle_seconds)
 
 
 def burst_sessions(
@@ -187,7 +200,12 @@ def burst_sessions(
     running sum and costs the same however dense the burst is.
     """
     events = in_timed_sessions(read_events(spark, source))
-    groups = SlicedGroups(events, [SESSION], [TIME])
+    return _bursts(events, SlicedGroups(events, [SESSION], [TIME]), min_events, span_seconds)
+
+
+def _bursts(
+    events: DataFrame, groups: SlicedGroups, min_events: int, span_seconds: int
+) -> DataFrame:
     instants = groups.arrange(events).distinct().groupBy(*groups.partition, TIME).count()
     enters = F.struct(TIME, F.col("count").alias("change"))
     leaves = F.struct(
@@ -207,10 +225,15 @@ def burst_sessions(
     )
 
 
-def human_session_summary(spark: SparkSession, source: Source, min_events: int = 30) -> DataFrame:
+def human_session_summary(
+    spark: SparkSession, source: Source, min_events: int = 30, span_seconds: int = 60
+) -> DataFrame:
     """The ``session_summary`` without the ``burst_sessions``, which distort its figures."""
-    robots = materialise(burst_sessions(spark, source, min_events).select(SESSION))
-    return reports.session_summary(read_events(spark, source).join(robots, SESSION, "left_anti"))
+    events = read_events(spark, source)
+    groups = sessions.sessions_by_time(events, [TIME])
+    bursts = _bursts(in_timed_sessions(events), groups.in_order([TIME]), min_events, span_seconds)
+    robots = broadcast_if_small(materialise(bursts.select(SESSION)))
+    return reports.session_summary(events.join(robots, SESSION, "left_anti"), groups)
 
 
 def paths_to_recipe(spark: SparkSession, source: Source, steps: int = 3) -> DataFrame:

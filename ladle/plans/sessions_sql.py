@@ -159,3 +159,12 @@ LEFT JOIN (SELECT session_id, n, count(*) AS views FROM credits GROUP BY ALL) US
 LEFT JOIN favourites USING (search_term)
 GROUP BY 1
 """
+
+RECIPE_VIEW_POSITIONS = f"""
+SELECT session_id, event_position, event_id, event_details,
+       min(event_position) OVER (PARTITION BY event_id) AS first_search_event_pos
+FROM (SELECT *, row_number() OVER (PARTITION BY session_id
+                                   ORDER BY event_timestamp, event_id, event_details) event_position
+      FROM website_activity)
+WHERE {sql.MENTIONS_VIEW}
+"""
