@@ -10,6 +10,7 @@ from ladle.functions.numbers import nearest_integer
 from ladle.operators.geocoding import POINT, Places, address_towns, is_among, with_address_count
 from ladle.operators.reports import AFFECTED_TOWNS, ANCHOR_CITIES
 from ladle.plans import places
+from ladle.plans.inputs import read_addresses
 from ladle.sources.tables import Source, SourceTables, literal_table
 
 
@@ -86,8 +87,9 @@ def route_whole_miles(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def address_density(spark: SparkSession, source: Source) -> DataFrame:
-    """Address points per tenth of a degree, for a heat map."""
-    points = places.geocode_customers(spark, source).dropna(subset=POINT)
+    """Address points per tenth of a degree, for a heat map. Each address's points count once."""
+    addresses, lookup = read_addresses(spark, source)
+    points = lookup.attach(address_towns(addresses), lookup.points())
     cell = [F.round(name, 1).alias(name) for name in POINT]
     return points.groupBy(*cell).agg(F.count("*").alias("addresses"))
 

@@ -48,5 +48,6 @@ ROUTE_WHOLE_MILES = f"SELECT supplier_id, round(miles)::BIGINT AS miles FROM ({R
 ADDRESS_DENSITY = f"""
 SELECT lat::VARCHAR::DECIMAL(9, 1)::DOUBLE AS lat, lon::VARCHAR::DECIMAL(9, 1)::DOUBLE AS lon,
        count(*) AS addresses
-FROM ({places.GEOCODE_CUSTOMERS}) WHERE lat + lon IS NOT NULL GROUP BY 1, 2
+FROM (SELECT DISTINCT address_id, lat, lon FROM ({places.GEOCODE_CUSTOMERS}))
+WHERE lat + lon IS NOT NULL GROUP BY 1, 2
 """

@@ -17,6 +17,7 @@ from ladle.operators.geocoding import (
     locate_addresses,
     supplier_towns,
     with_address_count,
+    with_town,
 )
 from ladle.operators.spatial import diameters
 from ladle.operators.spelling import suggest_cities
@@ -54,9 +55,11 @@ def geocode_keep_unmatched(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def unique_places(spark: SparkSession, source: Source) -> DataFrame:
-    """The lookup's named places without exact copies, and the addresses that match each."""
+    """The lookup's named places as stored, without exact copies, and the addresses in each."""
     addresses, places = read_addresses(spark, source)
-    return with_address_count(places.rows(distinct=True), addresses)
+    named = with_town(places.cities.distinct(), "city_name", "state_abbr").dropna(subset=TOWN)
+    counted = with_address_count(named, addresses)
+    return counted.select("city_name", "state_abbr", "geo_location.*", "addresses")
 
 
 def anchor_location(spark: SparkSession, source: Source) -> DataFrame:

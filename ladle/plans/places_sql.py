@@ -32,8 +32,8 @@ _ADDRESSES = "(SELECT count(*) FROM typed a WHERE a.city = p.city AND a.state =
 
 UNIQUE_PLACES = f"""
 WITH {sql.GEOGRAPHY}
-SELECT *, {_ADDRESSES} AS addresses
-FROM (SELECT {sql.clean("city_name")} AS city, {sql.clean("state_abbr")} AS state,
+SELECT city_name, state_abbr, lat, lon, {_ADDRESSES} AS addresses
+FROM (SELECT *, {sql.clean("city_name")} AS city, {sql.clean("state_abbr")} AS state,
              geo_location.lat, geo_location.lon
       FROM (SELECT DISTINCT * FROM us_cities)) p
 WHERE city IS NOT NULL AND state IS NOT NULL
