@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,8 +58,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser, jobs = _parser(), all_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """List or run the shop's jobs, or the given ones."""
+    parser, jobs = _parser(), jobs or all_jobs()
     args = parser.parse_args(arguments)
     if args.command == "list":
         for name, job in jobs.items():

@@ -1,9 +1,15 @@
-"""Storing the standing reports in one restartable run."""
+"""Storing the standing reports in one restartable run, as usual or on request."""
 
 from __future__ import annotations
 
+import inspect
+import re
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ladle.functions.numbers import money
 from ladle.plans import reports
 from ladle.sources.stored import OutputFolder
 from ladle.sources.tables import Source, SourceTables, literal_table
@@ -27,6 +33,29 @@ PUBLISHED = {
     reports.site_metrics: ("website_activity",),
     reports.top_urgent_lines: ("customer", "orders", "lineitem"),
 }
+_REPORT_NAMED = {report.__name__: report for report in PUBLISHED}
+
+STANDING_REQUESTS = (
+    {
+        "name": "machinery",
+        "report": "top_urgent_lines",
+        "settings": {"segment": "MACHINERY", "priority": "2-HIGH", "limit": 250},
+    },
+    {
+        "name": "building",
+        "report": "top_urgent_lines",
+        "settings": {"segment": "BUILDING", "limit": None},
+    },
+    {
+        "name": "lakeside",
+        "report": "affected_customers",
+        "settings": {
+            "towns": [("chicago", "il"), ("gary", "in")],
+            "anchors": {"oakland": ("OAKLAND", "CA"), "georgetown": ("GEORGETOWN", "KY")},
+        },
+    },
+    {"name": "usual", "report": "affected_customers"},
+)
 
 
 def publish_reports(
@@ -39,12 +68,15 @@ def publish_reports(
     """
     sources, output = SourceTables(spark, source), OutputFolder(spark, output_dir)
 
-    # Planning a report checks its sources, so a bad one ends the run before the first write.
-    pending = []
+    # Every source is checked and every report planned before the first write.
+    pending, checked = [], set()
     for report, tables in PUBLISHED.items():
         table, fingerprint = output.table(report.__name__), sources.fingerprint(*tables)
         latest = table.latest()
         if latest is None or latest.label != fingerprint:
+            for name in sorted(set(tables) - checked):
+                sources.check_every_file(name)
+                checked.add(name)
             pending.append((table, report(spark, source), fingerprint))
 
     for table, rows, fingerprint in pending:
@@ -52,3 +84,48 @@ def publish_reports(
 
     counts = [(r.__name__, output.table(r.__name__).read().count()) for r in PUBLISHED]
     return literal_table(spark, counts, "report string, row_count bigint")
+
+
+def requested_reports(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    requests: Sequence[Mapping] = STANDING_REQUESTS,
+) -> DataFrame:
+    """Store a standing report for each request, with its own towns, segment or limit.
+
+    A request has a ``name`` for its table, a ``report`` and any ``settings`` of that report. All
+    are checked before the first is stored. The result lists each table's rows, and as a
+    ``control_total`` the sum of its spending or distance columns.
+    """
+    _check_requests(requests)
+    sources, output = SourceTables(spark, source), OutputFolder(spark, output_dir)
+    chosen = [_REPORT_NAMED[request["report"]] for request in requests]
+    for table in sorted({table for report in chosen for table in PUBLISHED[report]}):
+        sources.check_every_file(table)
+    planned = [
+        (request["name"], request["report"], report(spark, source, **request.get("settings", {})))
+        for request, report in zip(requests, chosen)
+    ]
+
+    summary = []
+    for name, report, rows in planned:
+        stored = output.table(name).write(rows)
+        summed = [column for column in stored.columns if re.search("^total_spent$|_miles$", column)]
+        row_count, *totals = stored.agg(F.count("*"), *map(F.sum, map(money, summed))).first()
+        summary.append((name, report, row_count, float(sum(filter(None, totals)))))
+    columns = "request string, report string, row_count bigint, control_total double"
+    return literal_table(spark, summary, columns)
+
+
+def _check_requests(requests: Sequence[Mapping]) -> None:
+    names = [str(request.get("name", "")) for request in requests]
+    for name, request in zip(names, requests):
+        if not re.fullmatch(r"[^\W_][\w -]*", name) or names.count(name) > 1:
+            raise ValueError(f"request name {name!r} is repeated or cannot name a table")
+        if (report := _REPORT_NAMED.get(request.get("report"))) is None:
+            raise ValueError(f"request {name}: the report must be one of {sorted(_REPORT_NAMED)}")
+        accepted = set(inspect.signature(report).parameters) - {"spark", "source"}
+        unknown = set(request.get("settings", {})) - accepted
+        if unknown := unknown | set(request) - {"name", "report", "settings"}:
+            raise ValueError(f"request {name}: unknown setting {min(unknown)}")

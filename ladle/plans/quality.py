@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, VariantType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, VariantType
 
-from ladle.functions.payload import field_types, outline
+from ladle.functions.numbers import round_to_cents
+from ladle.functions.payload import LAST_NAME_COUNTS, field_types, json_type, outline, parsed_json
 from ladle.functions.times import day_of, on_or_after, seconds_between
 from ladle.operators.events import PAYLOAD, TIME, on_all_cores, with_fields, with_payload
 from ladle.operators.joins import stack
 from ladle.operators.running import Highest
-from ladle.operators.sessions import SESSION, TIME_ORDER, in_timed_sessions
-from ladle.operators.slicing import SlicedGroups
+from ladle.operators.sessions import SESSION, TIME_ORDER
+from ladle.operators.slicing import SLICE, SlicedGroups
 from ladle.plans.inputs import read_events
-from ladle.sources.scratch import materialise
+from ladle.session import session_settings
+from ladle.sources.scratch import materialise, release
 from ladle.sources.stored import OutputFolder
 from ladle.sources.tables import Source, SourceTables, literal_table
 
@@ -25,6 +30,15 @@ _LOADED_FIELDS = {
     "page": "page",
     "device": "device",
 }
+WATCHED_PATHS = (
+    "recipe_id",
+    "banner.recipe_id",
+    "filters",
+    "filters[1]",
+    "build",
+    "fatal",
+    "[0].event",
+)
 _LATENESS_BANDS = {"over_minute": 60, "over_hour": 3_600, "over_day": 86_400}
 
 
@@ -39,7 +53,12 @@ def broken_references(
     tables = SourceTables(spark, source)
     customers, answers = tables.read("customer_data"), tables.read("customer_survey")
     events = tables.read("website_activity")
-    recipe_events = with_fields(on_all_cores(events), "recipe_id").drop("action")
+    # Parsed once and stored, with the payloads of only those rows that could be orphans.
+    recipe_events = materialise(
+        with_fields(on_all_cores(events), "recipe_id")
+        .withColumn(PAYLOAD, F.when(F.isnotnull("recipe_id"), F.col(PAYLOAD)))
+        .drop("action")
+    )
     links = {
         "address_customer": (tables.read("customer_address"), "customer_id", customers),
         "survey_customer": (answers, "customer_id", customers),
@@ -87,7 +106,8 @@ def load_activity(
     """Load the distinct valid web events into the typed table ``activity``, split by day.
 
     The other distinct rows go unchanged to ``activity_quarantine``, with their ``reason``. Given
-    an ISO date as ``since``, earlier days are not read again and stay as they are stored.
+    an ISO date as ``since``, earlier days are not read again and stay as they are stored. The
+    first run is always a full one.
     """
     fields = [StructField(name, StringType()) for name in _LOADED_FIELDS.values()]
     shape = StructType([StructField("event", VariantType()), *fields])
@@ -99,29 +119,115 @@ def load_activity(
         .when(~F.schema_of_variant(event).eqNullSafe("STRING"), "no_event")
     )
     events, output = read_events(spark, source), OutputFolder(spark, output_dir)
-    reloaded = since and f"{TIME} IS NULL OR {on_or_after(TIME, since)}"
-    if reloaded:
+    activity, quarantine = output.table("activity"), output.table("activity_quarantine")
+    if not (activity.latest() and quarantine.latest()):
+        since = None
+    if reloaded := since and f"{TIME} IS NULL OR {on_or_after(TIME, since)}":
         events = events.where(reloaded)
 
-    judged = with_payload(on_all_cores(events), shape).withColumn("reason", reason)
-    rejected = judged.drop("payload").where(F.isnotnull("reason")).distinct()
-    output.table("activity_quarantine").write(rejected, where=reloaded)
-
     # One shuffle by day both merges the copies and lays the rows out for writing.
-    dated = in_timed_sessions(events).withColumn("event_day", day_of(TIME))
-    days = SlicedGroups(dated, ["event_day"], TIME_ORDER)
-    accepted = with_payload(days.arrange(dated).distinct(), shape).where(reason.isNull())
-    typed = accepted.select(
-        "event_id",
-        SESSION,
-        TIME,
-        "customer_id",
-        "event_day",
-        F.lower(event.cast("string")).alias("action"),
-        *[F.col("payload")[field].alias(name) for name, field in _LOADED_FIELDS.items()],
+    dated = events.withColumn("event_day", day_of(TIME))
+    distinct = SlicedGroups(dated, ["event_day"], TIME_ORDER).arrange(dated).distinct()
+    typed = {name: F.col("payload")[field] for name, field in _LOADED_FIELDS.items()}
+    judged = materialise(
+        with_payload(distinct, shape)
+        .withColumns({"reason": reason, "action": F.lower(event.cast("string")), **typed})
+        .withColumn(PAYLOAD, F.when(F.isnotnull("reason"), F.col(PAYLOAD)))
+        .drop("payload", SLICE)
     )
+    rejected = judged.where(F.isnotnull("reason")).select(*events.columns, "reason")
+    quarantine.write(rejected, where=reloaded)
+    accepted = judged.where(F.isnull("reason")).drop(PAYLOAD, "reason")
     reloaded_days = since and on_or_after("event_day", since)
-    return output.table("activity").write(typed, ["event_day"], where=reloaded_days)
+    loaded = activity.write(accepted, ["event_day"], where=reloaded_days)
+    release(judged)
+    return loaded
+
+
+def load_order_facts(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
+    """Load the order lines with their order and customer into ``order_facts``, split by month.
+
+    Lines without an order, customer, date or price go unchanged to ``order_quarantine``, with the
+    first of these as their ``reason``. Repeated lines all count.
+    """
+    tables, output = SourceTables(spark, source), OutputFolder(spark, output_dir)
+    lines = tables.read_as_stored("lineitem", l_linenumber=LongType())
+    placed_by = F.expr("o_custkey = c_custkey")
+    orders = tables.read("orders").join(tables.read("customer"), placed_by, "left")
+    price = round_to_cents(F.col("l_extendedprice").cast("double"))
+    reason = (
+        F.when(F.isnull("o_orderkey"), "no_order")
+        .when(F.isnull("c_custkey"), "no_customer")
+        .when(F.isnull("o_orderdate"), "no_date")
+        .when(price.isNull(), "no_price")
+    )
+    with_reason = F.struct("line.*", reason.alias("reason"))
+    judged = materialise(
+        lines.alias("line")
+        .join(orders, F.expr("l_orderkey = o_orderkey"), "left")
+        .select(
+            F.col("o_orderkey").alias("order_key"),
+            F.col("l_linenumber").cast("long").alias("line_number"),
+            F.col("c_custkey").alias("customer_key"),
+            F.upper("c_mktsegment").alias("segment"),
+            F.upper("o_orderpriority").alias("priority"),
+            day_of("o_orderdate").alias("order_date"),
+            F.trunc(day_of("o_orderdate"), "month").alias("order_month"),
+            F.col("l_partkey").cast("long").alias("part_key"),
+            F.col("l_quantity").cast("double").alias("part_quantity"),
+            price.alias("part_price"),
+            F.when(reason.isNotNull(), with_reason).alias("rejected"),
+        )
+    )
+    rejected = judged.where(F.isnotnull("rejected")).select("rejected.*")
+    output.table("order_quarantine").write(rejected)
+    accepted = judged.where(F.isnull("rejected")).drop("rejected").hint("rebalance", "order_month")
+    loaded = output.table("order_facts").write(accepted, ["order_month"])
+    release(judged)
+    return loaded
+
+
+def payload_store(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    paths: Sequence[str] = WATCHED_PATHS,
+) -> DataFrame:
+    """Store the log with its payloads as variants in ``parsed_activity``, and look up any paths.
+
+    A path is names and indexes, such as ``banner.recipe_id`` or ``filters[1]``. The result has a
+    row for each stored row and path that exists in it. Malformed payloads are kept as
+    ``unparsed_text``. While the log's files stay the same, further lookups parse nothing again.
+    """
+    rooted = {path: "$" + re.sub(r"^(?!\[)", ".", path) for path in paths}
+    if not paths or not all(re.fullmatch(r"\$(\.[^.\[\]]+|\[\d+\])+", x) for x in rooted.values()):
+        raise ValueError(f"expected paths such as 'a.b[0]', got {list(paths)}")
+    tables = SourceTables(spark, source)
+    table = OutputFolder(spark, output_dir).table("parsed_activity")
+    latest, fingerprint = table.latest(), tables.fingerprint("website_activity")
+    if latest is None or latest.label != fingerprint:
+        events = on_all_cores(tables.read("website_activity"))
+        with session_settings(spark, LAST_NAME_COUNTS):
+            parsed = events.withColumn("payload", parsed_json(PAYLOAD))
+            parsed = parsed.withColumn("unparsed_text", F.when(F.isnull("payload"), F.col(PAYLOAD)))
+            table.write(parsed.drop(PAYLOAD), label=fingerprint)
+
+    lookups = [
+        F.struct(F.lit(path).alias("path"), F.variant_get("payload", at, "variant").alias("value"))
+        for path, at in rooted.items()
+    ]
+    kind, value = F.col("json_type"), F.col("value")
+    return (
+        table.read()
+        .select("event_id", F.inline(F.array(*lookups)))
+        .where(value.isNotNull())
+        .withColumn("json_type", json_type(value))
+        .withColumn("text_value", F.when(kind.isin("string", "boolean"), value.cast("string")))
+        .withColumn("number_value", F.when(kind == "number", value.cast("double")))
+        .drop("value")
+    )
 
 
 def payload_field_profile(spark: SparkSession, source: Source) -> DataFrame:

@@ -58,3 +58,28 @@ SELECT time::DATE AS event_day, count(*) AS events, count(*) FILTER (late > 60)
 FROM (SELECT time, {sql.seconds("time", "max(time) OVER (ORDER BY event_id)")} AS late FROM firsts)
 GROUP BY 1
 """
+
+LOAD_ORDER_FACTS = f"""
+SELECT l_orderkey AS order_key, l_linenumber::BIGINT AS line_number, c_custkey AS customer_key,
+       upper(c_mktsegment) AS segment, upper(o_orderpriority) AS priority,
+       o_orderdate::DATE AS order_date, date_trunc('month', o_orderdate)::DATE AS order_month,
+       l_partkey AS part_key, l_quantity AS part_quantity, {sql.PRICE}::DOUBLE AS part_price
+FROM lineitem JOIN orders ON l_orderkey = o_orderkey JOIN customer ON o_custkey = c_custkey
+WHERE o_orderdate IS NOT NULL AND isfinite(l_extendedprice)
+"""
+
+PAYLOAD_STORE = """
+WITH found AS (
+    SELECT event_id, path, CASE WHEN json_valid(event_details) THEN event_details END AS payload,
+           CASE WHEN path LIKE '[%' THEN '$' ELSE '$.' END || path AS rooted,
+           regexp_replace(lower(json_type(payload, rooted)), 'u?bigint|double', 'number') AS kind,
+           json_extract_string(payload, rooted) AS value
+    FROM website_activity,
+         unnest(['recipe_id', 'banner.recipe_id', 'filters', 'filters[1]', 'build', 'fatal',
+                 '[0].event']) t(path)
+)
+SELECT event_id, path, kind AS json_type,
+       CASE WHEN kind IN ('string', 'boolean') THEN value END AS text_value,
+       CASE WHEN kind = 'number' THEN value::DOUBLE END AS number_value
+FROM found WHERE kind IS NOT NULL
+"""

@@ -13,6 +13,7 @@ from ladle.operators.events import recipe_views
 from ladle.operators.geocoding import Places
 from ladle.operators.itemsets import frequent_subsets
 from ladle.operators.joins import join_per_key
+from ladle.operators.menu import choose_menu
 from ladle.operators.ranking import top_k
 from ladle.operators.recipe_matching import best_recipes
 from ladle.operators.suppliers import nearest_to_customers
@@ -166,3 +167,8 @@ def preference_view_match(spark: SparkSession, source: Source) -> DataFrame:
 def _distinct_tastes(spark: SparkSession, source: Source) -> DataFrame:
     """Each distinct array of ``likes``, with the ``count`` of customers who have it."""
     return materialise(read_likes(spark, source).groupBy("likes").count())
+
+
+def menu_selection(spark: SparkSession, source: Source, size: int = 10) -> DataFrame:
+    """Ten recipes for a shared menu, each pleasing the most customers who like none so far."""
+    return choose_menu(read_likes(spark, source), SourceTables(spark, source).read("recipe"), size)
