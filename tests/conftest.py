@@ -4,9 +4,9 @@ import os
 
 import pytest
 
-from ladle.session import build_session
+from ladle.session import build_session, session_settings
 from tests.messy_shop import messy_tables
-from tests.support import AS_IF_LARGE, settings, write_tables
+from tests.support import AS_IF_LARGE, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -28,14 +28,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def _sample_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -55,5 +61,5 @@ def data_dir(request):
 
 @pytest.fixture
 def as_if_large(spark):
-    with settings(spark, AS_IF_LARGE):
+    with session_settings(spark, AS_IF_LARGE):
         yield

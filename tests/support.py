@@ -1,7 +1,6 @@
 """Helpers to build small source tables and to compare results."""
 
 import math
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -9,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from ladle.operators.components import EDGES_PER_TASK_SETTING
 from ladle.operators.joins import BROADCAST_LIMIT_SETTING
 from ladle.operators.slicing import MIN_SLICE_ROWS_SETTING
 from ladle.sources.schemas import SCHEMAS
@@ -16,6 +16,7 @@ from ladle.sources.schemas import SCHEMAS
 # Settings that take the paths meant for large data: slice small groups too, broadcast nothing.
 AS_IF_LARGE = {
     MIN_SLICE_ROWS_SETTING: "1",
+    EDGES_PER_TASK_SETTING: "3",
     BROADCAST_LIMIT_SETTING: "-1",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
@@ -26,7 +27,11 @@ def write_file(path, table, rows):
     schema = to_arrow_schema(SCHEMAS[table])
     Path(path).parent.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, schema), path)
+    written = pa.Table.from_pylist(records, schema)
+    if table == "lineitem":
+        numbers = pa.array([n % 7 or None for n in range(len(records))], pa.int32())
+        written = written.append_column("l_linenumber", numbers)
+    pq.write_table(written, path)
 
 
 def write_tables(folder, **tables):
@@ -78,11 +83,12 @@ def assert_rows(result, expected, ordered=False):
 
 
 def assert_matches_sql(result, data_dir, sql, ordered=False):
-    """The result has the same column names, types and rows as the SQL gives."""
+    """The result has the same column names, types and rows as the SQL gives. Returns them."""
     actual, expected = result.toArrow(), run_sql(data_dir, sql)
     assert actual.schema.names == expected.schema.names, actual.schema.names
     assert actual.schema.types == expected.schema.types, actual.schema.types
     assert_rows(actual, tuples(expected), ordered)
+    return actual
 
 
 def executed_plan(result):
@@ -106,22 +112,6 @@ def centimiles(a, b):
     return math.floor(100 * miles(a, b) + 0.5)
 
 
-@contextmanager
-def settings(spark, values):
-    """Change session settings for the duration of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def groups_linked_by(edges):
     """The connected components of a small graph, as a set of frozen sets."""
     group = {}

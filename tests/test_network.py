@@ -87,13 +87,11 @@ def test_capacity_assignment_is_stable(spark, data_dir):
                 assert len(served[other]) == capacity and max(served[other]) <= distance
 
 
-def test_tiles_do_not_change_the_assignment(spark, messy_dir, as_if_large):
+def test_passes_do_not_change_the_assignment(spark, messy_dir, as_if_large):
     def assign(*passes):
-        return assign_with_capacity(
-            *read_network(spark, messy_dir), passes=[*passes, (12_500, 720)]
-        )
+        return assign_with_capacity(*read_network(spark, messy_dir), passes=[*passes, 12_500])
 
-    assert_rows(assign((150, 1)), tuples(assign()))
+    assert_rows(assign(150), tuples(assign()))
 
 
 def test_delivery_zones(spark, data_dir):

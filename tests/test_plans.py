@@ -3,11 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from ladle.extracts import orders as order_extracts
+from ladle.operators import similarity
 from ladle.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small, join_per_key
+from ladle.operators.slicing import MIN_SLICE_ROWS_SETTING
 from ladle.plans import delivery, estimates, quality, reports, sessions
-from tests.support import executed_plan, settings
+from ladle.plans.inputs import read_events
+from ladle.session import session_settings
+from tests.support import executed_plan, tuples
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -20,7 +26,7 @@ def test_a_hot_key_is_split_when_joined_to_its_aggregate(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
     }
-    with settings(spark, NO_AUTOMATIC_BROADCAST | small_partitions):
+    with session_settings(spark, NO_AUTOMATIC_BROADCAST | small_partitions):
         joined = join_per_key(rows, rows.groupBy("key").count(), "key")
         result = joined.agg(F.sum(F.col("id") * F.col("count")))
         result.collect()
@@ -30,7 +36,7 @@ def test_a_hot_key_is_split_when_joined_to_its_aggregate(spark):
 @pytest.mark.parametrize("text_length, is_broadcast", [(10, True), (10_000, False)])
 def test_a_table_is_broadcast_only_below_the_limit(spark, text_length, is_broadcast):
     lookup = spark.range(100).selectExpr("id", f"array(repeat('x', {text_length})) AS texts")
-    with settings(spark, NO_AUTOMATIC_BROADCAST | {BROADCAST_LIMIT_SETTING: "100000"}):
+    with session_settings(spark, NO_AUTOMATIC_BROADCAST | {BROADCAST_LIMIT_SETTING: "100000"}):
         joined = spark.range(1000).join(broadcast_if_small(lookup), "id")
         assert ("Broadcast" in executed_plan(joined)) == is_broadcast
 
@@ -63,3 +69,72 @@ def test_payloads_are_not_read_where_they_are_not_needed(spark, sample_dir, job)
 )
 def test_without_a_hot_session_the_log_is_shuffled_once(spark, sample_dir, job):
     assert executed_plan(job(spark, sample_dir)).count("Exchange ") == 1
+
+
+@pytest.mark.parametrize(
+    "job, most_scans",
+    [
+        (reports.site_metrics, 2),
+        (reports.session_summary, 1),
+        (sessions.sequence_events, 1),
+        (sessions.human_session_summary, 2),
+        (quality.load_activity, 1),
+    ],
+)
+def test_a_sliced_log_is_counted_once_sampled_once_and_scanned_little(
+    spark, sample_dir, job, most_scans
+):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    events = read_events(spark, sample_dir)
+    with session_settings(spark, {MIN_SLICE_ROWS_SETTING: "1"}):
+        job(spark, {"website_activity": events.mapInArrow(counted, events.schema)}).toArrow()
+    assert 3 <= rows_read.value / events.count() <= 2 + most_scans
+
+
+@pytest.mark.parametrize("job", [quality.load_activity, quality.broken_references])
+def test_payloads_are_parsed_in_one_place(spark, messy_dir, monkeypatch, job):
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting_the_plan(writer, *arguments):
+        plans.append(executed_plan(writer._df))
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_the_plan)
+    job(spark, messy_dir)
+    assert "".join(plans).count("from_json(") == 1
+
+
+def test_popular_tags_alone_make_no_candidates(spark):
+    """Each recipe has eight tags in common with all others, and two with three others each."""
+    shared = [F.lit(f"common {n}") for n in range(8)]
+    rare = [F.expr("concat('a', id div 4)"), F.expr("concat('b', id % 5000)")]
+    sets = spark.range(20_000).select("id", F.array(*shared, *rare)).toDF("set_id", "members")
+    assert similarity.candidate_sets(sets, 0.8).count() == 3 * 20_000
+
+
+@pytest.mark.parametrize("tied_price", ["1000000D", "NULL"])
+def test_lines_that_tie_on_price_do_not_meet_in_one_task(spark, tied_price):
+    lineitem = spark.range(0, 120_000, numPartitions=12).selectExpr(
+        "IF(id % 3 = 0, 0, id div 6 + 1) AS l_orderkey",
+        "IF(id % 3 = 0, 0, id % 5000 + 1) AS l_partkey",
+        "double(id) AS l_quantity",
+        f"IF(id % 3 = 0, {tied_price}, double(id)) AS l_extendedprice",
+    )
+    kept = order_extracts.best_sales(spark, {"lineitem": lineitem})
+    per_task = kept.withColumn("task", F.spark_partition_id()).groupBy("task")
+    tied = [count for _, count in tuples(per_task.agg(F.count_if(F.col("part_key") == 0)))]
+    assert sum(tied) == 40_000 and max(tied) < 4000
+
+    wide = order_extracts.order_highlights(spark, {"lineitem": lineitem})
+    assert "partial_count" in executed_plan(wide).rpartition("Exchange")[2]
+    assert tuples(wide.where("order_key = 0"))[0][1:3] == (0, 119_997.0)
+
+
+def test_the_distance_matrix_pairs_the_towns_once(spark, messy_dir):
+    assert executed_plan(delivery.distance_matrix(spark, messy_dir)).count("Join") == 1

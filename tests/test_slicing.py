@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from ladle.functions.ordering import ascending
 from ladle.operators.running import Highest, LastBefore, Lowest, Preceding, Rank, Total
 from ladle.operators.slicing import MIN_SLICE_ROWS_SETTING, SlicedGroups
-from tests.support import assert_rows, settings, tuples
+from ladle.session import session_settings
+from tests.support import assert_rows, tuples
 
 # SQL for the key and the order of row number ``id``. Null and 0 are hot keys.
 KEY = "CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN 0 ELSE id % 500 END"
@@ -61,7 +62,8 @@ def test_identical_rows_get_consecutive_numbers(rows, monkeypatch):
 
 def test_as_many_cuts_as_a_large_cluster_gets(spark):
     rows = spark.range(0, 200_000, numPartitions=8).selectExpr("id", "id % 2 AS key")
-    with settings(spark, {"spark.sql.shuffle.partitions": "8192", MIN_SLICE_ROWS_SETTING: "1"}):
+    many_tasks = {"spark.sql.shuffle.partitions": "8192", MIN_SLICE_ROWS_SETTING: "1"}
+    with session_settings(spark, many_tasks):
         groups = SlicedGroups(rows, ["key"], ["id"])
     assert groups.arrange(rows).select(*groups.partition).distinct().count() > 20_000
     assert groups.running(rows, rank=Rank()).where("rank = id div 2 + 1").count() == 200_000
@@ -76,7 +78,7 @@ def test_no_task_holds_a_hot_group(spark, order):
         "spark.sql.shuffle.partitions": "64",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    with settings(spark, many_tasks):
+    with session_settings(spark, many_tasks):
         ranked = SlicedGroups(rows, ["key"], ["step"]).running(rows, rank=Rank())
         tasks = ranked.withColumn("task", F.spark_partition_id()).groupBy("task")
         loads = [load for _, load in tuples(tasks.agg(F.count_if(F.col("rank") > 0)))]

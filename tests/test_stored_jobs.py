@@ -8,12 +8,21 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from ladle.plans import customers, places, publishing, quality, sessions
+from ladle.jobs import plain_sql
+from ladle.plans import customers, places, privacy, publishing, quality, sessions
 from ladle.plans.inputs import read_events
 from ladle.sources.schemas import SchemaError
 from ladle.sources.stored import OutputFolder, StoredTable
+from ladle.sources.tables import SourceTables
 from tests.messy_shop import messy_tables
-from tests.support import assert_rows, sql_rows, tuples, write_file, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    sql_rows,
+    tuples,
+    write_file,
+    write_tables,
+)
 
 
 def test_a_failed_write_leaves_the_last_version_in_place(spark, tmp_path):
@@ -151,3 +160,136 @@ def test_a_run_replaces_the_stored_table(spark, messy_dir, tmp_path, job, table)
     stored.write(spark.range(3))
     returned = tuples(job(spark, messy_dir, tmp_path))
     assert_rows(stored.read(), returned)
+
+
+@pytest.mark.parametrize(
+    "first, later",
+    [
+        pytest.param([("a", 1)], [("a", 12), ("b", 12)], id="a session goes on"),
+        pytest.param([("a", 10)], [("a", 9)], id="a late event moves it before the date"),
+        pytest.param([("a", 5), ("a", 11), ("b", 5)], [("a", 3)], id="from one old day to another"),
+        pytest.param([("a", 1)], [], id="nothing is new"),
+        pytest.param(None, [("a", 1), ("b", 12)], id="nothing is stored"),
+    ],
+)
+def test_daily_figures_since_a_date_equal_a_full_run(spark, tmp_path, first, later):
+    def deliver(visits):
+        rows = [(day, name, datetime(2024, 3, day), "view recipe", None) for name, day in visits]
+        return write_tables(tmp_path / f"{len(visits)} events", website_activity=rows)
+
+    job, output_dir = sessions.daily_site_metrics, tmp_path / "output"
+    if first:
+        job(spark, deliver(first), output_dir)
+    data_dir = deliver([*(first or []), *later])
+    assert_matches_sql(job(spark, data_dir, output_dir, "2024-03-10"), data_dir, plain_sql(job))
+
+
+def test_a_first_load_is_whole_whatever_the_date(spark, messy_dir):
+    loaded = quality.load_activity(spark, messy_dir, since="2024-03-10")
+    assert_matches_sql(loaded, messy_dir, plain_sql(quality.load_activity))
+
+
+@pytest.mark.parametrize("fault", ["missing", "not string"])
+def test_one_bad_file_among_many_stops_publishing(spark, tmp_path, fault):
+    data_dir, tables = tmp_path / "raw data", messy_tables(seed=1)
+    events = tables.pop("website_activity")
+    for name, rows in tables.items():
+        write_file(data_dir / f"{name}.parquet", name, rows)
+    files = [data_dir / "website_activity.parquet" / f"day={n}" / "part.parquet" for n in range(3)]
+    for path in files:
+        write_file(path, "website_activity", events)
+    SourceTables(spark, data_dir).check_every_file("website_activity")
+
+    bad = pq.ParquetFile(files[1]).read().drop_columns("session_id")
+    pq.write_table(bad if fault == "missing" else bad.append_column("session_id", bad[0]), files[1])
+    with pytest.raises(SchemaError, match=f"day=1.*session_id.*{fault}"):
+        publishing.publish_reports(spark, data_dir, tmp_path / "output")
+    assert not (tmp_path / "output").exists()
+
+
+def test_requests_use_their_own_settings_and_replace_their_tables(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path / "data",
+        us_cities=[("HERE", "XX", (0.0, 0.0)), ("THERE", "XX", (0.0, 1.0))],
+        customer_data=[(1, "Ana", "Li", None)],
+        customer_address=[(1, 1, "here", "xx"), (2, 1, "here", "xx"), (3, 1, "there", "xx")],
+        customer_survey=[(1, 1, True)],
+        customer=[(1, "BUILDING"), (2, "BUILDING"), (3, "AUTOMOBILE")],
+        orders=[(n, n, datetime(1995, 1, n), "5-LOW") for n in (1, 2, 3)],
+        lineitem=[(n, 1, 1.0, n / 10) for n in (1, 2, 3)],
+    )
+    near = {"towns": [[" Here", "XX"]], "anchors": {"depot": ["THERE", "XX"]}}
+    for limit, figures in [(None, (2, 0.3)), (1, (1, 0.2))]:
+        low = {"segment": "building", "priority": "5-low", "limit": limit}
+        requests = [
+            {"name": "low", "report": "top_urgent_lines", "settings": low},
+            {"name": "near", "report": "affected_customers", "settings": near},
+            {"name": "none", "report": "top_urgent_lines"},
+        ]
+        assert_rows(
+            publishing.requested_reports(spark, data_dir, tmp_path / "output", requests),
+            [
+                ("low", "top_urgent_lines", *figures),
+                ("near", "affected_customers", 2, 2 * 69.0),
+                ("none", "top_urgent_lines", 0, 0.0),
+            ],
+        )
+
+
+@pytest.mark.parametrize(
+    "bad",
+    [
+        {"name": "b", "report": "unheard_of"},
+        {"name": "b", "report": "top_urgent_lines", "settings": {"towns": []}},
+        {"name": "a", "report": "site_metrics"},
+        {"name": "../b", "report": "site_metrics"},
+    ],
+)
+def test_a_bad_request_stops_all_of_them(spark, messy_dir, tmp_path, bad):
+    with pytest.raises(ValueError, match="request"):
+        good = {"name": "a", "report": "top_urgent_lines"}
+        publishing.requested_reports(spark, messy_dir, tmp_path, [good, bad])
+    assert not any(tmp_path.iterdir())
+
+
+def test_rejected_order_lines_are_set_aside_unchanged(spark, messy_dir, tmp_path):
+    for _ in range(2):
+        accepted = quality.load_order_facts(spark, messy_dir, tmp_path)
+    rejected = sql_rows(
+        messy_dir,
+        """
+        SELECT l.*, CASE WHEN o_orderkey IS NULL THEN 'no_order'
+                         WHEN c_custkey IS NULL THEN 'no_customer'
+                         WHEN o_orderdate IS NULL THEN 'no_date'
+                         WHEN isfinite(l_extendedprice) IS NOT TRUE THEN 'no_price' END AS reason
+        FROM lineitem l LEFT JOIN orders ON l_orderkey = o_orderkey
+        LEFT JOIN customer ON o_custkey = c_custkey WHERE reason IS NOT NULL""",
+    )
+    assert len({row[-1] for row in rejected}) == 4
+    stored = tuples(StoredTable(spark, tmp_path / "order_quarantine").read())
+    assert Counter(map(repr, stored)) == Counter(map(repr, rejected))
+    assert accepted.count() + len(rejected) == len(sql_rows(messy_dir, "FROM lineitem"))
+    assert all("order_month=" in path for path in accepted.inputFiles())
+
+
+def test_other_paths_are_answered_from_the_stored_payloads(spark, messy_dir, tmp_path):
+    quality.payload_store(spark, messy_dir, tmp_path)
+    devices = quality.payload_store(spark, messy_dir, tmp_path, ["device"])
+    assert_rows(devices.select("text_value").distinct(), [("phone",), ("desktop",)])
+    table = StoredTable(spark, tmp_path / "parsed_activity")
+    assert len(table.versions()) == 1
+    malformed = "SELECT event_id, IF(json_valid(event_details), NULL, event_details)"
+    unparsed = table.read().select("event_id", "unparsed_text")
+    assert_rows(unparsed, sql_rows(messy_dir, f"{malformed} FROM website_activity"))
+    with pytest.raises(ValueError, match="paths"):
+        quality.payload_store(spark, messy_dir, tmp_path, ["a..b"])
+
+
+def test_purging_the_purged_copies_erases_nothing(spark, messy_dir, tmp_path):
+    first, tables = tuples(privacy.purge_deleted_customers(spark, messy_dir, tmp_path)), {}
+    for name in privacy.PURGED_TABLES:
+        tables[name] = StoredTable(spark, tmp_path / name).read()
+        assert tables[name].schema == SourceTables(spark, messy_dir).read(name).schema
+    tables["customer_data"] = SourceTables(spark, messy_dir).read("customer_data")
+    expected = [(name, 0, 0, 0, kept) for name, *_, kept in first]
+    assert_rows(privacy.purge_deleted_customers(spark, tables), expected)

@@ -5,16 +5,18 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from ladle.jobs import plain_sql
 from ladle.plans.inputs import read_events
+from ladle.session import session_settings
 from ladle.sources.stored import StoredTable
 from ladle.sources.tables import literal_table
 from ladle.streaming import customers, web
 from ladle.streaming.keyed_table import KeyedTable
 from ladle.streaming.runner import TRIGGER_INTERVAL_SETTING
 from tests.messy_shop import messy_tables
-from tests.support import assert_matches_sql, assert_rows, settings, write_file
+from tests.support import assert_matches_sql, assert_rows, write_file
 
 STREAMED_TABLE = {
     web.stream_activity_merge: "website_activity",
@@ -94,7 +96,8 @@ def test_with_a_trigger_interval_a_job_takes_in_files_until_stopped(spark, tmp_p
 
     (tmp_path / "website_activity.parquet").mkdir()
     deliver(0)
-    with settings(spark, {TRIGGER_INTERVAL_SETTING: "1 second"}), ThreadPoolExecutor() as threads:
+    every_second = {TRIGGER_INTERVAL_SETTING: "1 second"}
+    with session_settings(spark, every_second), ThreadPoolExecutor() as threads:
         running = threads.submit(web.stream_activity_merge, spark, tmp_path, tmp_path / "output")
         try:
             wait_for_batches(1)
@@ -107,9 +110,9 @@ def test_with_a_trigger_interval_a_job_takes_in_files_until_stopped(spark, tmp_p
 
 
 def test_upserts_keep_the_latest_row_of_each_key_through_compaction(spark, tmp_path):
-    table = KeyedTable(StoredTable(spark, tmp_path), ["key"], compact_after=2)
+    table = KeyedTable(StoredTable(spark, tmp_path), ["key"])
     expected = {}
-    for batch_id, keys in enumerate([[1, 2, None], [2, 3], [None, 2], [], [1, 4]]):
+    for batch_id, keys in enumerate([[1, 2, None], [2, 3], [None, 2], [], [1, 4], [5], [None]]):
         assert not table.has_batch(batch_id)
         changes = dict.fromkeys(keys, batch_id)
         table.upsert(literal_table(spark, changes.items(), "key int, value int"), batch_id)
@@ -117,4 +120,38 @@ def test_upserts_keep_the_latest_row_of_each_key_through_compaction(spark, tmp_p
         assert table.has_batch(batch_id)
         assert_rows(table.read(), expected.items())
     labels = [version.label for version in table.stored.versions()]
-    assert labels == ["full", "changes", "changes", "full", "changes"]
+    assert labels == ["full", *["changes"] * 4, "full", "changes"]
+
+
+def test_small_batches_cost_what_they_change(spark, tmp_path):
+    table = KeyedTable(StoredTable(spark, tmp_path), ["id"])
+    table.upsert(spark.range(5000).withColumn("batch", F.lit(0)), 0)
+    for batch_id in range(1, 41):
+        changed = spark.range(4900 + 5 * batch_id, 4910 + 5 * batch_id, numPartitions=1)
+        table.upsert(changed.withColumn("batch", F.lit(batch_id)), batch_id)
+
+    assert_rows(table.read(), [(n, min(40, max(0, (n - 4900) // 5))) for n in range(5110)])
+    later = [str(tmp_path / version.name) for version in table.stored.versions()[1:]]
+    rows_written, lowest_id = spark.read.parquet(*later).agg(F.count("*"), F.min("id")).first()
+    assert lowest_id == 4905 and rows_written < 3 * 400 and len(table.stored.layers()) < 10
+    assert_rows(table.rows_before(3, spark.range(4914, 4917)), [(n, 2) for n in range(4914, 4917)])
+
+
+@pytest.mark.parametrize(
+    "job, last_stored",
+    [(web.stream_session_state, "counted_events"), (web.stream_hourly_top_recipes, "hourly_views")],
+)
+def test_a_crash_between_the_tables_of_a_first_batch(
+    spark, messy_dir, tmp_path, monkeypatch, job, last_stored
+):
+    upsert = KeyedTable.upsert
+
+    def crash_once_stored(table, changes, batch_id):
+        upsert(table, changes, batch_id)
+        if table.stored.folder.path.endswith(last_stored):
+            raise RuntimeError("stopped between two tables")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(KeyedTable, "upsert", crash_once_stored)
+        job(spark, messy_dir, tmp_path)
+    assert_matches_sql(job(spark, messy_dir, tmp_path), messy_dir, plain_sql(job))
