@@ -31,6 +31,7 @@ _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF_LETTER = np.r_[0:256, np.setdiff1d(np.arange(256), _VISIBLE)].astype(np.uint8)
 # The way of splitting words, besides the byte-level default, for which ``_fragments`` is safe.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_COLLAPSE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 _MEMO_BYTES = 48 << 20
 _DECODE_TOKENS = 1 << 16
 
@@ -207,7 +208,8 @@ class BytePairCodec:
                     words += [word for word, _ in split(normalise(part))]
             word_offsets.append(len(words))
         lengths = np.fromiter(map(len, words), np.int64, len(words))
-        ids, bounds = self.transducer.transduce(_bytes_of("".join(words)), arrays.offsets_of(lengths))
+        data = _bytes_of("".join(words))
+        ids, bounds = self.transducer.transduce(data, arrays.offsets_of(lengths))
         ids[bounds[list(special)]] = list(special.values())
         return arrays.packed_array(ids.astype("<u4"), bounds[word_offsets])
 
@@ -288,8 +290,7 @@ def _check_supported(spec: dict) -> None:
         "model": model["type"] == "BPE"
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges"))),
         "normalizer": all(
-            step["type"] in ("NFC", "Lowercase")
-            or (step.get("pattern"), step.get("content"), len(splits)) == ({"Regex": r"\s+"}, " ", 2)
+            step["type"] in ("NFC", "Lowercase") or (step == _COLLAPSE_SPACES and len(splits) == 2)
             for step in steps("normalizer", "normalizers")
         ),
         "pre_tokenizer": [step.get("pattern", step.get("use_regex", True)) for step in splits]

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from ladle.llm.arrays import CHUNK_BYTES, chunk_slices
 from ladle.operators.joins import splittable
-from ladle.session import session_settings
+from ladle.session import session_settings, small_table_tasks
 from ladle.sources.files import Folder
 from ladle.sources.scratch import materialise
 
 # The two columns that name a document and, in this order, say which of two is earlier.
 KEY = ["sort_id", "text_hash"]
 
+_SMALL_FILE_BYTES = 128 << 20
 _LAST_ID = (1 << 63) - 1
 _STORE_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
@@ -29,10 +30,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{Folder(spark, folder).pattern}/{name}.parquet")
 
 
-def store(rows: DataFrame) -> DataFrame:
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The table ``documents``. A small single file, which one task would read, is dealt out."""
+    docs, path = read_table(spark, folder, "documents"), Folder(spark, folder) / "documents.parquet"
+    is_small_file = path.is_file() and path.stamp()[1] < _SMALL_FILE_BYTES
+    return docs.repartition(small_table_tasks(spark)) if is_small_file else docs
+
+
+def store(rows: DataFrame, lasting: bool = False) -> DataFrame:
     """Write a step's result to the shared folder, and free the shuffle files that it needed."""
     with session_settings(rows.sparkSession, _STORE_SETTINGS):
-        return materialise(rows)
+        return materialise(rows, lasting)
 
 
 def text_or_empty() -> Column:
@@ -85,10 +93,11 @@ def with_fields(docs: DataFrame, struct: Column) -> DataFrame:
 
 
 def distinct_texts(docs: DataFrame) -> DataFrame:
-    """Store each text once, with its ``digest``, and the ``first_id`` and ``KEY`` of its first copy."""
+    """Store each text once, with its ``digest`` and its first copy's ``first_id`` and ``KEY``."""
     first_id = F.min("doc_id").cast("long").alias("first_id")
     texts = docs.groupBy(text_or_empty().alias("text")).agg(first_id)
-    return store_numbered(texts.select("*", text_digest().alias("digest"), *document_key("first_id")))
+    digest = text_digest().alias("digest")
+    return store_numbered(texts.select("*", digest, *document_key("first_id")))
 
 
 def store_numbered(texts: DataFrame) -> DataFrame:

@@ -83,7 +83,8 @@ def with_corpus_counts(
 def _add_up(tallies: pa.Table) -> pa.Table:
     keys, offsets = arrays.packed_view(tallies["keys"], np.uint32)
     counts, _ = arrays.packed_view(tallies["counts"], np.uint32)
-    placed = np.sort(keys.astype(np.uint64) << np.uint64(32) | np.arange(len(keys), dtype=np.uint64))
+    placed = keys.astype(np.uint64) << np.uint64(32) | np.arange(len(keys), dtype=np.uint64)
+    placed.sort()
     order, bounds = (placed & _LOW_HALF).view(np.int64), arrays.run_offsets(placed >> np.uint64(32))
     totals = np.empty(len(keys), np.int64)
     totals[order] = np.repeat(np.diff(arrays.offsets_of(counts[order])[bounds]), np.diff(bounds))

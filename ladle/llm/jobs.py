@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladle.llm.bpe import BytePairCodec, round_trip
-from ladle.llm.corpus import read_table
+from ladle.llm.corpus import read_documents, read_table
 from ladle.llm.decontamination import flag_contamination
 from ladle.llm.jaccard_join import near_duplicate_groups
 from ladle.llm.language_model import fit_class_model, score_texts
@@ -31,7 +31,7 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 def load_codec(tokenizer: str | None = None) -> BytePairCodec:
     """The tokenizer in a file; by default ``DEFAULT_TOKENIZER`` in the folder ``TOKENIZER_DIR``."""
     if tokenizer is None and "TOKENIZER_DIR" not in os.environ:
-        raise ValueError(f"pass a tokenizer file, or set TOKENIZER_DIR to {DEFAULT_TOKENIZER}'s folder")
+        raise ValueError(f"pass a tokenizer file, or set TOKENIZER_DIR for {DEFAULT_TOKENIZER}")
     return BytePairCodec(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
 
 
@@ -47,7 +47,7 @@ def toxicity_training_labels(spark: SparkSession, source: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, source: str) -> DataFrame:
     """Each text without the three-line windows that occur earlier in the corpus."""
-    cleaned = remove_repeated_lines(read_table(spark, source, "documents"))
+    cleaned = remove_repeated_lines(read_documents(spark, source))
     n_removed = covered(F.col("removed_lines")).alias("n_removed_lines")
     return cleaned.select("doc_id", "text", n_removed, "removed_lines")
 
@@ -55,13 +55,13 @@ def deduplicated_lines(spark: SparkSession, source: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Each document's statistics, its probability of being good, and whether it is kept."""
     statistics = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
-    judged = assess_quality(read_table(spark, source, "documents").select("doc_id", "text"))
+    judged = assess_quality(read_documents(spark, source).select("doc_id", "text"))
     return judged.select("doc_id", *statistics, "base_failed", "kept", "quality")
 
 
 def token_budget(spark: SparkSession, source: str, tokenizer: str | None = None) -> DataFrame:
     """For every context limit, the documents that it cuts and the tokens that it keeps."""
-    docs = read_table(spark, source, "documents")
+    docs = read_documents(spark, source)
     return context_limits(length_histogram(docs, load_codec(tokenizer)))
 
 
@@ -79,7 +79,7 @@ def secret_findings(spark: SparkSession, source: str) -> DataFrame:
         return F.size(having(field, value)).cast("long").alias(f"n_{value}")
 
     base = [kind.name for kind in BASE_KINDS]
-    return find_secrets(read_table(spark, source, "documents")).select(
+    return find_secrets(read_documents(spark, source)).select(
         "doc_id",
         *(number("kind", name) for name in base),
         F.sha2(listed(having("kind", *base)), 256).alias("base_sha256"),
@@ -92,7 +92,7 @@ def secret_findings(spark: SparkSession, source: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
     """Each document's toxicity, by a classifier that has not seen the held-out labels."""
-    docs = read_table(spark, source, "documents")
+    docs = read_documents(spark, source)
     model = fit_toxicity(docs, toxicity_training_labels(spark, source))
     return score_toxicity(docs, model).select(
         "doc_id",
@@ -104,25 +104,24 @@ def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
     """Each document's probability under a class bigram model of nine tenths of the corpus."""
-    docs = read_table(spark, source, "documents")
+    docs = read_documents(spark, source)
     docs = docs.select("doc_id", "text", in_fold(0, 10).alias("held_out"))
     model = fit_class_model(docs.where(~F.col("held_out")))
     train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
-    return score_texts(docs, model).select(
-        "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
-    )
+    counts, scores = ("n_tokens", "n_known", train_tokens), ("base_score", "score", "perplexity")
+    return score_texts(docs, model).select("doc_id", "held_out", *counts, *scores)
 
 
 def benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:
     """Whether each document holds a benchmark item, and which one it covers most."""
-    docs, benchmark = (read_table(spark, source, name) for name in ("documents", "benchmark"))
+    docs, benchmark = read_documents(spark, source), read_table(spark, source, "benchmark")
     flagged = flag_contamination(docs, benchmark)
     return flagged.select("doc_id", "contaminated", "coverage", "n_items", "item_id")
 
 
 def token_digests(spark: SparkSession, source: str, tokenizer: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoded text."""
-    return round_trip(read_table(spark, source, "documents"), load_codec(tokenizer)).select(
+    return round_trip(read_documents(spark, source), load_codec(tokenizer)).select(
         "doc_id",
         "n_tokens",
         F.sha2("packed_ids", 256).alias("ids_sha256"),
@@ -133,7 +132,7 @@ def token_digests(spark: SparkSession, source: str, tokenizer: str | None = None
 def deduplicated_substrings(spark: SparkSession, source: str) -> DataFrame:
     """How much of each text lies in 100-byte strings seen before, with a digest of the rest."""
     removed = F.col("removed_bytes")
-    return remove_repeated_substrings(read_table(spark, source, "documents")).select(
+    return remove_repeated_substrings(read_documents(spark, source)).select(
         "doc_id",
         (F.length("kept_bytes") + covered(removed)).alias("n_bytes"),
         covered(removed).alias("n_removed"),
@@ -144,5 +143,19 @@ def deduplicated_substrings(spark: SparkSession, source: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
     """Each document's group of near copies: five-word shingles, Jaccard index from 0.75."""
-    groups = near_duplicate_groups(read_table(spark, source, "documents"))
+    groups = near_duplicate_groups(read_documents(spark, source))
     return groups.select("doc_id", "n_shingles", "component_id")
+
+
+JOBS = (
+    deduplicated_lines,
+    quality_verdicts,
+    token_budget,
+    secret_findings,
+    toxicity_scores,
+    language_model_scores,
+    benchmark_leaks,
+    token_digests,
+    deduplicated_substrings,
+    near_duplicates,
+)

@@ -179,7 +179,8 @@ def _character_statistics(text: Column, outline: Column) -> Column:
 
     def statistics(unspaced: Column) -> Column:
         word_chars = F.length(text) - F.length(outline) + F.length(unspaced)
-        ordinary = rf"(?<![^{_SPACE}])\p{{P}}?(?:\p{{Lu}}a?|a)(?:['’-]a)?\p{{P}}{{0,2}}(?![^{_SPACE}])"
+        word = r"\p{P}?(?:\p{Lu}a?|a)(?:['’-]a)?\p{P}{0,2}"
+        ordinary = f"(?<![^{_SPACE}]){word}(?![^{_SPACE}])"
         sentence_end = rf"a[.!?][\"'”’)]?(?:[{_SPACE}]++\p{{P}}?\p{{Lu}}|[{_SPACE}]*+\z)"
         return _counts(
             word_chars=word_chars,

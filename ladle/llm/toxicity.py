@@ -107,7 +107,7 @@ def fit_toxicity(
     The fit uses the ``max_examples`` distinct labelled texts with the lowest hashes, each whole,
     and the ``max_features`` features most tied to toxicity in them. ``sparsity`` is the cost of a
     unit of weight on a feature that is just significant; a weaker one pays more, a stronger less.
-    ``fairness`` is the cost of a squared unit of change in each swapped sentence. The labelled texts
+    ``fairness`` is the cost of a squared unit of change in each swapped sentence. Labelled texts
     should be about as long as those to be scored, or noise in the labels adds up in long ones.
 
     Null ids and labels are ignored, and a text with conflicting labels counts as toxic. Without

@@ -22,7 +22,7 @@ def brute_force_tiles(item, document, min_tile):
         for i in range(len(item)):
             for j in range(len(document)):
                 n = 0
-                while i + n < len(item) and j + n < len(document) and item[i + n] == document[j + n]:
+                while i + n < len(item) and item[i + n : i + n + 1] == document[j + n : j + n + 1]:
                     n += 1
                 best = (i, j, n) if n > best[2] else best
         i, j, n = best
@@ -59,7 +59,7 @@ def test_reordered_and_edited_items_are_caught_and_fragments_are_not(spark):
 def test_the_seed_join_loses_no_pair_even_with_a_shared_template(spark, many_blocks):
     rng, template = random.Random(1), "which of the following is".split()
     items = [template + rng.choices("abcd", k=rng.randrange(10)) for _ in range(30)]
-    docs = [rng.choices("abcdx", k=rng.randrange(30)) + template[: rng.randrange(9)] for _ in range(60)]
+    docs = [rng.choices("abcdx", k=rng.randrange(30)) + template[: n % 9] for n in range(60)]
     wanted = []
     for doc_id, document in enumerate(docs):
         for item_id, item in enumerate(items):

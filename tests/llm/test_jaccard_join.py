@@ -46,7 +46,8 @@ def borderline_corpus(seed):
 
 
 @pytest.mark.parametrize(
-    "width, threshold, cell_weight", [(5, 0.75, 500_000), (5, 0.75, 5000), (2, 0.6, 3000), (1, 1, 9000)]
+    "width, threshold, cell_weight",
+    [(5, 0.75, 500_000), (5, 0.75, 5000), (2, 0.6, 3000), (1, 1, 9000)],
 )
 def test_groups_match_brute_force(spark, many_blocks, width, threshold, cell_weight):
     rows = borderline_corpus(cell_weight)

@@ -53,4 +53,5 @@ def test_a_repeated_row_is_not_its_own_original_and_a_null_id_comes_last(spark):
 
 
 def test_the_job_matches_brute_force(spark, sample_dir, sample_documents):
-    assert by_id(jobs.deduplicated_lines(spark, sample_dir), "text") == brute_force(sample_documents)
+    result = jobs.deduplicated_lines(spark, sample_dir)
+    assert by_id(result, "text") == brute_force(sample_documents)

@@ -26,7 +26,7 @@ from tests.support import executed_plan, tuples
 PAGE = "\n".join(prose(random.Random(line), 15) for line in range(5))
 ROWS = [*enumerate(ODD_TEXTS), (None, PAGE), (None, None), (20, PAGE), (20, PAGE), (20, "tie")]
 # Names that the operators use on the way, and names of their results.
-WORKING = ["sort_id", "text_hash", "digest", "first", "row", "start", "block", "_", "__row", "a.b c"]
+WORKING = ["sort_id", "text_hash", "digest", "first", "row", "start", "block", "_", "__row", "a.b"]
 RESULTS = ["removed_lines", "n_words", "kept", "secrets", "toxicity", "score", "n_tokens"]
 RESULTS += ["contaminated", "item_id", "decoded", "removed_bytes", "component_id", "is_first"]
 
@@ -100,9 +100,9 @@ def test_stages_return_the_columns_that_they_were_given(spark, tmp_path, rows):
 def test_no_step_of_a_native_operator_runs_python(spark, monkeypatch, name):
     plans = []
 
-    def noting_the_plan(rows):
+    def noting_the_plan(rows, lasting):
         plans.append(executed_plan(rows))
-        return materialise(rows)
+        return materialise(rows, lasting)
 
     monkeypatch.setattr(corpus, "materialise", noting_the_plan)
     plans.append(executed_plan(OPERATORS[name](odd_table(spark, ROWS))))

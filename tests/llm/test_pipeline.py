@@ -22,7 +22,10 @@ def planted_corpus(spark, folder):
         LEAK: f"{prose(rng, 50)} {item}",
     }
     tables = {
-        "documents": ([(n, x, len(x)) for n, x in texts.items()], "doc_id long, text string, n_chars long"),
+        "documents": (
+            [(n, text, len(text)) for n, text in texts.items()],
+            "doc_id long, text string, n_chars long",
+        ),
         "labels": ([(n, int(n % 4 == 3)) for n in range(200)], "doc_id long, toxic int"),
         "benchmark": ([(0, item)], "item_id long, text string"),
     }

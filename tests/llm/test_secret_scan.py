@@ -9,8 +9,12 @@ from ladle.llm.secret_scan import find_secrets
 from tests.llm.corpora import ODD_TEXTS, by_id, frame
 
 OWNED = "doc_id long, text string, source string"
-ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-PATTERNS = {"assign": (ASSIGNMENT, 2, 8), "access": ("AKIA[A-Z0-9]+", 0, 16), "hex": ("[0-9a-f]+", 0, 32)}
+ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+PATTERNS = {
+    "assign": (ASSIGN, 2, 8),
+    "access": ("AKIA[A-Z0-9]+", 0, 16),
+    "hex": ("[0-9a-f]+", 0, 32),
+}
 
 
 def base_spans(text):

@@ -80,7 +80,8 @@ def test_copies_and_shared_passages_match_brute_force(spark, many_blocks, crowde
     page, passage = prose(rng, 200), prose(rng, 60)
     texts = [edited(rng, page, rng.randrange(8)) for _ in range(25)] + ODD_TEXTS
     texts += [prose(rng, 20) + passage[: rng.randint(80, 130)] + prose(rng, 20) for _ in range(60)]
-    texts += [(prose(rng, 9)[:period] * 200)[: 99 + period + n] for period in (1, 7, 40) for n in (0, 1)]
+    for period in (1, 7, 40):
+        texts += [(prose(rng, 9)[:period] * 200)[: period + length] for length in (99, 100)]
     rows = list(zip(rng.sample(range(-500, 500), len(texts)), texts))
     result = remove_repeated_substrings(frame(spark, rows), 100, 20_000, crowded_above)
     assert outcome(result) == brute_force(rows, 100)

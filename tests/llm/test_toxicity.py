@@ -61,7 +61,8 @@ def test_without_toxic_examples_nothing_is_toxic(spark, biased, labels):
 
 def test_the_job_is_accurate_on_held_out_labels(spark, large_sample_dir):
     labels = read_table(spark, large_sample_dir, "labels")
-    held_out = jobs.toxicity_scores(spark, large_sample_dir).where("held_out").join(labels, "doc_id")
+    scored = jobs.toxicity_scores(spark, large_sample_dir)
+    held_out = scored.where("held_out").join(labels, "doc_id")
     flagged = dict(tuples(held_out.groupBy("toxic").agg(F.avg("predicted"))))
     assert flagged[1] > 0.9 and flagged[0] < 0.005
 
