@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ladle.llm import stages
-from ladle.llm.corpus import read_table, store
+from ladle.llm.corpus import read_documents, store
+from ladle.sources.scratch import release, temporary_tables
 
 STAGES = [
     ("toxicity", stages.without_toxic_documents),
@@ -21,8 +22,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each is written to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to ``documents``. Each is written to the shared folder and read again.
+
+    Once a stage is written, its working tables and the result of the stage before are removed.
+    """
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        with temporary_tables():
+            kept = store(stage(spark, docs, sf_dir), lasting=True)
+        release(docs)
+        docs = kept
     return docs
