@@ -1,4 +1,4 @@
-"""DuckDB SQL for the jobs in ``ladle.plans.privacy``."""
+"""The result of ``ladle.plans.privacy`` in plain DuckDB SQL."""
 
 PURGE_DELETED_CUSTOMERS = """
 WITH marked AS (

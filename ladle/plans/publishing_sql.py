@@ -1,5 +1,6 @@
 """The result of ``ladle.plans.publishing`` in plain DuckDB SQL."""
 
+from ladle.plans import common_sql as sql
 from ladle.plans import reports_sql as reports
 
 PUBLISH_REPORTS = f"""
@@ -9,3 +10,36 @@ UNION ALL SELECT 'affected_customers', count(*) FROM ({reports.AFFECTED_CUSTOMER
 UNION ALL SELECT 'site_metrics', count(*) FROM ({reports.SITE_METRICS})
 UNION ALL SELECT 'top_urgent_lines', count(*) FROM ({reports.TOP_URGENT_LINES})
 """
+
+
+def _spending(request: str, segment: str, priority: str, limit: int | str) -> str:
+    return f"""
+        SELECT '{request}' AS request, 'top_urgent_lines' AS report, count(*) AS row_count,
+               coalesce(sum(spent), 0)::DOUBLE AS control_total
+        FROM (SELECT sum(price) AS spent FROM lines
+              WHERE segment = '{segment}' AND priority = '{priority}' AND place <= 3
+              GROUP BY customer_key ORDER BY max(order_date) DESC NULLS FIRST, customer_key
+              LIMIT {limit})"""
+
+
+def _distances(request: str, in_towns: str, first: tuple[str, str], second: tuple[str, str]) -> str:
+    miles = [f"coalesce(sum(round({sql.metres('geo_location', to)} / 1609)), 0)" for to in "ab"]
+    return f"""
+        SELECT '{request}', 'affected_customers', count(*), {" + ".join(miles)}
+        FROM customer_address JOIN customer_data USING (customer_id)
+        LEFT JOIN us_cities ON {sql.ADDRESS_MATCH_UPPER},
+             ({sql.anchor(*first)}) a, ({sql.anchor(*second)}) b
+        WHERE customer_id IN (SELECT customer_id FROM customer_survey WHERE is_active)
+          AND {in_towns}"""
+
+
+_TYPED = "customer_city", "customer_state"
+_ON_THE_LAKE = f"[{', '.join(map(sql.clean, _TYPED))}] IN (['chicago', 'il'], ['gary', 'in'])"
+
+REQUESTED_REPORTS = f"""
+WITH {sql.LINES}, {sql.AFFECTED}
+{_spending("machinery", "MACHINERY", "2-HIGH", 250)}
+UNION ALL {_spending("building", "BUILDING", "1-URGENT", "ALL")}
+UNION ALL {_distances("lakeside", _ON_THE_LAKE, ("OAKLAND", "CA"), ("GEORGETOWN", "KY"))}
+UNION ALL {_distances("usual", sql.is_affected(*_TYPED), ("CHICAGO", "IL"), ("GARY", "IN"))}
+"""

@@ -28,6 +28,7 @@ RESULT_KEYS = {
     "recipe_dwell_time": ["recipe_id"],
     "recipe_suggestion": ["customer_id"],
     "recipe_view_positions": ["session_id", "event_position"],
+    "requested_reports": ["request"],
     "search_attribution": ["search_term"],
     "searches_before_view": ["session_id"],
     "sequence_events": ["session_id", "event_position"],
