@@ -7,6 +7,7 @@ No text can spell that out, so the array comes out so only if the text is one we
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -22,6 +23,7 @@ _ANY_FIELDS = MapType(StringType(), StringType())
 _MARK = "_end_of_payload"
 # What JSON allows between the quotes of a string.
 _STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
+_FRACTION = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 
 
 def object_fields(text: ColumnLike, fields: StructType | MapType) -> Column:
@@ -35,9 +37,13 @@ def object_fields(text: ColumnLike, fields: StructType | MapType) -> Column:
         item = F.get(items, 0).dropFields(_MARK) if is_struct else F.get(items, 0)
         return F.when((F.size(items) == 2) & (F.get(items, 1)[_MARK] == _hash(text)), item)
 
+    wrapped = _bracketed(text)
     if is_struct := isinstance(fields, StructType):
+        # Spark would write a fraction anew, such as 12345678.0 as 1.2345678E7. Quoted, it stays.
+        names = "|".join(re.escape(x.name) for x in fields if x.dataType == StringType())
+        wrapped = F.regexp_replace(wrapped, rf'("(?:{names})"\s*+:\s*+)({_FRACTION})', '$1"$2"')
         fields = StructType([*fields, StructField(_MARK, StringType())])
-    return _once(F.from_json(_bracketed(text), ArrayType(fields), _STRICT), only_item)
+    return _once(F.from_json(wrapped, ArrayType(fields), _STRICT), only_item)
 
 
 def parsed_json(text: ColumnLike) -> Column:

@@ -16,7 +16,8 @@ from ladle.sources.files import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_temporary: ContextVar[list[OwnFolder]] = ContextVar("temporary_tables")
+# The tables of each open ``temporary_tables`` block, outermost first.
+_blocks: ContextVar[tuple[list[OwnFolder], ...]] = ContextVar("temporary_tables", default=())
 _folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
@@ -43,13 +44,13 @@ def materialise(rows: DataFrame, lasting: bool = False) -> DataFrame:
     """Compute ``rows`` once into a table that lasts until the application ends.
 
     This cuts lineage, and unlike ``checkpoint`` it shows the planner the table's true size and
-    lets later steps read only the columns that they need. A ``lasting`` table also outlives
-    ``temporary_tables``.
+    lets later steps read only the columns that they need. A ``lasting`` table outlives the
+    innermost ``temporary_tables`` block.
     """
     spark = rows.sparkSession
     folder = OwnFolder(spark, shared_folder(spark), "intermediate")
-    if not lasting:
-        _temporary.get([]).append(folder)
+    if blocks := _blocks.get()[:-1] if lasting else _blocks.get():
+        blocks[-1].append(folder)
     rows.write.mode("append").parquet(folder.path)
     table = spark.read.schema(rows.schema).parquet(folder.pattern)
     _folders[table] = folder
@@ -74,10 +75,10 @@ def supersede(table: DataFrame, rows: DataFrame) -> DataFrame:
 def temporary_tables() -> Iterator[None]:
     """Remove the tables that ``materialise`` makes within the block as soon as it ends."""
     folders: list[OwnFolder] = []
-    token = _temporary.set(folders)
+    token = _blocks.set((*_blocks.get(), folders))
     try:
         yield
     finally:
-        _temporary.reset(token)
+        _blocks.reset(token)
         for folder in folders:
             folder.remove()
