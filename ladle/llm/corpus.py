@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +13,7 @@ from ladle.llm.arrays import CHUNK_BYTES, chunk_slices
 from ladle.operators.joins import splittable
 from ladle.session import session_settings, small_table_tasks
 from ladle.sources.files import Folder
-from ladle.sources.scratch import materialise
+from ladle.sources.scratch import materialise, temporary_tables
 
 # The two columns that name a document and, in this order, say which of two is earlier.
 KEY = ["sort_id", "text_hash"]
@@ -43,6 +44,17 @@ def store(rows: DataFrame, lasting: bool = False) -> DataFrame:
         return materialise(rows, lasting)
 
 
+def stored_step(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function ``store`` its result and then remove the tables that it stored on the way."""
+
+    @wraps(step)
+    def run(*arguments: object) -> DataFrame:
+        with temporary_tables():
+            return store(step(*arguments), lasting=True)
+
+    return run
+
+
 def text_or_empty() -> Column:
     """The ``text`` column without nulls."""
     return F.coalesce(F.col("text"), F.lit(""))

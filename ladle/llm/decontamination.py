@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladle.llm import arrays
+from ladle.llm import arrays, corpus
 from ladle.llm.corpus import KEY, attach, batch_function, document_key, store, with_fields
 from ladle.llm.spans import covered, merge_spans, span
 from ladle.llm.words import Words, bare_words, rolling_hashes
@@ -42,7 +42,7 @@ def flag_contamination(
     best = F.min(F.struct(-F.col("coverage"), "item_id", "coverage")).alias("best")
     summary = F.struct(F.count("*").alias("n_items"), best).alias("contaminated")
     found = F.col("contaminated")
-    return attach(docs, store(matches.groupBy(KEY).agg(summary)), "contaminated").withColumns(
+    return attach(docs, matches.groupBy(KEY).agg(summary), "contaminated").withColumns(
         {
             "contaminated": found.isNotNull(),
             "n_items": F.coalesce(found["n_items"], F.lit(0)),
@@ -90,6 +90,7 @@ def greedy_tiles(item: np.ndarray, document: np.ndarray, min_tile: int) -> list[
     return tiles
 
 
+@corpus.stored_step
 def _matches(
     docs: DataFrame, benchmark: DataFrame, min_tile: int, min_coverage: float
 ) -> DataFrame:
@@ -121,7 +122,8 @@ def _matches(
 
     tiled = pairs.withColumn("tiles", tile.asNondeterministic()("item_words", "words", "positions"))
     coverage = F.aggregate("tiles.length", F.lit(0), lambda a, b: a + b) / F.col("n_words")
-    return tiled.withColumn("coverage", coverage).where(F.col("coverage") >= min_coverage)
+    rated = tiled.select(*KEY, "doc_id", "item_id", "tiles", coverage.alias("coverage"))
+    return rated.where(F.col("coverage") >= min_coverage)
 
 
 def _items(benchmark: DataFrame, min_tile: int) -> DataFrame:

@@ -49,15 +49,8 @@ def near_duplicate_groups(
     and ``is_first``, which holds for the group's earliest document. The work for a group of
     near copies grows with its size, not with the number of its pairs.
     """
-    join = _SelfJoin(docs, shingle_words, threshold, cell_weight)
-    linked = join.sets.join(join.components(), "text_id")
-    firsts = linked.groupBy("group").agg(F.min(F.struct(*KEY, "first_id")).alias("first"))
-    firsts = join_per_key(linked.select("text_id", "group"), firsts, "group")
-    first = F.coalesce("first", F.struct(*KEY, "first_id")).alias("first")
-    groups = join.sets.join(firsts, "text_id", "left").select(
-        "digest", F.struct("n_shingles", first).alias("component_id")
-    )
-    docs = corpus.attach(docs, store(groups), "component_id", digest=corpus.text_digest())
+    groups = _group_of_each_text(docs, shingle_words, threshold, cell_weight)
+    docs = corpus.attach(docs, groups, "component_id", digest=corpus.text_digest())
 
     size, first = F.col("component_id.n_shingles"), F.col("component_id.first")
     is_first = F.struct(*corpus.document_key()) == first.dropFields("first_id")
@@ -101,6 +94,19 @@ def similar_pairs(
     )
 
 
+@corpus.stored_step
+def _group_of_each_text(
+    docs: DataFrame, shingle_words: int, threshold: float, cell_weight: int
+) -> DataFrame:
+    """For each text's ``digest``: its ``n_shingles`` and the ``first`` document of its group."""
+    join = _SelfJoin(docs, shingle_words, threshold, cell_weight)
+    linked, itself = join.sets.join(join.components(), "text_id"), F.struct(*KEY, "first_id")
+    firsts = linked.groupBy("group").agg(F.min(itself).alias("first"))
+    firsts = join_per_key(linked.select("text_id", "group"), firsts, "group")
+    found = F.struct("n_shingles", F.coalesce("first", itself).alias("first"))
+    return join.sets.join(firsts, "text_id", "left").select("digest", found.alias("component_id"))
+
+
 class _SelfJoin:
     """The distinct texts as ``sets``, and the ``members`` of each ``leader``'s neighbourhood."""
 
@@ -161,10 +167,11 @@ class _SelfJoin:
             F.max("reach").alias("widest_reach"),
             F.count("*").alias("n_sets"),
         )
+        weight = F.least(F.col("n_shingles"), F.lit(self.cell_weight)) + _SET_CHARGE
         return (
             join_per_key(postings, shingles.where("n_sets > 1"), "shingle")
             .where("smallest <= reach AND n_shingles <= widest_reach")
-            .select("leader", "text_id", (F.col("n_shingles") + _SET_CHARGE).alias("weight"))
+            .select("leader", "text_id", weight.alias("weight"))
             .distinct()
         )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ladle.llm.corpus import KEY, attach, bind, document_key, store, text_or_empty
+from ladle.llm.corpus import KEY, attach, bind, document_key, store, stored_step, text_or_empty
 from ladle.llm.spans import gaps, merge_spans, span
 from ladle.operators.joins import join_per_key
 
@@ -25,6 +25,19 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     """
     if window_lines < 1:
         raise ValueError("window_lines must be at least 1")
+    removed = F.col("removed_lines")
+    remaining = bind(F.split("text", "\n"), lambda lines: _without(lines, removed))
+    return attach(docs, _removals(docs, window_lines), "removed_lines").withColumns(
+        {
+            "text": F.when(removed.isNull(), F.col("text")).otherwise(remaining),
+            "removed_lines": F.coalesce(removed, F.array()),
+        }
+    )
+
+
+@stored_step
+def _removals(docs: DataFrame, window_lines: int) -> DataFrame:
+    """The ``removed_lines`` of the documents that lose any."""
     windows = store(docs.select(*document_key(), F.inline(_windows(window_lines))))
     place = F.struct(*KEY, "lines")
     # Map tasks reduce a window to one row each, and adaptive execution splits the join back.
@@ -34,16 +47,7 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
         .where(F.col("occurrences") > 1)
     )
     later = join_per_key(windows, repeated, ["hash_a", "hash_b"]).where(place > F.col("first"))
-    removals = later.groupBy(KEY).agg(merge_spans(F.collect_set("lines")).alias("removed_lines"))
-
-    removed = F.col("removed_lines")
-    remaining = bind(F.split("text", "\n"), lambda lines: _without(lines, removed))
-    return attach(docs, store(removals), "removed_lines").withColumns(
-        {
-            "text": F.when(removed.isNull(), F.col("text")).otherwise(remaining),
-            "removed_lines": F.coalesce(removed, F.array()),
-        }
-    )
+    return later.groupBy(KEY).agg(merge_spans(F.collect_set("lines")).alias("removed_lines"))
 
 
 def _windows(window_lines: int) -> Column:

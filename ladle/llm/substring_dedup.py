@@ -64,21 +64,7 @@ def remove_repeated_substrings(
         raise ValueError("window_bytes must be at least 1")
     spark = docs.sparkSession
     scratch = scratch or Scratch(Folder(spark, shared_folder(spark)).mounted_path())
-    texts = corpus.distinct_texts(docs)
-
-    uses, anchor_bytes = F.col("n_uses"), math.ceil(window_bytes / 3)
-    pieces = _shared_pieces(texts.withColumn("start", F.lit(0)), window_bytes, anchor_bytes)
-    pieces, spans = _fold_copies(pieces)
-    if not (crowded := pieces.where(uses > crowded_above)).isEmpty():
-        windows = _shared_pieces(corpus.store_numbered(crowded), window_bytes, window_bytes)
-        windows, copied_windows = _fold_copies(windows)
-        pieces = stack([pieces.where(uses <= crowded_above), windows])
-        spans = stack([spans, copied_windows])
-    spans = stack([spans, _repeats_in_shards(pieces, window_bytes, shard_bytes, scratch)])
-
-    merged = merge_spans(F.collect_list(span(F.col("start"), F.col("end"))))
-    cuts = texts.join(spans.groupBy(KEY).agg(merged.alias("spans")), KEY, "left")
-    cuts = store(cuts.select("digest", F.struct("sort_id", "spans").alias("removed_bytes")))
+    cuts = _cuts(docs, window_bytes, shard_bytes, crowded_above, scratch)
     docs = corpus.attach(docs, cuts, "removed_bytes", digest=corpus.text_digest())
 
     data, first = corpus.text_or_empty().cast("binary"), F.col("removed_bytes")
@@ -91,6 +77,26 @@ def remove_repeated_substrings(
     )
 
 
+@corpus.stored_step
+def _cuts(
+    docs: DataFrame, window: int, shard_bytes: int, crowded_above: int, scratch: Scratch
+) -> DataFrame:
+    """For each text's ``digest``: its first document's ``sort_id``, and the ``spans`` it loses."""
+    texts, uses = corpus.distinct_texts(docs), F.col("n_uses")
+    pieces = _shared_pieces(texts.withColumn("start", F.lit(0)), window, math.ceil(window / 3))
+    pieces, spans = _fold_copies(pieces)
+    if not (crowded := pieces.where(uses > crowded_above)).isEmpty():
+        windows = _shared_pieces(corpus.store_numbered(crowded), window, anchor_bytes=window)
+        windows, copied_windows = _fold_copies(windows)
+        pieces = stack([pieces.where(uses <= crowded_above), windows])
+        spans = stack([spans, copied_windows])
+    spans = stack([spans, _repeats_in_shards(pieces, window, shard_bytes, scratch)])
+
+    merged = merge_spans(F.collect_list(span(F.col("start"), F.col("end"))))
+    cuts = texts.join(spans.groupBy(KEY).agg(merged.alias("spans")), KEY, "left")
+    return cuts.select("digest", F.struct("sort_id", "spans").alias("removed_bytes"))
+
+
 class _Pieces(NamedTuple):
     """Runs of windows with one anchor, placed in the bytes of a batch."""
 

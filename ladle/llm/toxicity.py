@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ladle.llm import arrays
 from ladle.llm.corpus import batch_function, store, text_or_empty
 from ladle.llm.words import Words, bare_words
+from ladle.sources.scratch import temporary_tables
 
 # Terms within a group can stand in for each other without making a sentence more or less toxic.
 IDENTITY_TERMS = (
@@ -93,6 +94,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.withColumn("toxicity", batch_function(model.probabilities, "double")("text"))
 
 
+@temporary_tables()
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
