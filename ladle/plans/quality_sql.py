@@ -72,7 +72,8 @@ PAYLOAD_STORE = """
 WITH found AS (
     SELECT event_id, path, CASE WHEN json_valid(event_details) THEN event_details END AS payload,
            CASE WHEN path LIKE '[%' THEN '$' ELSE '$.' END || path AS rooted,
-           regexp_replace(lower(json_type(payload, rooted)), 'u?bigint|double', 'number') AS kind,
+           replace(lower(json_type(payload, rooted)), 'varchar', 'string') AS own_kind,
+           regexp_replace(own_kind, 'u?bigint|double', 'number') AS kind,
            json_extract_string(payload, rooted) AS value
     FROM website_activity,
          unnest(['recipe_id', 'banner.recipe_id', 'filters', 'filters[1]', 'build', 'fatal',
