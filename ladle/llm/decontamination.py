@@ -186,20 +186,23 @@ def _excerpts(docs: DataFrame, bloom: np.ndarray, min_tile: int) -> DataFrame:
     No tile can hold any other word, so the texts themselves are never shuffled.
     """
 
-    def hits_in(words: Words, seeds: np.ndarray) -> np.ndarray:
+    def hits_in(words: Words, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first word of each seed that passes, and the word after it if its text has one."""
         slots = bloom[seeds >> 32 & len(bloom) - 1]
         hits = np.flatnonzero(slots >> (seeds & 63) & slots >> (seeds >> 6 & 63) & 1)
-        return hits[hits + min_tile <= words.offsets[np.searchsorted(words.offsets, hits, "right")]]
+        text_ends = words.offsets[np.searchsorted(words.offsets, hits, "right")]
+        after = hits + min_tile
+        return hits[after <= text_ends], after[after < text_ends]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in arrays.text_chunks(batches):
             words = bare_words(chunk["text"])
             hashes = words.hashes()
             seeds = rolling_hashes(hashes, min_tile).view(np.int64)
-            hits = hits_in(words, seeds)
+            hits, after = hits_in(words, seeds)
             # The word after a run of seeds is kept as a gap, so that no tile spans two runs.
             inside = np.unique(hits[:, None] + np.arange(min_tile))
-            kept = np.union1d(inside, np.minimum(hits + min_tile, len(hashes) - 1))
+            kept = np.union1d(inside, after)
             values = np.where(arrays.find(inside, kept) >= 0, hashes[kept], _NOT_IN_DOCUMENT)
             offsets, seed_offsets = (np.searchsorted(x, words.offsets) for x in (kept, hits))
             positions = kept - words.offsets[arrays.owners_of(offsets)]

@@ -205,7 +205,9 @@ class _SelfJoin:
         threshold = self.threshold
 
         def search(cell: pa.Table) -> pa.Table:
-            cell = cell.sort_by([(name, "ascending") for name in ("leader", "group", "n_shingles")])
+            # The id makes a task that is run again choose the same links.
+            order = "leader", "group", "n_shingles", "text_id"
+            cell = cell.sort_by([(name, "ascending") for name in order])
             tokens, offsets = arrays.packed_view(cell["shingles"], np.uint64)
             tree = SignatureTree(tokens, offsets, cell["group"].to_numpy())
             links = np.fromiter(tree.links(threshold, spanning), "i8, i8, f8")

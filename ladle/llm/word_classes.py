@@ -87,7 +87,7 @@ class Bigrams:
                 yield layout.pack(*np.unique(keys, return_counts=True), _FOLLOWED_BY)
 
         # A large corpus is added up in shares first, as the blocks alone would be too few tasks.
-        share = F.pmod(F.xxhash64("cells"), F.lit(n_tokens // _MERGE_TOKENS + 1))
+        share = F.pmod(F.spark_partition_id(), F.lit(n_tokens // _MERGE_TOKENS + 1))
         shares = _add_up(texts.mapInArrow(tally, _BLOCKS), layout, share, mirror=True)
         sides = _add_up(shares, layout, F.col("side"), mirror=False)
         sides = sides.repartition(small_table_tasks(texts.sparkSession), "block")
