@@ -37,6 +37,7 @@ _PLACE = [*KEY, "start"]
 _PIECES = "sort_id bigint, text_hash bigint, start int, anchor bigint, n_uses bigint, text binary"
 _SPANS = "sort_id bigint, text_hash bigint, start int, end int"
 _PIECE_WINDOWS = 1024
+_SHARDS_PER_TASK = 64
 _STRETCH_WINDOWS = 1 << 15
 
 
@@ -90,7 +91,7 @@ def _cuts(
         windows, copied_windows = _fold_copies(windows)
         pieces = stack([pieces.where(uses <= crowded_above), windows])
         spans = stack([spans, copied_windows])
-    spans = stack([spans, _repeats_in_shards(pieces, window, shard_bytes, scratch)])
+    spans = stack([spans, store(_repeats_in_shards(pieces, window, shard_bytes, scratch))])
 
     merged = merge_spans(F.collect_list(span(F.col("start"), F.col("end"))))
     cuts = texts.join(spans.groupBy(KEY).agg(merged.alias("spans")), KEY, "left")
@@ -124,7 +125,7 @@ def _shared_pieces(texts: DataFrame, window: int, anchor_bytes: int) -> DataFram
         return pa.record_batch(
             {
                 **{name: chunk[name].take(rows) for name in KEY},
-                "start": (chunk["start"].to_numpy()[rows] + starts - offsets[rows]).astype(np.int32),
+                "start": np.int32(chunk["start"].to_numpy()[rows] + starts - offsets[rows]),
                 "anchor": pieces.anchors[shared].view(np.int64),
                 "n_uses": uses[shared],
                 "text": arrays.binary_array(content, arrays.offsets_of(lengths)),
@@ -204,11 +205,15 @@ def _repeats_in_shards(
     n_shards = max(math.ceil(total / shard_bytes), spread, 1)
     # The byte FF, which UTF-8 never uses, keeps runs of one byte from going on across pieces.
     dealt = pieces.select(
-        F.pmod(F.xxhash64("anchor"), F.lit(n_shards)).alias("shard"),
+        F.pmod("anchor", F.lit(n_shards)).alias("shard"),
         *_PLACE,
         F.concat("text", F.lit(b"\xff")).alias("text"),
     )
-    in_order = Window.partitionBy("shard").orderBy(*_PLACE)
+    # Sorting costs far more than its bytes suggest, so every task gets the same few shards.
+    n_tasks = max(min(n_shards, task_count(pieces.sparkSession)), n_shards // _SHARDS_PER_TASK)
+    dealt = dealt.withColumn("task", (F.col("shard") % n_tasks).cast("int"))
+    dealt = dealt.repartitionById(n_tasks, "task")
+    in_order = Window.partitionBy("task", "shard").orderBy(*_PLACE)
     shard = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sizes = {"n_pieces": F.count("*").over(shard), "n_bytes": F.sum(F.length("text")).over(shard)}
 
@@ -216,7 +221,8 @@ def _repeats_in_shards(
         for _, rows in arrays.consecutive_groups(batches, "shard"):
             yield from _Shard(rows, window, scratch).repeated_spans()
 
-    return dealt.withColumns(sizes).sortWithinPartitions("shard", *_PLACE).mapInArrow(search, _SPANS)
+    ordered = dealt.withColumns(sizes).sortWithinPartitions("task", "shard", *_PLACE)
+    return ordered.mapInArrow(search, _SPANS)
 
 
 class _Shard:
@@ -226,13 +232,14 @@ class _Shard:
         first = next(batches := iter(batches))
         n_bytes, n_pieces = first["n_bytes"][0].as_py(), first["n_pieces"][0].as_py()
         self.window, self.scratch = window, scratch
-        self.text, self.opens_window = scratch.zeros(n_bytes, np.uint8), scratch.zeros(n_bytes, bool)
+        self.text, self.opens_window = (scratch.zeros(n_bytes, kind) for kind in (np.uint8, bool))
         self.pieces = {name: scratch.zeros(n_pieces, np.int64) for name in [*_PLACE, "position"]}
         filled = listed = 0
         for chunk in arrays.text_chunks(chain([first], batches)):
             data, offsets = arrays.byte_view(chunk["text"])
             self.text[filled : filled + len(data)] = data
-            self.opens_window[arrays.ranges(filled + offsets[:-1], np.diff(offsets) - window)] = True
+            n_windows = np.diff(offsets) - window
+            self.opens_window[arrays.ranges(filled + offsets[:-1], n_windows)] = True
             rows = slice(listed, listed + len(chunk))
             self.pieces["position"][rows] = filled + offsets[:-1]
             for name in _PLACE:
