@@ -151,7 +151,7 @@ class _SelfJoin:
         """Every similar pair of text ids ``a`` and ``b``, once."""
         large = self.members.where(F.col("n_parts") > 1).withColumn("settled", F.lit(False))
         dealt = stack([self._packed(), self._paired(large)]).withColumn("group", F.col("text_id"))
-        return self._links(dealt, spanning=False).distinct()
+        return self._links(dealt, spanning=False)
 
     def _neighbours(self) -> DataFrame:
         p, q = self.threshold.as_integer_ratio()
@@ -218,7 +218,7 @@ class _SelfJoin:
         places = dealt.groupBy("cell", "text_id", "group").agg(F.min("leader").alias("leader"))
         sets = self.sets.where(F.length("shingles") > 0).select("text_id", "n_shingles", "shingles")
         cells = places.join(sets, "text_id").groupBy("cell")
-        return cells.applyInArrow(search, "a bigint, b bigint, jaccard double")
+        return cells.applyInArrow(search, "a bigint, b bigint, jaccard double").distinct()
 
 
 def _part(count: str, deal: int) -> Column:
