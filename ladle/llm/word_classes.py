@@ -90,14 +90,15 @@ class Bigrams:
         share = F.pmod(F.spark_partition_id(), F.lit(n_tokens // _MERGE_TOKENS + 1))
         shares = _add_up(texts.mapInArrow(tally, _BLOCKS), layout, share, mirror=True)
         sides = _add_up(shares, layout, F.col("side"), mirror=False)
-        sides = sides.repartition(small_table_tasks(texts.sparkSession), "block")
+        tasks = min(small_table_tasks(texts.sparkSession), layout.n_blocks)
+        sides = sides.repartition(tasks, "block")
         entries, side = F.struct("cells", "counts"), F.col("side")
         self.blocks = store(
             sides.groupBy("block").agg(
                 F.first(F.when(side == _FOLLOWED_BY, entries), True).alias("after"),
                 F.first(F.when(side == _PRECEDED_BY, entries), True).alias("before"),
             )
-        )
+        ).coalesce(tasks)
 
     def class_bigrams(self, classes: np.ndarray, n_classes: int) -> np.ndarray:
         """How often each class (the row) is followed by each class."""
@@ -108,11 +109,12 @@ class Bigrams:
             for words, (rows, neighbours, counts) in _read_blocks(batches, layout, "after"):
                 after = _by_class(rows, classes[neighbours], counts, len(words), n_classes)
                 np.add.at(totals, classes[words], after)
-            yield pa.record_batch({"cell": np.flatnonzero(totals), "n": totals[totals > 0]})
+            yield pa.record_batch({"totals": [totals.tobytes()]})
 
-        partial = self.blocks.select("block", "after").mapInArrow(count, "cell bigint, n double")
-        cells, counts = (column.to_numpy() for column in partial.toArrow().columns)
-        return np.bincount(cells, counts, n_classes**2).reshape(n_classes, -1).astype(float)
+        # One matrix per task, and no more tasks than blocks.
+        partial = self.blocks.select("block", "after").mapInArrow(count, "totals binary")
+        matrices, _ = arrays.packed_view(partial.toArrow()["totals"], np.float64)
+        return matrices.reshape(-1, n_classes, n_classes).sum(axis=0)
 
     def better_classes(self, classes: np.ndarray, totals: np.ndarray) -> np.ndarray:
         """The class that each word's block would move it to."""
