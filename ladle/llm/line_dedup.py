@@ -38,7 +38,9 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
 @stored_step
 def _removals(docs: DataFrame, window_lines: int) -> DataFrame:
     """The ``removed_lines`` of the documents that lose any."""
-    windows = store(docs.select(*document_key(), F.inline(_windows(window_lines))))
+    # The key gets a step of its own, or the whole text would be hashed again for every window.
+    keyed = docs.select(*document_key(), "text")
+    windows = store(keyed.select(*KEY, F.inline(_windows(window_lines))))
     place = F.struct(*KEY, "lines")
     # Map tasks reduce a window to one row each, and adaptive execution splits the join back.
     repeated = (

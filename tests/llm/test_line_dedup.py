@@ -1,4 +1,5 @@
 import random
+import time
 
 import pytest
 
@@ -52,6 +53,13 @@ def test_a_repeated_row_is_not_its_own_original_and_a_null_id_comes_last(spark):
     assert sorted(result, key=str) == [(7, "a\nb\nc"), (7, "a\nb\nc"), (None, "")]
 
 
+def test_time_is_linear_in_the_lines_of_one_text(spark):
+    started = time.monotonic()
+    result = remove_repeated_lines(frame(spark, [(1, "the same line again\n" * 300_000)]))
+    assert by_id(result, "text") == {1: "the same line again\n"}
+    assert time.monotonic() - started < 90
+
+
 def test_the_job_matches_brute_force(spark, sample_dir, sample_documents):
     result = jobs.deduplicated_lines(spark, sample_dir)
     assert by_id(result, "text") == brute_force(sample_documents)
