@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladle.llm import arrays
+from ladle.llm.corpus import store
 
 BLOCK_BYTES_SETTING = "spark.ladle.llm.blockBytes"
 DEFAULT_BLOCK_BYTES = 8 << 20
@@ -75,7 +76,8 @@ def with_corpus_counts(
         return pa.Table.from_batches([finish(chunk, count_of) for chunk in chunks])
 
     tallies = texts.select(block.alias("block"), "text").mapInArrow(tally, _TALLIES)
-    answers = tallies.groupBy("slice").applyInArrow(_add_up, _TALLIES).groupBy("block")
+    # Storing the few answers frees the disk of all the tallies before the texts are shuffled.
+    answers = store(tallies.groupBy("slice").applyInArrow(_add_up, _TALLIES)).groupBy("block")
     blocks = texts.withColumn("block", block).groupBy("block")
     return blocks.cogroup(answers).applyInArrow(look_up, schema)
 
