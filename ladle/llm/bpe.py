@@ -273,6 +273,8 @@ def _fragments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     # White space beyond ASCII begins with the byte C2, E1, E2 or E3.
     opens_word = (following > 0x20) & (following != 0xC2) & (following - np.uint8(0xE1) > 2)
     cuts[: len(this)] = ((this == ord(" ")) | (this == ord("\n"))) & opens_word
+    # What follows a text's last byte is another text, not a word.
+    cuts[offsets - 1] = False
     is_mark = np.logical_or.reduce([following == mark for mark in b'.,;:!?/"'])
     cuts[1 : len(data)] |= ((this | 0x20) - np.uint8(ord("a")) < 26) & is_mark
     cuts[offsets] = True

@@ -44,6 +44,10 @@ def test_any_text_is_encoded_and_decoded_as_the_library_does(both, texts):
     assert_like_library(*both, texts)
 
 
+def test_white_space_at_the_end_does_not_depend_on_the_next_text(both):
+    assert_like_library(*both, ["end\n\n", "next", "", "\n\n\n\n", None, "last"])
+
+
 def test_words_of_many_windows_are_streamed_exactly(both):
     rng, size = random.Random(0), 3 * both[0].transducer.window
     alphabets = "a", "ha", "etaoinshr", "=-*", "é漢"
