@@ -120,12 +120,11 @@ def site_metrics(events: DataFrame) -> DataFrame:
     ``session_summary`` has the per-session figures.
     """
     groups = sessions.sessions_by_time(events, sessions.ID_ORDER)
-    bounds = sessions.running_bounds(sessions.flag_views(events, groups), groups)
-    span = seconds_between("first_session_event", "last_session_event")
-    spans = bounds.withColumn("span", span).drop("first_session_event", "last_session_event")
+    numbered = groups.number(sessions.flag_views(events, groups), "position").drop(PAYLOAD)
     # Views with one id all take its lowest position. The other rows share the null id.
     per_view = (
-        groups.number(spans, "position")
+        sessions.running_bounds(numbered, groups)
+        .withColumn("span", seconds_between("first_session_event", "last_session_event"))
         .groupBy(F.when(F.col("is_view"), F.col("event_id")))
         .agg(
             F.sum(F.col("span").cast("decimal(19,0)")).alias("seconds"),

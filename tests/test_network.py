@@ -6,8 +6,10 @@ from collections import Counter, defaultdict
 import pytest
 
 from ladle.operators.assignment import assign_with_capacity
+from ladle.operators.components import EDGES_PER_TASK_SETTING
 from ladle.plans import common_sql, network
 from ladle.plans.inputs import read_network
+from ladle.session import session_settings
 from tests.messy_shop import messy_tables
 from tests.support import assert_rows, centimiles, groups_linked_by, sql_rows, tuples, write_tables
 
@@ -105,3 +107,5 @@ def test_delivery_zones(spark, data_dir):
         addresses = [address for address, point in homes.items() if point in zone]
         expected += [(address, min(addresses), len(addresses), len(zone)) for address in addresses]
     assert_rows(network.delivery_zones(spark, data_dir), expected)
+    with session_settings(spark, {EDGES_PER_TASK_SETTING: str(len(points) // 4)}):
+        assert_rows(network.delivery_zones(spark, data_dir), expected)
