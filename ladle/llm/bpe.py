@@ -5,7 +5,8 @@ merge list's *lookahead* (Berglund and van der Merwe, "Formalizing BPE tokenizat
 encoder therefore holds one window of each word, emits the tokens that end a lookahead before the
 window does, and moves on. The distinct words of a batch go through it side by side.
 
-The ``tokenizers`` library only normalises and splits words, so that its Unicode tables apply.
+The ``tokenizers`` library only normalises and splits words, so that its Unicode tables apply. A
+long run without spaces, such as Chinese prose or an encoded file, reaches it a part at a time.
 """
 
 from __future__ import annotations
@@ -32,7 +33,12 @@ _BYTE_OF_LETTER = np.r_[0:256, np.setdiff1d(np.arange(256), _VISIBLE)].astype(np
 # The way of splitting words, besides the byte-level default, for which ``_fragments`` is safe.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _COLLAPSE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+# Common letters, and spaces and marks, none of which combines with the character before it.
+_LETTERS, _MARKS = "A-Za-zА-яぁ-ゖァ-ヺ一-龥가-힣", r"\t\n\r -/:-@\[-`{-~\xa0\u3000、。！，？"
+# Where a word ends, whatever comes before and after.
+_SEAM = re.compile(f"(?<=[{_LETTERS}])[0-9{_MARKS}]|(?<=[0-9])[{_LETTERS}{_MARKS}]")
 _MEMO_BYTES = 48 << 20
+_ENCODE_CHARS = 1 << 16
 _DECODE_TOKENS = 1 << 16
 
 
@@ -156,6 +162,16 @@ class BytePairCodec:
         ids, bounds = arrays.packed_view(packed.take(fragments.indices), "<u4")
         return ids, bounds[offsets]
 
+    def encode_stream(self, parts: Iterable[str]) -> Iterator[np.ndarray]:
+        """The ids of a text that arrives in parts. Between parts it keeps the unfinished words."""
+        held = ""
+        for part in parts:
+            held += part
+            if seam := self._last_seam(held, len(part)):
+                yield arrays.packed_view(self._encode_new([held[:seam]]), "<u4")[0]
+                held = held[seam:]
+        yield arrays.packed_view(self._encode_new([held]), "<u4")[0]
+
     def decode(self, parts: Iterable[np.ndarray]) -> Iterator[str]:
         """The text of ids that arrive in parts. Between parts it keeps at most three bytes.
 
@@ -183,14 +199,31 @@ class BytePairCodec:
     def _splitter(self) -> Tokenizer:
         return Tokenizer.from_str(self._splitter_spec)
 
+    def _last_seam(self, text: str, n_new: int) -> int:
+        """The last word end that ``n_new`` characters show to be in no special token, or 0."""
+        last = len(text) - max(map(len, self._special), default=1)
+        for at in range(last, max(last - n_new, 0), -1):
+            if _SEAM.match(text, at) and not any(
+                token in text[max(at - len(token) + 1, 0) : at + len(token) - 1]
+                for token in self._special
+            ):
+                return at
+        return 0
+
     def _encode_distinct(self, fragments: list[str]) -> pa.Array:
         if self._memo_bytes > _MEMO_BYTES:
             self._memo, self._memo_bytes = {}, 0
-        if new := [fragment for fragment in fragments if fragment not in self._memo]:
+        memo = self._memo
+        if new := [text for text in fragments if text not in memo and len(text) <= _ENCODE_CHARS]:
             packed = self._encode_new(new)
-            self._memo.update(zip(new, packed.to_numpy(zero_copy_only=False)))
+            memo.update(zip(new, packed.to_numpy(zero_copy_only=False)))
             self._memo_bytes += 2 * packed.nbytes + 120 * len(new)
-        return pa.array([self._memo[fragment] for fragment in fragments], pa.binary())
+        encoded = [memo[text] if text in memo else self._encode_long(text) for text in fragments]
+        return pa.array(encoded, pa.binary())
+
+    def _encode_long(self, fragment: str) -> bytes:
+        parts = (fragment[at : at + _ENCODE_CHARS] for at in range(0, len(fragment), _ENCODE_CHARS))
+        return b"".join(ids.tobytes() for ids in self.encode_stream(parts))
 
     def _encode_new(self, fragments: list[str]) -> pa.Array:
         normalizer, split = self._splitter.normalizer, self._splitter.pre_tokenizer.pre_tokenize_str

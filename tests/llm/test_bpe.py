@@ -19,6 +19,7 @@ from tests.support import tuples
 TRICKY = list("aB1 .'\n\t\"/<|>≠́  \x85\x1cΣİ한가😀")
 TRICKY += ["'s", "'LL", "  ", "the", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"]
 TEXTS = st.lists(st.sampled_from(TRICKY) | st.text(max_size=4), max_size=25).map("".join)
+SIZES = st.integers(1, 20)
 
 
 @pytest.fixture(scope="module")
@@ -54,6 +55,24 @@ def test_words_of_many_windows_are_streamed_exactly(both):
     assert_like_library(*both, ["".join(rng.choices(letters, k=size)) for letters in alphabets])
 
 
+@settings(deadline=None, max_examples=200)
+@given(text=TEXTS | st.text("aZ7'sяか\u3099漢가\u11a8。，\u3000\xa0=\u0338 ", max_size=60), size=SIZES)
+def test_a_text_is_encoded_the_same_in_parts_of_any_size(both, text, size):
+    codec, library = both
+    stream = codec.encode_stream(text[at : at + size] for at in range(0, len(text), size))
+    assert np.concatenate(list(stream)).tolist() == expected(library, text)[0]
+
+
+def test_tokens_come_out_while_a_text_without_spaces_still_arrives(both):
+    parts = iter(["漢字かな。a1+b2<|endoftext|>"] * 100)
+    assert len(next(both[0].encode_stream(parts))) > 0 and len(list(parts)) >= 98
+
+
+def test_long_runs_without_spaces_match_the_library(both):
+    rng, alphabets = random.Random(0), ([*"abXY019+=", "<|endoftext|>"], "漢字かな交じり文。、")
+    assert_like_library(*both, ["".join(rng.choices(letters, k=70_000)) for letters in alphabets])
+
+
 def test_the_lookahead_spans_a_chain_of_merges():
     # Whether "de" forms decides "cd", which decides "bc", which decides "ab".
     chain = [("d", "e"), ("c", "d"), ("b", "c"), ("a", "b")]
