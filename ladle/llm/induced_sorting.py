@@ -30,9 +30,10 @@ Suffixes = tuple[np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class Scratch:
-    """Working storage. Arrays of over ``memory_items`` are mapped files in ``folder``, if any.
+    """Working storage: mapped files in ``folder``, or memory if there is no folder.
 
-    The files have no name, so they vanish with their arrays or with a process that is killed.
+    Queues are files at every size, and other arrays from over ``memory_items`` on. The files have
+    no name, so they vanish with their arrays or with a process that is killed.
     """
 
     folder: str | None
@@ -40,8 +41,12 @@ class Scratch:
     block_items: int = 1 << 16
 
     def zeros(self, count: int, dtype: np.dtype) -> np.ndarray:
-        """A new array of zeros."""
-        if self.folder is None or count <= self.memory_items:
+        """A new array of zeros, in memory if it is small."""
+        return np.zeros(count, dtype) if count <= self.memory_items else self.file(count, dtype)
+
+    def file(self, count: int, dtype: np.dtype) -> np.ndarray:
+        """A new array of zeros on disk, of which the system keeps in memory only what fits."""
+        if self.folder is None or not count:
             return np.zeros(count, dtype)
         with tempfile.TemporaryFile(dir=self.folder) as file:
             return np.asarray(np.memmap(file, dtype, "w+", shape=count))
@@ -79,7 +84,7 @@ class SuffixQueue:
         self._heads, self._tails = (scratch.zeros(len(capacities) + 1, np.int64) for _ in "ht")
         np.cumsum(capacities, out=self._heads[1:])
         self._tails[:] = self._heads
-        self.positions, self.prefixes = (scratch.zeros(self._heads[-1], kind) for kind in types)
+        self.positions, self.prefixes = (scratch.file(self._heads[-1], kind) for kind in types)
         self.positions.fill(-1)
 
     def unused(self, priorities: np.ndarray) -> np.ndarray:

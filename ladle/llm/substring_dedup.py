@@ -58,8 +58,8 @@ def remove_repeated_substrings(
     becomes the same bytes as text, with U+FFFD where a cut went through a character.
 
     An anchor with over ``crowded_above`` pieces is split over shards window by window. ``scratch``
-    says where a shard spills that outgrows memory. The default is the shared folder if that is a
-    mounted one; with any other, shards stay in memory and need some 40 times ``shard_bytes``.
+    holds the sort's queues, and all of a shard that outgrows memory. The default is the shared
+    folder if that is a mounted one; with any other, a shard needs 40 times its size in memory.
     """
     if window_bytes < 1:
         raise ValueError("window_bytes must be at least 1")

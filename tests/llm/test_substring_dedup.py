@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ladle.llm import jobs
-from ladle.llm.induced_sorting import Scratch, sort_suffixes
+from ladle.llm.induced_sorting import Scratch, SuffixQueue, sort_suffixes
 from ladle.llm.substring_dedup import remove_repeated_substrings
 from tests.llm.corpora import ODD_TEXTS, by_id, edited, frame, prose
 from tests.support import tuples
@@ -64,6 +64,13 @@ def test_a_shard_on_disk_needs_less_memory_than_its_own_size(tmp_path):
         assert pair == sorted(pair) and prefixes[rank] == len(os.path.commonprefix(pair))
 
 
+def test_even_a_small_queue_is_on_disk_and_pops_in_order(tmp_path):
+    queue = SuffixQueue(np.array([1, 0, 2]), (np.int32, np.uint8), Scratch(str(tmp_path)))
+    queue.push(np.array([2, 0]), np.array([2, 1]), ([7, 5, 9], [0, 3, 0]))
+    assert isinstance(queue.positions.base, np.memmap) and not os.listdir(tmp_path)
+    assert [list(zip(*block)) for block in queue.drain()] == [[(9, 0), (7, 0), (5, 3)]]
+
+
 @pytest.mark.parametrize("window, crowded_above", [(1, 500), (12, 500), (12, 3)])
 def test_dense_repeats_match_brute_force(spark, many_blocks, tmp_path, window, crowded_above):
     rng = random.Random(window)
