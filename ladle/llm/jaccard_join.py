@@ -66,11 +66,16 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.75
 ) -> DataFrame:
-    """One row of the earliest document of each group, with the columns of ``docs``."""
-    groups = near_duplicate_groups(docs.select("doc_id", "text"), shingle_words, threshold)
-    kept = store(groups.where("is_first").select(*corpus.document_key()).distinct())
+    """One row of the earliest document of each group, with the columns of ``docs``.
+
+    A document without words is a group of its own, and so stays.
+    """
+    groups = _group_of_each_text(docs, shingle_words, threshold, CELL_WEIGHT)
+    firsts = groups.select("component_id.first.*").select(*KEY, F.lit(True).alias("is_first"))
     rows = docs.groupBy(*corpus.document_key()).agg(F.first(F.struct("*")).alias("row"))
-    return rows.join(kept, KEY, "left_semi").select("row.*")
+    has_words = F.coalesce(F.col("row.text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    marked = rows.join(firsts.distinct().hint("merge"), KEY, "left")
+    return marked.where(F.col("is_first") | ~has_words).select("row.*")
 
 
 def similar_pairs(

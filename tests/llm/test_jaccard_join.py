@@ -75,6 +75,12 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(kept) == [(4, "a b"), (4, "other"), (6, ""), (7, None)]
 
 
+def test_the_documents_that_stay_match_brute_force(spark):
+    rows = borderline_corpus(2)
+    firsts = {first for _, first in brute_force_groups(rows).values()}
+    assert_rows(drop_near_duplicates(frame(spark, rows)), [row for row in rows if row[0] in firsts])
+
+
 def test_the_tree_prunes_strangers_and_spans_a_dense_group_with_few_links():
     rng = np.random.default_rng(0)
     core = rng.integers(0, 2**64, 95, np.uint64)
