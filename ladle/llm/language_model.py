@@ -3,9 +3,9 @@
 P(word | previous word) = P(class | previous class) * P(word | class), both with additive smoothing.
 Tokens are the runs between ASCII white space, with A to Z in lower case, and one end token a text.
 
-Every word keeps its own exact count. The most frequent are clustered one by one; the others, which
-have too few bigrams to be placed alone, are clustered in groups that end alike, and so are words
-never seen. Only a bounded list of frequent words goes to the tasks. The rest are joined.
+Every training word keeps its exact count and is placed in a class by its own contexts. Only a word
+never seen gets its class from its ending. A bounded list of frequent words goes to the tasks, and
+the counts and classes of the rest are joined.
 """
 
 from __future__ import annotations
@@ -23,46 +23,36 @@ from pyspark.sql import functions as F
 from ladle.llm import arrays
 from ladle.llm.corpus import attach, batch_function, spare_name, store
 from ladle.llm.word_classes import Bigrams, cluster_words
-from ladle.llm.words import spaced_words
+from ladle.llm.words import Words, spaced_words
 from ladle.operators.joins import join_per_key
+from ladle.sources.scratch import release
 
 SMOOTHING = 0.1
 
 _END = b""
 _LONGEST_LISTED_WORD = 64
 _PARTIAL_SCORES = (
-    "n_tokens bigint, n_listed bigint, log_counts double, log_classes double, others array<binary>"
+    "n_tokens bigint, n_listed bigint, log_counts double, path binary, "
+    "others array<struct<word: binary, place: bigint>>"
 )
 
 
 @dataclass(frozen=True)
 class FrequentWords:
-    """The end token and the most frequent words, from which all words get a number to cluster."""
+    """The end token and the most frequent words, with their counts and classes."""
 
     words: pa.Array
     counts: np.ndarray
-    n_single: int
-    n_endings: int
-
-    def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's place in the list or -1, and its number: its own, or that of its ending."""
-        places = pc.index_in(words, self.words).fill_null(-1).to_numpy()
-        is_single = (places >= 0) & (places < self.n_single)
-        return places, np.where(is_single, places, self.n_single + _endings(words, self.n_endings))
-
-    def numbers(self, texts: pa.Array) -> np.ndarray:
-        """The numbers of all tokens of the texts."""
-        words, tokens, _ = _tokens(texts)
-        return self.look_up(words)[1][tokens]
+    classes: np.ndarray
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A fitted model. ``counts`` has each training ``word`` with its count ``n``."""
+    """A fitted model. ``counts`` has each training ``word`` with its count ``n`` and ``class``."""
 
     counts: DataFrame
     frequent: FrequentWords
-    classes: np.ndarray
+    ending_classes: np.ndarray
     class_bigrams: np.ndarray
     class_vocabulary: np.ndarray
 
@@ -71,6 +61,10 @@ class ClassModel:
         """The number of training tokens."""
         return int(self.class_bigrams.sum())
 
+    def unseen_classes(self, words: pa.Array) -> np.ndarray:
+        """The classes that words get if no training text has them."""
+        return self.ending_classes[_endings(words, len(self.ending_classes))]
+
     def log_steps(self) -> np.ndarray:
         """log10 of P(column class | row class) over the denominator of the column's emissions.
 
@@ -84,42 +78,62 @@ class ClassModel:
 def fit_class_model(
     docs: DataFrame,
     n_classes: int = 64,
-    single_words: int = 8192,
     endings: int = 1024,
     listed_words: int = 1 << 17,
     tolerance: float = 2e-3,
 ) -> ClassModel:
     """Count and cluster all tokens of ``docs``. Every row counts, and a null text is empty.
 
-    Up to ``single_words`` words are clustered on their own, and the rest in ``endings`` groups.
+    Unseen words fall into ``endings`` groups, each in the class with most words that end alike.
     Up to ``listed_words`` words of at most 64 bytes are sent to the tasks. Clustering ends when
-    a round lowers the perplexity by less than the share ``tolerance``.
+    a sweep lowers the perplexity by less than the share ``tolerance``.
     """
-    if n_classes < 2 or endings < 1 or listed_words < single_words:
-        raise ValueError("needs 2 classes and 1 ending or more, and listed_words >= single_words")
+    if n_classes < 2 or endings < 1 or listed_words < 0:
+        raise ValueError("needs 2 classes and 1 ending or more, and listed_words >= 0")
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in arrays.text_chunks(batches, 4 * arrays.CHUNK_BYTES):
             words, tokens, _ = _tokens(chunk["text"])
-            columns = {"word": words, "ending": _endings(words, endings), "n": np.bincount(tokens)}
-            yield pa.record_batch(columns)
+            columns = {"word": words, "ending": _endings(words, endings), "hash": _hashes(words)}
+            yield pa.record_batch(columns | {"n": np.bincount(tokens)})
 
     texts = docs.select("text")
-    tallies = texts.mapInArrow(tally, "word binary, ending int, n bigint")
-    counts = store(tallies.groupBy("word", "ending").agg(F.sum("n").alias("n")))
-    per_ending = counts.groupBy("ending").agg(F.count("*"), F.sum("n")).toArrow().columns
-    used_endings, n_words, n_tokens = (column.to_numpy() for column in per_ending)
+    tallies = texts.mapInArrow(tally, "word binary, ending int, hash bigint, n bigint")
+    counts = store(tallies.groupBy("word", "ending", "hash").agg(F.sum("n").alias("n")))
+    n_words, n_tokens = counts.agg(F.count("*"), F.sum("n")).first()
 
+    # Frequent words have small numbers, which pack well. So have words that share a hash, which
+    # keeps them apart. All others are numbered by their hashes.
     words, word_counts = _most_frequent(counts, listed_words)
-    frequent = FrequentWords(words, word_counts, min(single_words + 1, len(words)), endings)
-    bigrams = Bigrams(texts, frequent.numbers, frequent.n_single + endings, int(n_tokens.sum()))
-    classes, class_bigrams = cluster_words(bigrams, n_classes, tolerance)
+    numbered = pa.concat_arrays([words, *_sharing_a_hash(counts).chunks])
+
+    def numbers(spellings: pa.Array) -> np.ndarray:
+        places = _places(spellings, numbered)
+        return np.where(places >= 0, places, _hashes(spellings))
 
-    singles = (word_counts[: frequent.n_single] > 0).astype(float)
-    grouped = np.bincount(used_endings, n_words, endings).astype(float)
-    grouped -= np.bincount(_endings(words[: frequent.n_single], endings), singles, endings)
-    vocabulary = np.bincount(classes, np.append(singles, grouped), n_classes)
-    return ClassModel(counts, frequent, classes, class_bigrams, vocabulary)
+    def stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        spellings, tokens, _ = _tokens(texts)
+        return numbers(spellings), tokens
+
+    bigrams = Bigrams(texts, stream, n_words, n_tokens or 0)
+    classes, class_bigrams = cluster_words(bigrams, n_classes, tolerance)
+    number = batch_function(lambda spellings: pa.array(numbers(spellings)), "bigint")("word")
+    placed = store(counts.drop("hash").withColumn("number", number).join(classes, "number"))
+    release(counts, classes)
+
+    listed = placed.where(F.col("number") < len(words)).select("number", "class").toArrow()
+    word_classes = np.zeros(len(words), np.min_scalar_type(n_classes))
+    word_classes[listed["number"].to_numpy()] = listed["class"].to_numpy()
+    per_ending = placed.groupBy("ending", "class").count().toArrow()
+    ending, word_class, n_alike = (column.to_numpy() for column in per_ending.columns)
+    members = np.zeros((endings, n_classes))
+    members[ending, word_class] = n_alike
+    vocabulary = members.sum(axis=0)
+    # Ties, and endings that no training word has, go to the class with more words.
+    ending_classes = 1 + (members + vocabulary / (n_words + 1))[:, 1:].argmax(axis=1)
+    frequent = FrequentWords(words, word_counts, word_classes)
+    placed = placed.select("word", "n", "class")
+    return ClassModel(placed, frequent, ending_classes, class_bigrams, vocabulary)
 
 
 def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -129,38 +143,58 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     probability, and ``perplexity`` the inverse probability per token. For comparison,
     ``base_score`` is log10 of its probability under smoothed unigram counts.
     """
-    frequent, classes, log_steps = model.frequent, model.classes, model.log_steps()
+    frequent, ending_classes, log_steps = model.frequent, model.ending_classes, model.log_steps()
+    n_classes, class_type = len(log_steps), frequent.classes.dtype
 
     def score_listed(texts: pa.Array) -> pa.Array:
         words, tokens, offsets = _tokens(texts)
-        places, numbers = frequent.look_up(words)
+        places = _places(words, frequent.words)
         log_counts = np.where(places >= 0, np.log10(frequent.counts[places] + SMOOTHING), 0)
-        path, others = classes[numbers][tokens], np.flatnonzero((places < 0)[tokens])
+        if_unseen = ending_classes[_endings(words, len(ending_classes))]
+        classes = np.where(places >= 0, frequent.classes[places], if_unseen).astype(class_type)
+        others = np.flatnonzero((places < 0)[tokens])
         other_offsets = np.searchsorted(others, offsets)
+        in_text = others - offsets[arrays.owners_of(other_offsets)]
+        unlisted = arrays.struct_array(word=words.take(tokens[others]), place=in_text)
         is_known = (places >= 0) & (frequent.counts[places] > 0)
         return arrays.struct_array(
             n_tokens=np.diff(offsets),
             n_listed=np.add.reduceat(is_known[tokens], offsets[:-1], dtype=np.int64),
             log_counts=np.add.reduceat(log_counts[tokens], offsets[:-1]),
-            log_classes=np.add.reduceat(log_steps[np.roll(path, 1), path], offsets[:-1]),
-            others=arrays.list_array(words.take(tokens[others]), other_offsets),
+            path=arrays.packed_array(classes[tokens], offsets),
+            others=arrays.list_array(unlisted, other_offsets),
         )
 
-    row, listed = (spare_name(docs) + name for name in ("row", "listed"))
+    def score_path(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for paths, joined_classes in batches:
+            for rows in arrays.chunk_slices(paths):
+                path, offsets = arrays.packed_view(paths[rows], class_type)
+                found, found_offsets = arrays.list_view(joined_classes[rows])
+                path, (in_text, classes) = path.copy(), np.divmod(found, n_classes)
+                path[offsets[arrays.owners_of(found_offsets)] + in_text] = classes
+                yield pa.array(np.add.reduceat(log_steps[np.roll(path, 1), path], offsets[:-1]))
+
+    row, listed, steps = (spare_name(docs) + name for name in ("row", "listed", "steps"))
     partial = batch_function(score_listed, _PARTIAL_SCORES, 2 * arrays.CHUNK_BYTES)("text")
     docs = docs.withColumn(listed, partial).drop("text")
     docs = store(docs.withColumn(row, F.monotonically_increasing_id()))
 
-    others = docs.select(F.col(row).alias("row"), F.explode(f"{listed}.others").alias("word"))
+    others = docs.select(F.col(row).alias("row"), F.inline(f"{listed}.others"))
     log_count = F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)
-    sums = F.struct(F.count("n").alias("n_known"), F.sum(log_count).alias("log_counts"))
+    sums = F.struct(
+        F.count("n").alias("n_known"),
+        F.sum(log_count).alias("log_counts"),
+        F.collect_list(F.col("place") * n_classes + F.col("class")).alias("classes"),
+    )
     joined = join_per_key(others, model.counts, "word", "left").groupBy("row")
     docs = attach(docs, joined.agg(sums.alias("score")), "score", row=F.col(row))
 
     own, rest = F.col(listed), F.col("score")
     log_counts = own["log_counts"] + F.coalesce(rest["log_counts"], F.lit(0))
     unigram_total = model.n_tokens + SMOOTHING * (model.class_vocabulary.sum() + 1)
-    score = log_counts + own["log_classes"]
+    log_classes = F.arrow_udf(score_path, "double").asNondeterministic()
+    docs = docs.withColumn(steps, log_classes(own["path"], rest["classes"]))
+    score = log_counts + F.col(steps)
     return docs.withColumns(
         {
             "n_tokens": own["n_tokens"],
@@ -169,7 +203,7 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
             "score": score,
             "perplexity": F.pow(10, -score / own["n_tokens"]),
         }
-    ).drop(row, listed)
+    ).drop(row, listed, steps)
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -181,6 +215,25 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return distinct, tokens.astype(np.intp), words.offsets + np.arange(len(words.offsets))
 
 
+def _places(words: pa.Array, listed: pa.Array) -> np.ndarray:
+    """Each word's first place in a list, or -1."""
+    return pc.index_in(words, listed).fill_null(-1).to_numpy()
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    """A hash of each word that is above any place in a list."""
+    data, offsets = arrays.byte_view(words)
+    hashes = Words(data, offsets[:-1], offsets[1:], np.arange(len(offsets))).hashes()
+    return (hashes >> np.uint64(2)).astype(np.int64) | 1 << 62
+
+
+def _sharing_a_hash(counts: DataFrame) -> pa.ChunkedArray:
+    """The words whose hash is also that of another word."""
+    shared = counts.groupBy("hash").count().where("count > 1")
+    words = counts.join(shared, "hash", "semi").select("word").toArrow().sort_by("word")
+    return words["word"].cast(pa.binary())
+
+
 def _endings(words: pa.Array, count: int) -> np.ndarray:
     """One of ``count`` groups for each word, by its last three bytes."""
     data, offsets = arrays.byte_view(words)

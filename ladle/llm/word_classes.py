@@ -1,154 +1,206 @@
 """Exchange clustering: move words between classes while the class bigram likelihood rises.
 
-The bigram counts are stored in blocks, each with all that precedes and follows a few of the words.
-In a round, every block moves its own words one by one, starting from the same class totals, and
-the moves are then applied together (Kneser and Ney, 1993; Uszkoreit and Brants, 2008).
+The bigram counts are a table of blocks, each with all that precedes and follows some of the words.
+The words' classes are a second table, which is joined to the first in every sweep. Each block then
+moves its own words, starting from the same class totals, and the moves are applied together
+(Kneser and Ney, 1993; Uszkoreit and Brants, 2008). Only the class totals are ever collected.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ladle.llm import arrays
 from ladle.llm.corpus import store
-from ladle.session import small_table_tasks
+from ladle.session import session_settings, small_table_tasks, task_count
+from ladle.sources.scratch import release
 
-_BLOCKS = "block bigint, side int, cells binary, counts binary"
-_FOLLOWED_BY, _PRECEDED_BY = 0, 1
-_BLOCK_CELLS = 1 << 20
-_TALLY_TOKENS = 1 << 21
-_MERGE_TOKENS = 1 << 32
+_PIECES = "block bigint, side int, size bigint, pairs binary"
+_BLOCKS = "block bigint, numbers binary, own binary, routes binary, after binary, before binary"
+# The classes of those words of ``owner`` that ``block`` knows, in the order of their numbers.
+_CLASSES = "block bigint, owner bigint, classes binary"
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_BLOCK_TOKENS = 1 << 20
+_MERGE_PAIRS = 1 << 21
+_DEALT_PER_CLASS = 16
+# A block updates its totals after so many words, or sooner if they hold this share of all tokens.
+_STEP_WORDS, _STEP_SHARE = 1024, 1 / 1024
+# Neighbours that always move at once chase each other, so most sweeps rest a share of the words.
+_RESTING = 0.3
 
 
-@dataclass(frozen=True)
-class _Layout:
-    """Word ``w`` is row ``w // n_blocks`` of block ``w % n_blocks``; columns are its neighbours."""
+class _Side(NamedTuple):
+    """What follows, or precedes, each of some words: ``lengths`` neighbours, each with a count."""
 
-    n_words: int
-
-    @property
-    def n_rows(self) -> int:
-        return min(self.n_words, max(1, _BLOCK_CELLS // self.n_words))
-
-    @property
-    def n_blocks(self) -> int:
-        return math.ceil(self.n_words / self.n_rows)
-
-    def keys(self, words: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
-        rows, blocks = np.divmod(np.arange(self.n_words), self.n_blocks)
-        return (blocks << 32 | rows * self.n_words)[words] + neighbours
-
-    def pack(self, keys: np.ndarray, counts: np.ndarray, side: int) -> pa.RecordBatch:
-        offsets = arrays.run_offsets(keys >> 32)
-        counts = counts.astype(np.min_scalar_type(counts.max(initial=0)))
-        return pa.record_batch(
-            {
-                "block": keys[offsets[:-1]] >> 32,
-                "side": np.full(len(offsets) - 1, side, np.int32),
-                "cells": arrays.packed_array(keys.astype(np.uint32), offsets),
-                "counts": arrays.packed_array(counts, offsets),
-            }
-        )
-
-    def unpack(self, cells: pa.Scalar, counts: pa.Scalar) -> tuple[np.ndarray, ...]:
-        """The row, neighbour and count of each entry."""
-        cells, counts = np.frombuffer(cells.as_py() or b"", np.uint32), counts.as_py() or b""
-        rows = cells // np.uint32(self.n_words)
-        counts = np.frombuffer(counts, f"u{len(counts) // len(cells) if len(cells) else 1}")
-        return rows, cells - rows * np.uint32(self.n_words), counts
+    lengths: np.ndarray
+    neighbours: np.ndarray
+    counts: np.ndarray
 
 
 class Bigrams:
-    """How often each of ``n_words`` numbered words follows each other one in all the texts.
+    """How often each of the ``n_words`` different words of the texts follows each other one.
 
-    ``numbers_of`` turns texts into one stream of word numbers, each text ending with word 0.
+    ``numbers_of`` gives the numbers of the distinct words of some texts, and the texts as one
+    stream of indexes into them. Each text ends with word 0. Word ``w`` belongs to block
+    ``w % n_blocks``, and a block knows its own words and their neighbours.
     """
 
     def __init__(
         self,
         texts: DataFrame,
-        numbers_of: Callable[[pa.Array], np.ndarray],
+        numbers_of: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]],
         n_words: int,
         n_tokens: int,
     ):
-        self.layout = layout = _Layout(n_words)
+        # A small corpus gets a few blocks too, as far as it has words to keep them busy.
+        self.n_blocks = n_blocks = 1 + max(n_tokens // _BLOCK_TOKENS, min(n_words // 2048, 23))
 
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part in arrays.text_chunks(batches, 6 * _TALLY_TOKENS):
-                streams = (numbers_of(chunk["text"]) for chunk in arrays.text_chunks([part]))
-                keys = np.concatenate([layout.keys(np.roll(words, 1), words) for words in streams])
-                yield layout.pack(*np.unique(keys, return_counts=True), _FOLLOWED_BY)
-
-        # A large corpus is added up in shares first, as the blocks alone would be too few tasks.
-        share = F.pmod(F.spark_partition_id(), F.lit(n_tokens // _MERGE_TOKENS + 1))
-        shares = _add_up(texts.mapInArrow(tally, _BLOCKS), layout, share, mirror=True)
-        sides = _add_up(shares, layout, F.col("side"), mirror=False)
-        tasks = min(small_table_tasks(texts.sparkSession), layout.n_blocks)
-        sides = sides.repartition(tasks, "block")
-        entries, side = F.struct("cells", "counts"), F.col("side")
-        self.blocks = store(
-            sides.groupBy("block").agg(
-                F.first(F.when(side == _FOLLOWED_BY, entries), True).alias("after"),
-                F.first(F.when(side == _PRECEDED_BY, entries), True).alias("before"),
-            )
-        ).coalesce(tasks)
-
-    def class_bigrams(self, classes: np.ndarray, n_classes: int) -> np.ndarray:
+            for chunk in arrays.text_chunks(batches, 4 * arrays.CHUNK_BYTES):
+                yield from _pieces(*numbers_of(chunk["text"]), n_blocks)
+
+        def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block, pieces in arrays.consecutive_groups(batches, "block"):
+                sides = [_add_up(side) for _, side in arrays.consecutive_groups(pieces, "side")]
+                yield _build_block(block, sides, n_blocks)
+
+        self.partitions = min(task_count(texts.sparkSession), n_blocks)
+        self.tasks = min(small_table_tasks(texts.sparkSession), n_blocks)
+        pieces = self._by_block(texts.mapInArrow(tally, _PIECES))
+        self.stored = store(pieces.sortWithinPartitions("block", "side").mapInArrow(build, _BLOCKS))
+        self.blocks = self._by_block(self.stored)
+
+    def __enter__(self) -> Bigrams:
+        # Blocks that stay partitioned are not shuffled again by each sweep's join.
+        self.blocks.persist(StorageLevel.DISK_ONLY).count()
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.blocks.unpersist()
+        release(self.stored)
+
+    def first_classes(self, n_classes: int) -> DataFrame:
+        """Store the classes to start from, with the words of the lowest numbers dealt out.
+
+        The others start in one class, as dealing them out would fill all contexts with noise.
+        """
+
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block, (numbers,), routes in _read_blocks(batches):
+                dealt = np.where(numbers > 0, 1 + (numbers - 1) % (n_classes - 1), 0)
+                classes = np.where(numbers < _DEALT_PER_CLASS * n_classes, dealt, n_classes - 1)
+                yield _send(block, routes, classes=classes.astype(np.min_scalar_type(n_classes)))
+
+        blocks = self.blocks.select("block", "numbers", "routes").coalesce(self.tasks)
+        return store(blocks.mapInArrow(deal, _CLASSES))
+
+    def class_bigrams(self, classes: DataFrame, n_classes: int) -> np.ndarray:
         """How often each class (the row) is followed by each class."""
-        layout = self.layout
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             totals = np.zeros((n_classes, n_classes))
-            for words, (rows, neighbours, counts) in _read_blocks(batches, layout, "after"):
-                after = _by_class(rows, classes[neighbours], counts, len(words), n_classes)
-                np.add.at(totals, classes[words], after)
+            for known, _, (own,), after in _read_joined(batches, n_classes):
+                lengths, neighbours, counts = after
+                first = np.repeat(known[own].astype(np.intp), lengths.astype(np.intp))
+                totals += _by_class(first, known[neighbours], counts, n_classes, n_classes)
             yield pa.record_batch({"totals": [totals.tobytes()]})
 
-        # One matrix per task, and no more tasks than blocks.
-        partial = self.blocks.select("block", "after").mapInArrow(count, "totals binary")
-        matrices, _ = arrays.packed_view(partial.toArrow()["totals"], np.float64)
+        # One matrix per task, and no more tasks than cores.
+        partial = self._joined(classes, "own", "after").mapInArrow(count, "totals binary")
+        with session_settings(classes.sparkSession, _FREE_SHUFFLES):
+            totals = partial.select("totals").toArrow()["totals"]
+        matrices, _ = arrays.packed_view(totals, np.float64)
         return matrices.reshape(-1, n_classes, n_classes).sum(axis=0)
 
-    def better_classes(self, classes: np.ndarray, totals: np.ndarray) -> np.ndarray:
-        """The class that each word's block would move it to."""
-        layout = self.layout
+    def better_classes(
+        self, classes: DataFrame, totals: np.ndarray, sweep: int, resting: float
+    ) -> DataFrame:
+        """Store the classes with those, ``proposed``, that each word's block would move it to.
+
+        The share ``resting`` of the words, others in each ``sweep``, stay where they are.
+        """
 
         def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for words, after, before in _read_blocks(batches, layout, "after", "before"):
-                moved = _exchange(words, after, before, classes.copy(), totals.copy())
-                yield pa.record_batch({"word": words, "class": moved[words]})
+            for known, block, (own,), routes, *sides in _read_joined(batches, len(totals)):
+                sides, rng = [_Side(*side) for side in sides], np.random.default_rng([sweep, block])
+                moved = _exchange(own, sides, known, totals, resting, rng)
+                yield _send(block, routes, classes=known[own], proposed=moved[own])
+
+        joined = self._joined(classes, "own", "routes", "after", "before")
+        return store(joined.mapInArrow(propose, f"{_CLASSES}, proposed binary"))
+
+    def word_classes(self, classes: DataFrame, n_classes: int) -> DataFrame:
+        """Store each word's ``number`` and ``class``."""
+
+        def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for known, _, (own,), (numbers,) in _read_joined(batches, n_classes):
+                columns = [numbers.astype(np.int64), known[own].astype(np.int32)]
+                yield pa.record_batch(columns, ["number", "class"])
 
-        moves = self.blocks.mapInArrow(propose, "word bigint, class bigint").toArrow()
-        proposed = classes.copy()
-        proposed[moves["word"].to_numpy()] = moves["class"].to_numpy()
-        return proposed
+        joined = self._joined(classes, "own", "numbers")
+        return store(joined.mapInArrow(spell_out, "number bigint, class int"))
+
+    def _by_block(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.partitions, "block")
+
+    def _joined(self, classes: DataFrame, *columns: str) -> DataFrame:
+        parts = F.sort_array(F.collect_list(F.struct("owner", "classes")))["classes"]
+        known = self._by_block(classes).groupBy("block").agg(parts.alias("known"))
+        joined = self.blocks.select("block", *columns).join(known.hint("shuffle_hash"), "block")
+        return joined.coalesce(self.tasks)
 
 
 def cluster_words(bigrams: Bigrams, n_classes: int, tolerance: float) -> tuple:
-    """Each word's class and the class bigram counts. Word 0 has class 0 to itself.
+    """A table of each word's ``number`` and ``class``, and the class bigram counts.
 
-    Rounds go on until one gains less than ``tolerance`` nats a token. Where moves that are good on
-    their own undo each other, only those of every second block are tried, then fewer still.
+    Word 0 has class 0 to itself. Sweeps go on until one in which no word rests gains less than
+    ``tolerance`` nats a token.
     """
-    words, n_blocks = np.arange(bigrams.layout.n_words), bigrams.layout.n_blocks
-    classes = np.where(words > 0, 1 + (words - 1) % (n_classes - 1), 0)
-    totals, gain = bigrams.class_bigrams(classes, n_classes), math.inf
-    while gain > tolerance * totals.sum():
-        proposed, gain = bigrams.better_classes(classes, totals), 0
-        for stride in (1 << power for power in range((n_blocks - 1).bit_length() + 1)):
-            trial = np.where(words % n_blocks % stride == 0, proposed, classes)
-            trial_totals = bigrams.class_bigrams(trial, n_classes)
-            if (change := log_likelihood(trial_totals) - log_likelihood(totals)) >= 0:
-                classes, totals, gain = trial, trial_totals, change
+    with bigrams:
+        classes = stored = bigrams.first_classes(n_classes)
+        totals = bigrams.class_bigrams(classes, n_classes)
+        gain, enough = math.inf, tolerance * totals.sum()
+
+        def moved(stride: int, shares: list[int]) -> DataFrame:
+            return _with_moves(stored, (F.col("owner") % stride).isin(shares))
+
+        def totals_with(stride: int, shares: list[int]) -> np.ndarray:
+            return bigrams.class_bigrams(moved(stride, shares), n_classes)
+
+        for sweep in itertools.count():
+            resting = _RESTING if gain > enough and bigrams.n_blocks > 1 else 0
+            earlier, stored = stored, bigrams.better_classes(classes, totals, sweep, resting)
+            release(earlier)
+            stride, shares, better = accept_moves(totals_with, totals, bigrams.n_blocks)
+            gain = log_likelihood(better) - log_likelihood(totals)
+            classes, totals = moved(stride, shares), better
+            if gain <= enough and not resting:
                 break
-    return classes, totals
+        words = bigrams.word_classes(classes, n_classes)
+        release(stored)
+    return words, totals
+
+
+def accept_moves(totals_with: Callable, totals: np.ndarray, n_blocks: int) -> tuple:
+    """The blocks whose moves to apply, as a stride and remainders by it, and the totals then.
+
+    Where moves that are good on their own undo each other, only those of every second block are
+    tried, then fewer still.
+    """
+    for stride in (1 << power for power in range((n_blocks - 1).bit_length() + 1)):
+        if log_likelihood(trial := totals_with(stride, [0])) >= log_likelihood(totals):
+            return stride, [0], trial
+    return 1, [], totals
 
 
 def log_likelihood(totals: np.ndarray) -> float:
@@ -156,73 +208,214 @@ def log_likelihood(totals: np.ndarray) -> float:
     return _x_log_x(totals).sum() - 2 * _x_log_x(totals.sum(axis=1)).sum()
 
 
-def _add_up(parts: DataFrame, layout: _Layout, share: Column, mirror: bool) -> DataFrame:
-    """Sum the rows of each block and ``share``. ``mirror`` also files them under the neighbours."""
+def _with_moves(proposals: DataFrame, accepted: Column) -> DataFrame:
+    classes = F.when(accepted, F.col("proposed")).otherwise(F.col("classes"))
+    return proposals.select("block", "owner", classes.alias("classes"))
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, group in arrays.consecutive_groups(batches, "group"):
-            sums = np.zeros((layout.n_rows, layout.n_words), np.uint64)
-            for batch in group:
-                for rows, neighbours, counts in map(layout.unpack, batch["cells"], batch["counts"]):
-                    sums[rows, neighbours] += counts
-            rows, neighbours = np.nonzero(sums)
-            words = rows * layout.n_blocks + batch["block"][0].as_py()
-            counts = sums[rows, neighbours]
-            yield layout.pack(layout.keys(words, neighbours), counts, batch["side"][0].as_py())
-            if mirror:
-                order = np.argsort(keys := layout.keys(neighbours, words))
-                yield layout.pack(keys[order], counts[order], _PRECEDED_BY)
 
-    grouped = parts.withColumn("group", share * layout.n_blocks + F.col("block"))
-    return grouped.repartition("group").sortWithinPartitions("group").mapInArrow(add, _BLOCKS)
+def _pieces(numbers: np.ndarray, tokens: np.ndarray, n_blocks: int) -> Iterator[pa.RecordBatch]:
+    """A stream's word, neighbour and count triples, compressed for each block and side."""
+    order, ranks = _ranked(numbers, numbers % n_blocks)
+    numbers, tokens = numbers[order], ranks[tokens]
+    blocks = numbers % n_blocks
+    for side, step in enumerate((-1, 1)):
+        pairs, counts = np.unique(tokens << 32 | np.roll(tokens, step), return_counts=True)
+        triples = np.stack([numbers[pairs >> 32], numbers[pairs & 0xFFFFFFFF], counts])
+        offsets = arrays.run_offsets(owners := blocks[pairs >> 32])
+        parts = np.split(triples, offsets[1:-1], axis=1)
+        yield pa.record_batch(
+            {
+                "block": owners[offsets[:-1]],
+                "side": np.full(len(parts), side, np.int32),
+                "size": [part.nbytes for part in parts],
+                "pairs": [pa.compress(part.tobytes(), "zstd", asbytes=True) for part in parts],
+            }
+        )
 
 
-def _read_blocks(batches: Iterator[pa.RecordBatch], layout: _Layout, *sides: str) -> Iterator:
+def _add_up(pieces: Iterable[pa.RecordBatch]) -> pa.Table:
+    """Each ``word`` and ``neighbour`` of some pieces once, with the sum ``n`` of its counts."""
+    names, tables, waiting = ["word", "neighbour", "n"], [], 0
+
+    def merged() -> pa.Table:
+        groups = pa.concat_tables(tables).group_by(names[:2], use_threads=False)
+        return groups.aggregate([("n", "sum")]).select([*names[:2], "n_sum"]).rename_columns(names)
+
+    for batch in pieces:
+        for size, pairs in zip(batch["size"].to_pylist(), batch["pairs"]):
+            triples = np.frombuffer(pa.decompress(pairs.as_buffer(), size, "zstd"), np.int64)
+            tables.append(pa.table(list(triples.reshape(3, -1)), names))
+            if (waiting := waiting + len(tables[-1])) > max(_MERGE_PAIRS, len(tables[0])):
+                tables, waiting = [merged()], 0
+    return merged()
+
+
+def _build_block(block: int, sides: list[pa.Table], n_blocks: int) -> pa.RecordBatch:
+    """A block's row. Its own words are by falling count, those it knows by owner and number."""
+    columns = [side[name].to_numpy() for name in ("word", "neighbour") for side in sides]
+    encoded = pc.dictionary_encode(pa.array(np.concatenate(columns)))
+    known = encoded.dictionary.to_numpy()
+    order, ranks = _ranked(known, known % n_blocks)
+    known, counts = known[order], [side["n"].to_numpy() for side in sides]
+    places = np.split(ranks[encoded.indices.to_numpy()], np.cumsum(list(map(len, columns[:-1]))))
+    owners = known % n_blocks
+    order, row_of = _ranked(-np.bincount(places[0], counts[0], len(known)))
+    own = order[: np.count_nonzero(owners == block)]
+
+    # Being neighbours is mutual, so a block can tell which blocks know each of its words.
+    packed_sides, routes = {}, [block << 32 | own]
+    for name, words, neighbours, n in zip(("after", "before"), places[:2], places[2:], counts):
+        by_row = np.argsort(rows := row_of[words], kind="stable")
+        packed_sides[name] = [_pack(np.bincount(rows), neighbours[by_row], n[by_row])]
+        routes.append(owners[neighbours] << 32 | words)
+    routes = np.sort(np.concatenate(routes))
+    routes = routes[arrays.changes(routes)]
+    offsets = arrays.run_offsets(routes >> 32)
+    return pa.record_batch(
+        {
+            "block": [block],
+            "numbers": [_pack(known[own], narrow=False)],
+            "own": [_pack(own)],
+            "routes": [_pack(routes[offsets[:-1]] >> 32, offsets, row_of[routes & 0xFFFFFFFF])],
+            **packed_sides,
+        }
+    )
+
+
+def _ranked(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts by the keys, the last one first, and each item's place in it."""
+    order = np.lexsort(keys)
+    ranks = np.empty_like(order)
+    ranks[order] = np.arange(len(order))
+    return order, ranks
+
+
+def _pack(*columns: np.ndarray, narrow: bool = True) -> bytes:
+    """Arrays of natural numbers as one value, by default each in the narrowest type that fits."""
+    if narrow:
+        columns = [column.astype(np.min_scalar_type(column.max())) for column in columns]
+    lists = [arrays.list_array(column, np.array([0, len(column)])) for column in columns]
+    batch, sink = pa.record_batch(lists, list(map(str, range(len(lists))))), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpack(value: pa.Scalar) -> list[np.ndarray]:
+    batch = pa.ipc.open_stream(value.as_py()).read_next_batch()
+    return [column.values.to_numpy() for column in batch.columns]
+
+
+def _read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
-        for row, block in enumerate(batch["block"].to_pylist()):
-            entries = (batch[side][row : row + 1].flatten() for side in sides)
-            unpacked = (layout.unpack(cells[0], counts[0]) for cells, counts in entries)
-            yield np.arange(block, layout.n_words, layout.n_blocks), *unpacked
+        for block, *values in zip(*batch.columns):
+            yield block.as_py(), *map(_unpack, values)
 
 
-def _by_class(rows, classes, counts, n_rows: int, n_classes: int) -> np.ndarray:
-    return np.bincount(rows * n_classes + classes, counts, n_rows * n_classes).reshape(n_rows, -1)
+def _read_joined(batches: Iterable[pa.RecordBatch], n_classes: int) -> Iterator[tuple]:
+    for batch in batches:
+        for parts, block in zip(batch["known"], _read_blocks([batch.drop_columns("known")])):
+            yield arrays.packed_view(parts.values, np.min_scalar_type(n_classes))[0], *block
 
 
-def _exchange(words, after, before, classes: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """Take each word out of its class and put it where the likelihood gains most."""
+def _send(owner: int, routes: list[np.ndarray], **classes: np.ndarray) -> pa.RecordBatch:
+    """Classes of a block's own words, as one row for each block that knows some of them."""
+    blocks, offsets, rows = (column.astype(np.int64) for column in routes)
+    packed = {name: arrays.packed_array(own[rows], offsets) for name, own in classes.items()}
+    return pa.record_batch({"block": blocks, "owner": np.full(len(blocks), owner), **packed})
 
-    def per_word(rows: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
-        cuts = np.searchsorted(rows, np.arange(1, len(words)))
-        return zip(*(np.split(column, cuts) for column in columns))
 
-    def shift(sign: int) -> None:
-        totals[classes[word]] += sign * followers
-        totals[:, classes[word]] += sign * leaders
-        totals[classes[word], classes[word]] += sign * doubled
+def _by_class(rows, classes, counts, n_rows: int, n_classes: int) -> np.ndarray:
+    return np.bincount(rows * n_classes + classes, counts, n_rows * n_classes).reshape(n_rows, -1)
 
-    for word, *sides in zip(words, per_word(*after), per_word(*before)):
-        neighbours, counts = sides[0]
-        if word == 0 or not len(counts):
+
+def _exchange(own, sides: list[_Side], classes, totals, resting: float, rng) -> np.ndarray:
+    """Take each ``own`` word out of its class and put it where the likelihood gains most."""
+    classes, totals, n_classes = classes.copy(), totals.copy(), len(totals)
+    offsets = [arrays.offsets_of(side.lengths) for side in sides]
+    counts = np.add.reduceat(sides[0].counts, offsets[0][:-1], dtype=np.int64)
+    weights = np.maximum(counts / (_STEP_SHARE * totals.sum()), 1 / _STEP_WORDS)
+    for step in arrays.bounded_runs(weights, 1):
+        if rng.random() < resting:
+            continue
+        words, pairs = own[step], []
+        for side, bounds in zip(sides, offsets):
+            span = slice(bounds[step.start], bounds[step.stop])
+            rows = arrays.owners_of(bounds[step.start : step.stop + 1])
+            pairs.append((rows, side.neighbours[span].astype(np.intp), side.counts[span]))
+        gains = _gains(words, pairs, counts[step], classes, totals)
+        gains[:, 0] = -np.inf
+        each, old, best = np.arange(len(words)), classes[words].astype(np.intp), gains.argmax(1)
+        moves = (old > 0) & (gains[each, best] > gains[each, old] + 1e-9 * counts[step])
+        if not moves.any():
             continue
-        count, doubled = float(counts.sum()), float(counts[neighbours == word].sum())
-        followers, leaders = (np.bincount(classes[of], n, len(totals)) for of, n in sides)
-        followers[classes[word]] -= doubled
-        leaders[classes[word]] -= doubled
-        shift(-1)
-
-        own, to, of = totals.diagonal(), followers > 0, leaders > 0
-        gains = _growth(totals[:, to], followers[to]).sum(axis=1)
-        gains += _growth(totals[of], leaders[of, None]).sum(axis=0)
-        gains += _growth(own + followers, leaders + doubled) - _growth(own, leaders)
-        sizes = totals.sum(axis=1) + leaders
-        gains -= 2 * _growth(sizes, count)
-        if gains[best := 1 + gains[1:].argmax()] > gains[classes[word]] + 1e-9 * count:
-            classes[word] = best
-        shift(1)
+
+        new = np.where(moves, best, old)
+        picks = (np.flatnonzero(moves[rows]) for rows, _, _ in pairs)
+        after, before = ([column[pick] for column in side] for side, pick in zip(pairs, picks))
+        followers, leaders = classes[after[1]], classes[before[1]]
+        classes[words] = new
+        # A pair of two words that both move is counted on the side of the first.
+        stayed = before[2] * (classes[before[1]] == leaders)
+        for sign, of, to in ((-1, old, followers), (1, new, classes[after[1]])):
+            totals += sign * _by_class(of[after[0]], to, after[2], n_classes, n_classes)
+            totals += sign * _by_class(of[before[0]], leaders, stayed, n_classes, n_classes).T
     return classes
 
 
+def _gains(words, pairs, counts, classes: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """What each word, if it alone is taken out of the totals, adds to the likelihood in each class.
+
+    ``pairs`` has the words' followers and then their leaders, as rows, neighbours and counts.
+    """
+    n_words, n_classes, old = len(words), len(totals), classes[words].astype(np.intp)
+    each, diagonal, sizes = np.arange(n_words), totals.diagonal(), totals.sum(axis=1)
+    rows, neighbours, n = pairs[0]
+    is_doubled = neighbours == words[rows]
+    doubled = np.bincount(rows[is_doubled], n[is_doubled], n_words)
+    followers, leaders = (_by_class(at, classes[of], n, n_words, n_classes) for at, of, n in pairs)
+    followers[each, old] -= doubled
+    leaders[each, old] -= doubled
+
+    distinct, which = np.unique(counts, return_inverse=True)
+    gains = (-2 * _growth(sizes, distinct[:, None]))[which]
+    inner = followers[each, old] + leaders[each, old] + doubled
+    staying = _growth(diagonal[old] - inner, inner) - 2 * _growth(sizes[old] - counts, counts)
+    for near, far, cells in ((followers, leaders, totals), (leaders, followers, totals.T)):
+        filled = np.flatnonzero(near > 0)
+        rows, n = filled // n_classes, near.ravel()[filled]
+        to, home = filled - rows * n_classes, old[rows]
+        gains += _summed_growth(cells.T, rows, to, n, n_words)
+        staying += np.bincount(rows, _growth(cells[home, to] - n, n) * (to != home), n_words)
+        # The word's pairs on this side have left cells to which its other side adds.
+        back = np.flatnonzero(far[each, old][rows])
+        rows, to, home, n = rows[back], to[back], home[back], n[back]
+        cell, added = cells[home, to], far[rows, home]
+        gains[rows, to] += _growth(cell - n, added) - _growth(cell, added)
+
+    # Both sides, and the word's pairs with itself, add to one cell of the diagonal.
+    shared = (followers > 0) & (leaders > 0)
+    shared[doubled > 0] = True
+    rows, to = np.divmod(np.flatnonzero(shared), n_classes)
+    cell, after, before = diagonal[to], followers[rows, to], leaders[rows, to]
+    gains[rows, to] += _growth(cell + after, before + doubled[rows]) - _growth(cell, before)
+    gains[each, old] = staying
+    return gains
+
+
+def _summed_growth(cells: np.ndarray, rows, classes, counts, n_rows: int) -> np.ndarray:
+    """For each of the sorted ``rows``, the sum of ``_growth(cells[class], count)``."""
+    encoded = pc.dictionary_encode(pa.array(counts.astype(np.int64) * len(cells) + classes))
+    added, of = np.divmod(encoded.dictionary.to_numpy(), len(cells))
+    growth, which = _growth(cells[of], added[:, None]), encoded.indices.to_numpy()
+    lengths = np.bincount(rows, minlength=n_rows)
+    starts, sums = arrays.offsets_of(lengths), np.empty((n_rows, len(cells)))
+    for length in np.flatnonzero(np.bincount(lengths)):
+        alike = np.flatnonzero(lengths == length)
+        sums[alike] = growth[which[starts[alike] + np.arange(length)[:, None]]].sum(axis=0)
+    return sums
+
+
 def _growth(counts: np.ndarray, added: np.ndarray | float) -> np.ndarray:
     return _x_log_x(counts + added) - _x_log_x(counts)
 

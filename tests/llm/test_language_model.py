@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ladle.llm import jobs
+from ladle.llm import jobs, language_model, word_classes
 from ladle.llm.language_model import fit_class_model, score_texts
 from tests.llm.corpora import ODD_TEXTS, by_id, frame, lower_words, prose
 
@@ -31,11 +31,16 @@ def unigram_scores(training, texts):
     ]
 
 
+def classes_of(model, words):
+    trained = {bytes(word).decode(): of for word, of in model.counts.drop("n").collect()}
+    unseen = model.unseen_classes(pa.array([word.encode() for word in words]))
+    return {word: trained.get(word, other) for word, other in zip(words, unseen)}
+
+
 def class_scores(model, training, texts):
     """Scores from counts made here, with only the words' classes taken from the model."""
     words = sorted({token for text in [*training, *texts] for token in tokens(text)})
-    numbers = model.frequent.look_up(pa.array([word.encode() for word in words]))[1]
-    class_of = dict(zip(words, model.classes[numbers]))
+    class_of = classes_of(model, words)
     stream = [token for text in training for token in tokens(text)]
     path, counts = [class_of[token] for token in stream], Counter(stream)
     pairs, sizes = Counter(zip([0, *path], path)), Counter(path)
@@ -58,7 +63,7 @@ def test_scores_match_brute_force(spark, many_blocks, listed_words, endings):
     rng = random.Random(0)
     training = [prose(rng, rng.randrange(60)) for _ in range(80)] + ODD_TEXTS
     texts = training[::3] + [prose(rng, 50) for _ in range(10)] + ODD_TEXTS + ["never seen"]
-    settings = {"single_words": listed_words // 2, "listed_words": listed_words, "endings": endings}
+    settings = {"listed_words": listed_words, "endings": endings}
     model = fit_class_model(frame(spark, enumerate(training)), 6, tolerance=0.02, **settings)
     scored = score_texts(frame(spark, enumerate(texts)), model)
     base = by_id(scored, "n_tokens", "n_known", "base_score")
@@ -70,14 +75,48 @@ def test_scores_match_brute_force(spark, many_blocks, listed_words, endings):
 def test_exchange_finds_the_parts_of_speech_and_prefers_grammar(spark):
     rng = random.Random(1)
     model = fit_class_model(frame(spark, [(n, sentence(rng)) for n in range(400)]), 4, endings=2)
-    places = [model.frequent.look_up(pa.array(words, pa.binary()))[1] for words in PARTS]
-    assert sorted(list(set(model.classes[numbers])) for numbers in places) == [[1], [2], [3]]
+    found = [list(set(classes_of(model, words).values())) for words in PARTS]
+    assert sorted(found) == [[1], [2], [3]]
 
     right, wrong = "article1 noun2 verb3 article4 noun5 verb6", "noun2 article1 verb3 verb6 noun5"
     perplexity = by_id(score_texts(frame(spark, [(0, right), (1, wrong)]), model), "perplexity")
     assert perplexity[0] < 12 and perplexity[1] > 1000
 
 
+@pytest.mark.parametrize("listed_words", [4, 1 << 17])
+def test_rare_words_that_end_alike_are_placed_by_their_own_contexts(spark, listed_words):
+    nouns, verbs = ([f"{part}{n}ing" for n in range(6000)] for part in "nv")
+    texts = [f"the {noun} fell" for noun in nouns] + [f"keep {verb} on" for verb in verbs]
+    model = fit_class_model(frame(spark, enumerate(texts)), 16, listed_words=listed_words)
+    trials = [f"the {word} fell" for word in (*nouns[::50], *verbs[::50])]
+    scores = by_id(score_texts(frame(spark, enumerate(trials)), model), "score")
+    assert min(scores[n] for n in range(120)) > max(scores[n] for n in range(120, 240)) + 2
+    assert scores == pytest.approx(dict(enumerate(class_scores(model, texts, trials))))
+
+
+def test_words_that_share_a_hash_are_placed_apart(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "_hashes", lambda words: np.full(len(words), 1 << 62))
+    model = fit_class_model(frame(spark, enumerate(["a b c"] * 9)), 4, listed_words=0)
+    assert sorted(classes_of(model, "abc").values()) == [1, 2, 3]
+
+
+def test_the_gain_of_a_move_is_the_change_in_likelihood():
+    rng, words = np.random.default_rng(0), np.arange(30)
+    stream, classes = np.append(words, rng.zipf(1.3, 300) % 30), rng.integers(5, size=30)
+    bigrams = np.zeros((30, 30), int)
+    np.add.at(bigrams, (np.roll(stream, 1), stream), 1)
+
+    def totals(of):
+        return np.eye(5)[of].T @ bigrams @ np.eye(5)[of]
+
+    pairs = [(*np.nonzero(side), side[side > 0]) for side in (bigrams, bigrams.T)]
+    gains = word_classes._gains(words, pairs, np.bincount(stream), classes, totals(classes))
+    for word, own in enumerate(classes):
+        moved = [totals(np.where(words == word, to, classes)) for to in range(5)]
+        wanted = np.array(list(map(word_classes.log_likelihood, moved)))
+        assert gains[word] - gains[word, own] == pytest.approx(wanted - wanted[own], abs=1e-8)
+
+
 def test_a_model_of_nothing_still_scores(spark):
     model = fit_class_model(frame(spark, []))
     scored = by_id(score_texts(frame(spark, [(0, "a b"), (1, None)]), model), "n_known", "score")
