@@ -181,7 +181,7 @@ def cluster_words(bigrams: Bigrams, n_classes: int, tolerance: float) -> tuple:
             resting = _RESTING if gain > enough and bigrams.n_blocks > 1 else 0
             earlier, stored = stored, bigrams.better_classes(classes, totals, sweep, resting)
             release(earlier)
-            stride, shares, better = accept_moves(totals_with, totals, bigrams.n_blocks)
+            stride, shares, better = accept_moves(totals_with, totals, bigrams.n_blocks, enough)
             gain = log_likelihood(better) - log_likelihood(totals)
             classes, totals = moved(stride, shares), better
             if gain <= enough and not resting:
@@ -191,16 +191,26 @@ def cluster_words(bigrams: Bigrams, n_classes: int, tolerance: float) -> tuple:
     return words, totals
 
 
-def accept_moves(totals_with: Callable, totals: np.ndarray, n_blocks: int) -> tuple:
+def accept_moves(totals_with: Callable, totals: np.ndarray, n_blocks: int, enough: float) -> tuple:
     """The blocks whose moves to apply, as a stride and remainders by it, and the totals then.
 
-    Where moves that are good on their own undo each other, only those of every second block are
-    tried, then fewer still.
+    Where moves that are good on their own undo each other, each half of the blocks is tried in
+    turn. Halves that fail are halved again, down to single blocks, until ``enough`` is gained.
     """
-    for stride in (1 << power for power in range((n_blocks - 1).bit_length() + 1)):
-        if log_likelihood(trial := totals_with(stride, [0])) >= log_likelihood(totals):
-            return stride, [0], trial
-    return 1, [], totals
+    stride, accepted, waiting, start = 1, [], [0], log_likelihood(totals)
+    while True:
+        failed = []
+        for share in waiting:
+            trial = totals_with(stride, [*accepted, share])
+            if log_likelihood(trial) >= log_likelihood(totals):
+                accepted, totals = [*accepted, share], trial
+            elif share + stride < n_blocks:
+                failed.append(share)
+        if not failed or log_likelihood(totals) - start > enough:
+            return stride, accepted, totals
+        accepted += [share + stride for share in accepted]
+        waiting = failed + [share + stride for share in failed]
+        stride *= 2
 
 
 def log_likelihood(totals: np.ndarray) -> float:

@@ -117,6 +117,17 @@ def test_the_gain_of_a_move_is_the_change_in_likelihood():
         assert gains[word] - gains[word, own] == pytest.approx(wanted - wanted[own], abs=1e-8)
 
 
+@pytest.mark.parametrize("effects", [[1, 20, 1, -90, 1], [-90, 20, 1, 1, 1], [1, 1, 1, 20, -90]])
+def test_every_block_is_tried_before_a_sweep_counts_as_fruitless(effects):
+    def totals_with(stride, shares):
+        shift = sum(effect for block, effect in enumerate(effects) if block % stride in shares)
+        return np.array([[300.0 + shift, 100 - shift], [100 - shift, 300 + shift]])
+
+    stride, shares, totals = word_classes.accept_moves(totals_with, totals_with(1, []), 5, 1000)
+    assert [block % stride in shares for block in range(5)] == [effect > 0 for effect in effects]
+    assert totals[0, 0] == 323
+
+
 def test_a_model_of_nothing_still_scores(spark):
     model = fit_class_model(frame(spark, []))
     scored = by_id(score_texts(frame(spark, [(0, "a b"), (1, None)]), model), "n_known", "score")
