@@ -1,12 +1,14 @@
 """Greedy maximum coverage: recipes that together please as many customers as possible.
 
-A recipe pleases no more customers than its tags have fans in all. Recipes are counted exactly in
-the order of that bound, a page at a time, and only while the bound could still beat the best.
+A recipe pleases no more customers than its tags have fans in all. The recipes with the highest such
+bounds are counted exactly, and then all whose bound could still beat the best of them. A task takes
+one page of recipes and one block of customers at a time, and only the winners are collected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,8 @@ from pyspark.sql import functions as F
 
 from ladle.operators.joins import broadcast_if_small
 from ladle.operators.preferences import tagged_recipes
-from ladle.sources.scratch import materialise, release, supersede
+from ladle.session import small_table_tasks
+from ladle.sources.scratch import materialise, release, supersede, temporary_tables
 from ladle.sources.tables import literal_table
 
 PAGE_RECIPES = 8192
@@ -36,56 +39,70 @@ def choose_menu(
     """
     waiting = materialise(likes.select("likes"))
     customers, pleased, menu = waiting.count(), 0, []
-    while len(menu) < size and (found := _best_recipe(waiting, recipes, page_recipes)):
-        gain, recipe = found
-        pleased += gain
+    while len(menu) < size and (recipe := _best_recipe(waiting, recipes, page_recipes)):
+        pleased += recipe.gain
         share = pleased / customers
-        menu.append((len(menu) + 1, recipe.recipe_id, recipe.recipe_name, gain, share))
+        menu.append((len(menu) + 1, recipe.recipe_id, recipe.recipe_name, recipe.gain, share))
         waiting = supersede(waiting, waiting.where(~F.arrays_overlap("likes", F.lit(recipe.tags))))
     release(waiting)
     return literal_table(likes.sparkSession, menu, _MENU)
 
 
-def _best_recipe(
-    waiting: DataFrame, recipes: DataFrame, page_recipes: int
-) -> tuple[int, Row] | None:
+@temporary_tables()
+def _best_recipe(waiting: DataFrame, recipes: DataFrame, page_recipes: int) -> Row | None:
     fans = waiting.select(F.explode("likes").alias("tag")).groupBy("tag").count()
     promise = F.struct((-F.sum("count")).alias("loss"), "recipe_id").alias("promise")
-    bounded = (
+    bounded = materialise(
         tagged_recipes(recipes)
         .join(broadcast_if_small(fans), "tag")
         .groupBy("recipe_id", "recipe_name")
         .agg(F.collect_list("tag").alias("tags"), promise)
     )
-    best, unread = None, bounded
-    while page := unread.orderBy("promise").limit(page_recipes).collect():
-        gains = _pleased(waiting, [recipe.tags for recipe in page])
-        scored = [(-gain, recipe.recipe_id, recipe) for gain, recipe in zip(gains, page)]
-        best = min(scored + [best] if best else scored)
-        if len(page) < page_recipes:
-            break
-        after, before = (
-            F.struct(F.lit(loss).cast("long"), F.lit(recipe_id))
-            for loss, recipe_id in (page[-1].promise, best[:2])
-        )
-        unread = bounded.where((F.col("promise") > after) & (F.col("promise") < before))
-    return best and (-best[0], best[2])
-
-
-def _pleased(waiting: DataFrame, tag_lists: Sequence[Sequence[str]]) -> list[int]:
-    """The customers who like any tag of each list. Tasks hold one bit per tag and customer."""
-    number_of = {tag: n for n, tag in enumerate({tag for tags in tag_lists for tag in tags})}
-    numbered = [[number_of[tag] for tag in tags] for tags in tag_lists]
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(len(numbered), np.int64)
-        for batch in batches:
-            tags = pc.index_in(batch["likes"].flatten(), pa.array(list(number_of))).fill_null(-1)
-            is_fan = np.zeros((len(number_of) + 1, len(batch)), bool)
-            is_fan[tags.to_numpy(), pc.list_parent_indices(batch["likes"]).to_numpy()] = True
-            bits = np.packbits(is_fan, axis=1)
-            totals += [int(np.bitwise_count(np.bitwise_or.reduce(bits[n])).sum()) for n in numbered]
-        yield pa.record_batch({"place": np.arange(len(totals)), "customers": totals})
-
-    partial = waiting.mapInArrow(count, "place bigint, customers bigint")
-    return [total for _, total in sorted(partial.groupBy("place").sum("customers").collect())]
+    best = _winner(waiting, bounded.orderBy("promise").limit(page_recipes), 1)
+    if best is None:
+        return None
+    bar = F.struct(F.lit(-best.gain).cast("long"), F.lit(best.recipe_id))
+    rivals = bounded.where(F.col("promise") <= bar)
+    n_pages = math.ceil(rivals.count() / page_recipes)
+    return _winner(waiting, rivals, n_pages) if n_pages > 1 else best
+
+
+def _winner(waiting: DataFrame, candidates: DataFrame, n_pages: int) -> Row | None:
+    """The candidate that pleases most of the customers, with their number as ``gain``."""
+    tasks = small_table_tasks(waiting.sparkSession)
+    page = F.pmod(F.xxhash64("recipe_id"), F.lit(n_pages)).cast("int").alias("page")
+    pages = candidates.groupBy(page).agg(F.collect_list(F.struct("recipe_id", "tags")).alias("all"))
+    # Lanes spread the blocks that meet one page over several tasks.
+    pages = pages.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+    blocks = (
+        waiting.mapInArrow(_fan_bitmaps, "tags array<string>, bits binary")
+        .withColumn("lane", F.pmod(F.hash("bits"), F.lit(tasks)))
+        .withColumn("page", F.explode(F.sequence(F.lit(0), F.lit(n_pages - 1))))
+    )
+    tiles = blocks.repartition(tasks, "page", "lane").join(pages.hint("merge"), ["page", "lane"])
+    partial = tiles.mapInArrow(_pleased, "recipe_id string, customers bigint")
+    gains = partial.groupBy("recipe_id").agg(F.sum("customers").alias("gain"))
+    return gains.orderBy(F.desc("gain"), "recipe_id").limit(1).join(candidates, "recipe_id").first()
+
+
+def _fan_bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch of customers as a block: one bit per tag and customer, then a row of zeros."""
+    for batch in batches:
+        if len(liked := pc.dictionary_encode(batch["likes"].flatten(), "encode")):
+            is_fan = np.zeros((len(liked.dictionary) + 1, len(batch)), bool)
+            customers = pc.list_parent_indices(batch["likes"]).to_numpy()
+            is_fan[liked.indices.to_numpy(), customers] = True
+            tags = pa.ListArray.from_arrays([0, len(liked.dictionary)], liked.dictionary)
+            yield pa.record_batch({"tags": tags, "bits": [np.packbits(is_fan, axis=1).tobytes()]})
+
+
+def _pleased(tiles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each recipe of a page, the customers of a block who like any of its tags."""
+    for batch in tiles:
+        for tags, bits, page in zip(batch["tags"], batch["bits"], batch["all"]):
+            bits = np.frombuffer(bits.as_py(), np.uint8).reshape(len(tags) + 1, -1)
+            ids, tag_lists = page.values.flatten()
+            rows = pc.index_in(tag_lists.flatten(), tags.values).fill_null(-1).to_numpy()
+            numbered = np.split(rows, np.cumsum(tag_lists.value_lengths().to_numpy())[:-1])
+            totals = [int(np.bitwise_count(np.bitwise_or.reduce(bits[n])).sum()) for n in numbered]
+            yield pa.record_batch({"recipe_id": ids, "customers": totals})

@@ -33,6 +33,23 @@ def test_the_menu_is_the_greedy_one(spark, data_dir, size, page_recipes):
     assert_rows(choose_menu(read_likes(spark, data_dir), catalogue, size, page_recipes), expected)
 
 
+def test_only_winning_recipes_are_collected(spark, monkeypatch):
+    likes = spark.createDataFrame([(["a", "b"],)] * 3 + [(["c"],)] * 4, "likes array<string>")
+    rows = [(f"r{n:02}", "stew", ["a", "b"]) for n in range(50)] + [("r50", "soup", ["c"])]
+    schema = "recipe_id string, recipe_name string, tag_list array<string>"
+    collect, sizes = type(likes).collect, []
+
+    def counting_collect(table):
+        sizes.append(len(collected := collect(table)))
+        return collected
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(likes), "collect", counting_collect)
+        menu = choose_menu(likes, spark.createDataFrame(rows, schema), 3, page_recipes=8)
+    assert_rows(menu, [(1, "r50", "soup", 4, 4 / 7), (2, "r00", "stew", 3, 1.0)])
+    assert max(sizes) == 1
+
+
 def spanning_tree_miles(points):
     reached, waiting, total = points[:1], set(points[1:]), 0
     while waiting:
