@@ -19,7 +19,7 @@ from ladle.llm.jaccard_join import near_duplicate_groups
 from ladle.llm.language_model import fit_class_model, score_texts
 from ladle.llm.line_dedup import remove_repeated_lines
 from ladle.llm.quality import assess_quality
-from ladle.llm.secret_scan import BASE_KINDS, find_secrets
+from ladle.llm.secret_scan import BASE_KINDS, KINDS, find_secrets
 from ladle.llm.spans import covered
 from ladle.llm.substring_dedup import remove_repeated_substrings
 from ladle.llm.token_counts import context_limits, length_histogram
@@ -66,10 +66,22 @@ def token_budget(spark: SparkSession, source: str, tokenizer: str | None = None)
 
 
 def secret_findings(spark: SparkSession, source: str) -> DataFrame:
-    """Where each text has credentials, and how many of them look live or are copied examples."""
+    """Where each text has credentials, and how many of them look live or are copied examples.
+
+    The span of a base kind is its whole match, so an assignment's begins with the name.
+    """
+    base = [kind.name for kind in BASE_KINDS]
+
+    def span(finding: Column) -> Column:
+        kind = finding["kind"]
+        start = F.when(kind.isin(base), finding["match_start"]).otherwise(finding["start"])
+        rank = F.array_position(F.lit([known.name for known in KINDS]), kind)
+        fields = {"start": start, "rank": rank, "kind": kind, "end": finding["end"]}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     def listed(findings: Column) -> Column:
-        places = F.transform(findings, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"]))
+        spans = F.sort_array(F.transform(findings, span))
+        places = F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"]))
         return F.array_join(places, ",")
 
     def having(field: str, *values: str) -> Column:
@@ -78,7 +90,6 @@ def secret_findings(spark: SparkSession, source: str) -> DataFrame:
     def number(field: str, value: str) -> Column:
         return F.size(having(field, value)).cast("long").alias(f"n_{value}")
 
-    base = [kind.name for kind in BASE_KINDS]
     return find_secrets(read_documents(spark, source)).select(
         "doc_id",
         *(number("kind", name) for name in base),

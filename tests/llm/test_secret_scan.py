@@ -17,9 +17,9 @@ PATTERNS = {
 }
 
 
-def base_spans(text):
+def base_spans(text, whole_matches=False):
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, (pattern, group, shortest) in PATTERNS.items()
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[group]) >= shortest
@@ -59,9 +59,18 @@ def test_further_kinds_are_added_only_if_they_look_live(spark):
 def test_the_job_matches_brute_force(spark, sample_dir, sample_documents):
     wanted = {}
     for doc_id, text in sample_documents:
-        spans = base_spans(text)
+        spans = base_spans(text, whole_matches=True)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in PATTERNS]
         wanted[doc_id] = *counts, hashlib.sha256(listed.encode()).hexdigest()
     result = jobs.secret_findings(spark, sample_dir)
     assert by_id(result, "n_assign", "n_access", "n_hex", "base_sha256") == wanted
+
+
+def test_the_job_lists_an_assignment_from_its_name(spark, tmp_path):
+    texts = ['é token = "' + "0a" * 16 + '"', "AKIAQ7X2Q7X2TOKEN=Zq81LmX4", "secret=short", None]
+    docs = frame(spark, [(n, text, None) for n, text in enumerate(texts)], OWNED)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    listed = ["assign:2:43,hex:11:43", "access:0:17,assign:12:26", "", ""]
+    wanted = {n: (x, hashlib.sha256(x.encode()).hexdigest()) for n, x in enumerate(listed)}
+    assert by_id(jobs.secret_findings(spark, str(tmp_path)), "spans", "base_sha256") == wanted
