@@ -2,6 +2,10 @@
 
 *Items* have an ``id`` and ``members``, a sorted array without repeats or nulls. Items with the
 same members are searched for once, and items without members are similar to nothing.
+
+Spark judges a stored table by its compressed size, and an exploded one by the rows that it came
+from. It would take millions of members or signatures for a small table and gather them on the
+driver, so joins here ask for a merge unless one side has been measured.
 """
 
 from __future__ import annotations
@@ -50,7 +54,7 @@ def families(items: DataFrame, threshold: float) -> DataFrame:
     sets = _distinct_sets(items)
     links = _close_sets(sets, threshold).selectExpr("set_id_a AS a", "set_id_b AS b")
     components = connected_components(links).withColumnRenamed("node", "set_id")
-    labelled = sets.join(components, "set_id", "left")
+    labelled = sets.join(components.hint("merge"), "set_id", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "set_id"))
     totals = labelled.groupBy("component").agg(
         F.min("lowest_id").alias("family_id"), F.sum("items").alias("family_size")
@@ -77,8 +81,8 @@ def _close_sets(sets: DataFrame, threshold: float) -> DataFrame:
     shared = F.size(F.array_intersect("members_a", "members_b"))
     return (
         candidate_sets(sets, threshold)
-        .join(_side(sets, "a"), "set_id_a")
-        .join(_side(sets, "b"), "set_id_b")
+        .join(_side(sets, "a").hint("merge"), "set_id_a")
+        .join(_side(sets, "b").hint("merge"), "set_id_b")
         .withColumn("similarity", shared / (F.size("members_a") + F.size("members_b") - shared))
         .where(F.col("similarity") >= threshold)
     )
@@ -117,7 +121,7 @@ def candidate_sets(sets: DataFrame, threshold: float) -> DataFrame:
         "signature", "owner AS b", "explode(sequence(0, coalesce(parts, 1) - 1)) AS part"
     )
     return (
-        smaller.join(larger, ["signature", "part"])
+        smaller.join(larger.hint("merge"), ["signature", "part"])
         .where((F.col("a") < F.col("b")) & (F.col("a.size") / F.col("b.size") >= threshold))
         .select(F.col("a.set_id").alias("set_id_a"), F.col("b.set_id").alias("set_id_b"))
         .distinct()
@@ -132,9 +136,11 @@ def _rarest_first(sets: DataFrame, threshold: float) -> DataFrame:
     """
     entries = sets.select("set_id", F.explode("members").alias("member"))
     entries = entries.withColumn("member", F.xxhash64("member"))
+    counts = broadcast_if_small(materialise(entries.groupBy("member").count()))
     ordered = F.sort_array(F.collect_list(F.struct("count", "member")))
     return materialise(
-        join_per_key(entries, entries.groupBy("member").count(), "member")
+        entries.hint("merge")
+        .join(counts, "member")
         .groupBy("set_id")
         .agg(ordered["member"].alias("members"), F.count_if(F.col("count") == 1).alias("own"))
         .withColumn("size", F.size("members"))

@@ -10,7 +10,7 @@ from ladle.extracts import orders as order_extracts
 from ladle.operators import similarity
 from ladle.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small, join_per_key
 from ladle.operators.slicing import MIN_SLICE_ROWS_SETTING
-from ladle.plans import delivery, estimates, quality, reports, sessions
+from ladle.plans import delivery, estimates, quality, recipes, reports, sessions
 from ladle.plans.inputs import read_events
 from ladle.session import session_settings
 from tests.support import executed_plan, tuples
@@ -110,6 +110,32 @@ def test_payloads_are_parsed_in_one_place(spark, messy_dir, monkeypatch, job):
     assert "".join(plans).count("from_json(") == 1
 
 
+def _broadcast_columns(spark, source, monkeypatch, job):
+    """The names of the columns that any step of a job is planned to broadcast."""
+    names, write = set(), DataFrameWriter.parquet
+
+    def note(result):
+        nodes = [result._jdf.queryExecution().sparkPlan()]
+        for node in nodes:
+            nodes.extend(node.children().apply(n) for n in range(node.children().size()))
+            if node.nodeName().startswith("Broadcast"):
+                side = node.left() if node.buildSide().toString() == "BuildLeft" else node.right()
+                names.update(side.schema().fieldNames())
+
+    def noting_the_plan(writer, *arguments):
+        note(writer._df)
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_the_plan)
+    note(job(spark, source))
+    return names
+
+
+def test_recipe_families_broadcast_only_measured_counts(spark, sample_dir, monkeypatch):
+    sent = _broadcast_columns(spark, sample_dir, monkeypatch, recipes.recipe_families)
+    assert sent == {"member", "count", "signature", "parts"}
+
+
 def test_popular_tags_alone_make_no_candidates(spark):
     """Each recipe has eight tags in common with all others, and two with three others each."""
     shared = [F.lit(f"common {n}") for n in range(8)]
