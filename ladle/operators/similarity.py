@@ -35,9 +35,10 @@ def similar_sets(items: DataFrame, threshold: float) -> DataFrame:
     close = _close_sets(sets, threshold).select("set_id_a", "set_id_b", "parts_b", "similarity")
     close = close.union(sets.select("set_id", "set_id", "parts", F.lit(1.0)))
     # The items of a very common set are divided into parts, whose pairs different tasks write.
-    owners = items.join(sets, "members").selectExpr("set_id", "id", "pmod(hash(id), parts) AS part")
+    owners = items.join(sets.hint("merge"), "members")
+    owners = owners.selectExpr("set_id", "id", "pmod(hash(id), parts) AS part")
     return (
-        close.join(_side(owners, "a"), "set_id_a")
+        close.join(_side(owners, "a").hint("merge"), "set_id_a")
         .selectExpr("*", "explode(sequence(0, parts_b - 1)) AS part_b")
         .repartition(task_count(items.sparkSession), "set_id_b", "part_b")
         .join(_side(owners, "b").hint("merge"), ["set_id_b", "part_b"])

@@ -136,6 +136,11 @@ def test_recipe_families_broadcast_only_measured_counts(spark, sample_dir, monke
     assert sent == {"member", "count", "signature", "parts"}
 
 
+def test_similar_recipes_broadcast_only_measured_counts(spark, sample_dir, monkeypatch):
+    sent = _broadcast_columns(spark, sample_dir, monkeypatch, recipes.similar_recipes)
+    assert sent == {"member", "count", "signature", "parts"}
+
+
 def test_popular_tags_alone_make_no_candidates(spark):
     """Each recipe has eight tags in common with all others, and two with three others each."""
     shared = [F.lit(f"common {n}") for n in range(8)]
