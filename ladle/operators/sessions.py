@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,6 +46,10 @@ class Timeline:
         """Add running measures per session to ``self.rows``, after any filters or new columns."""
         return self._sessions.running(rows, then_by=_TIE_BREAK, **measures)
 
+    def sized_shuffles(self) -> AbstractContextManager[None]:
+        """A block whose actions size all their shuffles for this log."""
+        return self._sessions.sized_shuffles()
+
     def ranked_in_slices(self) -> DataFrame:
         """The rows with their slice and their ``position`` in it, which together order them."""
         return self._sessions.rank_in_slice(self.rows, "position", then_by=_TIE_BREAK)

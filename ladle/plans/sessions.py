@@ -76,7 +76,8 @@ def sequence_events(spark: SparkSession, source: Source) -> DataFrame:
 
 def session_facts(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Store one row per session in ``session_facts``: its span, customer and what was done."""
-    ranked = _timeline(spark, source).ranked_in_slices()
+    timeline = _timeline(spark, source)
+    ranked = timeline.ranked_in_slices()
     in_order = F.shiftleft(F.col(SLICE).cast("long"), 32) + F.col("position")
     rows = with_fields(ranked.withColumn("position", in_order), "recipe_id")
     signed_in_at = F.when(F.isnotnull("customer_id"), F.col("position"))
@@ -93,7 +94,8 @@ def session_facts(spark: SparkSession, source: Source, output_dir: str | None =
         F.min_by("action", "position").alias("entry_action"),
         F.max_by("action", "position").alias("exit_action"),
     )
-    return OutputFolder(spark, output_dir).table("session_facts").write(facts)
+    with timeline.sized_shuffles():
+        return OutputFolder(spark, output_dir).table("session_facts").write(facts)
 
 
 def daily_site_metrics(
