@@ -21,7 +21,7 @@ _REGULARISATION = 0.005
 
 
 def session_openings(events: DataFrame) -> DataFrame:
-    """Per session with a full opening: its ``traits``, its day and whether it later ``saved``.
+    """Store each session with a full opening: its ``traits``, day and whether it later ``saved``.
 
     The traits are texts that describe the first three events and nothing after them.
     """
@@ -38,7 +38,7 @@ def session_openings(events: DataFrame) -> DataFrame:
         "pace": F.floor(F.log(seconds + 1)),
     }
     texts = [F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in traits.items()]
-    return (
+    openings = (
         rows.groupBy(SESSION)
         .agg(
             day_of(F.min(TIME)).alias("session_day"),
@@ -49,6 +49,8 @@ def session_openings(events: DataFrame) -> DataFrame:
         .where(F.col("events") >= OPENING_EVENTS)
         .drop("events")
     )
+    with timeline.sized_shuffles():
+        return materialise(openings)
 
 
 def predict_saves(training: DataFrame, sessions: DataFrame) -> DataFrame:

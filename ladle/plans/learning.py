@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ladle.models import clustering, propensity, recommender, tagging
 from ladle.operators.preferences import tag_sets
 from ladle.plans.inputs import read_addresses, read_events, read_likes
-from ladle.sources.scratch import materialise
 from ladle.sources.tables import Source, SourceTables
 
 
@@ -33,7 +32,7 @@ def recipe_recommender(
 
 def save_propensity(spark: SparkSession, source: Source, test_days: int = 7) -> DataFrame:
     """For the last week's sessions: the chance of a save after three events, and the outcome."""
-    openings = materialise(propensity.session_openings(read_events(spark, source)))
+    openings = propensity.session_openings(read_events(spark, source))
     last_training_day = openings.agg(F.date_sub(F.max("session_day"), test_days)).first()[0]
     is_test = F.col("session_day") > F.lit(last_training_day)
     scored = propensity.predict_saves(openings.where(~is_test), openings.where(is_test))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ladle.operators.running import Highest
 from ladle.operators.slicing import MIN_SLICE_ROWS_SETTING, ROWS_PER_TASK_SETTING, SlicedGroups
-from ladle.plans import sessions
+from ladle.plans import learning, sessions
 from ladle.session import session_settings
 from tests.support import assert_rows, tuples
 
@@ -66,3 +66,7 @@ def test_a_window_task_gets_a_bounded_number_of_rows(spark, key, value):
 
 def test_session_facts_are_spread(spark, log_dir):
     assert_spread(spark, log_dir, sessions.session_facts, stages=3)
+
+
+def test_save_propensity_is_spread(spark, log_dir):
+    assert_spread(spark, log_dir, learning.save_propensity, stages=3)
