@@ -202,7 +202,8 @@ def burst_sessions(
     running sum and costs the same however dense the burst is.
     """
     events = in_timed_sessions(read_events(spark, source))
-    return _bursts(events, SlicedGroups(events, [SESSION], [TIME]), min_events, span_seconds)
+    groups = SlicedGroups(events, [SESSION], [TIME])
+    return groups.finish(_bursts(events, groups, min_events, span_seconds))
 
 
 def _bursts(

@@ -70,3 +70,7 @@ def test_session_facts_are_spread(spark, log_dir):
 
 def test_save_propensity_is_spread(spark, log_dir):
     assert_spread(spark, log_dir, learning.save_propensity, stages=3)
+
+
+def test_burst_sessions_are_spread(spark, log_dir):
+    assert_spread(spark, log_dir, sessions.burst_sessions, stages=4)
