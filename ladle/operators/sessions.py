@@ -50,6 +50,10 @@ class Timeline:
         """A block whose actions size all their shuffles for this log."""
         return self._sessions.sized_shuffles()
 
+    def finish(self, result: DataFrame) -> DataFrame:
+        """A result with all its shuffles sized for this log; see ``SlicedGroups.finish``."""
+        return self._sessions.finish(result)
+
     def ranked_in_slices(self) -> DataFrame:
         """The rows with their slice and their ``position`` in it, which together order them."""
         return self._sessions.rank_in_slice(self.rows, "position", then_by=_TIE_BREAK)

@@ -68,7 +68,7 @@ def recipe_dwell_time(spark: SparkSession, source: Source) -> DataFrame:
     )
     stays = rows.select(F.inline(F.array(opened, closed))).where(F.isnotnull("recipe_id"))
     opens = F.when(F.isnull("seconds"), F.col("count"))
-    return (
+    return timeline.finish(
         histogram(stays, ["recipe_id"], "seconds")
         .groupBy("recipe_id")
         .agg(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ladle.operators.running import Highest
 from ladle.operators.slicing import MIN_SLICE_ROWS_SETTING, ROWS_PER_TASK_SETTING, SlicedGroups
-from ladle.plans import learning, sessions
+from ladle.plans import learning, recipes, sessions
 from ladle.session import session_settings
 from tests.support import assert_rows, tuples
 
@@ -74,3 +74,7 @@ def test_save_propensity_is_spread(spark, log_dir):
 
 def test_burst_sessions_are_spread(spark, log_dir):
     assert_spread(spark, log_dir, sessions.burst_sessions, stages=4)
+
+
+def test_dwell_times_are_spread(spark, log_dir):
+    assert_spread(spark, log_dir, recipes.recipe_dwell_time, stages=4)
