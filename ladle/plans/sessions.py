@@ -275,12 +275,13 @@ def search_attribution(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     most_viewed = F.when(F.isnotnull("recipe_id"), F.struct(-F.col("views"), "recipe_id"))
-    return per_recipe.groupBy("search_term").agg(
+    per_term = per_recipe.groupBy("search_term").agg(
         F.sum("searches").alias("searches"),
         (F.sum("searches") - F.sum("fruitful")).alias("fruitless_searches"),
         F.sum("views").alias("credited_views"),
         F.min(most_viewed)["recipe_id"].alias("top_recipe_id"),
     )
+    return timeline.finish(per_term)
 
 
 def session_sample(

@@ -78,3 +78,7 @@ def test_burst_sessions_are_spread(spark, log_dir):
 
 def test_dwell_times_are_spread(spark, log_dir):
     assert_spread(spark, log_dir, recipes.recipe_dwell_time, stages=4)
+
+
+def test_search_attribution_is_spread(spark, log_dir):
+    assert_spread(spark, log_dir, sessions.search_attribution, stages=4)
