@@ -82,3 +82,7 @@ def test_dwell_times_are_spread(spark, log_dir):
 
 def test_search_attribution_is_spread(spark, log_dir):
     assert_spread(spark, log_dir, sessions.search_attribution, stages=4)
+
+
+def test_paths_to_a_recipe_are_spread(spark, log_dir):
+    assert_spread(spark, log_dir, sessions.paths_to_recipe, stages=4)
