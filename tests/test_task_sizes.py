@@ -86,3 +86,7 @@ def test_search_attribution_is_spread(spark, log_dir):
 
 def test_paths_to_a_recipe_are_spread(spark, log_dir):
     assert_spread(spark, log_dir, sessions.paths_to_recipe, stages=4)
+
+
+def test_searches_before_a_view_are_spread(spark, log_dir):
+    assert_spread(spark, log_dir, sessions.searches_before_view, stages=3)
