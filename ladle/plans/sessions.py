@@ -235,8 +235,9 @@ def human_session_summary(
     events = read_events(spark, source)
     groups = sessions.sessions_by_time(events, [TIME])
     bursts = _bursts(in_timed_sessions(events), groups.in_order([TIME]), min_events, span_seconds)
-    robots = broadcast_if_small(materialise(bursts.select(SESSION)))
-    return reports.session_summary(events.join(robots, SESSION, "left_anti"), groups)
+    with groups.sized_shuffles():
+        robots = broadcast_if_small(materialise(bursts.select(SESSION)))
+    return groups.finish(reports.session_summary(events.join(robots, SESSION, "left_anti"), groups))
 
 
 def paths_to_recipe(spark: SparkSession, source: Source, steps: int = 3) -> DataFrame:

@@ -90,3 +90,7 @@ def test_paths_to_a_recipe_are_spread(spark, log_dir):
 
 def test_searches_before_a_view_are_spread(spark, log_dir):
     assert_spread(spark, log_dir, sessions.searches_before_view, stages=3)
+
+
+def test_the_human_session_summary_is_spread(spark, log_dir):
+    assert_spread(spark, log_dir, sessions.human_session_summary, stages=7)
