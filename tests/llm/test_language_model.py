@@ -128,6 +128,87 @@ def test_every_block_is_tried_before_a_sweep_counts_as_fruitless(effects):
     assert totals[0, 0] == 323
 
 
+def numbered_bigrams(spark, stream):
+    """The bigrams of one text whose words are their own numbers, in 20 blocks."""
+
+    def numbers_of(texts):
+        return np.unique([int(word) for word in texts[0].as_py().split()], return_inverse=True)
+
+    texts = frame(spark, [(0, " ".join(map(str, stream)))])
+    return word_classes.Bigrams(texts, numbers_of, 19 * 2048, len(stream))
+
+
+def counted(path, n_classes):
+    totals = np.zeros((n_classes, n_classes))
+    np.add.at(totals, (np.roll(path, 1), path), 1)
+    return totals
+
+
+def test_trying_single_blocks_does_not_read_the_bigrams_again(spark, many_blocks, monkeypatch):
+    stream = np.append(np.random.default_rng(0).zipf(1.2, 5000) % 300, 0)
+    bigrams, calls = numbered_bigrams(spark, stream), Counter()
+
+    def watch(owner, name):
+        method = getattr(owner, name)
+        monkeypatch.setattr(owner, name, lambda *given: calls.update([name]) or method(*given))
+
+    def try_each_block(totals_with, totals, n_blocks, enough):
+        for block in range(n_blocks):
+            totals_with(32, [*range(0, block, 2), block])
+        return 1, [], totals
+
+    watch(bigrams, "_joined")
+    watch(type(bigrams.blocks), "toArrow")
+    monkeypatch.setattr(word_classes, "accept_moves", try_each_block)
+    word_classes.cluster_words(bigrams, 6, 0.01)
+    # The first totals, two sweeps and the final classes. Each 20 trials share two small jobs.
+    assert calls == {"_joined": 4, "toArrow": 5}
+
+
+def test_the_totals_of_a_trial_equal_a_new_count(spark, many_blocks):
+    stream = np.append(np.random.default_rng(1).zipf(1.2, 5000) % 300, 0)
+    tried = [(1, [0]), (2, [1]), (8, [1, 3, 4]), (32, [0, 19, 2]), (32, [0, 19, 7]), (32, [7, 18])]
+    with numbered_bigrams(spark, stream) as bigrams:
+        totals = bigrams.class_bigrams(classes := bigrams.first_classes(6), 6)
+        proposals = bigrams.better_classes(classes, totals, 0, 0.3)
+        with word_classes._Trials(bigrams, proposals, totals) as trials:
+            for stride, shares in tried:
+                moved = word_classes._with_moves(proposals, (proposals.owner % stride).isin(shares))
+                wanted = bigrams.class_bigrams(moved, 6)
+                assert (wanted != totals).any()
+                assert (trials.totals_with(stride, shares) == wanted).all()
+
+
+@pytest.mark.parametrize("n_classes", [3, 12, 300])
+@pytest.mark.parametrize("most", [1, 4, 10_000])
+def test_the_bound_spares_no_word_that_would_gain(n_classes, most):
+    rng = np.random.default_rng(n_classes)
+    with_doubles = rng.zipf(1.2, 9000).repeat(1 + (rng.random(9000) < 0.02))
+    _, stream = np.unique(with_doubles, return_inverse=True)
+    counts, bigrams = np.bincount(stream), counted(stream, stream.max() + 1).astype(int)
+    classes = np.where(counts > 4, rng.integers(2, n_classes, size=len(counts)), 1)
+    classes[::40] = 2
+    words, totals = np.flatnonzero(counts <= most), counted(classes[stream], n_classes)
+    pairs = [(*np.nonzero(side), side[side > 0]) for side in (bigrams[words], bigrams.T[words])]
+    sides = [word_classes._Side(np.bincount(rows), *rest) for rows, *rest in pairs]
+
+    gains = word_classes._gains(words, pairs, counts[words], classes, totals)
+    would_gain = gains[:, 1:].max(axis=1) > gains[np.arange(len(words)), classes[words]]
+    may_move = word_classes._may_move(words, sides, counts[words], classes, totals)
+    assert would_gain.any() and may_move[would_gain].all()
+
+
+def test_the_bound_spares_all_words_that_are_in_their_part_of_speech():
+    stream = 3 * np.random.default_rng(0).integers(100, size=6000) + np.arange(6000) % 3
+    words, bigrams = np.arange(300), counted(stream, 300).astype(int)
+    classes = 1 + (words + np.isin(words, [7, 200])) % 3
+    pairs = [(*np.nonzero(side), side[side > 0]) for side in (bigrams, bigrams.T)]
+    sides = [word_classes._Side(np.bincount(rows), *rest) for rows, *rest in pairs]
+    totals = counted(classes[stream], 4)
+    may_move = word_classes._may_move(words, sides, np.bincount(stream), classes, totals)
+    assert words[may_move].tolist() == [7, 200]
+
+
 def test_a_model_of_nothing_still_scores(spark):
     model = fit_class_model(frame(spark, []))
     scored = by_id(score_texts(frame(spark, [(0, "a b"), (1, None)]), model), "n_known", "score")
